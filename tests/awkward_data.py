@@ -71,6 +71,9 @@ def write_awkward_dataset(folder: Path, seed: int, size: int = 1500) -> str:
     recent = [_event(chance, size + number) for number in range(size)] + chance.sample(history, size // 20)
     for row in chance.sample(recent[:size], size // 30):
         row[chance.choice(["price", "quantity", "event_time"])] = chance.choice(["12", True, [1]])
+    # The newest event has nothing but a time, yet it decides which windows have closed.
+    newest = START_MS + sum(map(max, TIME_STEPS)) + 2 * MINUTE
+    recent += [{"event_time": newest, "arrived": newest}] * 3
 
     def deliveries() -> list[tuple[int, int, str]]:
         copies = [row for row in recent for _ in range(chance.choice([1] * 18 + [0, 2]))]

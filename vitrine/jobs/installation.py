@@ -27,20 +27,26 @@ class Installation:
 
     topic: Topic
     raw: RawFiles
-    keyed_tables: str
     warehouse: Warehouse
+    tables: str
     checkpoints: str
 
     @classmethod
     def under(
-        cls, spark: SparkSession, root: str, topic: str | None = None, database: str = Warehouse.database
+        cls,
+        spark: SparkSession,
+        root: str,
+        topic: str | None = None,
+        raw: str | None = None,
+        warehouse: str | None = None,
+        database: str = Warehouse.database,
     ) -> "Installation":
-        """The standard layout under ``root``, with the topic elsewhere if its address is given."""
+        """The standard layout under ``root``, except for the layers whose address is given."""
         return cls(
             topic=open_topic(spark, topic or f"{root}/topic"),
-            raw=RawFiles(spark, f"{root}/raw"),
-            keyed_tables=f"{root}/keyed",
-            warehouse=Warehouse(spark, f"{root}/warehouse", database),
+            raw=RawFiles(spark, raw or f"{root}/raw"),
+            warehouse=Warehouse(spark, warehouse or f"{root}/warehouse", database),
+            tables=f"{root}/tables",
             checkpoints=f"{root}/checkpoints",
         )
 
@@ -48,20 +54,24 @@ class Installation:
     def spark(self) -> SparkSession:
         return self.raw.spark
 
+    def checkpoint(self, job: str) -> str:
+        """Where a streaming job saves its progress."""
+        return f"{self.checkpoints}/{job}"
+
     def set_up(self) -> None:
         """Create the folders, the topic and the tables that are absent."""
         self.topic.create()
         storage.make_folder(self.spark, self.raw.path)
         for mart in LIVE_MARTS:
-            mart.table(self.spark, self.keyed_tables).create()
+            mart.table(self.spark, self.tables).create()
         for name in (CLEAN_EVENTS, *MARTS):
             self.warehouse.create(name)
 
     def catch_up(self, logs: LogSource) -> None:
         """Land the new lines of the logs, then bring both the hot and the cold path up to date, side by side."""
         self.set_up()
-        await_all(start_landing(logs, self.topic, self.raw, f"{self.checkpoints}/landing", interval=None))
-        hot_path = start_realtime(self.topic, self.keyed_tables, f"{self.checkpoints}/realtime", interval=None)
+        await_all(start_landing(logs, self.topic, self.raw, self.checkpoint("landing"), interval=None))
+        hot_path = start_realtime(self.topic, self.tables, self.checkpoint("realtime"), interval=None)
         try:
             run_daily(self.raw, self.warehouse, self.raw.days())
         finally:
@@ -73,7 +83,7 @@ class Installation:
             "log": logs.read(),
             "topic": self.topic.read(),
             "raw": self.raw.lines(self.raw.days()),
-            **{mart.name: mart.table(self.spark, self.keyed_tables).read() for mart in LIVE_MARTS},
+            **{mart.name: mart.table(self.spark, self.tables).read() for mart in LIVE_MARTS},
             **{name: self.warehouse.read(name) for name in (CLEAN_EVENTS, *MARTS)},
         }
         counts = (rows.agg(F.lit(name).alias("layer"), F.count("*").alias("row_count")) for name, rows in layers.items())
@@ -87,8 +97,8 @@ class Installation:
         print("warehouse tables:", ", ".join(self.warehouse.table_names()))
         samples = {
             "topic messages": self.topic.read().limit(2),
-            "latest trends": serving.newest_trends(TRENDING.table(self.spark, self.keyed_tables)),
-            "first alerts": serving.first_alerts(CART_ALERTS.table(self.spark, self.keyed_tables)),
+            "latest trends": serving.newest_trends(TRENDING.table(self.spark, self.tables)),
+            "first alerts": serving.first_alerts(CART_ALERTS.table(self.spark, self.tables)),
             "revenue": serving.revenue_ranking(self.warehouse).orderBy("position"),
             "cart abandonment": serving.abandonment_overview(self.warehouse),
         }

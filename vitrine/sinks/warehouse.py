@@ -97,4 +97,5 @@ class Warehouse:
                 self._empty_day(table, date.fromisoformat(day))
 
     def _empty_day(self, table: str, day: date) -> None:
-        self.spark.sql(f"INSERT OVERWRITE {table} PARTITION (dt = '{day}') SELECT * EXCEPT (dt) FROM {table} LIMIT 0")
+        nulls = ", ".join("NULL" for name in self.spark.table(table).columns if name != "dt")
+        self.spark.sql(f"INSERT OVERWRITE {table} PARTITION (dt = '{day}') SELECT {nulls} WHERE false")

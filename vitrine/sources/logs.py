@@ -2,11 +2,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from vitrine import storage
 from vitrine.schema import LOG_LINE_SCHEMA
-from vitrine.sources.log_follower import FollowedLogs
+from vitrine.sources.log_follower import RANGE_BYTES, FollowedLogs
 
 
 @dataclass(frozen=True)
@@ -32,17 +33,19 @@ class GrowingLogs:
     spark: SparkSession
     folder: str
     pattern: str = "*.log"
-
-    def __post_init__(self) -> None:
-        self.spark.dataSource.register(FollowedLogs)
+    range_bytes: int = RANGE_BYTES
 
     def read(self) -> DataFrame:
         """All complete lines written so far."""
-        return self.spark.read.format(FollowedLogs.name()).option("pattern", self.pattern).load(self.folder)
+        return self._load(self.spark.read)
 
     def stream(self) -> DataFrame:
         """Each line as soon as it is complete."""
-        return self.spark.readStream.format(FollowedLogs.name()).option("pattern", self.pattern).load(self.folder)
+        return self._load(self.spark.readStream)
+
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        self.spark.dataSource.register(FollowedLogs)
+        return reader.load(self.folder, FollowedLogs.name(), pattern=self.pattern, rangeBytes=self.range_bytes)
 
 
 LogSource = CollectedLogs | GrowingLogs

@@ -43,14 +43,18 @@ def start_session_alerts(
     """
     events = watermarked_events(messages, lateness, *CART_FIELDS).where(after_watermark(has("user_id")))
     visits = events.groupBy("user_id", F.session_window("ts", duration_text(gap))).agg(*aggregates(cart_measures()))
-    alerts = alerting_carts(visits).withColumns(
-        {
-            "session_start": F.col("session_window.start"),
-            "session_end": F.col("session_window.end"),
-            "valor_carrinho": F.col("valor_carrinho").cast("double"),
-        }
+    return run.upsert(visits, table, _visit_alerts)
+
+
+def _visit_alerts(visits: DataFrame) -> DataFrame:
+    return alerting_carts(visits).select(
+        "user_id",
+        F.col("session_window.start").alias("session_start"),
+        F.col("session_window.end").alias("session_end"),
+        "cidade",
+        "itens_adicionados",
+        F.col("valor_carrinho").cast("double"),
     )
-    return run.upsert(alerts.drop("session_window"), table)
 
 
 def converted_additions(messages: DataFrame, within: int = HOUR, lateness: int = ALLOWED_LATENESS) -> DataFrame:

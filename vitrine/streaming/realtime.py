@@ -81,10 +81,10 @@ def live_mart_digest(spark: SparkSession, tables: str) -> DataFrame:
     return digest(TRENDING, "product_id", "views").union(digest(CART_ALERTS, "user_id", "valor_carrinho"))
 
 
-def typed_events(topic: Topic, start: Start = None, end: Offsets | None = None) -> DataFrame:
-    """A stream of the topic's readable messages as typed rows, with their place in the topic and ``ts``."""
+def typed_events(messages: DataFrame) -> DataFrame:
+    """The readable messages as typed rows, with their place in the topic and the event's instant ``ts``."""
     fields = [name for name in EVENT_FIELDS if name != "event_time_iso"]
-    return decode_messages(topic.stream(start, end), "partition_no", "offset_no", *fields)
+    return decode_messages(messages, "partition_no", "offset_no", *fields)
 
 
 def _streamed(spark: SparkSession, data_dir: str, mart: LiveMart) -> DataFrame:
@@ -107,7 +107,7 @@ def topic_decode(
     spark: SparkSession, data_dir: str, start: Offsets | None = None, end: Offsets | None = None
 ) -> DataFrame:
     """Stream the dataset's topic into a table of typed events and read that back."""
-    return drain_to_table(typed_events(dataset_topic(spark, data_dir), start, end))
+    return drain_to_table(typed_events(dataset_topic(spark, data_dir).stream(start, end)))
 
 
 def topic_replay_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

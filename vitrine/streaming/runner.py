@@ -1,5 +1,6 @@
 """Starting streaming queries with the settings that all jobs here share."""
 
+import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 
@@ -12,7 +13,7 @@ from vitrine.session import session_settings
 from vitrine.sinks.files import MicroBatch
 from vitrine.sinks.keyed_table import KeyedTable
 from vitrine.sources.topic import timed_events
-from vitrine.storage import new_work_folder
+from vitrine.storage import new_work_folder, write_note
 
 # State is kept off the heap and only its changes are checkpointed, unless the session says otherwise.
 DEFAULT_SETTINGS = {
@@ -26,6 +27,8 @@ DEFAULT_SETTINGS = {
 # With this, a query of one stateful step judges lateness by the current watermark and not the previous one.
 STRICT_LATENESS = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
+Finish = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -44,44 +47,57 @@ class StreamRun:
 
     def append(self, rows: DataFrame, path: str) -> StreamingQuery:
         """Start appending to a Parquet table, exactly once."""
-        return self._start(rows.sparkSession, rows.writeStream.format("parquet").option("path", path), {})
+        return _start(rows.sparkSession, self._writer(rows).format("parquet").option("path", path), {})
 
     def for_each(
         self,
         rows: DataFrame,
-        handle: Callable[[DataFrame, MicroBatch], None],
+        store: Callable[[DataFrame, MicroBatch], None],
+        finish: Finish | None = None,
         settings: Mapping[str, str] | None = None,
     ) -> StreamingQuery:
-        """Start passing each micro-batch that has rows to ``handle``, which must be safe to repeat."""
+        """Start passing each micro-batch that has rows to ``store``, which must be safe to repeat.
+
+        ``finish`` is applied to the batch first, for steps that a streaming plan cannot hold.
+        """
 
-        def handle_batch(batch: DataFrame, number: int) -> None:
+        def handle(batch: DataFrame, number: int) -> None:
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            batch.persist()
+            result = (finish(batch) if finish else batch).persist()
             try:
-                if batch.count():
-                    handle(batch, MicroBatch(query_id, number))
+                if result.count():
+                    store(result, MicroBatch(query_id, number))
             finally:
-                batch.unpersist()
+                result.unpersist()
 
-        return self._start(rows.sparkSession, rows.writeStream.foreachBatch(handle_batch), settings or {})
+        return _start(rows.sparkSession, self._writer(rows).foreachBatch(handle), settings or {})
 
     def upsert(
         self,
         rows: DataFrame,
         table: KeyedTable,
-        finish: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+        finish: Finish | None = None,
         settings: Mapping[str, str] | None = None,
     ) -> StreamingQuery:
-        """Start upserting into a keyed table, after ``finish`` has turned each micro-batch into its rows."""
+        """Start upserting each finished micro-batch into a keyed table, which is created if absent."""
         table.create()
-        return self.for_each(rows, lambda batch, _: table.upsert(finish(batch)), settings)
-
-    def _start(self, spark: SparkSession, writer: DataStreamWriter, settings: Mapping[str, str]) -> StreamingQuery:
+        return self.for_each(rows, lambda batch, _: table.upsert(batch), finish, settings)
+
+    def _writer(self, rows: DataFrame) -> DataStreamWriter:
+        # Spark emits closed windows one batch after it read the event that closed them, and after a
+        # restart it waits for input first. An empty file per start is such input, even on a quiet topic.
+        spark, starts = rows.sparkSession, f"{self.checkpoint}/starts"
+        write_note(spark, f"{starts}/{uuid.uuid4().hex}", "")
+        prompted = rows.unionByName(spark.readStream.text(starts).select(), allowMissingColumns=True)
         pace = {"availableNow": True} if self.interval is None else {"processingTime": duration_text(self.interval)}
-        defaults = {name: value for name, value in DEFAULT_SETTINGS.items() if spark.conf.get(name, None) is None}
-        # A query copies the session's settings when it starts.
-        with session_settings(spark, {**defaults, **settings}):
-            return writer.option("checkpointLocation", self.checkpoint).trigger(**pace).start()
+        return prompted.writeStream.option("checkpointLocation", self.checkpoint).trigger(**pace)
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter, settings: Mapping[str, str]) -> StreamingQuery:
+    defaults = {name: value for name, value in DEFAULT_SETTINGS.items() if spark.conf.get(name, None) is None}
+    # A query copies the session's settings when it starts.
+    with session_settings(spark, {**defaults, **settings}):
+        return writer.start()
 
 
 def await_all(*queries: StreamingQuery) -> None:
