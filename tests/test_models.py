@@ -120,7 +120,7 @@ def test_substitutes_are_ranked_lists_of_other_products(spark, data_dir):
     lists = defaultdict(list)
     for product, *entry in rows_of(substitutes.similar_products(spark, data_dir)):
         lists[product].append(entry)
-    moves = rows_of(count_page_moves(read_history(spark, data_dir, "session_id", "product_id")).where("product_id != next_id"))
+    moves = rows_of(count_page_moves(read_history(spark, data_dir)).where("product_id != next_id"))
     assert set(lists) == {product for move in moves for product in move[:2]}
     for product, entries in lists.items():
         rankings, others, similarities = map(list, zip(*entries))
@@ -129,14 +129,13 @@ def test_substitutes_are_ranked_lists_of_other_products(spark, data_dir):
 
 
 def test_substitutes_foresee_the_next_view_on_held_out_days(spark, large_data):
-    views = read_history(spark, large_data, "dt", "session_id", "product_id", types=["view"])
+    views = read_history(spark, large_data, ["view"])
     held_out = is_held_out(spark, large_data, 3)
     found = substitutes.find_substitutes(substitutes.learn_product_vectors(views.where(~held_out)))
     pairs = set(rows_of(found, "product_id", "similar_id"))
     moves = rows_of(count_page_moves(views.where(held_out)).where("product_id != next_id"))
     hit_rate = sum(count for *move, count in moves if tuple(move) in pairs) / sum(count for *_, count in moves)
     by_chance = 5 / len({product for product, _ in pairs})
-    print(hit_rate, by_chance)
     assert hit_rate >= 20 * by_chance
 
 

@@ -18,8 +18,10 @@ from vitrine.operators.itemsets import frequent_itemsets
 from vitrine.operators.lookup import BROADCAST_BYTES, Dimension
 from vitrine.operators.neighbours import nearest_neighbours
 from vitrine.operators.ranking import exact_quantiles
-from vitrine.operators.running import after, before, magnitude_block, with_position, with_running
+from vitrine.operators.running import after, before, with_position, with_running
+from vitrine.operators.skew import find_large_groups
 from vitrine.operators.sliding import SlidingWindows, window_totals, with_trailing_sum
+from vitrine.session import session_settings
 
 
 @pytest.fixture
@@ -35,38 +37,45 @@ def test_the_first_valid_copy_decides_an_events_type(spark):
         *[event("purchase", event_id="b", dt="2025-05-06")] * 3,
         event("purchase", event_id="b", dt="2025-05-07"),
     ]
-    purchases = first_arrivals(events_frame(spark, events), ["dt"], ["purchase"])
+    purchases = first_arrivals(events_frame(spark, events), ["purchase"])
     assert rows_of(purchases, "event_id", "dt") == [("b", "2025-05-06")]
 
 
-@pytest.mark.parametrize("block_size", [1, 7, 1000])
-@pytest.mark.parametrize("skip_ties", [False, True])
-def test_running_aggregates_do_not_depend_on_the_blocks(spark, chance, block_size, skip_ties):
-    places = chance.choices(range(-40, 40), k=200) if skip_ties else chance.sample(range(-150, 150), 200)
-    rows = [(chance.choice(["hot", "hot", "cold", None]), place, chance.choice([None, *range(-3, 9)])) for place in places]
-    result = with_running(
-        spark.createDataFrame(rows, "key string, place bigint, value bigint"),
-        ["key"],
-        ["place"],
-        F.floor(F.col("place") / block_size),
-        skip_ties,
-        earlier=before(F.sum, F.col("value")),
-        later=after(F.min, F.col("value")),
-    )
+@pytest.mark.parametrize("partitions", ["1", "8"])
+@pytest.mark.parametrize("large_keys", [[], ["hot"], ["hot", "hot", None]], ids=str)
+def test_running_aggregates_do_not_depend_on_the_blocks(spark, chance, partitions, large_keys):
+    rows = [
+        (chance.choice([*large_keys, f"cold {chance.randrange(60)}"]), place, chance.choice([None, *range(-3, 9)]))
+        for place in chance.sample(range(-900, 900), 500)
+    ]
+    frame, value = spark.createDataFrame(rows, "key string, place bigint, value bigint"), F.col("value")
+    with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+        result = with_running(frame, ["key"], ["place"], earlier=before(F.sum, value), later=after(F.min, value))
     expected = []
-    for key, place, value in rows:
+    for key, place, own in rows:
         group = [(other, amount) for name, other, amount in rows if name == key and amount is not None]
         earlier = [amount for other, amount in group if other < place]
         later = [amount for other, amount in group if other > place]
-        expected.append((key, place, value, sum(earlier) if earlier else None, min(later, default=None)))
+        expected.append((key, place, own, sum(earlier) if earlier else None, min(later, default=None)))
     assert_same_rows(rows_of(result), expected)
 
 
-def test_positions_follow_values_of_any_sign_and_size(spark):
-    values = [-1e300, -5.0, -0.001, 0.0, 1e-9, 0.5, 0.5000001, 7.0, 1e18]
-    frame = spark.createDataFrame([(value,) for value in values], "value double")
-    numbered = with_position(frame, "position", [], ["value"], magnitude_block(F.col("value")))
-    assert rows_of(numbered, "position", "value") == list(enumerate(values, 1))
+def test_only_large_groups_are_cut_and_evenly_even_where_their_rows_bunch_up(spark):
+    number = F.col("id")
+    group = F.when(number % 3 == 0, -1).otherwise(number % 1000)
+    time = F.when(number % 10 > 0, 5000).otherwise(number)
+    rows = spark.range(90_000).select(group.alias("group"), time.alias("time"), "id")
+    large = find_large_groups(rows, "group", ["time", "id"])
+    assert rows_of(rows.where(large.member).groupBy("group").count()) == [(-1, 30_000)]
+    fair_share = 90_000 / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert max(size for *_, size in rows_of(rows.groupBy("group", large.block).count())) < fair_share / 2
+    assert find_large_groups(rows.where(~large.member), "group", ["time", "id"]) is None
+
+
+def test_positions_follow_values_of_any_sign_and_size_through_ties(spark):
+    values = [value for value in [None, -1e300, -5.0, -0.001, 0.0, 1e-9, 0.5, 0.5000001, 7.0, 1e18] for _ in range(50)]
+    frame = spark.createDataFrame([(value,) for value in values], "value double").repartition(3)
+    assert rows_of(with_position(frame, "position", [], ["value"]), "position", "value") == list(enumerate(values, 1))
 
 
 def test_exact_quantiles_pick_values_by_position(spark, chance):
@@ -83,7 +92,8 @@ def test_exact_quantiles_pick_values_by_position(spark, chance):
 
 @pytest.mark.parametrize(("length", "slide"), [(12, 3), (10, 4), (5, 5)])
 def test_window_totals_match_sparks_own_windows(spark, chance, length, slide):
-    events = spark.createDataFrame([(chance.randrange(-40, 40), chance.choice("ab")) for _ in range(60)], ["event_time", "key"])
+    rows = [(chance.randrange(-400, 400), chance.choice("ab")) for _ in range(600)]
+    events = spark.createDataFrame(rows, ["event_time", "key"])
     totals = window_totals(events, SlidingWindows(length, slide), ["key"], {"count": (F.sum, F.lit(1))})
     window = F.window(F.timestamp_millis("event_time"), f"{length} milliseconds", f"{slide} milliseconds")
     bounds = [F.unix_millis("window.start"), F.unix_millis("window.end")]

@@ -14,7 +14,7 @@ from vitrine.sinks.keyed_table import KeyedTable
 from vitrine.sources.dataset import dataset_topic
 from vitrine.sources.topic import FolderTopic
 from vitrine.streaming.live_marts import CART_ALERTS, TRENDING, stored_fields
-from vitrine.streaming.realtime import live_mart_digest, replay, start_live, start_realtime
+from vitrine.streaming.realtime import STOP_AFTER_READING, live_mart_digest, replay, start_live, start_realtime
 from vitrine.streaming.runner import DEFAULT_SETTINGS, STRICT_LATENESS, await_all
 
 
@@ -84,12 +84,12 @@ def test_a_crash_between_the_two_tables_changes_nothing(spark, tmp_path, awkward
         catch_up(topic, tmp_path)
     assert not spark.streams.active
     catch_up(topic, tmp_path)
-    assert_matches_definition(live_mart_digest(spark, str(tmp_path / "tables")), "live_mart_digest", awkward_data)
+    assert_matches_definition(live_mart_digest(spark, str(tmp_path / "tables")), "realtime_job", awkward_data)
 
 
 def test_a_stop_between_reading_a_backlog_and_closing_its_windows_changes_nothing(spark, tmp_path, topic):
     publish(topic, view(10, "P1"), view(200, "P2"))
-    with session_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+    with session_settings(spark, STOP_AFTER_READING):
         catch_up(topic, tmp_path, marts=[TRENDING])
     assert trends(spark, tmp_path) == []
     catch_up(topic, tmp_path, marts=[TRENDING])

@@ -15,4 +15,9 @@ def sql_definition(name: str) -> str:
     files = list(PACKAGE.glob(f"*/sql/{name}.sql"))
     if len(files) != 1:
         raise KeyError(f"expected one SQL definition of {name}, found {len(files)}")
-    return re.sub(r"\{\{(\w+)\}\}", lambda part: f"(\n{sql_definition(part[1])})", files[0].read_text("utf-8"))
+    return read_sql(files[0])
+
+
+def read_sql(file: Path) -> str:
+    """The statement in a file, with the definitions that it names filled in."""
+    return re.sub(r"\{\{(\w+)\}\}", lambda part: f"(\n{sql_definition(part[1])})", file.read_text("utf-8"))

@@ -12,6 +12,7 @@ from vitrine.functions.text import is_blank
 from vitrine.operators.cleaning import clean_events
 from vitrine.plans import marts
 from vitrine.schema import ADD_TO_CART, ORDER_TYPES, PURCHASE
+from vitrine.session import run_side_by_side
 from vitrine.sinks.warehouse import Warehouse
 from vitrine.sources.dataset import arrival_days, read_daily_events, read_table
 from vitrine.sources.raw_files import RawFiles, raw_events
@@ -42,8 +43,11 @@ def run_daily(raw: RawFiles, warehouse: Warehouse, days: Sequence[str] | None =
     lines = raw.lines(days)
     warehouse.replace_days(CLEAN_EVENTS, clean_events(raw_events(lines)), days)
     events = warehouse.read(CLEAN_EVENTS, days)
-    for name, build in MARTS.items():
-        warehouse.replace_days(name, build(events), days)
+
+    def load_mart(name: str) -> None:
+        warehouse.replace_days(name, MARTS[name](events), days)
+
+    run_side_by_side(raw.spark, [partial(load_mart, name) for name in MARTS])
     return materialize(count_losses(lines, events))
 
 

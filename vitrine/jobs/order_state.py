@@ -20,6 +20,7 @@ ORDER_SCHEMA = (
     "order_id string, lines_by_day map<string, bigint>, placed_time bigint, order_value double, "
     "update struct<event_time bigint, event_id string, delivery_status string>, ever_delayed boolean"
 )
+GREATEST_WINS = ("order_value", "update", "ever_delayed")
 
 
 def order_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -41,7 +42,7 @@ def merge_days(events: DataFrame, days: Sequence[str], table: KeyedTable) -> Non
             "order_id",
             F.coalesce(lines, "new.lines_by_day").alias("lines_by_day"),
             F.least("new.placed_time", "old.placed_time").alias("placed_time"),
-            *(F.greatest(f"new.{name}", f"old.{name}").alias(name) for name in ("order_value", "update", "ever_delayed")),
+            *(F.greatest(f"new.{name}", f"old.{name}").alias(name) for name in GREATEST_WINS),
         )
     )
 
@@ -52,8 +53,7 @@ def _first_seen_on(events: DataFrame, days: Sequence[str]) -> DataFrame:
     known = events.where(merged).unionByName(
         earlier.select("event_id", "event_type", "event_time", "dt"), allowMissingColumns=True
     )
-    arrivals = first_arrivals(known, ["order_id", "order_total", "delivery_status", "dt"], ORDER_TYPES)
-    return arrivals.where(merged & has("order_id"))
+    return first_arrivals(known, ORDER_TYPES).where(merged & has("order_id"))
 
 
 def _order_changes(events: DataFrame) -> DataFrame:
@@ -67,7 +67,7 @@ def _order_changes(events: DataFrame) -> DataFrame:
     return daily.groupBy("order_id").agg(
         F.map_from_entries(F.collect_list(F.when(F.col("lines") > 0, F.struct("dt", "lines")))).alias("lines_by_day"),
         F.min("placed_time").alias("placed_time"),
-        *(F.max(name).alias(name) for name in ("order_value", "update", "ever_delayed")),
+        *(F.max(name).alias(name) for name in GREATEST_WINS),
     )
 
 

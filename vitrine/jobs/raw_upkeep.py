@@ -10,12 +10,12 @@ from vitrine.functions.clock import utc_iso
 from vitrine.functions.events import first_missing_field, is_valid
 from vitrine.functions.text import is_blank, is_finished_file, is_unfinished_file
 from vitrine.jobs.daily import CLEAN_EVENTS
-from vitrine.operators.cleaning import clean_events
+from vitrine.operators.cleaning import clean_events, first_arrivals
 from vitrine.operators.json_lines import event_as_json, parse_events
 from vitrine.schema import EVENT_FIELDS, REQUIRED_FIELDS
 from vitrine.sinks.files import replace_day_folders
 from vitrine.sinks.warehouse import Warehouse
-from vitrine.sources.dataset import arrival_days, read_history, read_table
+from vitrine.sources.dataset import arrival_days, read_table
 from vitrine.sources.raw_files import RawFiles, raw_events
 from vitrine.storage import materialize, new_work_folder
 
@@ -122,7 +122,7 @@ def raw_file_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 def events_to_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each event of the history once, and return the lines as read back from the files."""
     target = RawFiles(spark, new_work_folder(spark))
-    fields = [name for name in EVENT_FIELDS if name not in ("event_id", "event_time_iso")]
-    export_events(read_history(spark, data_dir, *fields, "dt"), target)
+    export_events(first_arrivals(read_table(spark, data_dir, "shop_events")), target)
     lines = target.lines(target.days()).select("dt", "line", F.col("line").alias("json"))
-    return parse_events(lines, "json", ["event_id", "event_time_iso"]).select("event_id", "dt", "event_time_iso", "line")
+    exported = parse_events(lines, "json", ["event_id", "event_time_iso"])
+    return exported.select("event_id", "dt", "event_time_iso", "line")

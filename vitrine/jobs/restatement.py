@@ -33,8 +33,7 @@ class EventDayTable:
         Files are only ever added, so late events join old partitions without rewriting them, and a
         load that was stopped halfway inserts the rest when it is run again.
         """
-        fields = [name for name in EVENT_FIELDS if name != "event_id"]
-        arrived = first_arrivals(events.where(F.col("dt").isin(list(days))), [*fields, "dt"])
+        arrived = first_arrivals(events.where(F.col("dt").isin(list(days)))).select(*EVENT_FIELDS, "dt")
         unseen = arrived.join(self.read().select("event_id"), "event_id", "left_anti")
         dated = unseen.withColumn("event_day", utc_date("event_time")).hint("rebalance", "event_day")
         dated.write.mode("append").partitionBy("event_day").parquet(self.path)

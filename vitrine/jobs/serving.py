@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from vitrine.jobs.daily import rebuild_table
 from vitrine.operators.ranking import top_per_group
-from vitrine.operators.running import magnitude_block, with_position
+from vitrine.operators.running import with_position
 from vitrine.schema import PURCHASE
 from vitrine.sinks.keyed_table import KeyedTable
 from vitrine.sinks.warehouse import Warehouse
@@ -35,8 +35,7 @@ def user_alerts(alerts: KeyedTable, user_id: str) -> DataFrame:
 def revenue_ranking(warehouse: Warehouse) -> DataFrame:
     """Revenue and orders of every stored day and category, numbered from the highest revenue down."""
     rows = warehouse.read("faturamento_categoria").select("dt", "categoria", "faturamento", "pedidos")
-    falling = -F.col("faturamento")
-    ranked = with_position(rows, "position", [], [falling, "dt", "categoria"], magnitude_block(falling))
+    ranked = with_position(rows, "position", [], [-F.col("faturamento"), "dt", "categoria"])
     return ranked.select("position", *rows.columns)
 
 

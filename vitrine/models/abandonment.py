@@ -1,14 +1,14 @@
 """Predicts, at a user's first cart addition of the day, whether that day will end without a purchase."""
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.clock import DAY, MINUTE
 from vitrine.functions.events import has, is_sale, is_type, of_type, stamped
-from vitrine.models.workbench import ModelFolder, is_held_out, positive_probability, ranking_quality, with_prior
+from vitrine.models.workbench import ModelFolder, is_held_out, ranking_quality, with_prior
 from vitrine.schema import ADD_TO_CART, SHOPPING_TYPES
 from vitrine.sources.dataset import read_history
 from vitrine.storage import materialize
@@ -58,22 +58,22 @@ def _as_vectors(cases: DataFrame) -> DataFrame:
 
 
 def train_abandonment(cases: DataFrame, folder: ModelFolder) -> None:
-    """Fit a logistic regression and save it."""
-    neutral = F.array_repeat(F.lit(0.0), len(_features())).alias("features")
-    training = with_prior(cases.withColumn("label", F.col("abandoned").cast("double")), [neutral], [0.0, 1.0])
-    folder.save(Pipeline(stages=[LogisticRegression(regParam=0.01)]).fit(_as_vectors(training)))
+    """Fit a logistic regression and save it. With so few features, Newton steps need only a handful of passes."""
+    labelled = cases.withColumn("label", F.col("abandoned").cast("double"))
+    training = with_prior(labelled, features=[0.0] * len(_features()), label=0.5)
+    regression = GeneralizedLinearRegression(family="binomial", predictionCol="probability", regParam=1e-3, tol=1e-3)
+    folder.save(Pipeline(stages=[regression]).fit(_as_vectors(training)))
 
 
 def score_abandonment(cases: DataFrame, folder: ModelFolder) -> DataFrame:
     """The cases with the saved model's ``probability`` that they are abandoned."""
-    return folder.apply(_as_vectors(cases)).select("dt", "user_id", "abandoned", positive_probability())
+    return folder.apply(_as_vectors(cases)).select("dt", "user_id", "abandoned", "probability")
 
 
 def cart_abandonment_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Learn from all but the last three days of the history, then score and judge those three."""
     folder, held_out = ModelFolder.at(spark, model_dir), is_held_out(spark, data_dir, HELD_OUT_DAYS)
-    events = read_history(spark, data_dir, "dt", "user_id", "price", "quantity", types=SHOPPING_TYPES)
-    cases = materialize(cart_cases(events))
+    cases = materialize(cart_cases(read_history(spark, data_dir, SHOPPING_TYPES)))
     train_abandonment(cases.where(~held_out), folder)
     scored = score_abandonment(cases.where(held_out), folder)
     folder.report(ranking_quality(scored, "abandoned"))

@@ -1,16 +1,20 @@
-"""Predicts, at purchase time, whether an order will be delayed and how long it will take."""
+"""Predicts, at purchase time, whether an order will be delayed and how long it will take.
 
-from pyspark.ml import Estimator, Pipeline
-from pyspark.ml.classification import LogisticRegression
+Both are generalised linear models over the order's city and categories. Orders that agree in those are
+counted together first, so fitting costs the same for a thousand orders as for a billion.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.ml import Pipeline
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.clock import HOUR
 from vitrine.functions.events import has, of_type
-from vitrine.models.workbench import ModelFolder, is_held_out, positive_probability, ranking_quality, rmse, with_prior
-from vitrine.operators.cleaning import standardise_text
+from vitrine.models.workbench import ModelFolder, is_held_out, ranking_quality, rmse, with_prior
 from vitrine.plans.deliveries import order_outcomes
 from vitrine.schema import ORDER_TYPES, PURCHASE
 from vitrine.sources.dataset import read_history
@@ -18,9 +22,46 @@ from vitrine.storage import materialize
 
 HELD_OUT_DAYS = 5
 
-# A city or category seen in this many orders gets about half of its observed effect.
-DELAY_SHRINKAGE = 20
-TIME_SHRINKAGE = 2
+# The most features that MLlib's solver takes. Rarer traits have no effect, like unseen ones.
+MAX_TRAITS = 4096
+
+
+@dataclass(frozen=True)
+class DeliveryModel:
+    """Estimates the column ``outcome`` of :func:`delivered_orders` as ``prediction``.
+
+    A city or category seen in ``shrinkage`` orders gets about half of its observed effect. A shop without
+    any delivered order gets the answer ``prior``.
+    """
+
+    outcome: str
+    prediction: str
+    family: str
+    shrinkage: int
+    prior: float
+
+    def train(self, orders: DataFrame, folder: ModelFolder) -> None:
+        """Fit the model and save it."""
+        alike = orders.groupBy("traits").agg(
+            F.avg(F.col(self.outcome).cast("double")).alias("label"), F.count("*").alias("orders")
+        )
+        cases = materialize(with_prior(alike, traits=["prior"], label=self.prior, orders=1))
+        regression = GeneralizedLinearRegression(
+            family=self.family,
+            weightCol="orders",
+            predictionCol=self.prediction,
+            regParam=self.shrinkage / cases.agg(F.sum("orders")).first()[0],
+        )
+        indicators = CountVectorizer(inputCol="traits", outputCol="features", binary=True, vocabSize=MAX_TRAITS)
+        folder.save(Pipeline(stages=[indicators, regression]).fit(cases))
+
+    def score(self, orders: DataFrame, folder: ModelFolder) -> DataFrame:
+        """Add the saved model's prediction to any orders that have ``traits``."""
+        return folder.apply(orders).drop("features")
+
+
+DELAY = DeliveryModel("delayed", "probability", family="binomial", shrinkage=20, prior=0.5)
+LEAD_TIME = DeliveryModel("actual_hours", "predicted_hours", family="poisson", shrinkage=2, prior=48.0)
 
 
 def delivered_orders(events: DataFrame) -> DataFrame:
@@ -33,59 +74,25 @@ def delivered_orders(events: DataFrame) -> DataFrame:
         F.min(of_type(PURCHASE, "dt")).alias("dt"),
         F.collect_set(of_type(PURCHASE, F.concat(F.lit("category "), "category"))).alias("categories"),
     )
-    traits = F.array_append("categories", F.concat_ws(" ", F.lit("city"), "city"))
+    traits = F.array_append(F.sort_array("categories"), F.concat_ws(" ", F.lit("city"), "city"))
     return orders.where(has("lead_time")).select(
         "order_id", "dt", traits.alias("traits"), "delayed", (F.col("lead_time") / HOUR).alias("actual_hours")
     )
 
 
-def _train(estimator: Estimator, labelled: DataFrame, prior_labels: list[float], folder: ModelFolder) -> None:
-    if prior_labels:
-        labelled = with_prior(labelled, [F.array(F.lit("city")).alias("traits")], prior_labels)
-    indicators = CountVectorizer(inputCol="traits", outputCol="features", binary=True)
-    folder.save(Pipeline(stages=[indicators, estimator]).fit(labelled))
-
-
-def train_delay(orders: DataFrame, folder: ModelFolder) -> None:
-    """Fit a logistic regression on the traits and save it."""
-    count, delayed = orders.agg(F.count("*") + 2, F.count_if("delayed") + 1).first()
-    variance = delayed / count * (1 - delayed / count)
-    estimator = LogisticRegression(regParam=DELAY_SHRINKAGE * variance / count, standardization=False)
-    _train(estimator, orders.withColumn("label", F.col("delayed").cast("double")), [0.0, 1.0], folder)
-
-
-def score_delay(orders: DataFrame, folder: ModelFolder) -> DataFrame:
-    """The orders with the saved model's ``probability`` of a delay. Unseen traits have no effect."""
-    return folder.apply(orders).select("order_id", "delayed", positive_probability())
-
-
-def train_hours(orders: DataFrame, folder: ModelFolder) -> None:
-    """Fit a ridge regression on the traits and save it."""
-    count, spread = orders.agg(F.count("*"), F.stddev_pop("actual_hours")).first()
-    # MLlib divides the penalty by the standard deviation of the label.
-    penalty = TIME_SHRINKAGE * (spread or 0) / max(count, 1)
-    estimator = LinearRegression(regParam=penalty, standardization=False)
-    _train(estimator, orders.withColumn("label", F.col("actual_hours")), [] if count else [0.0], folder)
-
-
-def score_hours(orders: DataFrame, folder: ModelFolder) -> DataFrame:
-    """The orders with the saved model's ``predicted_hours``. Unseen traits have no effect."""
-    hours = F.greatest("prediction", F.lit(0.0))
-    return folder.apply(orders).select("order_id", "actual_hours", hours.alias("predicted_hours"))
-
-
-def _split_orders(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    events = read_history(spark, data_dir, "dt", "order_id", "city", "category", "delivery_status", types=ORDER_TYPES)
-    orders, held_out = materialize(delivered_orders(standardise_text(events))), is_held_out(spark, data_dir, HELD_OUT_DAYS)
-    return orders.where(~held_out), orders.where(held_out)
+def _backtest(model: DeliveryModel, data_dir: str, folder: ModelFolder) -> tuple[DataFrame, DataFrame]:
+    """The orders that the model was trained on, and the scored orders of the held-out days."""
+    orders = materialize(delivered_orders(read_history(folder.spark, data_dir, ORDER_TYPES)))
+    held_out = is_held_out(folder.spark, data_dir, HELD_OUT_DAYS)
+    earlier = orders.where(~held_out)
+    model.train(earlier, folder)
+    return earlier, model.score(orders.where(held_out), folder).select("order_id", model.outcome, model.prediction)
 
 
 def delivery_delay_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Learn delays from orders bought before the last five days of the history, then score and judge the rest."""
     folder = ModelFolder.at(spark, model_dir)
-    earlier, held_out = _split_orders(spark, data_dir)
-    train_delay(earlier, folder)
-    scored = score_delay(held_out, folder)
+    _, scored = _backtest(DELAY, data_dir, folder)
     folder.report(ranking_quality(scored, "delayed"))
     return scored
 
@@ -93,9 +100,7 @@ def delivery_delay_model(spark: SparkSession, data_dir: str, model_dir: str | No
 def delivery_time_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Learn lead times likewise, and judge the predictions against always answering the mean."""
     folder = ModelFolder.at(spark, model_dir)
-    earlier, held_out = _split_orders(spark, data_dir)
-    train_hours(earlier, folder)
-    scored = score_hours(held_out, folder)
+    earlier, scored = _backtest(LEAD_TIME, data_dir, folder)
     mean_hours = earlier.agg(F.avg("actual_hours")).first()[0]
     quality = scored.agg(
         F.count("*").alias("cases"),

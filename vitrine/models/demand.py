@@ -19,6 +19,7 @@ from vitrine.storage import materialize
 HORIZON = 3 * DAY
 LOOKBACK = 28 * DAY
 WEEK = 7 * DAY
+FORECAST_SCHEMA = "category string, hour_start timestamp, actual_units bigint, forecast_units double"
 
 
 def hourly_units(events: DataFrame, products: DataFrame) -> DataFrame:
@@ -49,17 +50,18 @@ def forecast_units(sales: DataFrame, products: DataFrame, start: int, length: in
         .join(levels, "category", "left")
         .withColumn("hour", hours)
         .join(rhythm, utc_hour("hour") == F.col("hour_of_day"), "left")
-        .select("category", "hour", F.coalesce(F.col("daily_units") * F.col("share_of_day"), F.lit(0.0)).alias("forecast_units"))
+        .select("category", "hour", (F.col("daily_units") * F.col("share_of_day")).alias("forecast_units"))
+        .fillna(0.0, ["forecast_units"])
     )
 
 
 def category_demand_forecast(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Forecast the last three days of the history, and judge that against repeating the week before."""
     products = read_table(spark, data_dir, "products")
-    sales = materialize(hourly_units(read_history(spark, data_dir, "product_id", "quantity", types=[PURCHASE]), products))
+    sales = materialize(hourly_units(read_history(spark, data_dir, [PURCHASE]), products))
     last_day = read_table(spark, data_dir, "shop_events").agg(F.max("dt")).first()[0]
     if last_day is None:
-        return spark.createDataFrame([], "category string, hour_start timestamp, actual_units bigint, forecast_units double")
+        return spark.createDataFrame([], FORECAST_SCHEMA)
     end = ((date.fromisoformat(last_day) - date(1970, 1, 1)).days + 1) * DAY
     week_before = sales.select("category", (F.col("hour") + WEEK).alias("hour"), F.col("units").alias("week_before"))
     compared = materialize(

@@ -5,15 +5,14 @@ category, times the product's share of that category's audience. Tastes start at
 and move towards the user's own contacts as those add up.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.events import has, is_type
 from vitrine.models.workbench import ModelFolder, is_held_out
-from vitrine.operators.cleaning import standardise_text
 from vitrine.operators.lookup import Dimension
 from vitrine.operators.ranking import top_per_group
-from vitrine.operators.running import magnitude_block, with_position
+from vitrine.operators.running import with_position
 from vitrine.schema import ADD_TO_CART, PURCHASE, VIEW
 from vitrine.sinks.keyed_table import KeyedTable
 from vitrine.sources.dataset import read_history
@@ -21,6 +20,7 @@ from vitrine.storage import materialize
 
 HELD_OUT_DAYS = 3
 CONTACT_TYPES = (VIEW, ADD_TO_CART, PURCHASE)
+RECOMMENDATION_SCHEMA = "user_id string, ranking int, product_id string, score double"
 
 # The shop's average taste weighs as much as this many of the user's own products.
 PRIOR_CONTACTS = 5
@@ -31,7 +31,8 @@ WHOLE_SHOP = "shop"
 
 def contacts_of(events: DataFrame) -> DataFrame:
     """The events that tie a user to a product."""
-    return events.where(is_type(*CONTACT_TYPES) & has("user_id", "product_id"))
+    contacts = events.where(is_type(*CONTACT_TYPES) & has("user_id", "product_id"))
+    return contacts.select("dt", "user_id", "product_id", "category")
 
 
 def _shelves(seen: DataFrame) -> DataFrame:
@@ -42,8 +43,19 @@ def _shelves(seen: DataFrame) -> DataFrame:
         F.sum("count").alias("audience"),
     )
     shelved = products.withColumn("shelf", F.explode(F.array("home_shelf", F.lit(WHOLE_SHOP))))
-    falling = -F.col("audience")
-    return with_position(shelved, "place", ["shelf"], [falling, "product_id"], magnitude_block(falling))
+    return with_position(shelved, "place", ["shelf"], [-F.col("audience"), "product_id"])
+
+
+def _tastes(seen: DataFrame, shelves: DataFrame) -> DataFrame:
+    """How many products each user has met on a ``shelf`` (``known``) and anywhere (``known_in_all``)."""
+    homes = Dimension(shelves.where(F.col("shelf") == WHOLE_SHOP).select("product_id", "home_shelf"), ["product_id"])
+    return (
+        homes.attach_to(seen, spread_by=["user_id"])
+        .select("user_id", F.explode(F.array("home_shelf", F.lit(WHOLE_SHOP))).alias("shelf"))
+        .groupBy("user_id", "shelf")
+        .agg(F.count("*").alias("known"))
+        .withColumn("known_in_all", F.max("known").over(Window.partitionBy("user_id")))
+    )
 
 
 def recommend(contacts: DataFrame, count: int = 10) -> DataFrame:
@@ -57,28 +69,20 @@ def recommend(contacts: DataFrame, count: int = 10) -> DataFrame:
     shelves = materialize(_shelves(seen))
     shelf_audiences = shelves.groupBy("shelf").agg(F.sum("audience").alias("shelf_audience"))
     by_place = Dimension(shelves.join(shelf_audiences, "shelf").drop("home_shelf"), ["shelf", "place"])
-    by_product = Dimension(shelves.where(F.col("shelf") == WHOLE_SHOP).select("product_id", "home_shelf"), ["product_id"])
 
-    known = (
-        by_product.attach_to(seen, ["user_id"])
-        .select("user_id", F.explode(F.array("home_shelf", F.lit(WHOLE_SHOP))).alias("shelf"))
-        .groupBy("user_id", "shelf")
-        .agg(F.count("*").alias("known"))
-    )
-    places = known.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("known") + count)))
+    places = _tastes(seen, shelves).withColumn("place", F.explode(F.sequence(F.lit(1), F.col("known") + count)))
     own_taste = F.when(F.col("shelf") != WHOLE_SHOP, F.col("known") / F.col("shelf_audience")).otherwise(0)
-    weight = F.col("audience") * (own_taste + PRIOR_CONTACTS / max(seen.count(), 1))
+    shop_taste = PRIOR_CONTACTS / max(seen.count(), 1)
+    score = F.col("audience") * (own_taste + shop_taste) / (F.col("known_in_all") + PRIOR_CONTACTS)
     candidates = (
-        by_place.attach_to(places, ["user_id"])
+        by_place.attach_to(places, spread_by=["user_id"])
         .where(has("product_id"))
         .groupBy("user_id", "product_id")
-        .agg(F.max(weight).alias("weight"))
+        .agg(F.max(score).alias("score"))
         .join(seen, ["user_id", "product_id"], "left_anti")
     )
-    best = top_per_group(candidates, ["user_id"], [F.desc("weight"), "product_id"], count)
-    return best.join(known.where(F.col("shelf") == WHOLE_SHOP), "user_id").select(
-        "user_id", "ranking", "product_id", (F.col("weight") / (F.col("known") + PRIOR_CONTACTS)).alias("score")
-    )
+    best = top_per_group(candidates, ["user_id"], [F.desc("score"), "product_id"], count)
+    return best.select("user_id", "ranking", "product_id", "score")
 
 
 def count_hits(recommendations: DataFrame, later_contacts: DataFrame) -> int:
@@ -89,14 +93,13 @@ def count_hits(recommendations: DataFrame, later_contacts: DataFrame) -> int:
 
 def recommendation_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table of recommendations by user and ranking at ``path``."""
-    return KeyedTable(spark, path, "user_id string, ranking int, product_id string, score double", ["user_id", "ranking"])
+    return KeyedTable(spark, path, RECOMMENDATION_SCHEMA, ["user_id", "ranking"])
 
 
 def product_recommendations(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Store ten recommendations per user from all but the last three days, and count the hits on those three."""
     folder, held_out = ModelFolder.at(spark, model_dir), is_held_out(spark, data_dir, HELD_OUT_DAYS)
-    events = read_history(spark, data_dir, "dt", "user_id", "product_id", "category", types=CONTACT_TYPES)
-    contacts = contacts_of(standardise_text(events))
+    contacts = materialize(contacts_of(read_history(spark, data_dir, CONTACT_TYPES)))
     table = recommendation_table(spark, f"{folder.path}/recommendations")
     table.upsert(recommend(contacts.where(~held_out)))
     stored = table.read()

@@ -47,7 +47,8 @@ def assign_segments(users: DataFrame, folder: ModelFolder) -> DataFrame:
 
 def shopper_segments(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The users of the history in five segments."""
-    folder, users = ModelFolder.at(spark, model_dir), materialize(user_activity(read_history(spark, data_dir, "user_id")))
+    folder = ModelFolder.at(spark, model_dir)
+    users = materialize(user_activity(read_history(spark, data_dir)))
     if users.isEmpty():
         return users.withColumn("segment", F.lit(0))
     train_segments(users, folder)

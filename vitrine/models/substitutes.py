@@ -12,6 +12,25 @@ from vitrine.schema import VIEW
 from vitrine.sources.dataset import read_history
 from vitrine.storage import materialize
 
+ALS_SETTINGS = {"implicitPrefs": True, "alpha": 400, "regParam": 0.1, "seed": 0}
+
+
+def _contexts(events: DataFrame) -> DataFrame:
+    """How many ``moves``, in either direction, tie a ``product`` to a ``context``.
+
+    A product is its own context too, so that adjacent products become similar, and not only those
+    that have the same neighbours.
+    """
+    ends = F.array("product_id", "next_id")
+    return (
+        count_page_moves(events)
+        .where(F.col("product_id") != F.col("next_id"))
+        .withColumn("product", F.explode(ends))
+        .withColumn("context", F.explode(ends))
+        .groupBy("product", "context")
+        .agg(F.sum("count").alias("moves"))
+    )
+
 
 def learn_product_vectors(events: DataFrame, dimensions: int = 48, iterations: int = 6) -> DataFrame:
     """A ``vector`` for each product that was viewed right before or after another one.
@@ -19,26 +38,18 @@ def learn_product_vectors(events: DataFrame, dimensions: int = 48, iterations: i
     The counts of such moves are factorised with implicit-feedback ALS. Unlike Word2Vec, it keeps the
     vectors on the executors and never needs a whole session in one row.
     """
-    moves = count_page_moves(events).where(F.col("product_id") != F.col("next_id"))
-    ends = [F.col("product_id"), F.col("next_id")]
-    # A product is its own context too, which makes adjacent products similar and not only those with equal neighbours.
-    contexts = materialize(
-        moves.select(F.explode(F.array(*ends)).alias("product"), "count", *ends)
-        .select("product", F.explode(F.array(*ends)).alias("context"), "count")
-        .groupBy("product", "context")
-        .agg(F.sum("count").alias("moves"))
-    )
+    contexts = materialize(_contexts(events))
     products = contexts.where(F.col("product") == F.col("context")).select("product", F.col("moves").alias("degree"))
-    scatter = F.xxhash64("product")
-    numbers = materialize(with_position(products, "number", [], [scatter, "product"], F.shiftright(scatter, 54)))
+    numbers = materialize(with_position(products, "number", [], ["product"]))
+    # Dividing by both degrees keeps a best-seller from being everybody's neighbour.
+    rating = F.col("moves") / F.sqrt("degree") / F.sqrt("context_degree")
     ratings = (
         contexts.join(numbers, "product")
         .join(numbers.toDF("context", "context_degree", "context_number"), "context")
-        .select("number", "context_number", (F.col("moves") / F.sqrt(F.col("degree")) / F.sqrt("context_degree")).alias("rating"))
+        .select("number", "context_number", rating.alias("rating"))
     )
-    blocks = events.sparkSession.sparkContext.defaultParallelism
-    als = ALS(userCol="context_number", itemCol="number", implicitPrefs=True, rank=dimensions, maxIter=iterations, alpha=400, regParam=0.1, seed=0)
-    factors = als.setNumBlocks(blocks).fit(ratings).itemFactors
+    als = ALS(userCol="context_number", itemCol="number", rank=dimensions, maxIter=iterations, **ALS_SETTINGS)
+    factors = als.setNumBlocks(events.sparkSession.sparkContext.defaultParallelism).fit(ratings).itemFactors
     return factors.join(numbers, F.col("id") == F.col("number")).select(
         F.col("product").alias("product_id"), F.col("features").alias("vector")
     )
@@ -55,5 +66,5 @@ def find_substitutes(vectors: DataFrame, count: int = 5) -> DataFrame:
 def similar_products(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Store the product vectors of the history, and list five substitutes for each product."""
     path = f"{ModelFolder.at(spark, model_dir).path}/vectors"
-    learn_product_vectors(read_history(spark, data_dir, "session_id", "product_id", types=[VIEW])).write.parquet(path)
+    learn_product_vectors(read_history(spark, data_dir, [VIEW])).write.parquet(path)
     return find_substitutes(spark.read.parquet(path))

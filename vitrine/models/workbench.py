@@ -2,12 +2,11 @@
 
 import json
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,15 +53,10 @@ def is_held_out(spark: SparkSession, data_dir: str, days: int) -> Column:
     return F.col("dt").isin(arrival_days(read_table(spark, data_dir, "shop_events"))[-days:])
 
 
-def with_prior(training: DataFrame, neutral_features: Sequence[Column], labels: Sequence[float]) -> DataFrame:
-    """Add one featureless case per label, so that a shop with no history, or one outcome only, gets a model too."""
-    prior = training.sparkSession.range(1, numPartitions=1).select(*neutral_features, F.explode(F.lit(labels)).alias("label"))
-    return training.select(*prior.columns).union(prior)
-
-
-def positive_probability() -> Column:
-    """A classifier's probability of the label 1, as a plain number."""
-    return vector_to_array("probability")[1].alias("probability")
+def with_prior(training: DataFrame, **case) -> DataFrame:
+    """Add one neutral ``case``, so that a shop with no history, or with one outcome only, gets a model too."""
+    one_row = training.sparkSession.range(1, numPartitions=1)
+    return training.select(*case).union(one_row.select(*map(F.lit, case.values())))
 
 
 def ranking_quality(scored: DataFrame, outcome: str) -> Quality:

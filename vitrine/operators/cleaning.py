@@ -1,16 +1,18 @@
 """Validation, deduplication and standard spelling of events.
 
-Copies are removed by aggregation, so they collapse before the shuffle, however many there are.
+Every task drops the copies it holds before the shuffle, so it does not matter how many there are.
+Columns that the caller goes on to ignore are neither read nor shuffled.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.clock import utc_hour
 from vitrine.functions.events import is_type, is_valid
 from vitrine.functions.text import capitalised, folded
+from vitrine.operators.ranking import first_per_group
 from vitrine.schema import EVENT_FIELDS
 
 
@@ -25,29 +27,19 @@ def clean_events(events: DataFrame) -> DataFrame:
 
     An event that arrived on two days stays in both, so that each day can be loaded on its own.
     """
-    unique = events.where(is_valid()).dropDuplicates(["event_id", "dt"])
+    unique = first_per_group(events.where(is_valid()), ["event_id", "dt"], ["event_time"])
     return standardise_text(unique).select(*EVENT_FIELDS, utc_hour("event_time").alias("hora"), "dt")
 
 
-def first_arrivals(
-    events: DataFrame,
-    fields: Sequence[str],
-    types: Sequence[str] = (),
-    arrival: Column | str = "dt",
-) -> DataFrame:
-    """Each valid event once, as it first arrived: its id, type and time, and ``fields``.
+def first_arrivals(events: DataFrame, types: Sequence[str] = (), arrival: Sequence[str] = ("dt",)) -> DataFrame:
+    """Each valid event once: its first copy in the order of the ``arrival`` columns.
 
     With ``types``, only events of those types are returned. The first copy decides the type, so the
     other events must take part, but they cross the shuffle as little more than their id.
     """
-    content = F.struct(*dict.fromkeys(["event_type", "event_time", *fields]))
-    if types:
-        content = F.when(is_type(*types), content)
-    return (
-        events.where(is_valid())
-        .withColumn("content", content)
-        .groupBy("event_id")
-        .agg(F.min_by("content", arrival).alias("content"))
-        .where(F.col("content").isNotNull())
-        .select("event_id", "content.*")
-    )
+    valid = events.where(is_valid())
+    if not types:
+        return first_per_group(valid, ["event_id"], arrival)
+    wanted = is_type(*types)
+    content = {name: F.when(wanted, F.col(name)) for name in events.columns if name not in ("event_id", *arrival)}
+    return first_per_group(valid.withColumns(content), ["event_id"], arrival).where(wanted)

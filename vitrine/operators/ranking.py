@@ -3,13 +3,13 @@
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.operators.running import after, before, magnitude_block, with_running
+from vitrine.operators.running import Order, after, before, with_running
 
 
-def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
+def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, count: int) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in ``ranking``.
 
     Spark applies the limit in every task before the shuffle, so a large group is never gathered.
@@ -18,33 +18,25 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.withColumn("ranking", ranking).where(F.col("ranking") <= count)
 
 
-def exact_quantiles(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    quantiles: Mapping[str, Fraction],
-    block: Column | None = None,
-) -> DataFrame:
+def first_per_group(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
+    """The first row of each group."""
+    return top_per_group(rows, keys, order, 1).drop("ranking")
+
+
+def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, Fraction]) -> DataFrame:
     """Per group, the ``count`` and ``mean`` of the non-null values and their named quantiles.
 
     Quantile q is the value at position q times count, rounded up, in ascending order. Unlike
-    ``percentile_disc`` this never holds a group's values in one task: it counts along the distinct
-    values in blocks, by default of similar magnitude.
+    ``percentile_disc`` this never holds a group's values in one task: it counts along the distinct values.
     """
     counts = rows.dropna(subset=[value]).groupBy(*keys, value).agg(F.count("*").alias("copies"))
-    ranked = with_running(
-        counts,
-        keys,
-        [value],
-        magnitude_block(F.col(value)) if block is None else block,
-        below=before(F.sum, F.col("copies")),
-        above=after(F.sum, F.col("copies")),
-    ).fillna(0, ["below", "above"])
-    reached = F.col("below") + F.col("copies")
-    total = reached + F.col("above")
+    copies = F.col("copies")
+    ranked = with_running(counts, keys, [value], below=before(F.sum, copies), above=after(F.sum, copies))
+    reached = F.coalesce("below", F.lit(0)) + copies
+    total = reached + F.coalesce("above", F.lit(0))
     return ranked.groupBy(*keys).agg(
-        F.sum("copies").alias("count"),
-        (F.sum(F.col(value).cast("double") * F.col("copies")) / F.sum("copies")).alias("mean"),
+        F.sum(copies).alias("count"),
+        (F.sum(F.col(value).cast("double") * copies) / F.sum(copies)).alias("mean"),
         *(
             F.min(F.when(reached * q.denominator >= total * q.numerator, F.col(value))).alias(name)
             for name, q in quantiles.items()

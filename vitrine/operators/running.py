@@ -1,24 +1,23 @@
 """Running aggregates over ordered groups of any size.
 
 A window partitioned by user, order or session sorts each group in one task, which a shared guest
-account or a crawler turns into the bottleneck of the job. Here a group is cut into blocks along its
-order. The blocks are summed up first; a window over those summaries finds what precedes and follows
-each block; and that result enters the block as one extra row. No task sees more than one block of a
-group, or one summary row per block.
+account or a crawler turns into the bottleneck of the job. Here such a group is cut into blocks along
+its order. The blocks are summed up first; a window over those few summaries finds what precedes and
+follows each block; and that result enters the block as one extra row. Other groups stay whole, and
+either way the rows are shuffled only once.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.functions.clock import MINUTE, slot_number
-from vitrine.operators.reuse import computed_once
-
-TIME_BLOCK = 5 * MINUTE
+from vitrine.operators.skew import find_large_groups
+from vitrine.storage import materialize
 
 Aggregate = Callable[[Column | str], Column]
+Order = Sequence[Column | str]
 
 
 @dataclass(frozen=True)
@@ -35,69 +34,59 @@ class Running:
 
 def before(aggregate: Aggregate, value: Column) -> Running:
     """The aggregate of ``value`` over the earlier rows of the group."""
-    return Running(aggregate, value, F.asc_nulls_first)
+    return Running(aggregate, value, F.asc)
 
 
 def after(aggregate: Aggregate, value: Column) -> Running:
     """The aggregate of ``value`` over the later rows of the group."""
-    return Running(aggregate, value, F.desc_nulls_first)
-
+    return Running(aggregate, value, F.desc)
 
-def magnitude_block(value: Column) -> Column:
-    """Blocks for ordering by a number of unknown range: each spans about 0.4 % of its values."""
-    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * 256)
 
-
-def with_running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    block: Column,
-    skip_ties: bool = False,
-    **columns: Running,
-) -> DataFrame:
+def with_running(rows: DataFrame, keys: Sequence[str], order: Order, **columns: Running) -> DataFrame:
     """Add running aggregates per group of ``keys``, along the ascending ``order``.
 
-    The first order column must not be null, and ``block`` must never fall as it rises. Null keys form
-    groups like any other value. With ``skip_ties`` the order is one integer, and rows that are equal
-    in it do not count for each other.
+    Null keys form groups like any other value, and rows that tie in ``order`` are taken in any order.
+    ``rows`` are computed at once, to measure the groups, so select only the needed columns first.
     """
-    blocked = computed_once(rows).withColumns(
-        {"_block": block, **{name: running.value for name, running in columns.items()}}
-    )
-
-    def scanned(frame: DataFrame, group: Sequence[str], along: Sequence[Column | str]) -> DataFrame:
-        between = Window.rangeBetween if skip_ties else Window.rowsBetween
-        preceding = between(Window.unboundedPreceding, -1).partitionBy(*group)
-        return frame.withColumns(
-            {
-                name: running.aggregate(name).over(preceding.orderBy(*map(running.direction, along)))
-                for name, running in columns.items()
-            }
-        )
-
-    summaries = blocked.groupBy(*keys, "_block").agg(
-        *(running.aggregate(name).alias(name) for name, running in columns.items())
+    # The row id lets a cut fall between rows that tie.
+    marks = {"_group": F.xxhash64(F.lit(0), *keys), "_row": F.monotonically_increasing_id()}
+    stored = materialize(rows.withColumns(marks))
+    group = keys or ["_group"]
+    valued = stored.withColumns({name: running.value for name, running in columns.items()})
+    large = find_large_groups(stored, "_group", [*order, "_row"])
+    if large is None:
+        return _scanned(valued, group, order, columns).drop(*marks)
+
+    blocked = valued.withColumn("_block", large.block)
+    totals = (running.aggregate(name).alias(name) for name, running in columns.items())
+    summaries = blocked.where(large.member).groupBy(*group, "_block").agg(*totals)
+    carried = _scanned(summaries, group, ["_block"], columns).withColumn("_carried", F.lit(True))
+    combined = blocked.unionByName(carried, allowMissingColumns=True)
+    scanned = _scanned(combined, [*group, "_block"], order, columns, leading=[F.desc("_carried")])
+    return scanned.where(F.isnull("_carried")).drop(*marks, "_block", "_carried")
+
+
+def _scanned(
+    rows: DataFrame, group: Sequence[str], order: Order, columns: Mapping[str, Running], leading: Order = ()
+) -> DataFrame:
+    """Replace each of ``columns`` by its running aggregate. ``leading`` sorts first in both directions."""
+    preceding = Window.partitionBy(*group).rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumns(
+        {
+            name: running.aggregate(name).over(preceding.orderBy(*leading, *map(running.direction, order)))
+            for name, running in columns.items()
+        }
     )
-    carried = scanned(summaries, keys, ["_block"]).dropna("all", subset=list(columns))
-    # A carried row is null in the order columns, so it leads its block in both directions.
-    combined = blocked.unionByName(carried.withColumn("_carried", F.lit(True)), allowMissingColumns=True)
-    return scanned(combined, [*keys, "_block"], order).where(F.isnull("_carried")).drop("_block", "_carried")
 
 
 def along_events(
-    events: DataFrame,
-    keys: Sequence[str],
-    tie_break: Column | str = "event_id",
-    **columns: Running,
+    events: DataFrame, keys: Sequence[str], tie_break: Column | str = "event_id", **columns: Running
 ) -> DataFrame:
     """Add running aggregates per group of ``keys``, in the order of event time, then ``tie_break``."""
-    return with_running(events, keys, ["event_time", tie_break], slot_number("event_time", TIME_BLOCK), **columns)
+    return with_running(events, keys, ["event_time", tie_break], **columns)
 
 
-def with_position(
-    rows: DataFrame, name: str, keys: Sequence[str], order: Sequence[Column | str], block: Column
-) -> DataFrame:
+def with_position(rows: DataFrame, name: str, keys: Sequence[str], order: Order) -> DataFrame:
     """Number the rows of each group from 1, like ``row_number`` but for groups of any size."""
-    counted = with_running(rows, keys, order, block, **{name: before(F.sum, F.lit(1))})
+    counted = with_running(rows, keys, order, **{name: before(F.sum, F.lit(1))})
     return counted.withColumn(name, F.coalesce(name, F.lit(0)) + 1)

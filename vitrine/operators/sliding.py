@@ -13,6 +13,9 @@ from vitrine.operators.running import Aggregate
 # How long a window waits for stragglers after its end.
 ALLOWED_LATENESS = 10 * SECOND
 
+# Timelines are cut into stretches this many windows long. Only rows near a cut are needed on both sides.
+SPANS_PER_STRETCH = 32
+
 # Output column -> (aggregate, value). The aggregate must accept its own results, as sum and max do.
 Measures = Mapping[str, tuple[Aggregate, Column]]
 
@@ -69,8 +72,8 @@ def window_totals(
 ) -> DataFrame:
     """The same totals for stored events.
 
-    Events that share all their windows are summed up first, so overlapping windows multiply those
-    partial totals and not the events. Two options reproduce what a stream would do. With ``lateness``,
+    Events that share all their windows are summed up into panes first, so overlapping windows multiply
+    those partial totals and not the events. Two options reproduce what a stream would do. With ``lateness``,
     only windows that end at least that long before the newest event are returned. With ``watermark``,
     an event misses the windows that end at or before its value.
     """
@@ -86,14 +89,25 @@ def window_totals(
         closed_through = panes.agg(F.max("newest") - lateness).scalar()
         panes = panes.withColumn("last_end", F.least("last_end", closed_through))
     return (
-        panes.where(F.col("first_end") <= F.col("last_end"))
-        .withColumn("window_end", F.explode(F.sequence("first_end", "last_end", F.lit(windows.slide))))
-        .groupBy("window_end", *keys)
+        _copied_to_windows(panes.where(F.col("first_end") <= F.col("last_end")), windows, keys)
+        .groupBy(*keys, "stretch", "window_end")
         .agg(*(aggregate(name).alias(name) for name, (aggregate, _) in measures.items()))
         .select((F.col("window_end") - windows.length).alias("window_start"), "window_end", *keys, *measures)
     )
 
 
+def _copied_to_windows(panes: DataFrame, windows: SlidingWindows, keys: Sequence[str]) -> DataFrame:
+    """One row per pane and ``window_end``. A key's panes meet per ``stretch`` first, so the copies need no shuffle."""
+    stretch = SPANS_PER_STRETCH * windows.length
+    stretches = F.sequence(slot_number("first_end", stretch), slot_number("last_end", stretch))
+    return (
+        panes.withColumn("stretch", F.explode(stretches))
+        .repartition(*keys, "stretch")
+        .withColumn("window_end", F.explode(F.sequence("first_end", "last_end", F.lit(windows.slide))))
+        .where(slot_number("window_end", stretch) == F.col("stretch"))
+    )
+
+
 def with_timestamp_bounds(totals: DataFrame) -> DataFrame:
     """Turn whichever of ``window_start`` and ``window_end`` is present into a timestamp."""
     bounds = [name for name in ("window_start", "window_end") if name in totals.columns]
@@ -107,7 +121,7 @@ def with_trailing_sum(slots: DataFrame, keys: Sequence[str], value: str, span: i
     copied into the next one, whose first slots look back at them.
     """
     slot = F.col("slot")
-    stretch = 32 * span
+    stretch = SPANS_PER_STRETCH * span
     own_stretch = slot_number(slot, stretch)
     lookback = Window.partitionBy(*keys, "stretch").orderBy("slot").rangeBetween(-span, -1)
     return (

@@ -5,11 +5,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vitrine.functions.clock import slot_number, utc_date
+from vitrine.functions.clock import utc_date
 from vitrine.functions.events import has, is_sale, is_type
 from vitrine.functions.money import line_value, to_cents
 from vitrine.operators.ranking import exact_quantiles
-from vitrine.operators.running import TIME_BLOCK, magnitude_block
 from vitrine.schema import PURCHASE, SHOPPING_TYPES
 from vitrine.sources.dataset import read_history
 from vitrine.storage import materialize
@@ -91,10 +90,7 @@ def score_buyers(events: DataFrame) -> DataFrame:
     )
     measures = ["recency", "frequency", "spend"]
     fifths = {f"cut_{step}": Fraction(step, TOP_SCORE) for step in range(1, TOP_SCORE)}
-    value = F.col("value")
-    block = F.when(F.col("measure") == "recency", slot_number(value.try_cast("bigint"), TIME_BLOCK))
-    values = buyers.unpivot([], measures, "measure", "value")
-    quantiles = exact_quantiles(values, ["measure"], "value", fifths, block.otherwise(magnitude_block(value)))
+    quantiles = exact_quantiles(buyers.unpivot([], measures, "measure", "value"), ["measure"], "value", fifths)
     cuts = {row.measure: [row[name] for name in fifths] for row in quantiles.collect()}
 
     def score(measure: str) -> Column:
@@ -112,14 +108,14 @@ def score_buyers(events: DataFrame) -> DataFrame:
 
 def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The retention of the history's daily cohorts."""
-    return cohort_retention(read_history(spark, data_dir, "user_id", types=SHOPPING_TYPES))
+    return cohort_retention(read_history(spark, data_dir, SHOPPING_TYPES))
 
 
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily and rolling seven-day counts of the history's users and buyers."""
-    return count_active_users(read_history(spark, data_dir, "user_id", types=SHOPPING_TYPES))
+    return count_active_users(read_history(spark, data_dir, SHOPPING_TYPES))
 
 
 def buyer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scores of every buyer of the history."""
-    return score_buyers(read_history(spark, data_dir, "user_id", "order_id", "price", "quantity", types=[PURCHASE]))
+    return score_buyers(read_history(spark, data_dir, [PURCHASE]))

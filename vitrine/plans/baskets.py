@@ -60,7 +60,7 @@ def frequent_sets(baskets: Baskets, min_support: Fraction = MIN_SUPPORT, min_ord
 
 
 def _read_baskets(spark: SparkSession, data_dir: str) -> Baskets:
-    return order_baskets(read_history(spark, data_dir, "order_id", "product_id", types=[PURCHASE]))
+    return order_baskets(read_history(spark, data_dir, [PURCHASE]))
 
 
 def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:

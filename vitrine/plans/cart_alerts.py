@@ -1,13 +1,11 @@
 """Alerts for valuable carts without a purchase, and what became of them."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vitrine.functions.clock import DAY, MINUTE, SECOND, slot_number, utc_date
+from vitrine.functions.clock import DAY, MINUTE, SECOND, utc_date
 from vitrine.functions.events import has, is_type, of_type
 from vitrine.functions.money import line_value, to_cents, total_or_zero
-from vitrine.operators.cleaning import standardise_text
-from vitrine.operators.running import with_position
 from vitrine.operators.sliding import ALLOWED_LATENESS, Measures, SlidingWindows, window_totals, with_timestamp_bounds
 from vitrine.plans.trending import HOURLY_WINDOWS
 from vitrine.schema import ADD_TO_CART, PURCHASE
@@ -46,17 +44,14 @@ def cart_alerts(
 
 
 def collapse_episodes(alerts: DataFrame, slide: int = CART_WINDOWS.slide) -> DataFrame:
-    """One row per run of a user's alerts in consecutive windows: one cart, however often it alerted."""
-    numbered = with_position(
-        alerts.select("user_id", "window_end", "valor_carrinho"),
-        "position",
-        ["user_id"],
-        ["window_end"],
-        slot_number("window_end", DAY),
-    )
-    episode = F.col("window_end") - F.col("position") * slide
+    """One row per run of a user's alerts in consecutive windows: one cart, however often it alerted.
+
+    However busy a user is, they have at most one alert per slide, so a plain window can number them.
+    """
+    position = F.row_number().over(Window.partitionBy("user_id").orderBy("window_end")).cast("bigint")
     return (
-        numbered.groupBy("user_id", episode.alias("episode"))
+        alerts.withColumn("episode", F.col("window_end") - position * slide)
+        .groupBy("user_id", "episode")
         .agg(
             F.timestamp_millis(F.min("window_end")).alias("first_window_end"),
             F.timestamp_millis(F.max("window_end")).alias("last_window_end"),
@@ -103,7 +98,7 @@ def measure_recovery(alerts: DataFrame, events: DataFrame) -> DataFrame:
 
 def cart_alerts_history(spark: SparkSession, data_dir: str, windows: SlidingWindows = HOURLY_WINDOWS) -> DataFrame:
     """The cart alerts of every window of the cleaned history."""
-    alerts = cart_alerts(standardise_text(read_history(spark, data_dir, *CART_FIELDS)), windows)
+    alerts = cart_alerts(read_history(spark, data_dir), windows)
     return with_timestamp_bounds(alerts).select(
         "user_id", "window_start", "window_end", "cidade", "itens_adicionados", F.col("valor_carrinho").cast("double")
     )

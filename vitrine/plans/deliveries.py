@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.clock import HOUR, SECOND
@@ -20,13 +20,11 @@ from vitrine.functions.events import (
     status_of,
 )
 from vitrine.functions.money import amount, total_or_zero
-from vitrine.operators.cleaning import standardise_text
 from vitrine.operators.ranking import exact_quantiles
-from vitrine.operators.reuse import computed_once
 from vitrine.operators.running import after, along_events, before
 from vitrine.schema import DELAYED, DELIVERED, DELIVERY_STAGES, DELIVERY_UPDATE, ORDER_TYPES, PURCHASE, SHIPPED
 from vitrine.sources.dataset import arrival_days, read_daily_events, read_history, read_table
-from vitrine.storage import new_work_folder
+from vitrine.storage import materialize, new_work_folder
 
 
 def _status_updates(events: DataFrame) -> DataFrame:
@@ -40,9 +38,9 @@ def _with_previous(updates: DataFrame) -> DataFrame:
 
 def status_periods(events: DataFrame) -> DataFrame:
     """Each order's statuses as numbered periods without gaps; repeats of a status extend its period."""
-    changes = _with_previous(_status_updates(events)).where(~F.equal_null("previous.delivery_status", "delivery_status"))
+    is_change = ~F.equal_null("previous.delivery_status", "delivery_status")
     periods = along_events(
-        changes.drop("previous"),
+        _with_previous(_status_updates(events)).where(is_change).drop("previous"),
         ["order_id"],
         earlier_periods=before(F.sum, F.lit(1)),
         next_start=after(F.min, F.col("event_time")),
@@ -70,7 +68,7 @@ def move_durations(events: DataFrame) -> DataFrame:
     return durations.select(*keys, F.col("count").alias("moves"), *in_seconds)
 
 
-def order_outcomes(events: DataFrame, *details) -> DataFrame:
+def order_outcomes(events: DataFrame, *details: Column) -> DataFrame:
     """One row per purchased order: ``city``, ``delayed``, ``lead_time`` and any further aggregates.
 
     The lead time runs from the first purchase line to the first report of delivery, in milliseconds.
@@ -94,7 +92,7 @@ def order_outcomes(events: DataFrame, *details) -> DataFrame:
 
 def lead_times_by_city(events: DataFrame) -> DataFrame:
     """Per city, the orders placed, delivered and delayed, and the mean and 90th percentile of hours to the door."""
-    orders = computed_once(order_outcomes(events).select("city", "delayed", "lead_time"))
+    orders = materialize(order_outcomes(events).select("city", "delayed", "lead_time"))
     counts = orders.groupBy("city").agg(
         F.count("*").alias("orders"), F.count("lead_time").alias("delivered"), F.count_if("delayed").alias("delayed")
     )
@@ -114,7 +112,8 @@ def flow_violations(events: DataFrame) -> DataFrame:
         _status_updates(events), ["order_id"], stage_reached=before(F.max, stage), was_delayed=before(F.max, is_delay)
     ).fillna(0, ["stage_reached"])
     reached = F.col("stage_reached")
-    misplaced_stage = F.when(stage < reached, "backward").when(stage == reached, "repeated").when(stage > reached + 1, "skipped")
+    step = stage - reached
+    misplaced_stage = F.when(step < 0, "backward").when(step == 0, "repeated").when(step > 1, "skipped")
     misplaced_delay = (
         F.when(F.col("was_delayed"), "repeated")
         .when(reached <= DELIVERY_STAGES.index(SHIPPED), "early_delay")
@@ -198,7 +197,7 @@ def backlog_by_day(events: DataFrame, days: Sequence[str]) -> DataFrame:
 
 
 def _read_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_history(spark, data_dir, "order_id", "delivery_status", types=[DELIVERY_UPDATE])
+    return read_history(spark, data_dir, [DELIVERY_UPDATE])
 
 
 def delivery_status_history(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
@@ -216,8 +215,7 @@ def delivery_stage_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery performance by city over the whole history."""
-    events = read_history(spark, data_dir, "order_id", "city", "delivery_status", types=ORDER_TYPES)
-    return lead_times_by_city(standardise_text(events))
+    return lead_times_by_city(read_history(spark, data_dir, ORDER_TYPES))
 
 
 def delivery_flow_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -232,5 +230,5 @@ def updates_missed_by_daily_mart(spark: SparkSession, data_dir: str) -> DataFram
 
 def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backlog of undelivered orders at the end of every arrival day of the history."""
-    events = read_history(spark, data_dir, "dt", "order_id", "order_total", "delivery_status", types=ORDER_TYPES)
+    events = read_history(spark, data_dir, ORDER_TYPES)
     return backlog_by_day(events, arrival_days(read_table(spark, data_dir, "shop_events")))

@@ -1,21 +1,19 @@
 """What shoppers do step by step: sessions, carts, and the way from a view to a purchase."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.functions.clock import slot_number
 from vitrine.functions.events import action_counts, has, is_type, of_type, stamped
 from vitrine.functions.money import line_value, total_or_zero
-from vitrine.operators.running import TIME_BLOCK, after, along_events, before
+from vitrine.operators.running import after, along_events, before
 from vitrine.schema import ADD_TO_CART, PURCHASE, REMOVE_FROM_CART, SHOPPING_TYPES, VIEW
 from vitrine.sources.dataset import read_history
 
 
 def summarise_sessions(events: DataFrame) -> DataFrame:
     """One row per session: its user, length, clicks, entry product, revenue and outcome."""
-    outcome = (
-        F.when(F.bool_or(is_type(PURCHASE)), "bought").when(F.bool_or(is_type(ADD_TO_CART)), "abandoned").otherwise("browsed")
-    )
+    bought, added = F.bool_or(is_type(PURCHASE)), F.bool_or(is_type(ADD_TO_CART))
+    outcome = F.when(bought, "bought").when(added, "abandoned").otherwise("browsed")
     return (
         events.where(is_type(*SHOPPING_TYPES) & has("session_id"))
         .groupBy("session_id")
@@ -66,39 +64,25 @@ def rebuild_carts(events: DataFrame) -> DataFrame:
 
 
 def count_ordered_steps(events: DataFrame) -> DataFrame:
-    """Per product, the users who viewed it, then added it to the cart, then bought it.
-
-    A user's events for a product are first reduced to four times per block of time. The first addition
-    after the first view is then either in that view's block, or the first addition of a later one.
-    """
+    """Per product, the users who viewed it, then added it to the cart, then bought it. Equal times are in order."""
     keys = ["user_id", "product_id"]
-    steps = events.where(is_type(VIEW, ADD_TO_CART, PURCHASE) & has(*keys)).withColumn(
-        "block", slot_number("event_time", TIME_BLOCK)
-    )
-    add_time = of_type(ADD_TO_CART, "event_time")
-    blocks = (
-        steps.withColumn("viewed", F.min(of_type(VIEW, "event_time")).over(Window.partitionBy(*keys, "block")))
-        .groupBy(*keys, "block")
-        .agg(
-            F.min("viewed").alias("viewed"),
-            F.min(add_time).alias("first_add"),
-            F.min(F.when(add_time >= F.col("viewed"), add_time)).alias("add_after_view"),
-            F.max(of_type(PURCHASE, "event_time")).alias("bought"),
-        )
-    )
-    added = F.least("add_after_view", F.when(F.col("first_add") >= F.col("viewed"), F.col("first_add")))
+    steps = events.where(is_type(VIEW, ADD_TO_CART, PURCHASE) & has(*keys)).select(*keys, "event_type", "event_time")
     viewers = (
-        blocks.withColumn("viewed", F.min("viewed").over(Window.partitionBy(*keys)))
-        .where(has("viewed"))
+        along_events(steps, keys, tie_break=~is_type(VIEW), viewed=before(F.max, is_type(VIEW)))
+        .where(is_type(VIEW) | F.col("viewed"))
         .groupBy(*keys)
-        .agg(F.min(added).alias("added"), F.max("bought").alias("bought"))
+        .agg(
+            F.min(of_type(ADD_TO_CART, "event_time")).alias("first_added"),
+            F.max(of_type(PURCHASE, "event_time")).alias("last_bought"),
+        )
     )
     funnel = viewers.groupBy("product_id").agg(
         F.count("*").alias("viewers"),
-        F.count("added").alias("adders"),
-        F.count_if(F.col("bought") >= F.col("added")).alias("buyers"),
+        F.count("first_added").alias("adders"),
+        F.count_if(F.col("last_bought") >= F.col("first_added")).alias("buyers"),
     )
-    return funnel.withColumns({"add_rate": F.try_divide("adders", "viewers"), "buy_rate": F.try_divide("buyers", "adders")})
+    rates = {"add_rate": F.try_divide("adders", "viewers"), "buy_rate": F.try_divide("buyers", "adders")}
+    return funnel.withColumns(rates)
 
 
 def attribute_to_last_view(events: DataFrame) -> DataFrame:
@@ -110,7 +94,8 @@ def attribute_to_last_view(events: DataFrame) -> DataFrame:
     steps = events.where(is_type(PURCHASE) | (is_type(VIEW) & has(*keys))).select(
         *keys, "event_type", "event_time", "event_id", "session_id"
     )
-    matched = along_events(steps, keys, is_type(PURCHASE), view=before(F.max, of_type(VIEW, stamped("session_id"))))
+    last_view = before(F.max, of_type(VIEW, stamped("session_id")))
+    matched = along_events(steps, keys, tie_break=is_type(PURCHASE), view=last_view)
     same_session = F.coalesce(F.col("session_id") == F.col("view.session_id"), F.lit(False))
     return matched.where(is_type(PURCHASE)).select(
         "event_id",
@@ -123,22 +108,19 @@ def attribute_to_last_view(events: DataFrame) -> DataFrame:
 
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One fact row per shopping session of the history."""
-    fields = ("session_id", "user_id", "product_id", "price", "quantity")
-    return summarise_sessions(read_history(spark, data_dir, *fields, types=SHOPPING_TYPES))
+    return summarise_sessions(read_history(spark, data_dir, SHOPPING_TYPES))
 
 
 def open_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The carts at the end of the history."""
-    fields = ("user_id", "product_id", "price", "quantity")
-    return rebuild_carts(read_history(spark, data_dir, *fields, types=[ADD_TO_CART, REMOVE_FROM_CART, PURCHASE]))
+    return rebuild_carts(read_history(spark, data_dir, [ADD_TO_CART, REMOVE_FROM_CART, PURCHASE]))
 
 
 def ordered_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The funnel of each product over the whole history, counting only steps taken in order."""
-    return count_ordered_steps(read_history(spark, data_dir, "user_id", "product_id", types=[VIEW, ADD_TO_CART, PURCHASE]))
+    return count_ordered_steps(read_history(spark, data_dir, [VIEW, ADD_TO_CART, PURCHASE]))
 
 
 def purchase_last_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchase lines of the history, attributed to views."""
-    fields = ("user_id", "product_id", "session_id")
-    return attribute_to_last_view(read_history(spark, data_dir, *fields, types=[VIEW, PURCHASE]))
+    return attribute_to_last_view(read_history(spark, data_dir, [VIEW, PURCHASE]))

@@ -5,28 +5,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.functions.clock import MINUTE, SECOND, slot_number
+from vitrine.functions.clock import SECOND, slot_number
 from vitrine.functions.events import has
 from vitrine.operators.running import before, with_running
 from vitrine.operators.sliding import ALLOWED_LATENESS, SlidingWindows, with_timestamp_bounds
 from vitrine.plans.cart_alerts import CART_FIELDS, cart_alerts
 from vitrine.plans.trending import TREND_KEYS, TREND_WINDOWS, trending_products
 from vitrine.sources.dataset import read_topic_events
-from vitrine.storage import materialize
 
 COMPARED_DELAYS_S = (0, 2, 5, 10, 20, 30, 60)
 
 
 def with_stream_clock(events: DataFrame) -> DataFrame:
-    """Add ``clock``: the greatest event time among the messages appended strictly earlier, in any partition."""
-    return with_running(
-        materialize(events),
-        [],
-        [F.unix_micros("appended_at")],
-        slot_number(F.unix_millis("appended_at"), MINUTE),
-        skip_ties=True,
-        clock=before(F.max, F.col("event_time")),
-    ).drop("appended_at")
+    """Add ``clock``: the greatest event time of the event and all messages appended strictly earlier.
+
+    All partitions count. Messages appended together are taken oldest first, so none makes another late.
+    """
+    arrival = [F.unix_micros("appended_at"), "event_time"]
+    clocked = with_running(events, [], arrival, clock=before(F.max, F.col("event_time")))
+    return clocked.withColumn("clock", F.greatest("clock", "event_time")).drop("appended_at")
 
 
 def compare_live_alerts(events: DataFrame, lateness: int = ALLOWED_LATENESS) -> DataFrame:
@@ -86,8 +83,7 @@ def trending_with_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cart_alerts_with_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's cart alerts, each marked with what late events do to it in a live run."""
-    events = materialize(_read_with_clock(spark, data_dir, *CART_FIELDS))
-    return with_timestamp_bounds(compare_live_alerts(events))
+    return with_timestamp_bounds(compare_live_alerts(_read_with_clock(spark, data_dir, *CART_FIELDS)))
 
 
 def watermark_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:

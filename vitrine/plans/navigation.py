@@ -98,9 +98,9 @@ def value_pages(events: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
 
 def product_navigation_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products of the history by how central they are in shoppers' paths."""
-    return rank_pages(read_history(spark, data_dir, "session_id", "product_id", types=[VIEW]))
+    return rank_pages(read_history(spark, data_dir, [VIEW]))
 
 
 def conversion_chance_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product pages of the history by the chance that browsing on from them ends in a purchase."""
-    return value_pages(read_history(spark, data_dir, "session_id", "product_id", types=[VIEW, PURCHASE]))
+    return value_pages(read_history(spark, data_dir, [VIEW, PURCHASE]))

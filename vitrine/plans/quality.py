@@ -1,6 +1,6 @@
 """Checks on the data itself: cleaning losses, the two ingest paths, master data and order totals."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.events import first_missing_field, has, is_type, is_valid
@@ -8,6 +8,7 @@ from vitrine.functions.money import amount, amounts_differ, line_value
 from vitrine.functions.text import folded, is_finished_file
 from vitrine.operators.cleaning import first_arrivals, standardise_text
 from vitrine.operators.json_lines import parse_events
+from vitrine.operators.lookup import Dimension
 from vitrine.operators.sliding import ALLOWED_LATENESS, with_timestamp_bounds
 from vitrine.plans.trending import TREND_KEYS, trending_products
 from vitrine.schema import PURCHASE, REQUIRED_FIELDS
@@ -61,32 +62,37 @@ def compare_rankings(hot: DataFrame, cold: DataFrame) -> DataFrame:
 def audit_master_data(events: DataFrame, products: DataFrame, shoppers: DataFrame) -> DataFrame:
     """Per day, the events whose product or user is not listed, or that contradict the listing.
 
-    Equal claims are counted before they meet the lists, so a best-seller is a few rows in the join.
+    Events are counted per user and city before they meet the shopper list, which grows with the shop.
+    The busiest account is then a few rows in that join.
     """
-    catalogue = products.select(
-        "product_id", F.col("category").alias("list_category"), F.col("price").alias("list_price"), F.lit(1).alias("listed")
+    catalogue = Dimension(products.select("product_id", F.struct("category", "price").alias("listing")), ["product_id"])
+    register = shoppers.select("user_id", F.struct("city").alias("home"))
+    other_price = (F.col("price") != F.col("listing.price")) & amounts_differ(amount("price"), amount("listing.price"))
+    visits = (
+        catalogue.attach_to(events, spread_by=["event_id"])
+        .groupBy("user_id", "dt", "city")
+        .agg(
+            F.count("*").alias("events"),
+            F.count_if(has("product_id") & ~has("listing")).alias("unknown_product"),
+            F.count_if(folded("category") != folded("listing.category")).alias("other_category"),
+            F.count_if(other_price).alias("other_price"),
+        )
     )
-    register = shoppers.select("user_id", F.col("city").alias("home_city"), F.lit(1).alias("listed"))
-    product_claims = events.groupBy("dt", "product_id", "category", "price").count().join(catalogue, "product_id", "left")
-    user_claims = events.groupBy("dt", "user_id", "city").count().join(register, "user_id", "left")
 
-    def tally(claims: DataFrame, **findings) -> DataFrame:
-        return claims.groupBy("dt").agg(
-            *(F.sum(F.when(finding, F.col("count")).otherwise(0)).alias(name) for name, finding in findings.items())
-        )
+    def events_where(finding: Column) -> Column:
+        return F.sum(F.when(finding, F.col("events")).otherwise(0))
 
-    about_products = tally(
-        product_claims,
-        events=F.lit(True),
-        unknown_product=has("product_id") & ~has("listed"),
-        other_category=folded("category") != folded("list_category"),
-        other_price=amounts_differ(amount("price"), amount("list_price")),
-    )
-    about_users = tally(
-        user_claims, unknown_user=has("user_id") & ~has("listed"), other_city=folded("city") != folded("home_city")
-    )
-    return about_products.join(about_users, "dt").select(
-        "dt", "events", "unknown_product", "unknown_user", "other_category", "other_price", "other_city"
+    return (
+        visits.join(register, "user_id", "left")
+        .groupBy("dt")
+        .agg(
+            F.sum("events").alias("events"),
+            F.sum("unknown_product").alias("unknown_product"),
+            events_where(has("user_id") & ~has("home")).alias("unknown_user"),
+            F.sum("other_category").alias("other_category"),
+            F.sum("other_price").alias("other_price"),
+            events_where(folded("city") != folded("home.city")).alias("other_city"),
+        )
     )
 
 
@@ -126,7 +132,7 @@ def trending_hot_vs_cold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stream's ranking against one from the cleaned raw files, for the windows that the stream has closed."""
     hot_events = materialize(read_topic_events(spark, data_dir, *TREND_KEYS).drop("ts"))
     lines = read_table(spark, data_dir, "raw_lines").where(is_finished_file())
-    cold_events = standardise_text(first_arrivals(raw_events(lines, [*REQUIRED_FIELDS, *TREND_KEYS]), TREND_KEYS))
+    cold_events = standardise_text(first_arrivals(raw_events(lines, [*REQUIRED_FIELDS, *TREND_KEYS])))
     closed_through = hot_events.agg(F.max("event_time") - ALLOWED_LATENESS).scalar()
     compared = compare_rankings(trending_products(hot_events), trending_products(cold_events))
     return with_timestamp_bounds(compared.where(F.col("window_end") <= closed_through))
@@ -134,11 +140,10 @@ def trending_hot_vs_cold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history checked against the product catalogue and the shopper list."""
-    events = read_history(spark, data_dir, "dt", "product_id", "category", "price", "user_id", "city")
-    return audit_master_data(events, read_table(spark, data_dir, "products"), read_table(spark, data_dir, "shoppers"))
+    events, products, shoppers = (read_table(spark, data_dir, name) for name in ("shop_events", "products", "shoppers"))
+    return audit_master_data(first_arrivals(events), products, shoppers)
 
 
 def order_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders of the history that make the revenue and delivery marts disagree."""
-    fields = ("order_id", "price", "quantity", "order_total")
-    return check_order_totals(read_history(spark, data_dir, *fields, types=[PURCHASE]))
+    return check_order_totals(read_history(spark, data_dir, [PURCHASE]))

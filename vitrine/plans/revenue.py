@@ -21,11 +21,12 @@ def combine_revenue(raw_history: DataFrame, messages: DataFrame) -> DataFrame:
 
     Both sides go through one deduplication, in which a copy from the history comes first.
     """
-    fields = ("category", "price", "quantity")
     place = ("appended_at", "partition_no", "offset_no")
-    live = decode_messages(messages, *REQUIRED_FIELDS, *fields, *place).withColumn("live", F.lit(True))
-    both = raw_history.withColumn("live", F.lit(False)).unionByName(live, allowMissingColumns=True)
-    sales = first_arrivals(both, [*fields, "live"], [PURCHASE], F.struct("live", "dt", *place)).where(is_sale())
+    live = decode_messages(messages, *REQUIRED_FIELDS, "category", "price", "quantity", *place)
+    both = raw_history.withColumn("live", F.lit(False)).unionByName(
+        live.withColumn("live", F.lit(True)), allowMissingColumns=True
+    )
+    sales = first_arrivals(both, [PURCHASE], arrival=["live", "dt", *place]).where(is_sale())
     return (
         standardise_text(sales)
         .groupBy(utc_date("event_time").alias("event_day"), "category")
@@ -56,7 +57,10 @@ def revenue_cube(events: DataFrame) -> DataFrame:
 
 
 def classify_products(events: DataFrame, products: DataFrame) -> DataFrame:
-    """Every catalogue product's rank, running share and class (A, B, C or unsold) within its category."""
+    """Every catalogue product's rank, running share and class (A, B, C or unsold) within its category.
+
+    Sales are summed per product first, so the ranking handles the catalogue and never the traffic.
+    """
     sold = (
         events.where(is_sale() & (F.col("price") > 0) & (F.col("quantity") > 0))
         .groupBy("product_id")
@@ -90,11 +94,10 @@ def combined_revenue_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue cube of the history."""
-    fields = ("dt", "city", "category", "price", "quantity", "order_id", "user_id")
-    return revenue_cube(standardise_text(read_history(spark, data_dir, *fields, types=[PURCHASE])))
+    return revenue_cube(read_history(spark, data_dir, [PURCHASE]))
 
 
 def product_revenue_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue split into best-sellers and the long tail by the revenue of the history."""
-    purchases = read_history(spark, data_dir, "product_id", "price", "quantity", types=[PURCHASE])
+    purchases = read_history(spark, data_dir, [PURCHASE])
     return classify_products(purchases, read_table(spark, data_dir, "products"))

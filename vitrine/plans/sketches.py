@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.events import has, is_type
-from vitrine.operators.cleaning import standardise_text
 from vitrine.schema import PURCHASE, VIEW
 from vitrine.sinks.warehouse import Warehouse
 from vitrine.sources.dataset import arrival_days, read_daily_events, read_history, read_table
@@ -80,8 +79,7 @@ def approx_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quantiles of order value in each city of the history."""
-    purchases = read_history(spark, data_dir, "order_id", "city", "order_total", types=[PURCHASE])
-    return estimate_order_values(standardise_text(purchases))
+    return estimate_order_values(read_history(spark, data_dir, [PURCHASE]))
 
 
 def approx_heavy_products(spark: SparkSession, data_dir: str) -> DataFrame:

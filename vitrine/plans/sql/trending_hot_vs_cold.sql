@@ -1,5 +1,5 @@
 -- The topic's ranking beside that of the cleaned raw files.
-WITH shop_events AS {{raw_day_scan}},
+WITH shop_events AS {{raw_events}},
 windowed AS (
     SELECT *, (event_time // 30000 - step) * 30000 AS opens, opens + 120000 AS closes
     FROM (SELECT *, unnest(range(4)) AS step FROM {{history}})

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.functions.clock import DAY, MINUTE, SECOND, slot_number
+from vitrine.functions.clock import MINUTE, SECOND, slot_number
 from vitrine.functions.events import has, is_type
 from vitrine.operators.reuse import computed_once
 from vitrine.operators.running import with_position
@@ -33,8 +33,7 @@ def surging_slots(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 def find_bursts(events: DataFrame, slot_length: int = 20 * SECOND) -> DataFrame:
     """One row per run of adjacent slots in which the traffic of the whole shop surges."""
     counts = events.groupBy(slot_number("event_time", slot_length).alias("slot")).count()
-    day = slot_number(F.col("slot") * slot_length, DAY)
-    surges = with_position(surging_slots(counts, []), "position", [], ["slot"], day)
+    surges = with_position(surging_slots(counts, []), "position", [], ["slot"])
     return (
         surges.groupBy((F.col("slot") - F.col("position")).alias("run"))
         .agg(
@@ -73,4 +72,4 @@ def flash_sale_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def viral_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products of the history whose views jumped, which a top five hides behind steady best-sellers."""
-    return find_viral_products(read_history(spark, data_dir, "product_id", types=[VIEW]))
+    return find_viral_products(read_history(spark, data_dir, [VIEW]))

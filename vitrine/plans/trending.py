@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.clock import HOUR, MINUTE, SECOND
 from vitrine.functions.events import has, of_type
-from vitrine.operators.cleaning import standardise_text
 from vitrine.operators.ranking import top_per_group
 from vitrine.operators.sliding import Measures, SlidingWindows, window_totals, with_timestamp_bounds
 from vitrine.schema import ADD_TO_CART, VIEW
@@ -27,7 +26,8 @@ def trend_measures() -> Measures:
 
 def rank_products(totals: DataFrame) -> DataFrame:
     """Each window's five most viewed products. Ties go to the smaller id, so every run ranks alike."""
-    ranked = top_per_group(totals.where(has("product_id")), ["window_end"], [F.desc("views"), *TREND_KEYS], TOP_PRODUCTS)
+    most_viewed = [F.desc("views"), *TREND_KEYS]
+    ranked = top_per_group(totals.where(has("product_id")), ["window_end"], most_viewed, TOP_PRODUCTS)
     return ranked.select("window_start", "window_end", "ranking", *TREND_KEYS, "views", "add_carrinho")
 
 
@@ -43,5 +43,4 @@ def trending_products(
 
 def trending_history(spark: SparkSession, data_dir: str, windows: SlidingWindows = HOURLY_WINDOWS) -> DataFrame:
     """The top five products of every window of the cleaned history."""
-    events = standardise_text(read_history(spark, data_dir, *TREND_KEYS))
-    return with_timestamp_bounds(trending_products(events, windows))
+    return with_timestamp_bounds(trending_products(read_history(spark, data_dir), windows))

@@ -1,10 +1,11 @@
 """Spark sessions for the command line, and helpers for sessions that the caller owns."""
 
 import sys
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
@@ -35,6 +36,17 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def run_side_by_side(spark: SparkSession, steps: Iterable[Callable[[], None]]) -> None:
+    """Run independent Spark actions at once, so that the small stages of one leave no executors idle.
+
+    All steps are run to their end; then the error of the first that failed, if any, is raised.
+    """
+    with ThreadPoolExecutor() as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    for run in runs:
+        run.result()
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's task functions along with the tasks, so executors need not install this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

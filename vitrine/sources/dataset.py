@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.functions.events import is_type
-from vitrine.operators.cleaning import clean_events, first_arrivals
+from vitrine.operators.cleaning import clean_events, first_arrivals, standardise_text
 from vitrine.schema import LOG_LINE_SCHEMA, MESSAGE_SCHEMA, event_schema
 from vitrine.sources.logs import CollectedLogs
 from vitrine.sources.topic import FolderTopic, timed_events
@@ -30,9 +30,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_history(spark: SparkSession, data_dir: str, *fields: str, types: Sequence[str] = ()) -> DataFrame:
-    """Every valid event of ``shop_events`` once, as it first arrived, with its text not yet standardised."""
-    return first_arrivals(read_table(spark, data_dir, "shop_events"), fields, types)
+def read_history(spark: SparkSession, data_dir: str, types: Sequence[str] = ()) -> DataFrame:
+    """Every valid event of ``shop_events``, or each of ``types``, as it first arrived and in standard spelling."""
+    return standardise_text(first_arrivals(read_table(spark, data_dir, "shop_events"), types))
 
 
 def read_daily_events(spark: SparkSession, data_dir: str, types: Sequence[str] = ()) -> DataFrame:

@@ -44,7 +44,7 @@ class RawFiles:
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("read_order"),
         )
-        numbered = with_position(lines, "line_no", ["dt", "file_name"], ["split", "read_order"], F.col("split"))
+        numbered = with_position(lines, "line_no", ["dt", "file_name"], ["split", "read_order"])
         return numbered.select("dt", "file_name", "line_no", "line")
 
     def events(self, days: Sequence[str]) -> DataFrame:

@@ -1,14 +1,21 @@
-"""Cart alerts from a timer per user, which a cart addition starts and a purchase cancels."""
+"""Cart alerts from a timer per user, which a cart addition starts and a purchase cancels.
 
-from collections.abc import Iterator
+A user's timers follow one another, so one task has to walk through them. Two parallel steps keep that
+walk short even for the shared guest account. Events are summed up into at most one moment per user and
+millisecond, and the moments whose timer is sure to be cancelled are left out.
+"""
+
+from collections.abc import Iterable, Iterator
 from decimal import Decimal
+from itertools import islice
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 
-from vitrine.functions.clock import MINUTE
+from vitrine.functions.clock import MINUTE, slot_number
 from vitrine.functions.events import has, is_type, of_type
 from vitrine.functions.money import TOTAL_TYPE, line_value, to_cents
 from vitrine.operators.sliding import ALLOWED_LATENESS
@@ -18,12 +25,16 @@ from vitrine.session import ship_with_tasks
 from vitrine.sinks.keyed_table import KeyedTable
 from vitrine.sources.dataset import dataset_topic
 from vitrine.storage import new_work_folder
-from vitrine.streaming.runner import StreamRun, after_watermark, await_all, watermarked_events
+from vitrine.streaming.event_time import after_watermark, watermarked_events
+from vitrine.streaming.runner import StreamRun, await_all
 
 TIMER_LENGTH = 3 * MINUTE
 CART_SCHEMA = f"due bigint, adds bigint, value {TOTAL_TYPE}"
 TIMER_ALERT_SCHEMA = "user_id string, due_at timestamp, itens_adicionados bigint, valor_carrinho double"
 
+# How many Arrow batches a task holds at a time while it looks for cancelled moments.
+BATCHES_AT_ONCE = 50
+
 ship_with_tasks(__name__)
 
 
@@ -35,43 +46,79 @@ class Cart(NamedTuple):
     value: Decimal
 
 
+def uncancelled_carts(cart: Cart | None, moments: Iterable[Row]) -> Iterator[Cart]:
+    """Follow one user's moments from a running ``cart``. The last cart's timer may still be running."""
+    for moment in sorted(moments, key=lambda moment: moment.event_time):
+        if cart and cart.due <= moment.event_time:
+            yield cart
+            cart = None
+        if moment.bought:
+            cart = None
+        elif cart:
+            cart = Cart(cart.due, cart.adds + moment.adds, cart.value + moment.value)
+        else:
+            cart = Cart(moment.due, moment.adds, moment.value)
+    if cart:
+        yield cart
+
+
 class CartTimer(StatefulProcessor):
     """Keeps each user's running timer with its cart, and emits the cart when the timer fires."""
 
-    def __init__(self, length: int):
-        self._length = length
-
     def init(self, handle: StatefulProcessorHandle) -> None:
         self._handle = handle
         self._cart = handle.getValueState("cart", CART_SCHEMA)
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        stored = self._cart.get()
-        cart = Cart(*stored) if stored else None
-        for moment in sorted(rows, key=lambda row: row.event_time):
-            if cart and cart.due <= moment.event_time:
+        running = self._take_cart()
+        if running:
+            self._handle.deleteTimer(running.due)
+        for cart in uncancelled_carts(running, rows):
+            if cart.due <= timerValues.getCurrentWatermarkInMs():
                 yield Row(user_id=key[0], **cart._asdict())
-                cart = None
-            if moment.bought:
-                cart = None
-            elif cart:
-                cart = Cart(cart.due, cart.adds + moment.adds, cart.value + moment.value)
             else:
-                cart = Cart(moment.event_time + self._length, moment.adds, moment.value)
-        if cart and cart.due <= timerValues.getCurrentWatermarkInMs():
-            yield Row(user_id=key[0], **cart._asdict())
-            cart = None
-        if stored:
-            self._handle.deleteTimer(Cart(*stored).due)
-            self._cart.clear()
-        if cart:
-            self._cart.update(tuple(cart))
-            self._handle.registerTimer(cart.due)
+                self._cart.update(tuple(cart))
+                self._handle.registerTimer(cart.due)
 
     def handleExpiredTimer(self, key: tuple, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        cart = Cart(*self._cart.get())
+        yield Row(user_id=key[0], **self._take_cart()._asdict())
+
+    def _take_cart(self) -> Cart | None:
+        stored = self._cart.get()
+        if stored is None:
+            return None
         self._cart.clear()
-        yield Row(user_id=key[0], **cart._asdict())
+        return Cart(*stored)
+
+
+def _moments(events: DataFrame) -> DataFrame:
+    """One row per user and millisecond. It is held until event time has passed, so none comes out of order."""
+    return (
+        events.where(after_watermark(is_type(ADD_TO_CART, PURCHASE) & has("user_id")))
+        .groupBy("user_id", "ts")
+        .agg(
+            F.count_if(is_type(ADD_TO_CART)).alias("adds"),
+            F.coalesce(F.sum(of_type(ADD_TO_CART, line_value())), F.lit(0)).alias("value"),
+            F.bool_or(is_type(PURCHASE)).alias("bought"),
+        )
+        .select("user_id", F.unix_millis("ts").alias("event_time"), "adds", "value", "bought")
+    )
+
+
+def _without_cancelled(moments: DataFrame, length: int) -> DataFrame:
+    """Leave out what lies between two purchases of a user in one slot of ``length``. No timer can fire for it."""
+    slotted = moments.withColumn("slot", slot_number("event_time", length))
+    return slotted.repartition("user_id", "slot").mapInArrow(_outside_purchases, slotted.schema).drop("slot")
+
+
+def _outside_purchases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    while held := list(islice(batches, BATCHES_AT_ONCE)):
+        table = pa.Table.from_batches(held)
+        moments = table.select(["user_id", "slot", "event_time", "bought"]).to_pandas()
+        time = moments["event_time"]
+        purchases = time.where(moments["bought"]).groupby([moments["user_id"], moments["slot"]], sort=False)
+        cancelled = (purchases.transform("min") < time) & (time < purchases.transform("max"))
+        yield from table.filter(pa.array(~cancelled)).to_batches()
 
 
 def timer_alert_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -82,24 +129,13 @@ def timer_alert_table(spark: SparkSession, path: str) -> KeyedTable:
 def start_timer_alerts(
     messages: DataFrame, table: KeyedTable, run: StreamRun, length: int = TIMER_LENGTH, lateness: int = ALLOWED_LATENESS
 ) -> StreamingQuery:
-    """Start raising an alert when a valuable cart is still unbought ``length`` after its first addition.
-
-    Events are first summed up per user and millisecond, and held until event time has passed them. So
-    the timers never see an event out of order, and a busy account reaches them already combined.
-    """
+    """Start raising an alert when a valuable cart is still unbought ``length`` after its first addition."""
     events = watermarked_events(messages, lateness, "user_id", "price", "quantity")
-    moments = (
-        events.where(after_watermark(is_type(ADD_TO_CART, PURCHASE) & has("user_id")))
-        .groupBy("user_id", "ts")
-        .agg(
-            F.count("*").alias("adds"),
-            F.coalesce(F.sum(of_type(ADD_TO_CART, line_value())), F.lit(0)).alias("value"),
-            F.bool_or(is_type(PURCHASE)).alias("bought"),
-        )
-        .select("user_id", F.unix_millis("ts").alias("event_time"), "adds", "value", "bought")
-    )
-    fired = moments.groupBy("user_id").transformWithState(
-        CartTimer(length), f"user_id string, {CART_SCHEMA}", outputMode="append", timeMode="eventTime"
+    fired = (
+        _without_cancelled(_moments(events), length)
+        .withColumn("due", F.col("event_time") + length)
+        .groupBy("user_id")
+        .transformWithState(CartTimer(), f"user_id string, {CART_SCHEMA}", outputMode="append", timeMode="eventTime")
     )
     alerts = fired.where(F.col("value") >= ALERT_VALUE).select(
         "user_id",

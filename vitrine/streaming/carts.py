@@ -15,7 +15,8 @@ from vitrine.sinks.keyed_table import KeyedTable
 from vitrine.sources.dataset import dataset_topic, read_table
 from vitrine.sources.topic import timed_events
 from vitrine.storage import new_work_folder
-from vitrine.streaming.runner import StreamRun, after_watermark, await_all, drain_to_table, watermarked_events
+from vitrine.streaming.event_time import after_watermark, watermarked_events, without_copies
+from vitrine.streaming.runner import StreamRun, await_all, drain_to_table
 
 VISIT_GAP = 3 * MINUTE
 
@@ -60,22 +61,22 @@ def _visit_alerts(visits: DataFrame) -> DataFrame:
 def converted_additions(messages: DataFrame, within: int = HOUR, lateness: int = ALLOWED_LATENESS) -> DataFrame:
     """A stream of the pairs of a cart addition and a purchase of that product by that user at most ``within`` later.
 
-    The time bound lets Spark drop events that can no longer be matched. The period of the purchase is
+    The time bound lets Spark drop events that can no longer be matched. The period of the addition is
     part of the join key, so the events of a hot user and product are compared only with nearby ones.
     """
     keys = ["user_id", "product_id"]
+    events = watermarked_events(messages, lateness, "event_id", *keys)
+    steps = without_copies(events.where(after_watermark(is_type(ADD_TO_CART, PURCHASE) & has("event_id", *keys))))
 
-    def unique(event_type: str, name: str) -> DataFrame:
-        events = watermarked_events(messages, lateness, "event_id", *keys)
-        wanted = events.where(after_watermark(is_type(event_type) & has("event_id", *keys)))
-        return wanted.dropDuplicatesWithinWatermark(["event_id"]).select(
+    def side(event_type: str, name: str) -> DataFrame:
+        return steps.where(is_type(event_type)).select(
             *keys, F.col("event_id").alias(f"{name}_event_id"), F.col("ts").alias(f"{name}_ts")
         )
 
     added_at, bought_at = F.unix_millis("add_ts"), F.unix_millis("purchase_ts")
-    own_period = slot_number(added_at, within)
-    additions = unique(ADD_TO_CART, "add").withColumn("period", F.explode(F.array(own_period, own_period + 1)))
-    purchases = unique(PURCHASE, "purchase").withColumn("period", slot_number(bought_at, within))
+    own_period = slot_number(bought_at, within)
+    additions = side(ADD_TO_CART, "add").withColumn("period", slot_number(added_at, within))
+    purchases = side(PURCHASE, "purchase").withColumn("period", F.explode(F.array(own_period - 1, own_period)))
     same_key = [F.col(f"add.{name}") == F.col(f"purchase.{name}") for name in (*keys, "period")]
     in_time = F.col("purchase_ts").between(F.col("add_ts"), F.col("add_ts") + F.expr(f"INTERVAL {within} MILLISECONDS"))
     pairs = additions.alias("add").join(purchases.alias("purchase"), [*same_key, in_time])

@@ -19,7 +19,8 @@ from vitrine.plans.cart_alerts import CART_FIELDS, CART_WINDOWS, alerting_carts,
 from vitrine.plans.trending import TREND_KEYS, TREND_WINDOWS, rank_products, trend_measures
 from vitrine.sinks.keyed_table import KeyedTable
 from vitrine.sources.topic import timed_events
-from vitrine.streaming.runner import STRICT_LATENESS, StreamRun, watermarked_events
+from vitrine.streaming.event_time import watermarked_events
+from vitrine.streaming.runner import STRICT_LATENESS, StreamRun
 
 KEY_SEPARATOR = "#"
 
@@ -64,7 +65,8 @@ class LiveMart:
 
     def _rows(self, totals: DataFrame) -> DataFrame:
         rows = self.pick(totals).withColumns({bound: utc_text(bound) for bound in ("window_start", "window_end")})
-        return rows.select("rowkey", F.struct(*(F.col(name).cast("string").alias(name) for name in self.info)).alias("info"))
+        info = F.struct(*(F.col(name).cast("string").alias(name) for name in self.info))
+        return rows.select("rowkey", info.alias("info"))
 
 
 def _pick_trends(totals: DataFrame) -> DataFrame:

@@ -23,7 +23,8 @@ from vitrine.sinks.keyed_table import KeyedTable
 from vitrine.sources.dataset import dataset_topic
 from vitrine.sources.topic import timed_events
 from vitrine.storage import new_work_folder
-from vitrine.streaming.runner import StreamRun, after_watermark, await_all, drain_to_table, watermarked_events
+from vitrine.streaming.event_time import after_watermark, watermarked_events, without_copies
+from vitrine.streaming.runner import StreamRun, await_all, drain_to_table
 
 FOREVER = 10_000 * 365 * DAY
 
@@ -46,8 +47,7 @@ def revenue_per_minute(messages: DataFrame, lateness: int = ALLOWED_LATENESS) ->
         "event_id", folded("category").alias("category"), "price", "quantity", F.window("ts", minute)
     )
     return (
-        sales.select("event_id", "category", "price", "quantity", F.window_time("window").alias("minute_end"))
-        .dropDuplicatesWithinWatermark(["event_id"])
+        without_copies(sales.withColumn("minute_end", F.window_time("window")).drop("window"))
         .groupBy(F.window("minute_end", minute), "category")
         .agg(
             F.count("*").alias("purchase_lines"),
@@ -117,13 +117,14 @@ def start_stall_alerts(
     that to bound the state, if no news can follow a delivery after that long.
     """
     events = watermarked_events(messages, lateness, "order_id", "delivery_status")
-    gap = F.when(reports_status(DELIVERED), duration_text(max(remember_delivered, silence))).otherwise(duration_text(silence))
+    delivery = reports_status(DELIVERED)
+    gap = F.when(delivery, duration_text(max(remember_delivered, silence))).otherwise(duration_text(silence))
     stalls = (
         events.where(after_watermark(is_type(*ORDER_TYPES) & has("order_id")))
         .groupBy("order_id", F.session_window("ts", gap))
-        .agg(F.max("event_time").alias("last_news"), F.bool_or(reports_status(DELIVERED)).alias("delivered"))
+        .agg(F.timestamp_millis(F.max("event_time")).alias("quiet_since"), F.bool_or(delivery).alias("delivered"))
         .where(~F.col("delivered"))
-        .select("order_id", F.timestamp_millis("last_news").alias("quiet_since"), F.col("session_window.end").alias("due_at"))
+        .select("order_id", "quiet_since", F.col("session_window.end").alias("due_at"))
     )
     return run.upsert(stalls, table)
 

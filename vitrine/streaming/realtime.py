@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from vitrine.functions.clock import SECOND
 from vitrine.operators.sliding import ALLOWED_LATENESS
 from vitrine.schema import EVENT_FIELDS
+from vitrine.session import session_settings
 from vitrine.sinks.keyed_table import KeyedTable
 from vitrine.sources.dataset import dataset_topic
 from vitrine.sources.topic import Offsets, Start, Topic, decode_messages, offset_ranges
@@ -20,6 +21,9 @@ from vitrine.streaming.runner import StreamRun, await_all, drain_to_table
 PROGRESS_INTERVAL = 30 * SECOND
 LIVE_INTERVAL = SECOND
 
+# With this, a run on a backlog ends after reading it, before the micro-batch that would close its windows.
+STOP_AFTER_READING = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
 
 def start_realtime(
     topic: Topic,
@@ -103,6 +107,19 @@ def alertas_carrinho(spark: SparkSession, data_dir: str) -> DataFrame:
     return _streamed(spark, data_dir, CART_ALERTS)
 
 
+def realtime_job(spark: SparkSession, data_dir: str, lateness: int = ALLOWED_LATENESS) -> DataFrame:
+    """A restart drill: run the job on the dataset's topic, stop it, resume it, and read both tables back.
+
+    The stop comes at the worst moment, when all messages are read and no window is stored yet. Every
+    row of the result has therefore been recovered from the saved state.
+    """
+    topic, tables, checkpoint = dataset_topic(spark, data_dir), new_work_folder(spark), new_work_folder(spark)
+    with session_settings(spark, STOP_AFTER_READING):
+        await_all(*start_realtime(topic, tables, checkpoint, lateness, interval=None))
+    await_all(*start_realtime(topic, tables, checkpoint, lateness, interval=None))
+    return live_mart_digest(spark, tables)
+
+
 def topic_decode(
     spark: SparkSession, data_dir: str, start: Offsets | None = None, end: Offsets | None = None
 ) -> DataFrame:
