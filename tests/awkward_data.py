@@ -105,7 +105,12 @@ def write_awkward_dataset(folder: Path, seed: int, size: int = 1500) -> str:
             for number, arrived, text in deliveries()
         ],
         log_lines=[
-            {"log_file": f"front{number % 2}/shop.log", "byte_offset": number, "received_at": instant(arrived), "line": text}
+            {
+                "log_file": f"front{number % 2}/shop.log",
+                "byte_offset": number,
+                "received_at": instant(arrived),
+                "line": text,
+            }
             for number, arrived, text in deliveries()
         ],
         products=[

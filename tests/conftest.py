@@ -5,16 +5,21 @@ from pyspark.sql import SparkSession
 
 from tests.awkward_data import write_awkward_dataset
 from tests.support import sample_data, write_dataset
+from vitrine.session import session_settings
+
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """The session's zone is deliberately not UTC: no result may depend on it."""
+    """A session tuned for many tiny queries. Its zone is deliberately not UTC: no result may depend on it."""
     scratch = tmp_path_factory.mktemp("spark")
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", QUICK_START)
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "America/St_Johns")
@@ -25,6 +30,13 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="module")
+def few_partitions(spark):
+    """For modules that run many streams, each of which saves every partition of its state in every batch."""
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def awkward_data(tmp_path_factory):
     return write_awkward_dataset(tmp_path_factory.mktemp("awkward"), seed=1)

@@ -1,11 +1,14 @@
 """Helpers for building small inputs and comparing results."""
 
+import contextlib
+import io
 import itertools
 import json
 import math
 import os
+import time
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -116,6 +119,21 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return _sorted(tuple(map(_plain, row)) for row in zip(*(column.to_pylist() for column in table.columns)))
 
 
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    """What ``explain`` prints."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain(mode)
+    return printed.getvalue()
+
+
+def wait_until(condition: Callable[[], bool], seconds: float = 60) -> None:
+    """Wait for something that a running stream brings about."""
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline, "timed out"
+        time.sleep(0.2)
+
+
 def assert_same_rows(actual: Sequence[tuple], expected: Sequence[tuple]) -> None:
     """Compare rows in any order, allowing doubles to differ in their last digits."""
     for found, wanted in zip(_sorted(actual), _sorted(expected)):

@@ -9,6 +9,9 @@ from vitrine import cli
 from vitrine.jobs.installation import Installation
 from vitrine.jobs.order_state import current_orders, order_table
 from vitrine.sources.logs import GrowingLogs
+from vitrine.sources.raw_files import RawFiles
+
+pytestmark = pytest.mark.usefixtures("few_partitions")
 
 ITEM = {"product_id": "P0000", "category": "moda", "price": 250.0, "quantity": 1, "city": "recife"}
 EVENTS = [
@@ -62,6 +65,7 @@ def test_running_every_job_again_changes_no_layer(spark, root, shop, run):
     run("land", "--logs", logs.folder, "--once")
     run("realtime", "--once", "--lateness", "10")
     assert "descartados" in run("daily", "--day", *shop.raw.days())
+    assert run("reload") == "loaded: nothing\n"
     run("replay", "--start", '{"0": 0}')
     assert "alertas_carrinho" in run("compact-tables")
     assert dict(rows_of(shop.layer_counts(logs))) == LAYERS
@@ -78,7 +82,9 @@ def test_upkeep_commands(spark, shop, run):
     assert "unreadable" in run("quarantine", *days)
     assert "files_after" in run("compact-raw", *days)
     run("follow-up", *days)
-    assert rows_of(current_orders(order_table(spark, f"{shop.tables}/orders")), "order_id", "status") == [("O1", "enviado")]
+    orders = current_orders(order_table(spark, f"{shop.tables}/orders"))
+    assert rows_of(orders, "order_id", "status") == [("O1", "enviado")]
+    assert "|moda|1|1|" in run("visitors", *days).replace(" ", "")
 
 
 @pytest.mark.parametrize("name", [*cli.APPENDED_STREAMS, *cli.KEYED_STREAMS])
@@ -94,7 +100,10 @@ def test_commands_on_a_dataset(spark, shop, run, tmp_path):
     run("enrich", "--once", *data)
     assert spark.read.parquet(f"{shop.tables}/enriched_additions").where("list_price > 0").count() == 2
     cli.main(["query", "plans.quality.qualidade_etl", *data, "--output", str(tmp_path / "result")], spark)
-    assert "brutos" in spark.read.parquet(str(tmp_path / "result")).columns
+    account = spark.read.parquet(str(tmp_path / "result"))
+    assert "brutos" in account.columns
+    cli.main(["export", str(tmp_path / "raw"), *data], spark)
+    assert RawFiles(spark, str(tmp_path / "raw")).days() == [day for (day,) in rows_of(account, "dt")]
 
 
 @pytest.mark.parametrize("arguments", [["daily", "--day", "05/05/2025"], ["realtime", "--trend-windows", "30/60"]])

@@ -113,13 +113,25 @@ def test_a_day_that_lost_its_events_is_emptied_and_other_days_stay(spark, raw):
     assert_marts_of_the_day(warehouse)
 
 
+def test_only_new_days_and_days_with_a_newly_finished_file_are_reloaded(spark, raw):
+    warehouse = Warehouse.scratch(spark)
+    daily.run_daily(raw, warehouse, [DAY])
+    assert daily.load_changed_days(raw, warehouse) == [NEXT_DAY]
+    assert daily.load_changed_days(raw, warehouse) == []
+    unfinished = Path(raw.path, f"dt={DAY}", "_open.json.tmp")
+    unfinished.rename(unfinished.with_name("open.json"))
+    assert daily.load_changed_days(raw, warehouse) == [DAY]
+    assert rows_of(warehouse.read(daily.CLEAN_EVENTS).groupBy("dt").count()) == [(DAY, 19), (NEXT_DAY, 1)]
+
+
 def test_the_default_day_is_yesterday_and_must_have_a_folder(spark, raw):
     with pytest.raises(AnalysisException, match=daily.yesterday()):
         daily.run_daily(raw, Warehouse.scratch(spark))
 
 
 def test_one_day_is_read_without_the_other_folders(raw):
-    assert raw.days() == [DAY, NEXT_DAY] and raw.files(DAY) == ["a.json", "b.json"]
+    assert raw.days() == [DAY, NEXT_DAY]
+    assert rows_of(raw.files([DAY]), "dt", "file_name") == [(DAY, "a.json"), (DAY, "b.json")]
     assert [Path(file).parent.name for file in raw.events([NEXT_DAY]).inputFiles()] == [f"dt={NEXT_DAY}"]
 
 
@@ -135,7 +147,8 @@ def test_compaction_keeps_every_line_however_often_it_runs(spark, raw, tmp_path)
     target = RawFiles(spark, str(tmp_path / "compacted"))
 
     def stored(files):
-        return Counter(text for name in files.files(DAY) for text in Path(files.path, f"dt={DAY}", name).open("rb"))
+        finished = Path(files.path, f"dt={DAY}").glob("[!_.]*")
+        return Counter(text for file in finished for text in file.read_bytes().splitlines(keepends=True))
 
     size = sum(map(len, stored(raw).elements()))
     for file_bytes, files in [(size // 3 + 1, 3), (size, 1)]:

@@ -1,12 +1,16 @@
 """The streams beside the live marts, each stopped and resumed between the portions of its input."""
 
+import random
+
 import pytest
 
-from tests.support import add_file, at, event, messages, rows_of
+from tests.support import add_file, assert_matches_definition, at, event, messages, rows_of, write_dataset
 from vitrine.sources.topic import FolderTopic
 from vitrine.streaming import cart_timers, carts, orders, realtime
 from vitrine.streaming.runner import StreamRun, await_all
 
+pytestmark = pytest.mark.usefixtures("few_partitions")
+
 DAY_S = 24 * 3600
 
 
@@ -22,7 +26,8 @@ def feed(spark, tmp_path):
 
     def run_portions(start, *portions):
         for portion in portions:
-            add_file(topic.path, "topic_messages", messages(portion))
+            for partition in range(2):
+                add_file(topic.path, "topic_messages", messages(portion[partition::2], partition))
             query = start(topic.stream(), run)
             await_all(query)
         return sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
@@ -77,6 +82,18 @@ def test_timers_survive_restarts_and_fire_without_their_user(spark, feed, path):
     assert state_rows == 0
 
 
+def test_a_busy_account_raises_the_alerts_of_following_every_event(spark, tmp_path):
+    chance = random.Random(3)
+    events = [
+        chance.choice([add] * 9 + [buy])(chance.randrange(0, 20_000, 5), user, chance.choice([10.0, 35.5]))
+        for user in ["guest"] * 2000 + ["other"] * 500
+    ]
+    data_dir = write_dataset(tmp_path, topic_messages=messages(events))
+    alerts = cart_timers.cart_alerts_by_timer(spark, data_dir)
+    assert alerts.where("user_id = 'guest'").count() > 10
+    assert_matches_definition(alerts, "cart_alerts_by_timer", data_dir)
+
+
 def test_revenue_ignores_repeats_and_takes_stragglers_while_their_minute_is_open(spark, feed, path):
     sale = buy(1, "U1", category=" Moda")
     state_rows = feed(
@@ -120,10 +137,17 @@ def test_deadlines_survive_restarts_and_a_delivery_ends_them_for_good(spark, fee
     feed(
         lambda stream, run: orders.start_stall_alerts(stream, table, run),
         [buy(0, "U1", order_id="twice"), update(0, "just in time", "enviado"), update(0, "done", "entregue")],
-        [update(DAY_S, "just in time", "entregue"), update(2 * DAY_S, "twice", None), update(2 * DAY_S, "done", "enviado")],
+        [
+            update(DAY_S, "just in time", "entregue"),
+            update(2 * DAY_S, "twice", None),
+            update(2 * DAY_S, "done", "enviado"),
+        ],
         [tick(3 * DAY_S + 10)],
     )
-    assert rows_of(table.writes().drop("version")) == [("twice", at(0), at(DAY_S)), ("twice", at(2 * DAY_S), at(3 * DAY_S))]
+    assert rows_of(table.writes().drop("version")) == [
+        ("twice", at(0), at(DAY_S)),
+        ("twice", at(2 * DAY_S), at(3 * DAY_S)),
+    ]
 
 
 def test_enriched_additions_are_appended_once_across_restarts(spark, feed, path):

@@ -4,7 +4,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, plan_of, rows_of, run_sql
 from vitrine.jobs.raw_upkeep import events_to_json_lines
 from vitrine.operators.json_lines import parse_events
 from vitrine.schema import EVENT_FIELDS
@@ -31,7 +31,7 @@ def test_a_wrong_value_costs_only_its_own_field(spark):
         ' {"quantity": 2, "price": 3, "event_id": "\\u00e9 "} ': ("é ", 3.0, 2, None),
         '{"price": "1.5", "quantity": 1.5, "event_time": "1", "event_id": "a"}': ("a", None, None, None),
         '{"price": "NaN", "quantity": 2147483648, "event_time": 9223372036854775807}': (None, None, None, 2**63 - 1),
-        '{"price": true, "quantity": {"event_id": "inner"}, "event_time": [1], "event_id": 12}': ("12", None, None, None),
+        '{"price": true, "quantity": {"event_id": "in"}, "event_time": [1], "event_id": 12}': ("12", None, None, None),
         '{"app": {"price": 1}, "EVENT_ID": "a", "price": 1e2, "event_id": false}': ("false", 100.0, None, None),
     }
     assert parsed(spark, expected) == {text: (True, *values) for text, values in expected.items()}
@@ -40,7 +40,7 @@ def test_a_wrong_value_costs_only_its_own_field(spark):
 def test_a_line_is_parsed_once_however_its_fields_are_filtered(spark):
     lines = spark.range(3).select(F.to_json(F.struct(F.col("id").alias("quantity"))).alias("line"))
     events = parse_events(lines, "line").where("readable AND quantity > 0 AND price IS NULL")
-    assert events._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+    assert plan_of(events).count("from_json") == 1
 
 
 def test_exported_lines_hold_the_uncleaned_first_copy_of_each_event(spark, data_dir):

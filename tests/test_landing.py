@@ -5,12 +5,12 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import add_file, rows_of
+from tests.support import add_file, rows_of, wait_until
+from vitrine.functions.clock import DAY
 from vitrine.sources.logs import CollectedLogs, GrowingLogs
 from vitrine.sources.raw_files import RawFiles
 from vitrine.sources.topic import FolderTopic
 from vitrine.streaming import landing
-from vitrine.streaming.runner import await_all
 
 
 @pytest.fixture
@@ -24,7 +24,7 @@ def land(spark, tmp_path, topic):
 
     def run(logs):
         raw = RawFiles(spark, str(tmp_path / "raw"))
-        await_all(landing.start_landing(logs, topic, raw, str(tmp_path / "checkpoint"), interval=None))
+        landing.land_backlog(logs, topic, raw, str(tmp_path / "checkpoint"))
         return rows_of(landing.landed_lines(topic, raw))
 
     return run
@@ -52,6 +52,20 @@ def test_a_crash_between_the_destinations_neither_loses_nor_repeats_lines(spark,
     assert topic.read().select("partition_no", "offset_no").distinct().count() == 4
 
 
+def test_the_topic_gets_new_lines_before_the_raw_files_roll(spark, tmp_path, topic):
+    logs, raw = CollectedLogs(spark, str(tmp_path / "logs")), RawFiles(spark, str(tmp_path / "raw"))
+    add_file(logs.path, "log_lines", [received(5, 1, "first")])
+    queries = landing.start_landing(logs, topic, raw, str(tmp_path / "checkpoint"), roll_interval=1000 * DAY)
+    try:
+        wait_until(lambda: all(query.lastProgress for query in queries))
+        add_file(logs.path, "log_lines", [received(5, 2, "second")])
+        wait_until(lambda: topic.read().count() == 2)
+    finally:
+        for query in queries:
+            query.stop()
+    assert rows_of(raw.lines(raw.days()), "line") == [("first",)]
+
+
 def test_growing_logs_are_followed_across_restarts(spark, tmp_path, land):
     folder = tmp_path / "logs"
     (folder / "front1").mkdir(parents=True)

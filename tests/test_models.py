@@ -1,12 +1,12 @@
 """The models beat their baselines on held-out days, learn nothing from them, and cope with odd data."""
 
 from collections import Counter, defaultdict
+from itertools import islice
 
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of, run_sql, sample_data, write_dataset
 from vitrine.definitions import sql_definition
@@ -46,7 +46,9 @@ def test_every_case_gets_a_prediction(spark, data_dir, model):
     assert all(0 <= row[-1] <= highest for row in rows)
 
 
-@pytest.mark.parametrize(("model", "least_area"), [(abandonment.cart_abandonment_model, 0.58), (delivery.delivery_delay_model, 0.6)])
+@pytest.mark.parametrize(
+    ("model", "least_area"), [(abandonment.cart_abandonment_model, 0.58), (delivery.delivery_delay_model, 0.6)]
+)
 def test_classifiers_rank_held_out_cases(spark, large_data, tmp_path, model, least_area):
     *_, outcomes, probabilities = map(np.array, zip(*rows_of(model(spark, large_data, str(tmp_path)))))
     area = np.mean(np.sign(probabilities[outcomes][:, None] - probabilities[~outcomes]) + 1) / 2
@@ -61,8 +63,20 @@ def test_delivery_times_beat_the_mean(spark, large_data):
     assert root_mean_square(actual - predicted) <= 0.95 * root_mean_square(actual - learned_mean)
 
 
+@pytest.mark.parametrize("model", [delivery.DELAY, delivery.LEAD_TIME], ids=lambda model: model.outcome)
+@pytest.mark.parametrize("history", [0, 30], ids=["no history", "one outcome only"])
+def test_delivery_models_score_unseen_traits_after_a_poor_history(spark, tmp_path, model, history):
+    schema = "traits array<string>, delayed boolean, actual_hours double"
+    folder = ModelFolder(spark, str(tmp_path))
+    model.train(spark.createDataFrame([(["city Recife"], False, 0.0)] * history, schema), folder)
+    new_orders = spark.createDataFrame([(["city Recife"],), (["city", "category new"],)], "traits array<string>")
+    predictions = [value for (value,) in rows_of(model.score(new_orders, folder), model.prediction)]
+    assert len(predictions) == 2 and all(0 <= value <= model.prior * 1.001 for value in predictions)
+
+
 def test_the_forecast_beats_the_week_before(spark, large_data, tmp_path):
-    *_, actual, forecast = map(np.array, zip(*rows_of(demand.category_demand_forecast(spark, large_data, str(tmp_path)))))
+    result = demand.category_demand_forecast(spark, large_data, str(tmp_path))
+    *_, actual, forecast = map(np.array, zip(*rows_of(result)))
     baseline = root_mean_square(defined(large_data, "held_out_demand", ["actual_units - week_before"]))
     assert root_mean_square(actual - forecast) <= baseline
     assert ModelFolder(spark, str(tmp_path)).quality()["baseline_rmse"] == pytest.approx(baseline)
@@ -109,7 +123,11 @@ def test_recommendations_beat_popularity(spark, large_data, tmp_path):
     earlier, later = contacts(large_data)
     audiences = Counter(product for known in earlier.values() for product in known)
     popular = sorted(audiences, key=lambda product: (-audiences[product], product))
-    baseline = {(user, product) for user, known in earlier.items() for product in [new for new in popular if new not in known][:10]}
+    baseline = {
+        (user, product)
+        for user, known in earlier.items()
+        for product in islice((new for new in popular if new not in known), 10)
+    }
     result = recommendations.product_recommendations(spark, large_data, str(tmp_path))
     hits = len(later.intersection(rows_of(result, "user_id", "product_id")))
     assert hits >= 1.25 * len(later & baseline)
@@ -145,7 +163,7 @@ def assert_blind_to(spark, folder, model, future_event):
     tables = {name: pq.read_table(f"{data_dir}/{name}.parquet").to_pylist() for name in ("shop_events", "products")}
     last = {name: max(row[name] for row in tables["shop_events"] if row[name]) for name in ("dt", "event_time")}
     before = rows_of(model(spark, data_dir))
-    additions = [{**last, "event_id": f"new{number}", **future_event(case, tables)} for number, case in enumerate(before)]
+    additions = [{**last, "event_id": f"new {case}", **future_event(case, tables)} for case in before]
     after = rows_of(model(spark, write_dataset(folder, **{**tables, "shop_events": tables["shop_events"] + additions})))
     assert [row[-2] for row in after] != [row[-2] for row in before]
     assert [row[-1] for row in after] == pytest.approx([row[-1] for row in before], rel=1e-6)
@@ -162,7 +180,8 @@ def test_the_time_model_is_blind_to_updates_of_held_out_orders(spark, tmp_path):
     def instant_delivery(case, tables):
         lines = [row for row in tables["shop_events"] if row["order_id"] == case[0] and row["event_type"] == "purchase"]
         placed = min(row["event_time"] for row in lines if row["event_time"] and row["event_id"])
-        return {"event_type": "delivery_update", "order_id": case[0], "delivery_status": "entregue", "event_time": placed}
+        update = {"event_type": "delivery_update", "order_id": case[0], "delivery_status": "entregue"}
+        return {**update, "event_time": placed}
 
     assert_blind_to(spark, tmp_path, delivery.delivery_time_model, instant_delivery)
 

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, event, events_frame, rows_of
+from tests.support import assert_same_rows, event, events_frame, plan_of, rows_of
 from vitrine.operators.cleaning import first_arrivals
 from vitrine.operators.cooccurrence import Baskets, jaccard, shared_baskets
 from vitrine.operators.graph import nearest_neighbour_components, propagate
@@ -83,10 +83,10 @@ def test_exact_quantiles_pick_values_by_position(spark, chance):
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
     quantiles = {"median": Fraction(1, 2), "p70": Fraction(7, 10), "top": Fraction(1)}
     result = exact_quantiles(spark.createDataFrame(rows, "key string, value bigint"), ["key"], "value", quantiles)
-    expected = [
-        (key, len(values), sum(values) / len(values), *(sorted(values)[ceil(q * len(values)) - 1] for q in quantiles.values()))
-        for key, values in groups.items()
-    ]
+    expected = []
+    for key, values in groups.items():
+        picked = [sorted(values)[ceil(q * len(values)) - 1] for q in quantiles.values()]
+        expected.append((key, len(values), sum(values) / len(values), *picked))
     assert_same_rows(rows_of(result), expected)
 
 
@@ -116,10 +116,11 @@ def test_trailing_sums_reach_across_stretches(spark, chance):
 def test_a_lookup_gives_the_same_rows_broadcast_or_salted(spark, broadcast_bytes):
     rows = list(enumerate(["hot"] * 300 + ["cold", "unlisted", None]))
     values = {"hot": 1, "cold": None, "unused": 3}
-    dimension = Dimension(spark.createDataFrame(list(values.items()), "key string, value bigint"), ["key"], broadcast_bytes)
+    table = spark.createDataFrame(list(values.items()), "key string, value bigint")
+    dimension = Dimension(table, ["key"], broadcast_bytes)
     result = dimension.attach_to(spark.createDataFrame(rows, "id bigint, key string"), ["id"])
     assert rows_of(result, "id", "key", "value") == [(number, key, values.get(key)) for number, key in rows]
-    assert ("broadcast" in result._jdf.queryExecution().analyzed().toString()) == bool(broadcast_bytes)
+    assert ("BroadcastHashJoin" in plan_of(result)) == bool(broadcast_bytes)
 
 
 @pytest.fixture
@@ -131,7 +132,8 @@ def orders(chance):
 
 def baskets_of(spark, orders, **options) -> Baskets:
     rows = [(str(number), item) for number, order in enumerate(orders) for item in order]
-    return Baskets(spark.createDataFrame([*rows, rows[0], (None, "P0"), ("0", None)], "basket string, item string"), **options)
+    rows += [rows[0], (None, "P0"), ("0", None)]
+    return Baskets(spark.createDataFrame(rows, "basket string, item string"), **options)
 
 
 @pytest.mark.parametrize("baskets_per_cell", [4, 1000])
@@ -141,7 +143,8 @@ def test_closest_partners_are_exact_when_items_are_sliced(spark, orders, baskets
     shared = Counter(pair for order in orders for pair in permutations(order, 2))
     expected = []
     for item in holders:
-        scored = sorted((-closeness(count, holders[own], holders[other]), other) for (own, other), count in shared.items() if own == item)
+        others = [other for other in holders if shared[item, other]]
+        scored = sorted((-closeness(shared[item, other], holders[item], holders[other]), other) for other in others)
         expected += [(item, ranking, other, shared[item, other]) for ranking, (_, other) in enumerate(scored[:3], 1)]
     partners = baskets_of(spark, orders, baskets_per_cell=baskets_per_cell).closest_partners(3, closeness)
     assert_same_rows(rows_of(partners, "item", "ranking", "partner", "shared"), expected)
@@ -149,7 +152,9 @@ def test_closest_partners_are_exact_when_items_are_sliced(spark, orders, baskets
 
 @pytest.mark.parametrize("baskets_per_cell", [4, 1000])
 def test_frequent_itemsets_are_all_subsets_with_enough_baskets(spark, orders, baskets_per_cell):
-    subsets = Counter(subset for order in orders for size in range(1, 7) for subset in combinations(sorted(order), size))
+    subsets = Counter(
+        subset for order in orders for size in range(1, 7) for subset in combinations(sorted(order), size)
+    )
     found = frequent_itemsets(baskets_of(spark, orders, baskets_per_cell=baskets_per_cell), 3)
     assert_same_rows(
         [(tuple(sorted(itemset)), count) for itemset, count in rows_of(found)],
@@ -167,10 +172,9 @@ def test_a_basket_of_the_whole_catalogue_counts_in_full(spark):
 
 def test_propagation_is_repeated_matrix_multiplication(spark):
     weights = np.random.default_rng(7).random((6, 6)).round(1) / 3
-    links = [(str(source), str(target), float(weight)) for (target, source), weight in np.ndenumerate(weights) if weight]
-    values = propagate(
-        spark.createDataFrame(links, ["source", "target", "weight"]), spark.createDataFrame([("0", 1.0)], ["node", "value"]), 7
-    )
+    links = [(str(source), str(target), float(weights[target, source])) for target, source in np.argwhere(weights)]
+    start = spark.createDataFrame([("0", 1.0)], ["node", "value"])
+    values = propagate(spark.createDataFrame(links, ["source", "target", "weight"]), start, 7)
     expected = np.linalg.matrix_power(weights, 7)[:, 0]
     assert_same_rows(rows_of(values), [(str(node), float(value)) for node, value in enumerate(expected)])
 

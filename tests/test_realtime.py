@@ -5,7 +5,7 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import add_file, assert_matches_definition, event, messages, rows_of
+from tests.support import add_file, assert_matches_definition, event, messages, plan_of, rows_of
 from vitrine.functions.clock import HOUR, MINUTE
 from vitrine.jobs import serving
 from vitrine.operators.sliding import SlidingWindows
@@ -17,6 +17,8 @@ from vitrine.streaming.live_marts import CART_ALERTS, TRENDING, stored_fields
 from vitrine.streaming.realtime import STOP_AFTER_READING, live_mart_digest, replay, start_live, start_realtime
 from vitrine.streaming.runner import DEFAULT_SETTINGS, STRICT_LATENESS, await_all
 
+pytestmark = pytest.mark.usefixtures("few_partitions")
+
 
 @pytest.fixture
 def topic(spark, tmp_path):
@@ -70,7 +72,9 @@ def test_a_late_event_counts_only_in_the_windows_that_are_still_open(spark, tmp_
 
 
 @pytest.mark.parametrize("written_before_the_crash", [False, True])
-def test_a_crash_between_the_two_tables_changes_nothing(spark, tmp_path, awkward_data, monkeypatch, written_before_the_crash):
+def test_a_crash_between_the_two_tables_changes_nothing(
+    spark, tmp_path, awkward_data, monkeypatch, written_before_the_crash
+):
     upsert, topic = KeyedTable.upsert, dataset_topic(spark, awkward_data)
 
     def crash_on_alerts(table, rows):
@@ -117,7 +121,8 @@ def test_stream_and_backfill_agree_for_other_windows_and_lateness(spark, tmp_pat
     catch_up(topic, tmp_path, marts=[mart], lateness=13 * HOUR)
     backfilled = mart.table(spark, str(tmp_path / "backfilled"))
     mart.backfill(topic.read(), backfilled, lateness=13 * HOUR)
-    assert rows_of(stored_fields(mart.table(spark, str(tmp_path / "tables")))) == rows_of(stored_fields(backfilled)) != []
+    streamed = mart.table(spark, str(tmp_path / "tables"))
+    assert rows_of(stored_fields(streamed)) == rows_of(stored_fields(backfilled)) != []
 
 
 def test_a_repeated_replay_is_served_once_and_by_exact_user(spark, tmp_path, topic):
@@ -129,6 +134,6 @@ def test_a_repeated_replay_is_served_once_and_by_exact_user(spark, tmp_path, top
     assert rows_of(alerts) == [
         ("U1#20250505100030", "U1", None, "2025-05-05 09:57:30.000", "2025-05-05 10:00:30.000", "1", "250.0")
     ]
-    assert "StringStartsWith(rowkey,U1#)" in alerts._jdf.queryExecution().executedPlan().toString()
+    assert "StringStartsWith(rowkey,U1#)" in plan_of(alerts, "formatted")
     assert rows_of(serving.user_alerts(table, "U_"), "user_id") == [("U_",)]
     assert rows_of(serving.first_alerts(table), "user_id", "total_alerts") == [("U1", 4), ("U12", 4), ("U_", 4)]

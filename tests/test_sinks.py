@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import rows_of
 from vitrine import storage
-from vitrine.sinks.files import MicroBatch, append_once
+from vitrine.sinks.files import MicroBatch, append_once, append_whole
 from vitrine.sinks.keyed_table import KeyedTable
 from vitrine.sinks.warehouse import Warehouse
 
@@ -55,6 +55,13 @@ def test_several_days_without_any_rows_are_emptied(spark, warehouse):
     assert warehouse.read(TABLE).count() == 0
 
 
+def test_a_long_backfill_writes_one_file_per_small_day(spark, warehouse):
+    days = [f"2025-06-{number:02d}" for number in range(1, 31)]
+    warehouse.replace_days(TABLE, quarantined(spark, *[(day, "new") for day in days] * 8), days)
+    stored = warehouse.read(TABLE, days)
+    assert (stored.count(), stored.select(F.input_file_name()).distinct().count()) == (240, 30)
+
+
 def test_a_failed_load_keeps_the_stored_day(spark, warehouse):
     with pytest.raises(PySparkException):
         warehouse.replace_days(TABLE, failing(quarantined(spark, (MONDAY, "new")), "line"), [MONDAY])
@@ -118,6 +125,20 @@ def test_a_batch_that_failed_between_two_files_is_completed_once(spark, tmp_path
     assert rows_of(spark.read.text(str(tmp_path)), "value") == [("first",), ("second",)]
 
 
+def test_a_whole_batch_appears_at_once_and_only_once(spark, tmp_path, monkeypatch):
+    def append_and_count(number):
+        append_whole(spark.range(6, numPartitions=3), str(tmp_path), MicroBatch("query", number))
+        return stored()
+
+    def stored():
+        return spark.read.schema("id bigint").parquet(str(tmp_path), recursiveFileLookup=True).count()
+
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(storage, "move", lambda *paths: 1 / 0)
+        append_and_count(0)
+    assert [stored(), append_and_count(0), append_and_count(0), append_and_count(1)] == [0, 6, 6, 12]
+
+
 def session_on(master, settings):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(conf=settings, sparkContext=context)

@@ -42,7 +42,8 @@ def test_quantiles_are_order_values_of_the_right_rank(spark, data_dir):
         values = dict(exact)[city]
         for q, estimate in zip((0.5, 0.9, 0.99), estimates):
             assert estimate in values
-            assert bisect_left(values, estimate) / orders - 0.005 <= q <= bisect_right(values, estimate) / orders + 0.005
+            below, at_or_below = bisect_left(values, estimate), bisect_right(values, estimate)
+            assert below / orders - 0.005 <= q <= at_or_below / orders + 0.005
 
 
 def assert_heavy_products(reported, exact):

@@ -11,7 +11,7 @@ def test_offset_bounds_are_inclusive_and_per_partition(spark, tmp_path):
     places = [{"partition_no": partition, "offset_no": 2**40 + offset} for partition in range(3) for offset in range(3)]
     add_file(tmp_path, "topic_messages", places)
     stream = FolderTopic(spark, str(tmp_path)).stream({0: 2**40 + 2, 1: 2**40 + 1}, {1: 2**40 + 1})
-    read = [(partition, offset - 2**40) for partition, offset in rows_of(drain_to_table(stream), "partition_no", "offset_no")]
+    read = [(partition, offset - 2**40) for partition, offset, *_ in rows_of(drain_to_table(stream))]
     assert read == [(0, 2), (1, 1), (2, 0), (2, 1), (2, 2)]
 
 

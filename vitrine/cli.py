@@ -18,7 +18,7 @@ from vitrine.operators.sliding import ALLOWED_LATENESS, SlidingWindows
 from vitrine.plans import sketches
 from vitrine.session import build_session
 from vitrine.sinks.warehouse import Warehouse
-from vitrine.sources.dataset import read_table
+from vitrine.sources.dataset import arrival_days, read_table
 from vitrine.sources.logs import CollectedLogs, GrowingLogs, LogSource
 from vitrine.sources.raw_files import RawFiles
 from vitrine.streaming import cart_timers, carts, landing, orders, realtime
@@ -27,6 +27,8 @@ from vitrine.streaming.runner import StreamRun, await_all
 
 Arguments = argparse.Namespace
 
+SHOWN_ROWS = 50
+
 # Stream name -> the function that turns topic messages into the rows to append.
 APPENDED_STREAMS = {
     "typed_events": realtime.typed_events,
@@ -76,6 +78,7 @@ OPTIONS = {
     "--day": {"type": day, "nargs": "+", "dest": "days", "help": "arrival days (default: yesterday in UTC)"},
     "--once": {"action": "store_true", "help": "work off the backlog and end"},
     "--interval": {"type": seconds, "help": "seconds between micro-batches"},
+    "--roll": {"type": seconds, "default": landing.ROLL_INTERVAL, "help": "seconds between new raw files"},
     "--lateness": {"type": seconds, "default": ALLOWED_LATENESS, "help": "seconds to wait for stragglers"},
     "--from-latest": {"action": "store_true", "help": "at the first start, skip what the topic already holds"},
     "--trend-windows": {"type": windows, "default": TRENDING.windows, "metavar": "LENGTH/SLIDE"},
@@ -86,7 +89,8 @@ OPTIONS = {
     "--data": {"required": True, "help": "dataset folder with tables named NAME.parquet"},
     "--output": {"help": "new Parquet folder for the result (default: print its first rows)"},
     "stream": {"choices": [*APPENDED_STREAMS, *KEYED_STREAMS]},
-    "user_id": {},
+    "user_id": {"help": "the user, spelt exactly"},
+    "target": {"help": "folder for the day folders"},
     "query": {"help": "a query by its module, like plans.journeys.session_summary"},
 }
 LOCATIONS = ("--root", "--topic", "--raw", "--warehouse", "--database")
@@ -117,9 +121,9 @@ def _marts(args: Arguments) -> list[LiveMart]:
 
 def land_logs(spark: SparkSession, args: Arguments) -> None:
     """Copy every log line to the topic and to the raw files."""
-    shop = _installation(spark, args)
-    interval = _interval(args, landing.ROLL_INTERVAL)
-    await_all(landing.start_landing(_logs(spark, args), shop.topic, shop.raw, shop.checkpoint("landing"), interval))
+    shop, logs = _installation(spark, args), _logs(spark, args)
+    publish, roll = _interval(args, landing.PUBLISH_INTERVAL), None if args.once else args.roll
+    await_all(*landing.start_landing(logs, shop.topic, shop.raw, shop.checkpoint("landing"), publish, roll))
 
 
 def keep_live_marts(spark: SparkSession, args: Arguments) -> None:
@@ -129,7 +133,8 @@ def keep_live_marts(spark: SparkSession, args: Arguments) -> None:
     checkpoint = shop.checkpoint("realtime")
     start = shop.topic.latest(checkpoint) if args.from_latest else None
     interval = _interval(args, realtime.LIVE_INTERVAL if args.from_latest else realtime.PROGRESS_INTERVAL)
-    await_all(*realtime.start_realtime(shop.topic, shop.tables, checkpoint, args.lateness, interval, start, _marts(args)))
+    queries = realtime.start_realtime(shop.topic, shop.tables, checkpoint, args.lateness, interval, start, _marts(args))
+    await_all(*queries)
 
 
 def replay_offsets(spark: SparkSession, args: Arguments) -> None:
@@ -166,6 +171,12 @@ def load_days(spark: SparkSession, args: Arguments) -> None:
     daily.show_marts(shop.warehouse, days)
 
 
+def reload_changed(spark: SparkSession, args: Arguments) -> None:
+    """Load every day that is new or has had a raw file finished since it was loaded."""
+    shop = _installation(spark, args)
+    print("loaded:", ", ".join(daily.load_changed_days(shop.raw, shop.warehouse)) or "nothing")
+
+
 def follow_up_days(spark: SparkSession, args: Arguments) -> None:
     """Carry loaded days into the order table, the table by event day and the visitor sketches."""
     shop, days = _installation(spark, args), _days(args)
@@ -208,6 +219,18 @@ def show_alerts(spark: SparkSession, args: Arguments) -> None:
         print(json.dumps(alert.asDict(), ensure_ascii=False))
 
 
+def show_visitors(spark: SparkSession, args: Arguments) -> None:
+    """Print the distinct viewers of days taken together, from the sketches that follow-up has stored."""
+    estimates = sketches.estimate_visitors(_installation(spark, args).warehouse, _days(args))
+    estimates.where("dt IS NULL").drop("dt").orderBy("views", ascending=False).show(SHOWN_ROWS, truncate=40)
+
+
+def export_history(spark: SparkSession, args: Arguments) -> None:
+    """Write a dataset's history as raw day folders of JSON lines."""
+    history = read_table(spark, args.data, "shop_events")
+    raw_upkeep.export_events(history, RawFiles(spark, args.target), arrival_days(history))
+
+
 def check_layers(spark: SparkSession, args: Arguments) -> None:
     """Print a sample and the row count of every layer."""
     shop = _installation(spark, args)
@@ -229,13 +252,14 @@ def run_query(spark: SparkSession, args: Arguments) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
-        result.show(50, truncate=60)
+        result.show(SHOWN_ROWS, truncate=60)
 
 
 COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], Sequence[str]]] = {
-    "land": (land_logs, [*LOCATIONS, "--logs", "--pattern", *PACE]),
+    "land": (land_logs, [*LOCATIONS, "--logs", "--pattern", *PACE, "--roll"]),
     "realtime": (keep_live_marts, [*LOCATIONS, *PACE, *WINDOWING, "--from-latest"]),
     "daily": (load_days, [*LOCATIONS, "--day"]),
+    "reload": (reload_changed, LOCATIONS),
     "catch-up": (catch_up, [*LOCATIONS, "--logs", "--pattern"]),
     "check": (check_layers, [*LOCATIONS, "--logs", "--pattern"]),
     "alerts": (show_alerts, ["user_id", *LOCATIONS]),
@@ -246,6 +270,8 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], Sequence[st
     "quarantine": (quarantine, [*LOCATIONS, "--day"]),
     "compact-raw": (compact_raw, [*LOCATIONS, "--day", "--file-mb"]),
     "compact-tables": (compact_tables, LOCATIONS),
+    "visitors": (show_visitors, [*LOCATIONS, "--day"]),
+    "export": (export_history, ["target", "--data"]),
     "query": (run_query, ["query", "--data", "--output"]),
 }
 

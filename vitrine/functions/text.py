@@ -27,3 +27,8 @@ def is_unfinished_file(name: str = "file_name") -> Column:
 def is_finished_file(name: str = "file_name") -> Column:
     """Whether a file is ready to be read: neither unfinished nor hidden."""
     return ~is_unfinished_file(name) & ~F.col(name).startswith(".")
+
+
+def file_state(name: str = "file_name") -> Column:
+    """One of ``finished``, ``unfinished`` and ``hidden``."""
+    return F.when(is_finished_file(name), "finished").when(is_unfinished_file(name), "unfinished").otherwise("hidden")

@@ -4,17 +4,17 @@ from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.money import amount, total_or_zero
 from vitrine.functions.text import is_blank
 from vitrine.operators.cleaning import clean_events
 from vitrine.plans import marts
-from vitrine.schema import ADD_TO_CART, ORDER_TYPES, PURCHASE
 from vitrine.session import run_side_by_side
+from vitrine.sinks.keyed_table import KeyedTable
 from vitrine.sinks.warehouse import Warehouse
-from vitrine.sources.dataset import arrival_days, read_daily_events, read_table
+from vitrine.sources.dataset import arrival_days
 from vitrine.sources.raw_files import RawFiles, raw_events
 from vitrine.storage import materialize
 
@@ -37,22 +37,55 @@ def run_daily(raw: RawFiles, warehouse: Warehouse, days: Sequence[str] | None =
     """Load ``days``, by default yesterday, and return their raw, clean and discarded counts.
 
     Every table's days are replaced as a whole, so a run can be repeated after a failure at any point.
-    Several days are loaded in one pass. The JSON is parsed once: the marts read the stored clean events.
+    Several days are loaded in one pass.
     """
     days = [yesterday()] if days is None else days
-    lines = raw.lines(days)
-    warehouse.replace_days(CLEAN_EVENTS, clean_events(raw_events(lines)), days)
-    events = warehouse.read(CLEAN_EVENTS, days)
+    lines = _load_raw_days(raw, warehouse, days)
+    return materialize(count_losses(lines, warehouse.read(CLEAN_EVENTS, days)))
+
+
+def load_tables(events: DataFrame, warehouse: Warehouse, days: Sequence[str]) -> None:
+    """Replace ``days`` of all five tables. The raw ``events`` are read once: the marts use the stored clean ones."""
 
     def load_mart(name: str) -> None:
-        warehouse.replace_days(name, MARTS[name](events), days)
+        warehouse.replace_days(name, MARTS[name](warehouse.read(CLEAN_EVENTS, days)), days)
+
+    warehouse.replace_days(CLEAN_EVENTS, clean_events(events), days)
+    run_side_by_side(warehouse.spark, [partial(load_mart, name) for name in MARTS])
+
+
+def load_changed_days(raw: RawFiles, warehouse: Warehouse) -> list[str]:
+    """Load the days that are new, or have had a file finished since their last load. Returns those days."""
+    sizes = _day_sizes(raw, raw.days())
+    days = arrival_days(sizes.join(_load_log(warehouse).read(), sizes.columns, "left_anti"))
+    if days:
+        _load_raw_days(raw, warehouse, days)
+    return days
+
+
+def _load_raw_days(raw: RawFiles, warehouse: Warehouse, days: Sequence[str]) -> DataFrame:
+    """Load days and note what they were loaded from. Returns the lines that were read."""
+    # Measured first and noted last: a file that is finished in between makes its day count as changed.
+    sizes = materialize(_day_sizes(raw, days))
+    lines = raw.lines(days)
+    load_tables(raw_events(lines), warehouse, days)
+    _load_log(warehouse).upsert(sizes)
+    return lines
+
+
+def _day_sizes(raw: RawFiles, days: Sequence[str]) -> DataFrame:
+    return raw.files(days).groupBy("dt").agg(F.count("*").alias("files"), F.sum("bytes").alias("bytes"))
 
-    run_side_by_side(raw.spark, [partial(load_mart, name) for name in MARTS])
-    return materialize(count_losses(lines, events))
+
+def _load_log(warehouse: Warehouse) -> KeyedTable:
+    return KeyedTable(warehouse.spark, f"{warehouse.location}/loads", "dt string, files bigint, bytes bigint", ["dt"])
 
 
 def count_losses(lines: DataFrame, events: DataFrame) -> DataFrame:
-    """Per day, the lines read (``brutos``), the events stored (``limpos``) and the rest (``descartados``)."""
+    """Per day, the lines read (``brutos``), the events stored (``limpos``) and the rest (``descartados``).
+
+    The lines are scanned again, unparsed. A counter in the load itself would count a repeated task twice.
+    """
     read = lines.where(~is_blank("line")).select("dt", F.lit(True).alias("raw"))
     raw, clean = F.count_if("raw"), F.count_if(~F.col("raw"))
     return (
@@ -90,41 +123,3 @@ def show_marts(warehouse: Warehouse, days: Sequence[str] | None = None, rows: in
         print(name)
         warehouse.read(name, days).orderBy("dt", *order).show(rows, truncate=40)
     print("tables:", ", ".join(warehouse.table_names()))
-
-
-def rebuild_table(spark: SparkSession, data_dir: str, name: str, types: Sequence[str] = ()) -> Warehouse:
-    """Build one table from the dataset's whole history in a scratch warehouse, reading only the ``types`` it needs."""
-    warehouse = Warehouse.scratch(spark)
-    events = read_daily_events(spark, data_dir, types)
-    days = arrival_days(read_table(spark, data_dir, "shop_events"))
-    warehouse.replace_days(name, events if name == CLEAN_EVENTS else MARTS[name](events), days)
-    return warehouse
-
-
-def _rebuilt(spark: SparkSession, data_dir: str, name: str, types: Sequence[str] = ()) -> DataFrame:
-    return rebuild_table(spark, data_dir, name, types).read(name)
-
-
-def eventos_limpos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored table of clean events for all days of the history."""
-    return _rebuilt(spark, data_dir, CLEAN_EVENTS)
-
-
-def faturamento_categoria(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored revenue mart for all days of the history."""
-    return _rebuilt(spark, data_dir, "faturamento_categoria", [PURCHASE])
-
-
-def funil_conversao(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored conversion funnel for all days of the history."""
-    return _rebuilt(spark, data_dir, "funil_conversao")
-
-
-def abandono_cidade(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored cart abandonment mart for all days of the history."""
-    return _rebuilt(spark, data_dir, "abandono_cidade", [ADD_TO_CART, PURCHASE])
-
-
-def status_entregas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored delivery mart for all days of the history."""
-    return _rebuilt(spark, data_dir, "status_entregas", ORDER_TYPES)

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from vitrine import storage
 from vitrine.jobs import serving
-from vitrine.jobs.daily import CLEAN_EVENTS, MARTS, run_daily
+from vitrine.jobs.daily import CLEAN_EVENTS, MARTS, load_changed_days
 from vitrine.sinks.warehouse import Warehouse
 from vitrine.sources.dataset import dataset_logs
 from vitrine.sources.logs import LogSource
 from vitrine.sources.raw_files import RawFiles
 from vitrine.sources.topic import Topic, open_topic
-from vitrine.streaming.landing import start_landing
+from vitrine.streaming.landing import land_backlog
 from vitrine.streaming.live_marts import CART_ALERTS, LIVE_MARTS, TRENDING
 from vitrine.streaming.realtime import start_realtime
 from vitrine.streaming.runner import await_all
@@ -52,6 +52,7 @@ class Installation:
 
     @property
     def spark(self) -> SparkSession:
+        """The session that all layers are read and written with."""
         return self.raw.spark
 
     def checkpoint(self, job: str) -> str:
@@ -70,10 +71,10 @@ class Installation:
     def catch_up(self, logs: LogSource) -> None:
         """Land the new lines of the logs, then bring both the hot and the cold path up to date, side by side."""
         self.set_up()
-        await_all(start_landing(logs, self.topic, self.raw, self.checkpoint("landing"), interval=None))
+        land_backlog(logs, self.topic, self.raw, self.checkpoint("landing"))
         hot_path = start_realtime(self.topic, self.tables, self.checkpoint("realtime"), interval=None)
         try:
-            run_daily(self.raw, self.warehouse, self.raw.days())
+            load_changed_days(self.raw, self.warehouse)
         finally:
             await_all(*hot_path)
 
@@ -86,17 +87,15 @@ class Installation:
             **{mart.name: mart.table(self.spark, self.tables).read() for mart in LIVE_MARTS},
             **{name: self.warehouse.read(name) for name in (CLEAN_EVENTS, *MARTS)},
         }
-        counts = (rows.agg(F.lit(name).alias("layer"), F.count("*").alias("row_count")) for name, rows in layers.items())
-        return reduce(DataFrame.union, counts)
+        counts = (rows.agg(F.lit(name), F.count("*")) for name, rows in layers.items())
+        return reduce(DataFrame.union, counts).toDF("layer", "row_count")
 
-    def show(self, files_per_day: int = 8) -> None:
-        """Print a sample of every stored layer."""
-        for day in self.raw.days():
-            files = self.raw.files(day)
-            print(f"raw files of {day} ({len(files)}):", *files[-files_per_day:], sep="\n  ")
+    def show(self, max_rows: int = 50) -> None:
+        """Print the first rows of every stored layer."""
         print("warehouse tables:", ", ".join(self.warehouse.table_names()))
         samples = {
             "topic messages": self.topic.read().limit(2),
+            "raw files": self.raw.files(self.raw.days()).orderBy(F.desc("dt"), "file_name"),
             "latest trends": serving.newest_trends(TRENDING.table(self.spark, self.tables)),
             "first alerts": serving.first_alerts(CART_ALERTS.table(self.spark, self.tables)),
             "revenue": serving.revenue_ranking(self.warehouse).orderBy("position"),
@@ -104,7 +103,7 @@ class Installation:
         }
         for title, rows in samples.items():
             print(title)
-            rows.show(50, truncate=60)
+            rows.show(max_rows, truncate=60)
 
 
 def end_to_end_layer_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Upkeep of the raw layer: quarantine, reloads of unfinished days, compaction and export."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,14 +9,17 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.clock import utc_iso
 from vitrine.functions.events import first_missing_field, is_valid
+from vitrine.functions.literals import looked_up
 from vitrine.functions.text import is_blank, is_finished_file, is_unfinished_file
 from vitrine.jobs.daily import CLEAN_EVENTS
 from vitrine.operators.cleaning import clean_events, first_arrivals
 from vitrine.operators.json_lines import event_as_json, parse_events
-from vitrine.schema import EVENT_FIELDS, REQUIRED_FIELDS
-from vitrine.sinks.files import replace_day_folders
+from vitrine.operators.ranking import first_per_group
+from vitrine.plans.ingest_health import count_raw_files
+from vitrine.schema import REQUIRED_FIELDS
+from vitrine.sinks.files import for_day_folders, replace_day_folders
 from vitrine.sinks.warehouse import Warehouse
-from vitrine.sources.dataset import arrival_days, read_table
+from vitrine.sources.dataset import arrival_days, history_days, read_table
 from vitrine.sources.raw_files import RawFiles, raw_events
 from vitrine.storage import materialize, new_work_folder
 
@@ -26,18 +30,13 @@ QUARANTINE = "rejected_lines"
 def discarded_lines(lines: DataFrame) -> DataFrame:
     """The numbered raw lines that the daily job does not keep, each with its ``reason``.
 
-    The kept lines are found by aggregation and taken away by their place in the files. That place is
+    The kept lines are found first and then taken away by their place in the files. That place is
     unique, so an event with millions of copies burdens no single task.
     """
-    place = ["dt", "file_name", "line_no"]
+    place = ["line_no", "file_name", "dt"]
     lines = lines.where(is_finished_file() & ~is_blank("line"))
-    kept = (
-        parse_events(lines, "line", REQUIRED_FIELDS)
-        .where(is_valid())
-        .groupBy("event_id", "dt")
-        .agg(F.min(F.struct("file_name", "line_no")).alias("first"))
-        .select("dt", "first.*")
-    )
+    valid = parse_events(lines, "line", REQUIRED_FIELDS).where(is_valid())
+    kept = first_per_group(valid, ["event_id", "dt"], ["file_name", "line_no"]).select(*place)
     discarded = lines.join(kept, place, "left_anti").withColumn("json", F.col("line"))
     reason = F.coalesce(
         F.when(~F.col("readable"), "unreadable"), F.concat(F.lit("no_"), first_missing_field()), F.lit("repeat")
@@ -47,7 +46,7 @@ def discarded_lines(lines: DataFrame) -> DataFrame:
 
 def quarantine_days(lines: DataFrame, warehouse: Warehouse, days: Sequence[str]) -> None:
     """Replace ``days`` of the quarantine table by the discarded ones among their numbered lines."""
-    warehouse.replace_days(QUARANTINE, discarded_lines(lines), days)
+    warehouse.replace_days(QUARANTINE, discarded_lines(lines).hint("rebalance", "dt"), days)
 
 
 def reload_days(lines: DataFrame, warehouse: Warehouse, days: Sequence[str]) -> DataFrame:
@@ -63,33 +62,23 @@ def compact_lines(lines: DataFrame, target: RawFiles, file_bytes: int = TARGET_F
     simply be repeated.
     """
     lines = lines.where(is_finished_file())
-    days = materialize(_file_statistics(lines))
-    first_file, file_count, total = [], [], 0
-    for day in days.collect():
-        count = ceil(day.byte_count / file_bytes)
-        first_file += [F.lit(day.dt), F.lit(total)]
-        file_count += [F.lit(day.dt), F.lit(count)]
-        total += count
-    if total:
-        within_day = F.pmod(F.xxhash64(*lines.columns), F.create_map(*file_count)[F.col("dt")])
-        file_number = (F.create_map(*first_file)[F.col("dt")] + within_day).cast("int")
-        replace_day_folders(lines.repartitionById(total, file_number), target.path)
-    stored = _file_statistics(target.lines(arrival_days(days))).withColumnRenamed("files", "files_after")
-    return days.select("dt", F.col("files").alias("files_before")).join(stored, "dt")
-
-
-def _file_statistics(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("dt").agg(
-        F.count("*").alias("line_count"),
-        F.sum(F.octet_length("line") + 1).alias("byte_count"),
-        F.count_distinct("file_name").alias("files"),
+    before = materialize(count_raw_files(lines))
+    file_counts = {day.dt: ceil(day.byte_count / file_bytes) for day in before.collect()}
+    if file_counts:
+        first_files = dict(zip(file_counts, accumulate(file_counts.values(), initial=0)))
+        file_number = looked_up("dt", first_files) + F.pmod(F.xxhash64(*lines.columns), looked_up("dt", file_counts))
+        replace_day_folders(lines.repartitionById(sum(file_counts.values()), file_number.cast("int")), target.path)
+    after = count_raw_files(target.lines(list(file_counts)))
+    return before.select("dt", F.col("files").alias("files_before")).join(
+        after.select("dt", "line_count", "byte_count", F.col("files").alias("files_after")), "dt"
     )
 
 
-def export_events(events: DataFrame, target: RawFiles) -> None:
-    """Write events as log lines in day folders, from where the jobs can read them again."""
-    lines = events.withColumn("event_time_iso", utc_iso("event_time")).withColumn("line", event_as_json())
-    replace_day_folders(lines.select("line", "dt").hint("rebalance", "dt"), target.path)
+def export_events(history: DataFrame, target: RawFiles, days: Sequence[str]) -> None:
+    """Write the events that first arrived on ``days`` as log lines in day folders, for the jobs to read again."""
+    events = first_arrivals(history).where(F.col("dt").isin(list(days)))
+    lines = events.withColumn("event_time_iso", utc_iso("event_time")).select(event_as_json().alias("line"), "dt")
+    replace_day_folders(for_day_folders(lines, "dt", len(days)), target.path)
 
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +111,7 @@ def raw_file_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 def events_to_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each event of the history once, and return the lines as read back from the files."""
     target = RawFiles(spark, new_work_folder(spark))
-    export_events(first_arrivals(read_table(spark, data_dir, "shop_events")), target)
+    export_events(read_table(spark, data_dir, "shop_events"), target, history_days(spark, data_dir))
     lines = target.lines(target.days()).select("dt", "line", F.col("line").alias("json"))
     exported = parse_events(lines, "json", ["event_id", "event_time_iso"])
     return exported.select("event_id", "dt", "event_time_iso", "line")

@@ -12,6 +12,7 @@ from vitrine.functions.events import of_type
 from vitrine.functions.money import line_value, total_or_zero
 from vitrine.operators.cleaning import first_arrivals
 from vitrine.schema import EVENT_FIELDS, PURCHASE, event_schema
+from vitrine.sinks.files import for_day_folders
 from vitrine.sources.dataset import arrival_days, read_table
 
 
@@ -35,7 +36,7 @@ class EventDayTable:
         """
         arrived = first_arrivals(events.where(F.col("dt").isin(list(days)))).select(*EVENT_FIELDS, "dt")
         unseen = arrived.join(self.read().select("event_id"), "event_id", "left_anti")
-        dated = unseen.withColumn("event_day", utc_date("event_time")).hint("rebalance", "event_day")
+        dated = for_day_folders(unseen.withColumn("event_day", utc_date("event_time")), "event_day", len(days))
         dated.write.mode("append").partitionBy("event_day").parquet(self.path)
 
 

@@ -1,15 +1,16 @@
 """Reads that dashboards and operators run against the keyed tables and the warehouse."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vitrine.jobs.daily import rebuild_table
-from vitrine.operators.ranking import top_per_group
+from vitrine.jobs import rebuild
+from vitrine.jobs.daily import load_tables
 from vitrine.operators.running import with_position
-from vitrine.schema import PURCHASE
 from vitrine.sinks.keyed_table import KeyedTable
 from vitrine.sinks.warehouse import Warehouse
-from vitrine.sources.dataset import read_table
+from vitrine.sources.dataset import history_days, read_table
 from vitrine.storage import new_work_folder
 from vitrine.streaming.live_marts import CART_ALERTS, KEY_SEPARATOR, TRENDING, LiveMart, stored_fields
 
@@ -46,12 +47,11 @@ def abandonment_overview(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def last_lines(log_lines: DataFrame, messages: DataFrame, count: int = 2) -> DataFrame:
-    """The last lines of every log and topic partition, to see at a glance that data flows."""
-    logs = log_lines.select(F.lit("log"), "log_file", "byte_offset", "received_at", "line")
-    topic = messages.select(F.lit("topic"), F.col("partition_no").cast("string"), "offset_no", "appended_at", "payload")
-    lines = logs.union(topic).toDF("layer", "origin", "position", "arrived_at", "line")
-    return top_per_group(lines, ["layer", "origin"], [F.desc("position")], count).drop("ranking")
+def stored_days(warehouse: Warehouse) -> DataFrame:
+    """The ``row_count`` of every table and day. A day that only some tables have points to a load that stopped."""
+    nothing = warehouse.spark.range(0).select(F.lit("").alias("table_name"), F.lit("").alias("dt"))
+    tables = (warehouse.read(name).select(F.lit(name), "dt") for name in warehouse.table_names())
+    return reduce(DataFrame.union, tables, nothing).groupBy("table_name", "dt").agg(F.count("*").alias("row_count"))
 
 
 def _backfilled(spark: SparkSession, data_dir: str, mart: LiveMart) -> KeyedTable:
@@ -81,9 +81,20 @@ def alerts_of_user(spark: SparkSession, data_dir: str, user_id: str | None = Non
 
 def revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue ranking, served from a warehouse that holds the dataset's history."""
-    return revenue_ranking(rebuild_table(spark, data_dir, "faturamento_categoria", [PURCHASE]))
+    warehouse = Warehouse.scratch(spark)
+    rebuild.faturamento_categoria(spark, data_dir, warehouse)
+    return revenue_ranking(warehouse)
+
+
+def abandonment_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cart abandonment for all days, served from a warehouse that holds the dataset's history."""
+    warehouse = Warehouse.scratch(spark)
+    rebuild.abandono_cidade(spark, data_dir, warehouse)
+    return abandonment_overview(warehouse)
 
 
-def log_tail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last two lines of each of the dataset's logs and topic partitions."""
-    return last_lines(read_table(spark, data_dir, "log_lines"), read_table(spark, data_dir, "topic_messages"))
+def warehouse_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all five tables from the dataset's history, and list what the catalog then holds."""
+    warehouse = Warehouse.scratch(spark)
+    load_tables(read_table(spark, data_dir, "shop_events"), warehouse, history_days(spark, data_dir))
+    return stored_days(warehouse)

@@ -2,7 +2,9 @@
 WITH topic_messages AS (
     SELECT 0 AS partition_no, 0 AS offset_no, received_at AS appended_at, line AS payload FROM log_lines
 ),
-raw_lines AS (SELECT 'part' AS file_name, make_timestamp(epoch_us(received_at))::DATE::VARCHAR AS dt, line FROM log_lines),
+raw_lines AS (
+    SELECT 'part' AS file_name, make_timestamp(epoch_us(received_at))::DATE::VARCHAR AS dt, line FROM log_lines
+),
 shop_events AS {{raw_events}}
 SELECT 'log' AS layer, count(*) AS row_count FROM log_lines
 UNION ALL SELECT 'topic', count(*) FROM topic_messages

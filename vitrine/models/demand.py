@@ -13,7 +13,7 @@ from vitrine.functions.clock import DAY, HOUR, floor_to, utc_date, utc_hour
 from vitrine.functions.events import has, is_type
 from vitrine.models.workbench import ModelFolder, rmse
 from vitrine.schema import PURCHASE
-from vitrine.sources.dataset import read_history, read_table
+from vitrine.sources.dataset import history_days, read_history, read_table
 from vitrine.storage import materialize
 
 HORIZON = 3 * DAY
@@ -57,12 +57,12 @@ def forecast_units(sales: DataFrame, products: DataFrame, start: int, length: in
 
 def category_demand_forecast(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Forecast the last three days of the history, and judge that against repeating the week before."""
+    days = history_days(spark, data_dir)
+    if not days:
+        return spark.createDataFrame([], FORECAST_SCHEMA)
     products = read_table(spark, data_dir, "products")
     sales = materialize(hourly_units(read_history(spark, data_dir, [PURCHASE]), products))
-    last_day = read_table(spark, data_dir, "shop_events").agg(F.max("dt")).first()[0]
-    if last_day is None:
-        return spark.createDataFrame([], FORECAST_SCHEMA)
-    end = ((date.fromisoformat(last_day) - date(1970, 1, 1)).days + 1) * DAY
+    end = ((date.fromisoformat(days[-1]) - date(1970, 1, 1)).days + 1) * DAY
     week_before = sales.select("category", (F.col("hour") + WEEK).alias("hour"), F.col("units").alias("week_before"))
     compared = materialize(
         forecast_units(sales, products, end - HORIZON)

@@ -1,5 +1,7 @@
 """Clusters users by how much they view, add, remove and buy."""
 
+from functools import partial
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.events import action_counts, has
 from vitrine.models.workbench import ModelFolder
+from vitrine.session import run_side_by_side
 from vitrine.sources.dataset import read_history
 from vitrine.storage import materialize
 
@@ -31,10 +34,9 @@ def train_segments(users: DataFrame, folder: ModelFolder, segments: int = 5, att
     """
     scaling = StandardScaler(inputCol="log_counts", outputCol="features", withMean=True).fit(_with_log_counts(users))
     points = materialize(scaling.transform(_with_log_counts(users.groupBy(*ACTIONS).count())))
-    fits = [
-        KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=100, tol=1e-3, seed=seed).fit(points)
-        for seed in range(attempts)
-    ]
+    settings = {"k": segments, "weightCol": "count", "predictionCol": "segment", "maxIter": 100, "tol": 1e-3}
+    runs = [partial(KMeans(seed=seed, **settings).fit, points) for seed in range(attempts)]
+    fits = run_side_by_side(users.sparkSession, runs)
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     folder.save(PipelineModel([scaling, best]))
     folder.report({"mean_squared_distance": best.summary.trainingCost / users.count()})

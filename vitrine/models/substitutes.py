@@ -39,6 +39,8 @@ def learn_product_vectors(events: DataFrame, dimensions: int = 48, iterations: i
     vectors on the executors and never needs a whole session in one row.
     """
     contexts = materialize(_contexts(events))
+    if contexts.isEmpty():
+        return events.sparkSession.createDataFrame([], "product_id string, vector array<float>")
     products = contexts.where(F.col("product") == F.col("context")).select("product", F.col("moves").alias("degree"))
     numbers = materialize(with_position(products, "number", [], ["product"]))
     # Dividing by both degrees keeps a best-seller from being everybody's neighbour.

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine import storage
-from vitrine.sources.dataset import arrival_days, read_table
+from vitrine.sources.dataset import history_days
 
 log = logging.getLogger(__name__)
 
@@ -50,7 +50,7 @@ class ModelFolder:
 
 def is_held_out(spark: SparkSession, data_dir: str, days: int) -> Column:
     """Whether ``dt`` is among the last ``days`` arrival days of the history."""
-    return F.col("dt").isin(arrival_days(read_table(spark, data_dir, "shop_events"))[-days:])
+    return F.col("dt").isin(history_days(spark, data_dir)[-days:])
 
 
 def with_prior(training: DataFrame, **case) -> DataFrame:

@@ -1,11 +1,19 @@
-"""Iterations over graphs held as DataFrames."""
+"""Iterations over graphs held as DataFrames.
 
-from pyspark.sql import DataFrame
+A graph of ``moves`` has the columns ``source``, ``target`` and ``count``, and names its nodes by strings.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.storage import materialize
 
 STEPS_PER_CHECKPOINT = 5
+DAMPING = 0.85
+
+# Helper nodes. While iterating, the names of a graph's own nodes carry a prefix, so they cannot clash with these.
+CONSTANT, DEAD_ENDS = "constant", "dead ends"
+OWN_PREFIX = "."
 
 
 def propagate(links: DataFrame, values: DataFrame, steps: int) -> DataFrame:
@@ -14,14 +22,70 @@ def propagate(links: DataFrame, values: DataFrame, steps: int) -> DataFrame:
     ``links`` has ``source``, ``target`` and ``weight``; ``values`` has ``node`` and ``value``. A node
     that is absent has the value 0. Between checkpoints, all steps share one shuffle of the links.
     """
+    flow = F.col("weight") * F.col("value")
     for step in range(1, steps + 1):
         flows = links.join(values.withColumnRenamed("node", "source").hint("shuffle_hash"), "source")
-        values = flows.groupBy(F.col("target").alias("node")).agg(F.sum(F.col("weight") * F.col("value")).alias("value"))
+        values = flows.groupBy(F.col("target").alias("node")).agg(F.sum(flow).alias("value"))
         if step % STEPS_PER_CHECKPOINT == 0 and step < steps:
             values = materialize(values)
     return values
 
 
+def page_rank(moves: DataFrame, iterations: int, damping: float = DAMPING) -> DataFrame:
+    """The weighted PageRank ``score`` of every ``node``. Each must be a source; a dead end has only a null target.
+
+    Two helper nodes make each iteration a single join. The constant one feeds the random restarts. The
+    other gets a copy of all that flows to dead ends, and shares it out among all nodes.
+    """
+    nodes = moves.groupBy(F.col("source").alias("node")).agg((F.count("target") == 0).alias("dead_end"))
+    node_count, dead_ends = nodes.agg(F.greatest(F.count("*"), F.lit(1)), F.count_if("dead_end")).first()
+    to_nodes = (
+        _links(moves.dropna(subset=["target"]), _own("source"), _own("target"), _share_of_source() * damping)
+        .union(_links(nodes, F.lit(CONSTANT), _own("node"), F.lit((1 - damping) / node_count)))
+        .union(_links(nodes, F.lit(DEAD_ENDS), _own("node"), F.lit(damping / node_count)))
+    )
+    to_dead_ends = to_nodes.join(nodes.where("dead_end"), F.col("target") == _own("node"), "left_semi")
+    constant_link, constant = _constant(moves.sparkSession)
+    links = to_nodes.union(to_dead_ends.withColumn("target", F.lit(DEAD_ENDS))).union(constant_link)
+    helpers = constant.union(constant.select(F.lit(DEAD_ENDS), F.lit(dead_ends / node_count)))
+    start = helpers.union(nodes.select(_own("node"), F.lit(1 / node_count)))
+    return _of_own_nodes(propagate(materialize(links), start, iterations), "score")
+
+
+def chance_of_goal(moves: DataFrame, steps: int) -> DataFrame:
+    """The ``chance`` that a random walk from a ``node`` makes a move marked ``goal`` within ``steps`` moves.
+
+    Such a move has no target. Other moves without a target end the walk. Nodes without a chance are left out.
+    """
+    constant_link, constant = _constant(moves.sparkSession)
+    reached = F.when(F.col("goal"), CONSTANT).otherwise(_own("target"))
+    backwards = _links(moves, reached, _own("source"), _share_of_source()).dropna(subset=["source"])
+    return _of_own_nodes(propagate(materialize(backwards.union(constant_link)), constant, steps), "chance")
+
+
+def _own(name: str) -> Column:
+    return F.concat(F.lit(OWN_PREFIX), name)
+
+
+def _of_own_nodes(values: DataFrame, name: str) -> DataFrame:
+    own = values.where(~F.col("node").isin(CONSTANT, DEAD_ENDS))
+    return own.select(F.substr("node", F.lit(len(OWN_PREFIX) + 1)).alias("node"), F.col("value").alias(name))
+
+
+def _share_of_source() -> Column:
+    return F.col("count") / F.sum("count").over(Window.partitionBy("source"))
+
+
+def _links(rows: DataFrame, source: Column, target: Column, weight: Column) -> DataFrame:
+    return rows.select(source, target, weight).toDF("source", "target", "weight")
+
+
+def _constant(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
+    """The link and the starting value of a node that is always worth 1."""
+    value = spark.range(1, numPartitions=1).select(F.lit(CONSTANT).alias("node"), F.lit(1.0).alias("value"))
+    return _links(value, F.col("node"), F.col("node"), F.col("value")), value
+
+
 def nearest_neighbour_components(links: DataFrame) -> DataFrame:
     """Give each ``node`` the ``root`` of its component, where every node has one ``nearest`` node or none.
 

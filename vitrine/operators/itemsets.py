@@ -20,7 +20,8 @@ def frequent_itemsets(baskets: Baskets, min_baskets: int) -> DataFrame:
     contents = materialize(baskets.contents(min_baskets))
     pairs = baskets.frequent_partners(contents, min_baskets)
     commoner = pairs.where(F.struct("item_baskets", "item") < F.struct("partner_baskets", "partner"))
-    followers = Dimension(materialize(commoner.groupBy("item").agg(F.collect_list("partner").alias("followers"))), ["item"])
+    follower_lists = commoner.groupBy("item").agg(F.collect_list("partner").alias("followers"))
+    followers = Dimension(materialize(follower_lists), ["item"])
 
     found = [baskets.items.where(F.col("baskets") >= min_baskets).select(F.array("item").alias("itemset"), "baskets")]
     empty_sets = contents.select(

@@ -31,7 +31,8 @@ def nearest_neighbours(vectors: DataFrame, count: int, probes: int = 6, tile_siz
     """
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, part: total + part * part))
     directed = vectors.withColumn("length", length).where(F.col("length") > 0)
-    unit = materialize(directed.select("id", F.transform("vector", lambda part: part / F.col("length")).alias("vector")))
+    scaled = F.transform("vector", lambda part: part / F.col("length"))
+    unit = materialize(directed.select("id", scaled.alias("vector")))
     placed = materialize(unit.withColumn("cells", _nearest_cells(_cell_centres(unit), probes)))
     members = placed.select("id", "vector", F.col("cells")[0].alias("cell"))
     seekers = placed.select("id", "vector", F.explode("cells").alias("cell"))
@@ -59,8 +60,8 @@ def _cell_centres(unit: DataFrame) -> np.ndarray | None:
     cells = min(ceil(unit.count() / VECTORS_PER_CELL), MAX_CELLS)
     if cells < 2:
         return None
-    model = KMeans(k=cells, maxIter=5, initMode="random", seed=0).fit(unit.select(array_to_vector("vector").alias("features")))
-    return np.array(model.clusterCenters())
+    points = unit.select(array_to_vector("vector").alias("features"))
+    return np.array(KMeans(k=cells, maxIter=5, initMode="random", seed=0).fit(points).clusterCenters())
 
 
 def _nearest_cells(centres: np.ndarray | None, probes: int) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-BLOCKS_PER_PARTITION = 4
+BLOCKS_PER_PARTITION = 16
 MAX_BLOCKS = 2**14
 SAMPLES_PER_BLOCK = 20
 
@@ -26,20 +26,22 @@ class LargeGroups:
 
 
 def find_large_groups(rows: DataFrame, group: str, order: Sequence[Column | str]) -> LargeGroups | None:
-    """Cut the values of the integer column ``group`` that hold more than their share of rows; None if none does.
+    """Cut the values of the integer column ``group`` that would fill half a shuffle partition; None if none would.
 
-    Blocks are numbered along ``order``. Each holds about a quarter of a shuffle partition's rows, however
-    the rows bunch up in time or value. ``rows`` are read twice, so they should be materialized.
+    Blocks are numbered along ``order`` and are of about equal size, however the rows bunch up in time
+    or value. ``rows`` are read twice, so they should be materialized.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample_size = min(partitions * BLOCKS_PER_PARTITION, MAX_BLOCKS) * SAMPLES_PER_BLOCK
+    blocks = min(partitions * BLOCKS_PER_PARTITION, MAX_BLOCKS)
+    sample_size = blocks * SAMPLES_PER_BLOCK
     place = F.struct(group, *order)
     places = rows.select(place.alias("place"))
     sample = places.sample(sample_size / max(rows.count(), sample_size), seed=0).orderBy("place")
     sampled = sample.limit(2 * sample_size).select(F.col("place")[group], F.to_json("place")).collect()
     cuts = sampled[SAMPLES_PER_BLOCK::SAMPLES_PER_BLOCK]
 
-    large = {value for value, count in Counter(value for value, _ in cuts).items() if count > 1}
+    half_a_partition = max(blocks / partitions / 2, 1)
+    large = {value for value, count in Counter(value for value, _ in cuts).items() if count > half_a_partition}
     if not large:
         return None
     inner_cuts = [text for value, text in cuts if value in large]

@@ -23,7 +23,7 @@ from vitrine.functions.money import amount, total_or_zero
 from vitrine.operators.ranking import exact_quantiles
 from vitrine.operators.running import after, along_events, before
 from vitrine.schema import DELAYED, DELIVERED, DELIVERY_STAGES, DELIVERY_UPDATE, ORDER_TYPES, PURCHASE, SHIPPED
-from vitrine.sources.dataset import arrival_days, read_daily_events, read_history, read_table
+from vitrine.sources.dataset import history_days, read_daily_events, read_history
 from vitrine.storage import materialize, new_work_folder
 
 
@@ -230,5 +230,4 @@ def updates_missed_by_daily_mart(spark: SparkSession, data_dir: str) -> DataFram
 
 def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The backlog of undelivered orders at the end of every arrival day of the history."""
-    events = read_history(spark, data_dir, ORDER_TYPES)
-    return backlog_by_day(events, arrival_days(read_table(spark, data_dir, "shop_events")))
+    return backlog_by_day(read_history(spark, data_dir, ORDER_TYPES), history_days(spark, data_dir))

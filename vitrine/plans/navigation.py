@@ -1,35 +1,19 @@
-"""The graph of shoppers' moves from one product page to the next."""
+"""The graph of shoppers' moves from one product page to the next.
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+Moves are counted per pair of products first, so the iterations grow with the catalogue and not with traffic.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.events import has, is_type, of_type, stamped
-from vitrine.operators.graph import propagate
+from vitrine.operators.graph import chance_of_goal, page_rank
 from vitrine.operators.running import after, along_events, before
 from vitrine.schema import PURCHASE, VIEW
 from vitrine.sources.dataset import read_history
 from vitrine.storage import materialize
 
 ITERATIONS = 20
-DAMPING = 0.85
-
-# Nodes that are no pages. The names of page nodes carry a prefix, so they cannot clash with these.
-RESTART, DEAD_ENDS, BOUGHT = "restart", "dead ends", "bought"
-
-
-def _page(product_id: str) -> Column:
-    return F.concat(F.lit("page "), product_id)
-
-
-def _links(rows: DataFrame, source: Column, target: Column, weight: Column) -> DataFrame:
-    return rows.select(source.alias("source"), target.alias("target"), weight.alias("weight"))
-
-
-def _constant(spark: SparkSession, name: str) -> tuple[DataFrame, DataFrame]:
-    """The link and the starting value of a node that is always worth 1."""
-    one = spark.range(1, numPartitions=1)
-    node = F.lit(name)
-    return _links(one, node, node, F.lit(1.0)), one.select(node.alias("node"), F.lit(1.0).alias("value"))
 
 
 def count_page_moves(events: DataFrame) -> DataFrame:
@@ -44,56 +28,35 @@ def count_page_moves(events: DataFrame) -> DataFrame:
 
 
 def rank_pages(events: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
-    """The weighted PageRank of every viewed product, and how many products link to it.
-
-    Two helper nodes make each iteration a single join. One is constant and feeds the random restarts.
-    The other gets a copy of all that flows to pages without links, and shares it out among all pages.
-    """
-    moves = materialize(count_page_moves(events))
-    onward = moves.where(F.col("product_id") != F.col("next_id"))
-    pages = moves.groupBy("product_id").agg((F.count_if(F.col("product_id") != F.col("next_id")) == 0).alias("dead_end"))
-    page_count, dead_ends = pages.agg(F.greatest(F.count("*"), F.lit(1)), F.count_if("dead_end")).first()
-
-    share = F.col("count") / F.sum("count").over(Window.partitionBy("product_id"))
-    to_pages = (
-        _links(onward, _page("product_id"), _page("next_id"), share * DAMPING)
-        .union(_links(pages, F.lit(RESTART), _page("product_id"), F.lit((1 - DAMPING) / page_count)))
-        .union(_links(pages, F.lit(DEAD_ENDS), _page("product_id"), F.lit(DAMPING / page_count)))
-    )
-    to_dead_ends = to_pages.join(pages.where("dead_end").select(_page("product_id").alias("target")), "target")
-    restart_link, restart_value = _constant(events.sparkSession, RESTART)
-    links = to_pages.union(_links(to_dead_ends, F.col("source"), F.lit(DEAD_ENDS), F.col("weight"))).union(restart_link)
-    start = restart_value.union(restart_value.select(F.lit(DEAD_ENDS), F.lit(dead_ends / page_count))).union(
-        pages.select(_page("product_id"), F.lit(1 / page_count))
-    )
-
-    scores = propagate(materialize(links), start, iterations)
-    in_links = onward.groupBy(F.col("next_id").alias("product_id")).agg(F.count("*").alias("in_links"))
-    ranked = pages.join(scores, _page("product_id") == F.col("node")).join(in_links, "product_id", "left")
-    return ranked.select("product_id", F.col("value").alias("score"), "in_links").fillna(0, ["in_links"])
+    """The weighted PageRank of every viewed product, and how many products link to it. A reload is no link."""
+    target = F.nullif("next_id", "product_id").alias("target")
+    moves = materialize(count_page_moves(events).select(F.col("product_id").alias("source"), target, "count"))
+    in_links = moves.groupBy(F.col("target").alias("node")).agg(F.count("*").alias("in_links"))
+    ranked = page_rank(moves, iterations).join(in_links, "node", "left")
+    return ranked.withColumnRenamed("node", "product_id").fillna(0, ["in_links"])
 
 
 def value_pages(events: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
     """For each product page, the chance that a purchase follows within ``iterations`` moves.
 
-    Sessions count up to their first purchase. Value flows backwards along the moves, from the purchase.
+    Sessions count up to their first purchase.
     """
-    steps = events.where(has("session_id") & (is_type(PURCHASE) | (is_type(VIEW) & has("product_id"))))
+    steps = events.where(has("session_id") & (is_type(PURCHASE) | (is_type(VIEW) & has("product_id")))).select(
+        "session_id", "event_time", "event_id", of_type(VIEW, "product_id").alias("page")
+    )
+    is_purchase = F.isnull("page")
     paths = along_events(
-        steps.select("session_id", "event_type", "event_time", "event_id", "product_id"),
+        steps,
         ["session_id"],
-        bought=before(F.max, of_type(PURCHASE, F.lit(True))),
-        next=after(F.min, stamped(of_type(VIEW, _page("product_id")).otherwise(BOUGHT).alias("node"))),
+        bought=before(F.max, F.when(is_purchase, True)),
+        next=after(F.min, stamped(F.col("page").alias("target"), is_purchase.alias("goal"))),
     )
-    moves = materialize(paths.where(is_type(VIEW) & ~has("bought")).groupBy("product_id", "next.node").count())
-    share = F.col("count") / F.sum("count").over(Window.partitionBy("product_id"))
-    bought_link, bought_value = _constant(events.sparkSession, BOUGHT)
-    links = _links(moves, F.col("node"), _page("product_id"), share).where(has("source")).union(bought_link)
-
-    chances = propagate(materialize(links), bought_value, iterations)
-    pages = moves.groupBy("product_id").agg(F.sum("count").alias("moves"))
-    valued = pages.join(chances, _page("product_id") == F.col("node"), "left")
-    return valued.select("product_id", "moves", F.least(F.coalesce("value", F.lit(0.0)), F.lit(1.0)).alias("chance"))
+    browsing = paths.where(~is_purchase & ~has("bought"))
+    moves = materialize(browsing.groupBy(F.col("page").alias("source"), "next.target", "next.goal").count())
+    pages = moves.groupBy(F.col("source").alias("node")).agg(F.sum("count").alias("moves"))
+    chance = F.least(F.coalesce("chance", F.lit(0.0)), F.lit(1.0))
+    valued = pages.join(chance_of_goal(moves, iterations), "node", "left")
+    return valued.select(F.col("node").alias("product_id"), "moves", chance.alias("chance"))
 
 
 def product_navigation_rank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.events import has, is_type
 from vitrine.schema import PURCHASE, VIEW
 from vitrine.sinks.warehouse import Warehouse
-from vitrine.sources.dataset import arrival_days, read_daily_events, read_history, read_table
+from vitrine.sources.dataset import history_days, read_daily_events, read_history
 
 VISITOR_SKETCHES = "visitor_sketches"
 
@@ -72,7 +72,7 @@ def estimate_heavy_products(daily_events: DataFrame, share: float = 0.01) -> Dat
 
 def approx_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the visitor sketches of the whole history, and answer all days, categories and totals from them."""
-    warehouse, days = Warehouse.scratch(spark), arrival_days(read_table(spark, data_dir, "shop_events"))
+    warehouse, days = Warehouse.scratch(spark), history_days(spark, data_dir)
     store_visitor_sketches(read_daily_events(spark, data_dir, [VIEW]), warehouse, days)
     return estimate_visitors(warehouse)
 

@@ -6,7 +6,8 @@ WITH marked AS (
 numbered AS (
     SELECT
         *,
-        count(*) FILTER (window_end IS DISTINCT FROM expected_end) OVER (PARTITION BY user_id ORDER BY window_end) AS episode
+        count(*) FILTER (window_end IS DISTINCT FROM expected_end)
+            OVER (PARTITION BY user_id ORDER BY window_end) AS episode
     FROM marked
 )
 SELECT

@@ -1,12 +1,15 @@
 -- Each day's alerted users, and those who bought within 24 hours.
-WITH purchases AS (SELECT user_id, epoch_ms(event_time) AS bought_at FROM {{topic_events}} WHERE event_type = 'purchase'),
+WITH purchases AS (
+    SELECT user_id, epoch_ms(event_time) AS bought_at FROM {{topic_events}} WHERE event_type = 'purchase'
+),
 cases AS (
     SELECT
         window_end::DATE AS alert_day,
         valor_carrinho,
         EXISTS (
             SELECT 1 FROM purchases
-            WHERE purchases.user_id = alerts.user_id AND bought_at >= window_end AND bought_at < window_end + INTERVAL 24 HOUR
+            WHERE purchases.user_id = alerts.user_id
+                AND bought_at >= window_end AND bought_at < window_end + INTERVAL 24 HOUR
         ) AS recovered
     FROM {{topic_alerts}} AS alerts
     QUALIFY row_number() OVER (PARTITION BY user_id, alert_day ORDER BY window_end) = 1

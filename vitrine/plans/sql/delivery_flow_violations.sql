@@ -2,8 +2,9 @@
 WITH staged AS (
     SELECT
         *,
-        list_position(['aprovado', 'em_separacao', 'enviado', 'em_transito', 'saiu_para_entrega', 'entregue'], delivery_status)
-            AS stage
+        list_position(
+            ['aprovado', 'em_separacao', 'enviado', 'em_transito', 'saiu_para_entrega', 'entregue'], delivery_status
+        ) AS stage
     FROM {{status_updates}}
 )
 SELECT

@@ -9,7 +9,8 @@ WITH known AS (
     JOIN {{history}} AS seen ON seen.dt <= calendar.dt
     WHERE order_id IS NOT NULL
     GROUP BY calendar.dt, order_id
-    HAVING first_day IS NOT NULL AND count(*) FILTER (event_type = 'delivery_update' AND delivery_status = 'entregue') = 0
+    HAVING first_day IS NOT NULL
+        AND count(*) FILTER (event_type = 'delivery_update' AND delivery_status = 'entregue') = 0
 )
 SELECT
     dt,

@@ -1,7 +1,8 @@
 -- Per product, the users who viewed, then added, then bought.
 WITH steps AS (SELECT * FROM {{history}} WHERE user_id IS NOT NULL AND product_id IS NOT NULL),
 viewed AS (
-    SELECT *, min(event_time) FILTER (event_type = 'view') OVER (PARTITION BY user_id, product_id) AS first_step FROM steps
+    SELECT *, min(event_time) FILTER (event_type = 'view') OVER (PARTITION BY user_id, product_id) AS first_step
+    FROM steps
 ),
 added AS (
     SELECT

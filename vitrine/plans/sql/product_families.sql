@@ -6,7 +6,11 @@ WITH RECURSIVE closest AS (
         PARTITION BY product_id ORDER BY shared_orders / (baskets + partner_baskets - shared_orders) DESC, partner_id
     ) = 1
 ),
-links AS (SELECT product_id AS member, closest_id AS neighbour FROM closest UNION SELECT closest_id, product_id FROM closest),
+links AS (
+    SELECT product_id AS member, closest_id AS neighbour FROM closest
+    UNION
+    SELECT closest_id, product_id FROM closest
+),
 reached AS (
     SELECT product_id, product_id AS member FROM {{basket_items}}
     UNION

@@ -8,5 +8,8 @@ SELECT
     count(valid_id) - count(DISTINCT valid_id) AS repetidos,
     count(DISTINCT valid_id) AS limpos,
     brutos - limpos AS descartados
-FROM (SELECT *, CASE WHEN event_type IS NOT NULL AND event_time IS NOT NULL THEN event_id END AS valid_id FROM shop_events)
+FROM (
+    SELECT *, CASE WHEN event_type IS NOT NULL AND event_time IS NOT NULL THEN event_id END AS valid_id
+    FROM shop_events
+)
 GROUP BY dt

@@ -1,6 +1,8 @@
 -- Each day's delivery updates by when their order was bought.
 WITH clean AS {{daily_events}},
-placed AS (SELECT order_id, list(dt) AS bought_on FROM clean WHERE event_type = 'purchase' AND value IS NOT NULL GROUP BY ALL)
+placed AS (
+    SELECT order_id, list(dt) AS bought_on FROM clean WHERE event_type = 'purchase' AND value IS NOT NULL GROUP BY ALL
+)
 SELECT
     dt,
     CASE

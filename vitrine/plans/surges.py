@@ -1,4 +1,4 @@
-"""Sudden jumps in traffic: flash sales for the whole shop, and products that go viral."""
+"""Traffic over time: its daily rhythm, flash sales for the whole shop, and products that go viral."""
 
 from collections.abc import Sequence
 
@@ -10,13 +10,19 @@ from vitrine.functions.events import has, is_type
 from vitrine.operators.reuse import computed_once
 from vitrine.operators.running import with_position
 from vitrine.operators.sliding import with_trailing_sum
-from vitrine.schema import VIEW
-from vitrine.sources.dataset import read_history
+from vitrine.schema import EVENT_TYPES, VIEW
+from vitrine.sources.dataset import read_daily_events, read_history
 
 BASELINE_SLOTS = 30
 SURGE_FACTOR = 5
 
 
+def count_by_hour(daily_events: DataFrame) -> DataFrame:
+    """Clean events per arrival day and hour, with a column for each type, and ``other`` for the unknown ones."""
+    typed = daily_events.withColumn("event_type", F.when(is_type(*EVENT_TYPES), F.col("event_type")).otherwise("other"))
+    return typed.groupBy("dt", "hora").pivot("event_type", [*EVENT_TYPES, "other"]).count().fillna(0)
+
+
 def surging_slots(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The slots whose ``count`` is at least five times their ``baseline``.
 
@@ -65,6 +71,11 @@ def find_viral_products(events: DataFrame, slot_length: int = 2 * MINUTE) -> Dat
     )
 
 
+def hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The load of every hour of the history, which shows peaks to plan for and types that stopped arriving."""
+    return count_by_hour(read_daily_events(spark, data_dir))
+
+
 def flash_sale_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moments of the history when traffic jumped to five times its recent rate."""
     return find_bursts(read_history(spark, data_dir))

@@ -31,6 +31,7 @@ PURCHASE = "purchase"
 DELIVERY_UPDATE = "delivery_update"
 SHOPPING_TYPES = (VIEW, ADD_TO_CART, REMOVE_FROM_CART, PURCHASE)
 ORDER_TYPES = (PURCHASE, DELIVERY_UPDATE)
+EVENT_TYPES = (*SHOPPING_TYPES, DELIVERY_UPDATE)
 
 # The values of delivery_status: the six stages in flow order, and the report of a delay.
 DELIVERY_STAGES = ("aprovado", "em_separacao", "enviado", "em_transito", "saiu_para_entrega", "entregue")

@@ -4,22 +4,31 @@ import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 
 def build_session(app_name: str, metastore: str | None = None) -> SparkSession:
     """A session that shows times in UTC and, given a metastore URI, keeps its tables in Hive.
 
     Master, memory and shuffle width are left to ``spark-submit``.
     """
-    builder = SparkSession.builder.appName(app_name).config("spark.sql.session.timeZone", "UTC")
+    settings = {"spark.sql.session.timeZone": "UTC", "spark.cleaner.referenceTracking.cleanCheckpoints": "true"}
+    builder = SparkSession.builder.appName(app_name).config(map=settings)
     if metastore:
         builder = builder.config("spark.hadoop.hive.metastore.uris", metastore).enableHiveSupport()
     return builder.getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all executors run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for a block, then give the caller's session its own values back."""
@@ -36,15 +45,14 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
-def run_side_by_side(spark: SparkSession, steps: Iterable[Callable[[], None]]) -> None:
+def run_side_by_side(spark: SparkSession, steps: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions at once, so that the small stages of one leave no executors idle.
 
     All steps are run to their end; then the error of the first that failed, if any, is raised.
     """
     with ThreadPoolExecutor() as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    for run in runs:
-        run.result()
+    return [run.result() for run in runs]
 
 
 def ship_with_tasks(module_name: str) -> None:

@@ -10,6 +10,7 @@ from vitrine import storage
 
 SUCCESS_MARKER = "_SUCCESS"
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+MAX_FILES_PER_TASK = 16
 
 
 @dataclass(frozen=True)
@@ -40,6 +41,27 @@ def append_once(
         storage.move(spark, f"{attempt}/{name}", f"{folder}/{name}")
 
 
+def append_whole(rows: DataFrame, folder: str, batch: MicroBatch) -> None:
+    """Add a micro-batch to ``folder`` exactly once, as a subfolder of Parquet files that appear together.
+
+    The storage must be able to rename a folder in one step, as HDFS and local disks can.
+    """
+    spark, target = rows.sparkSession, f"{folder}/{batch.query_id}-{batch.number}"
+    if not storage.exists(spark, target):
+        attempt = f"{folder}/_staging/{uuid.uuid4().hex}"
+        rows.write.parquet(attempt)
+        storage.move(spark, attempt, target)
+
+
+def for_day_folders(rows: DataFrame, column: str, day_count: int) -> DataFrame:
+    """``rows`` ready to be written into one folder for each day in ``column``.
+
+    A task writes a file for every day that it holds. Only for a long backfill does that make so many
+    small files that regrouping the rows is worth another shuffle.
+    """
+    return rows.hint("rebalance", column) if day_count > MAX_FILES_PER_TASK else rows
+
+
 def replace_day_folders(lines: DataFrame, folder: str) -> None:
     """Write ``line`` as UTF-8 text in one folder per ``dt``. A day's older files go only once all are written."""
     writer = lines.select("line", "dt").write.partitionBy("dt")

@@ -64,7 +64,8 @@ class KeyedTable:
 
     def _folders(self) -> list[str]:
         """The complete folders from the latest snapshot on, oldest first."""
-        folders = [marker.split("/")[0] for marker in storage.list_matches(self.spark, self.path, f"*/{SUCCESS_MARKER}")]
+        markers = storage.list_matches(self.spark, self.path, f"*/{SUCCESS_MARKER}")
+        folders = [marker.split("/")[0] for marker in markers]
         snapshots = [index for index, folder in enumerate(folders) if "-snapshot-" in folder]
         return folders[max(snapshots, default=0) :]
 

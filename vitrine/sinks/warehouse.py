@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from vitrine import storage
 from vitrine.schema import event_schema
+from vitrine.sinks.files import for_day_folders
 
 # The warehouse's tables and their columns before dt.
 TABLE_COLUMNS = {
@@ -29,6 +30,9 @@ TABLE_COLUMNS = {
     "visitor_sketches": "category string, views bigint, sketch binary",
 }
 
+# The order of rows within a file. Readers that want only some event types skip the pages of the others.
+FILE_ORDER = {"eventos_limpos": ("event_type",)}
+
 
 def _sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -84,9 +88,7 @@ class Warehouse:
         table = self.create(name)
         stored = {row.partition.removeprefix("dt=") for row in self.spark.sql(f"SHOW PARTITIONS {table}").collect()}
         rows = rows.where(F.col("dt").isin(list(days))).select(*self.spark.table(table).columns)
-        if len(days) > 1:
-            # Otherwise every task would write a small file for every day.
-            rows = rows.hint("rebalance", "dt")
+        rows = for_day_folders(rows, "dt", len(days)).sortWithinPartitions("dt", *FILE_ORDER.get(name, ()))
         reloaded = stored.intersection(days)
         written = Observation()
         if reloaded:

@@ -62,3 +62,8 @@ def read_topic_events(spark: SparkSession, data_dir: str, *fields: str) -> DataF
 def arrival_days(rows: DataFrame) -> list[str]:
     """The distinct values of ``dt`` in order; one short string per calendar day."""
     return sorted(row.dt for row in rows.select("dt").distinct().collect())
+
+
+def history_days(spark: SparkSession, data_dir: str) -> list[str]:
+    """The arrival days of ``shop_events``, also those without a valid event."""
+    return arrival_days(read_table(spark, data_dir, "shop_events"))

@@ -12,6 +12,8 @@ from vitrine.operators.json_lines import parse_events
 from vitrine.operators.running import with_position
 from vitrine.schema import EVENT_FIELDS
 
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 @dataclass(frozen=True)
 class RawFiles:
@@ -24,20 +26,21 @@ class RawFiles:
         """The days that have a folder."""
         return [name.removeprefix("dt=") for name in storage.list_matches(self.spark, self.path, "dt=*")]
 
-    def files(self, day: str) -> list[str]:
-        """The names of one day's finished files."""
-        return storage.list_matches(self.spark, f"{self.path}/dt={day}", "[!_.]*")
+    def files(self, days: Sequence[str]) -> DataFrame:
+        """``dt``, ``file_name`` and ``bytes`` of the finished files of the given days, without opening any."""
+        listed = self._read(days, "binaryFile", BINARY_FILE_SCHEMA)
+        return listed.select("dt", "_metadata.file_name", F.col("length").alias("bytes"))
 
     def lines(self, days: Sequence[str]) -> DataFrame:
         """``dt``, ``file_name`` and ``line`` of the given days, without listing any other folder.
 
         A day without a folder is an error, so that a wrong path cannot pass for a day without traffic.
         """
-        return self._text(days).select("dt", "_metadata.file_name", F.col("value").alias("line"))
+        return self._read(days).select("dt", "_metadata.file_name", F.col("value").alias("line"))
 
     def numbered_lines(self, days: Sequence[str]) -> DataFrame:
         """:meth:`lines` with ``line_no``, the position in the file from 1, which costs a shuffle."""
-        lines = self._text(days).select(
+        lines = self._read(days).select(
             "dt",
             "_metadata.file_name",
             F.col("value").alias("line"),
@@ -51,12 +54,12 @@ class RawFiles:
         """The typed rows of the given days; see :func:`raw_events`."""
         return raw_events(self.lines(days))
 
-    def _text(self, days: Sequence[str]) -> DataFrame:
+    def _read(self, days: Sequence[str], file_format: str = "text", schema: str = "value string") -> DataFrame:
         folders = [storage.escape_glob(f"{self.path}/dt={day}") for day in dict.fromkeys(days)]
-        reader = self.spark.read.schema("value string, dt string").option("basePath", self.path)
         if not folders:
-            return self.spark.read.text([]).withColumn("dt", F.lit(None).cast("string"))
-        return reader.text(folders, lineSep="\n").where(is_finished_file("_metadata.file_name"))
+            return self.spark.read.load([], file_format, schema).withColumn("dt", F.lit(None).cast("string"))
+        rows = self.spark.read.load(folders, file_format, f"{schema}, dt string", basePath=self.path, lineSep="\n")
+        return rows.where(is_finished_file("_metadata.file_name"))
 
 
 def raw_events(lines: DataFrame, fields: Iterable[str] = EVENT_FIELDS) -> DataFrame:

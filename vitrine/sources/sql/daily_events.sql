@@ -1,7 +1,8 @@
 -- Valid events once per arrival day, with standard city and category, their value and their day.
 SELECT
     * REPLACE (
-        array_to_string([upper(word[1]) || word[2:] FOR word IN string_split(lower(trim(city, ' ')), ' ')], ' ') AS city,
+        array_to_string([upper(word[1]) || word[2:] FOR word IN string_split(lower(trim(city, ' ')), ' ')], ' ')
+            AS city,
         lower(trim(category, ' ')) AS category
     ),
     price::DECIMAL(24, 6) * quantity AS value,

@@ -8,14 +8,15 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine import storage
 from vitrine.functions.clock import DAY
+from vitrine.functions.literals import looked_up
 from vitrine.operators.json_lines import parse_events
 from vitrine.schema import EVENT_FIELDS, MESSAGE_SCHEMA
-from vitrine.sinks.files import MicroBatch, append_once
+from vitrine.sinks.files import MicroBatch, append_whole
 
 # Partition -> offset. As a start or an end, the offset is included; unnamed partitions have no bound.
 Offsets = Mapping[int, int]
@@ -30,14 +31,11 @@ OFFSETS_PER_BATCH = 2**33
 
 def _within(messages: DataFrame, start: Offsets | None, end: Offsets | None) -> DataFrame:
     offset = F.col("offset_no")
-
-    def bound(offsets: Offsets) -> Column:
-        table = F.create_map(*(F.lit(number).cast("bigint") for pair in offsets.items() for number in pair))
-        return F.coalesce(F.try_element_at(table, F.col("partition_no")), offset)
-
     if start:
-        messages = messages.where(offset >= bound(start))
-    return messages.where(offset <= bound(end)) if end else messages
+        messages = messages.where(offset >= F.coalesce(looked_up("partition_no", start), offset))
+    if end:
+        messages = messages.where(offset <= F.coalesce(looked_up("partition_no", end), offset))
+    return messages
 
 
 def offset_ranges(messages: DataFrame) -> dict[int, tuple[int, int]]:
@@ -79,7 +77,10 @@ class FolderTopic:
         return {int(partition): offset for partition, offset in json.loads(storage.read_note(self.spark, note)).items()}
 
     def publish(self, lines: DataFrame, batch: MicroBatch) -> None:
-        """Append the ``line`` column of a micro-batch, exactly once. Each task writes one partition."""
+        """Append the ``line`` column of a micro-batch, exactly once. Each task writes one partition.
+
+        The partitions appear together, or a stream that saw only some would drop the others as late.
+        """
         position = F.monotonically_increasing_id() % OFFSETS_PER_BATCH
         messages = lines.select(
             F.spark_partition_id().cast("bigint").alias("partition_no"),
@@ -87,7 +88,7 @@ class FolderTopic:
             F.current_timestamp().alias("appended_at"),
             F.col("line").alias("payload"),
         )
-        append_once(messages, self.path, batch, "parquet")
+        append_whole(messages, self.path, batch)
 
 
 @dataclass(frozen=True)

@@ -9,6 +9,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vitrine.session import is_local
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -35,6 +37,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def is_on_local_disk(spark: SparkSession, path: str) -> bool:
+    """Whether a path is on a mounted disk, and not in HDFS or an object store."""
+    file_system, _ = _locate(spark, path)
+    return file_system.getUri().getScheme() == "file"
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     file_system, located = _locate(spark, path)
@@ -50,7 +58,7 @@ def list_matches(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file, creating the target's folder if needed."""
+    """Rename a file or folder, creating the target's folder if needed."""
     file_system, located_target = _locate(spark, target)
     file_system.mkdirs(located_target.getParent())
     if not file_system.rename(_locate(spark, source)[1], located_target):
@@ -88,7 +96,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="vitrine-"))
     return context.getCheckpointDir()

@@ -149,5 +149,5 @@ def start_timer_alerts(
 def cart_alerts_by_timer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the dataset's topic into a table of timer alerts and read that back."""
     table = timer_alert_table(spark, new_work_folder(spark))
-    await_all(start_timer_alerts(dataset_topic(spark, data_dir).stream(), table, StreamRun(new_work_folder(spark))))
+    await_all(start_timer_alerts(dataset_topic(spark, data_dir).stream(), table, StreamRun.once(spark)))
     return table.read()

@@ -65,11 +65,11 @@ def converted_additions(messages: DataFrame, within: int = HOUR, lateness: int =
     part of the join key, so the events of a hot user and product are compared only with nearby ones.
     """
     keys = ["user_id", "product_id"]
-    events = watermarked_events(messages, lateness, "event_id", *keys)
-    steps = without_copies(events.where(after_watermark(is_type(ADD_TO_CART, PURCHASE) & has("event_id", *keys))))
 
     def side(event_type: str, name: str) -> DataFrame:
-        return steps.where(is_type(event_type)).select(
+        # Each side needs a watermark of its own: behind a shuffle that both shared, one would never drop state.
+        events = watermarked_events(messages, lateness, "event_id", *keys)
+        return without_copies(events.where(after_watermark(is_type(event_type) & has("event_id", *keys)))).select(
             *keys, F.col("event_id").alias(f"{name}_event_id"), F.col("ts").alias(f"{name}_ts")
         )
 
@@ -116,7 +116,7 @@ def start_enrichment(
 def cart_alerts_by_session(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the dataset's topic into a table of abandoned visits and read that back."""
     table = session_alert_table(spark, new_work_folder(spark))
-    await_all(start_session_alerts(dataset_topic(spark, data_dir).stream(), table, StreamRun(new_work_folder(spark))))
+    await_all(start_session_alerts(dataset_topic(spark, data_dir).stream(), table, StreamRun.once(spark)))
     return table.read()
 
 
@@ -128,6 +128,6 @@ def stream_cart_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_enriched_cart_adds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the dataset's topic into a table of enriched cart additions and read that back."""
     products, shoppers = read_table(spark, data_dir, "products"), read_table(spark, data_dir, "shoppers")
-    path, run = new_work_folder(spark), StreamRun(new_work_folder(spark))
+    path, run = new_work_folder(spark), StreamRun.once(spark)
     await_all(start_enrichment(dataset_topic(spark, data_dir).stream(), products, shoppers, path, run))
     return spark.read.schema(ENRICHED_SCHEMA).parquet(path)

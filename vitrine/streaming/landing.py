@@ -4,35 +4,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vitrine.functions.clock import MINUTE, utc_date
+from vitrine.functions.clock import MINUTE, SECOND, utc_date
 from vitrine.sinks.files import MicroBatch, append_once
 from vitrine.sources.dataset import dataset_logs
 from vitrine.sources.logs import LogSource
 from vitrine.sources.raw_files import RawFiles
 from vitrine.sources.topic import FolderTopic, Topic
 from vitrine.storage import new_work_folder
-from vitrine.streaming.runner import StreamRun, await_all
+from vitrine.streaming.runner import StreamRun, await_all, start_all
 
-# Every micro-batch starts new raw files.
+# The hot path needs its lines at once, while raw files should be few: every micro-batch starts new ones.
+PUBLISH_INTERVAL = SECOND
 ROLL_INTERVAL = MINUTE
 
 
 def start_landing(
-    logs: LogSource, topic: Topic, raw: RawFiles, checkpoint: str, interval: int | None = ROLL_INTERVAL
-) -> StreamingQuery:
-    """Start following the logs; with ``interval=None``, only up to their present end.
+    logs: LogSource,
+    topic: Topic,
+    raw: RawFiles,
+    checkpoint: str,
+    publish_interval: int | None = PUBLISH_INTERVAL,
+    roll_interval: int | None = ROLL_INTERVAL,
+) -> list[StreamingQuery]:
+    """Start following the logs into both destinations.
 
-    Both destinations get the same micro-batches. After a restart the unfinished batch is delivered
-    again, and a folder that already has it takes nothing twice.
+    Each has its own query and remembers its own position in the logs, so a slow one does not hold the
+    other back. After a restart the unfinished batch is delivered again, and a folder takes nothing twice.
     """
 
-    def deliver(lines: DataFrame, batch: MicroBatch) -> None:
-        topic.publish(lines, batch)
+    def start_publishing() -> StreamingQuery:
+        return StreamRun(f"{checkpoint}/topic", publish_interval).for_each(logs.stream().select("line"), topic.publish)
+
+    def start_filing() -> StreamingQuery:
+        dated = logs.stream().select("line", utc_date(F.unix_millis("received_at")).cast("string").alias("dt"))
+        return StreamRun(f"{checkpoint}/raw", roll_interval).for_each(dated, file_lines)
+
+    def file_lines(lines: DataFrame, batch: MicroBatch) -> None:
         append_once(lines, raw.path, batch, "text", partition_by=["dt"])
 
     topic.create()
-    arrival_day = utc_date(F.unix_millis("received_at")).cast("string")
-    return StreamRun(checkpoint, interval).for_each(logs.stream().select("line", arrival_day.alias("dt")), deliver)
+    return start_all([start_publishing, start_filing])
+
+
+def land_backlog(logs: LogSource, topic: Topic, raw: RawFiles, checkpoint: str) -> None:
+    """Run the job up to the present end of the logs."""
+    await_all(*start_landing(logs, topic, raw, checkpoint, publish_interval=None, roll_interval=None))
 
 
 def landed_lines(topic: Topic, raw: RawFiles) -> DataFrame:
@@ -46,5 +62,5 @@ def raw_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the dataset's ``log_lines`` and read both destinations back."""
     folder = new_work_folder(spark)
     topic, raw = FolderTopic(spark, f"{folder}/topic"), RawFiles(spark, f"{folder}/raw")
-    await_all(start_landing(dataset_logs(spark, data_dir), topic, raw, f"{folder}/checkpoint", interval=None))
+    land_backlog(dataset_logs(spark, data_dir), topic, raw, f"{folder}/checkpoint")
     return landed_lines(topic, raw)

@@ -137,12 +137,12 @@ def stream_revenue_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_order_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the dataset's topic into a table of tracked orders and read that back."""
     table = tracker_table(spark, new_work_folder(spark))
-    await_all(start_order_tracker(dataset_topic(spark, data_dir).stream(), table, StreamRun(new_work_folder(spark))))
+    await_all(start_order_tracker(dataset_topic(spark, data_dir).stream(), table, StreamRun.once(spark)))
     return tracked_orders(table)
 
 
 def stream_stalled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the dataset's topic into a table of stalled orders and read that back."""
     table = stall_table(spark, new_work_folder(spark))
-    await_all(start_stall_alerts(dataset_topic(spark, data_dir).stream(), table, StreamRun(new_work_folder(spark))))
+    await_all(start_stall_alerts(dataset_topic(spark, data_dir).stream(), table, StreamRun.once(spark)))
     return table.read()

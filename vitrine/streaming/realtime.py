@@ -1,13 +1,15 @@
 """The streaming job that keeps the live marts up to date, and replays of the topic into them."""
 
 from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vitrine.functions.clock import SECOND
-from vitrine.operators.sliding import ALLOWED_LATENESS
+from vitrine.operators.sliding import ALLOWED_LATENESS, SlidingWindows
 from vitrine.schema import EVENT_FIELDS
 from vitrine.session import session_settings
 from vitrine.sinks.keyed_table import KeyedTable
@@ -15,7 +17,7 @@ from vitrine.sources.dataset import dataset_topic
 from vitrine.sources.topic import Offsets, Start, Topic, decode_messages, offset_ranges
 from vitrine.storage import new_work_folder
 from vitrine.streaming.live_marts import CART_ALERTS, LIVE_MARTS, TRENDING, LiveMart, stored_fields
-from vitrine.streaming.runner import StreamRun, await_all, drain_to_table
+from vitrine.streaming.runner import StreamRun, await_all, drain_to_table, start_all
 
 # Progress is saved with every micro-batch. The usual pace matches the slide of the windows.
 PROGRESS_INTERVAL = 30 * SECOND
@@ -39,17 +41,12 @@ def start_realtime(
     Each table has its own query and saved state, so a stop between their writes loses nothing.
     ``start`` counts only the first time; afterwards the job resumes from ``checkpoint``.
     """
-    run = StreamRun(checkpoint, interval)
-    queries = []
-    try:
-        for mart in marts:
-            table = mart.table(topic.spark, tables)
-            queries.append(mart.start(topic.stream(start), table, run.part(mart.name), lateness))
-    except Exception:
-        for query in queries:
-            query.stop()
-        raise
-    return queries
+
+    def start_mart(mart: LiveMart) -> StreamingQuery:
+        run = StreamRun(f"{checkpoint}/{mart.name}", interval)
+        return mart.start(topic.stream(start), mart.table(topic.spark, tables), run, lateness)
+
+    return start_all(partial(start_mart, mart) for mart in marts)
 
 
 def start_live(topic: Topic, tables: str, checkpoint: str, lateness: int = ALLOWED_LATENESS) -> list[StreamingQuery]:
@@ -61,7 +58,7 @@ def replay(
     topic: Topic, mart: LiveMart, table: KeyedTable, start: Offsets | None = None, end: Offsets | None = None
 ) -> None:
     """Stream a range of offsets into a table with fresh state. Its rows replace stored ones; none is deleted."""
-    await_all(mart.start(topic.stream(start, end), table, StreamRun(new_work_folder(topic.spark))))
+    await_all(mart.start(topic.stream(start, end), table, StreamRun.once(topic.spark)))
 
 
 def replay_outcomes(table: KeyedTable, version_before: int) -> DataFrame:
@@ -91,20 +88,24 @@ def typed_events(messages: DataFrame) -> DataFrame:
     return decode_messages(messages, "partition_no", "offset_no", *fields)
 
 
-def _streamed(spark: SparkSession, data_dir: str, mart: LiveMart) -> DataFrame:
+def _streamed(spark: SparkSession, data_dir: str, mart: LiveMart, lateness: int) -> DataFrame:
     table = mart.table(spark, new_work_folder(spark))
-    replay(dataset_topic(spark, data_dir), mart, table)
+    await_all(mart.start(dataset_topic(spark, data_dir).stream(), table, StreamRun.once(spark), lateness))
     return stored_fields(table)
 
 
-def trending_produtos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the dataset's topic into a trend table and read that back."""
-    return _streamed(spark, data_dir, TRENDING)
+def trending_produtos(
+    spark: SparkSession, data_dir: str, windows: SlidingWindows = TRENDING.windows, lateness: int = ALLOWED_LATENESS
+) -> DataFrame:
+    """Stream the dataset's topic into a table of each window's five most viewed products, and read that back."""
+    return _streamed(spark, data_dir, replace(TRENDING, windows=windows), lateness)
 
 
-def alertas_carrinho(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the dataset's topic into an alert table and read that back."""
-    return _streamed(spark, data_dir, CART_ALERTS)
+def alertas_carrinho(
+    spark: SparkSession, data_dir: str, windows: SlidingWindows = CART_ALERTS.windows, lateness: int = ALLOWED_LATENESS
+) -> DataFrame:
+    """Stream the dataset's topic into a table of valuable carts without a purchase, and read that back."""
+    return _streamed(spark, data_dir, replace(CART_ALERTS, windows=windows), lateness)
 
 
 def realtime_job(spark: SparkSession, data_dir: str, lateness: int = ALLOWED_LATENESS) -> DataFrame:

@@ -1,17 +1,18 @@
 """Starting streaming queries with the settings that all jobs here share."""
 
 import uuid
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterable, Mapping
+from contextlib import ExitStack
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from vitrine.functions.clock import duration_text
-from vitrine.session import session_settings
+from vitrine.session import is_local, session_settings
 from vitrine.sinks.files import MicroBatch
 from vitrine.sinks.keyed_table import KeyedTable
-from vitrine.storage import new_work_folder, write_note
+from vitrine.storage import is_on_local_disk, new_work_folder, write_note
 
 # State is kept off the heap and only its changes are checkpointed, unless the session says otherwise.
 DEFAULT_SETTINGS = {
@@ -22,11 +23,16 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# On a local disk, Spark's usual way of renaming a checkpoint file starts several shell processes.
+LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 # With this, a query of one stateful step judges lateness by the current watermark and not the previous one.
 STRICT_LATENESS = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
-Finish = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -39,63 +45,86 @@ class StreamRun:
     checkpoint: str
     interval: int | None = None
 
-    def part(self, name: str) -> "StreamRun":
-        """The run of one of a job's several queries."""
-        return replace(self, checkpoint=f"{self.checkpoint}/{name}")
+    @classmethod
+    def once(cls, spark: SparkSession) -> "StreamRun":
+        """A run through the backlog with fresh state."""
+        return cls(new_work_folder(spark))
 
     def append(self, rows: DataFrame, path: str) -> StreamingQuery:
         """Start appending to a Parquet table, exactly once."""
-        return _start(rows.sparkSession, self._writer(rows).format("parquet").option("path", path), {})
+        return self._start(rows.sparkSession, self._prompted(rows).writeStream.format("parquet").option("path", path))
 
-    def for_each(
+    def upsert(
         self,
         rows: DataFrame,
-        store: Callable[[DataFrame, MicroBatch], None],
-        finish: Finish | None = None,
+        table: KeyedTable,
+        finish: Callable[[DataFrame], DataFrame] | None = None,
         settings: Mapping[str, str] | None = None,
     ) -> StreamingQuery:
-        """Start passing each micro-batch that has rows to ``store``, which must be safe to repeat.
+        """Start upserting each micro-batch that has rows into a keyed table, which is created if absent.
 
         ``finish`` is applied to the batch first, for steps that a streaming plan cannot hold.
         """
 
-        def handle(batch: DataFrame, number: int) -> None:
-            query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            result = (finish(batch) if finish else batch).persist()
+        def store(batch: DataFrame, _number: int) -> None:
+            changes = (finish(batch) if finish else batch).persist()
             try:
-                if result.count():
-                    store(result, MicroBatch(query_id, number))
+                # Unlike isEmpty, count runs every task, and so lets each of them save its state.
+                if changes.count():
+                    table.upsert(changes)
             finally:
-                result.unpersist()
-
-        return _start(rows.sparkSession, self._writer(rows).foreachBatch(handle), settings or {})
+                changes.unpersist()
 
-    def upsert(
-        self,
-        rows: DataFrame,
-        table: KeyedTable,
-        finish: Finish | None = None,
-        settings: Mapping[str, str] | None = None,
-    ) -> StreamingQuery:
-        """Start upserting each finished micro-batch into a keyed table, which is created if absent."""
         table.create()
-        return self.for_each(rows, lambda batch, _: table.upsert(batch), finish, settings)
+        return self._start(rows.sparkSession, self._prompted(rows).writeStream.foreachBatch(store), settings)
+
+    def for_each(self, rows: DataFrame, store: Callable[[DataFrame, MicroBatch], None]) -> StreamingQuery:
+        """Start passing each micro-batch of a stream without state to ``store``, which must be safe to repeat."""
+
+        def named(batch: DataFrame, number: int) -> None:
+            query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            store(batch, MicroBatch(query_id, number))
+
+        return self._start(rows.sparkSession, rows.writeStream.foreachBatch(named))
 
-    def _writer(self, rows: DataFrame) -> DataStreamWriter:
-        # Spark emits closed windows one batch after it read the event that closed them, and after a
-        # restart it waits for input first. An empty file per start is such input, even on a quiet topic.
+    def _prompted(self, rows: DataFrame) -> DataFrame:
+        """The same stream, made to run a micro-batch at every start.
+
+        Spark emits closed windows one batch after it read the event that closed them, and after a restart
+        it waits for input first. An empty file per start is such input, even on a quiet topic.
+        """
         spark, starts = rows.sparkSession, f"{self.checkpoint}/starts"
         write_note(spark, f"{starts}/{uuid.uuid4().hex}", "")
-        prompted = rows.unionByName(spark.readStream.text(starts).select(), allowMissingColumns=True)
-        pace = {"availableNow": True} if self.interval is None else {"processingTime": duration_text(self.interval)}
-        return prompted.writeStream.option("checkpointLocation", self.checkpoint).trigger(**pace)
+        return rows.unionByName(spark.readStream.text(starts).select(), allowMissingColumns=True)
 
-
-def _start(spark: SparkSession, writer: DataStreamWriter, settings: Mapping[str, str]) -> StreamingQuery:
-    defaults = {name: value for name, value in DEFAULT_SETTINGS.items() if spark.conf.get(name, None) is None}
-    # A query copies the session's settings when it starts.
-    with session_settings(spark, {**defaults, **settings}):
-        return writer.start()
+    def _start(
+        self, spark: SparkSession, writer: DataStreamWriter, settings: Mapping[str, str] | None = None
+    ) -> StreamingQuery:
+        pace = {"availableNow": True} if self.interval is None else {"processingTime": duration_text(self.interval)}
+        # A query copies the session's settings when it starts.
+        with session_settings(spark, {**self._defaults(spark), **(settings or {})}):
+            return writer.option("checkpointLocation", self.checkpoint).trigger(**pace).start()
+
+    def _defaults(self, spark: SparkSession) -> dict[str, str]:
+        """The settings that suit this run, except those that the session has made itself."""
+        defaults = dict(DEFAULT_SETTINGS)
+        if is_on_local_disk(spark, self.checkpoint):
+            defaults.update(LOCAL_DISK_SETTINGS)
+        if is_local(spark):
+            # Every partition of the state is saved in every batch, so one machine should not carry Spark's 200.
+            defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+
+
+def start_all(starters: Iterable[Callable[[], StreamingQuery]]) -> list[StreamingQuery]:
+    """Start the queries of a job. If one cannot be started, none is left running."""
+    queries = []
+    with ExitStack() as on_failure:
+        for start in starters:
+            queries.append(start())
+            on_failure.callback(queries[-1].stop)
+        on_failure.pop_all()
+    return queries
 
 
 def await_all(*queries: StreamingQuery) -> None:
@@ -111,6 +140,7 @@ def await_all(*queries: StreamingQuery) -> None:
 
 def drain_to_table(rows: DataFrame) -> DataFrame:
     """Work off a stream's backlog into a Parquet table in a work folder, and read that table."""
-    folder = new_work_folder(rows.sparkSession)
-    await_all(StreamRun(f"{folder}/checkpoint").append(rows, f"{folder}/table"))
-    return rows.sparkSession.read.schema(rows.schema.toDDL()).parquet(f"{folder}/table")
+    spark = rows.sparkSession
+    table = new_work_folder(spark)
+    await_all(StreamRun.once(spark).append(rows, table))
+    return spark.read.schema(rows.schema.toDDL()).parquet(table)

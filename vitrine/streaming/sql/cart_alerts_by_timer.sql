@@ -7,7 +7,8 @@ WITH RECURSIVE steps AS (
     WHERE user_id IS NOT NULL AND event_type IN ('add_to_cart', 'purchase')
 ),
 carts AS (
-    SELECT DISTINCT user_id, 0::BIGINT AS step, NULL::BIGINT AS due, 0::BIGINT AS adds, 0::DECIMAL(38, 6) AS total FROM steps
+    SELECT DISTINCT user_id, 0::BIGINT AS step, NULL::BIGINT AS due, 0::BIGINT AS adds, 0::DECIMAL(38, 6) AS total
+    FROM steps
     UNION ALL
     SELECT
         steps.user_id,

@@ -12,6 +12,7 @@ replayed AS (
     WITH topic_messages AS (SELECT * FROM placed WHERE offset_no <= (middle + highest) // 2)
     SELECT rowkey, cidade, itens_adicionados, valor_carrinho FROM {{alertas_carrinho}}
 )
-SELECT *, CASE WHEN rowkey IN (SELECT rowkey FROM joined_late) THEN 'replaced' ELSE 'inserted' END AS outcome FROM replayed
+SELECT *, CASE WHEN rowkey IN (SELECT rowkey FROM joined_late) THEN 'replaced' ELSE 'inserted' END AS outcome
+FROM replayed
 UNION ALL
 SELECT *, 'kept' FROM joined_late ANTI JOIN replayed USING (rowkey)
