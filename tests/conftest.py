@@ -4,21 +4,18 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_data import write_awkward_dataset
-from tests.support import sample_data, write_dataset
+from tests.support import DATASETS, FEW_PARTITIONS, sample_data, write_dataset
 from vitrine.session import session_settings
 
-QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session tuned for many tiny queries. Its zone is deliberately not UTC: no result may depend on it."""
+    """The session's zone is deliberately not UTC: no result may depend on it."""
     scratch = tmp_path_factory.mktemp("spark")
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", QUICK_START)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -32,8 +29,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def few_partitions(spark):
-    """For modules that run many streams, each of which saves every partition of its state in every batch."""
-    with session_settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+    """For modules that run many streams."""
+    with session_settings(spark, FEW_PARTITIONS):
         yield
 
 
@@ -43,11 +40,13 @@ def awkward_data(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def empty_data(tmp_path_factory):
-    return write_dataset(tmp_path_factory.mktemp("empty"))
+def datasets(tmp_path_factory, awkward_data):
+    """The folder of each kind of dataset."""
+    empty = write_dataset(tmp_path_factory.mktemp("empty"))
+    return {"sample": sample_data("sf0.01"), "awkward": awkward_data, "empty": empty}
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
-def data_dir(request):
+@pytest.fixture(params=DATASETS)
+def data_dir(request, datasets):
     """Each kind of dataset in turn."""
-    return sample_data("sf0.01") if request.param == "sample" else request.getfixturevalue(f"{request.param}_data")
+    return datasets[request.param]

@@ -26,6 +26,11 @@ EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 START = datetime(2025, 5, 5, 10, tzinfo=UTC)
 START_MS = int(START.timestamp()) * 1000
 
+DATASETS = ("sample", "awkward", "empty")
+
+# A stream saves every partition of its state in every batch, which takes most of the time on small data.
+FEW_PARTITIONS = {"spark.sql.shuffle.partitions": "3"}
+
 ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),

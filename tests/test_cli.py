@@ -66,6 +66,7 @@ def test_running_every_job_again_changes_no_layer(spark, root, shop, run):
     run("realtime", "--once", "--lateness", "10")
     assert "descartados" in run("daily", "--day", *shop.raw.days())
     assert run("reload") == "loaded: nothing\n"
+    run("backfill")
     run("replay", "--start", '{"0": 0}')
     assert "alertas_carrinho" in run("compact-tables")
     assert dict(rows_of(shop.layer_counts(logs))) == LAYERS

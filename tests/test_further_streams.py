@@ -5,9 +5,10 @@ import random
 import pytest
 
 from tests.support import add_file, assert_matches_definition, at, event, messages, rows_of, write_dataset
+from vitrine.session import session_settings
 from vitrine.sources.topic import FolderTopic
 from vitrine.streaming import cart_timers, carts, orders, realtime
-from vitrine.streaming.runner import StreamRun, await_all
+from vitrine.streaming.runner import COUNT_STATE_ROWS, StreamRun, await_all
 
 pytestmark = pytest.mark.usefixtures("few_partitions")
 
@@ -28,7 +29,8 @@ def feed(spark, tmp_path):
         for portion in portions:
             for partition in range(2):
                 add_file(topic.path, "topic_messages", messages(portion[partition::2], partition))
-            query = start(topic.stream(), run)
+            with session_settings(spark, {COUNT_STATE_ROWS: "true"}):
+                query = start(topic.stream(), run)
             await_all(query)
         return sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
 

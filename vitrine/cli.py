@@ -144,6 +144,13 @@ def replay_offsets(spark: SparkSession, args: Arguments) -> None:
         realtime.replay(shop.topic, mart, mart.table(spark, shop.tables), args.start, args.end)
 
 
+def backfill_live_marts(spark: SparkSession, args: Arguments) -> None:
+    """Fill the trending products and the cart alerts from the whole topic, in batch jobs that need no state."""
+    shop = _installation(spark, args)
+    for mart in _marts(args):
+        mart.backfill(shop.topic.read(), mart.table(spark, shop.tables), args.lateness)
+
+
 def run_stream(spark: SparkSession, args: Arguments) -> None:
     """Run one of the further streams from the topic into its table."""
     shop = _installation(spark, args)
@@ -264,6 +271,7 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], Sequence[st
     "check": (check_layers, [*LOCATIONS, "--logs", "--pattern"]),
     "alerts": (show_alerts, ["user_id", *LOCATIONS]),
     "replay": (replay_offsets, [*LOCATIONS, "--start", "--end", "--trend-windows", "--cart-windows"]),
+    "backfill": (backfill_live_marts, [*LOCATIONS, *WINDOWING]),
     "stream": (run_stream, ["stream", *LOCATIONS, *PACE, "--start", "--end"]),
     "enrich": (enrich_additions, [*LOCATIONS, *PACE, "--data"]),
     "follow-up": (follow_up_days, [*LOCATIONS, "--day"]),

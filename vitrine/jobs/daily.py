@@ -65,8 +65,8 @@ def load_changed_days(raw: RawFiles, warehouse: Warehouse) -> list[str]:
 
 def _load_raw_days(raw: RawFiles, warehouse: Warehouse, days: Sequence[str]) -> DataFrame:
     """Load days and note what they were loaded from. Returns the lines that were read."""
-    # Measured first and noted last: a file that is finished in between makes its day count as changed.
-    sizes = materialize(_day_sizes(raw, days))
+    # Listed first and noted last: a file that is finished in between makes its day count as changed.
+    sizes = _day_sizes(raw, days)
     lines = raw.lines(days)
     load_tables(raw_events(lines), warehouse, days)
     _load_log(warehouse).upsert(sizes)

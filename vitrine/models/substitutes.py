@@ -14,6 +14,9 @@ from vitrine.storage import materialize
 
 ALS_SETTINGS = {"implicitPrefs": True, "alpha": 400, "regParam": 0.1, "seed": 0}
 
+# Every ALS task keeps a buffer for each pair of blocks.
+MAX_ALS_BLOCKS = 128
+
 
 def _contexts(events: DataFrame) -> DataFrame:
     """How many ``moves``, in either direction, tie a ``product`` to a ``context``.
@@ -51,7 +54,8 @@ def learn_product_vectors(events: DataFrame, dimensions: int = 48, iterations: i
         .select("number", "context_number", rating.alias("rating"))
     )
     als = ALS(userCol="context_number", itemCol="number", rank=dimensions, maxIter=iterations, **ALS_SETTINGS)
-    factors = als.setNumBlocks(events.sparkSession.sparkContext.defaultParallelism).fit(ratings).itemFactors
+    blocks = min(events.sparkSession.sparkContext.defaultParallelism, MAX_ALS_BLOCKS)
+    factors = als.setNumBlocks(blocks).fit(ratings).itemFactors
     return factors.join(numbers, F.col("id") == F.col("number")).select(
         F.col("product").alias("product_id"), F.col("features").alias("vector")
     )

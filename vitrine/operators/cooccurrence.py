@@ -56,7 +56,10 @@ class Baskets:
         self._shards = max(ceil(entries / baskets_per_cell), memberships.sparkSession.sparkContext.defaultParallelism)
 
     def contents(self, min_baskets: int = 1) -> DataFrame:
-        """Each ``basket`` with its ``members``: the rows of ``items`` that are in at least ``min_baskets``."""
+        """Each ``basket`` with its ``members``: the rows of ``items`` that are in at least ``min_baskets``.
+
+        Members are distinct, so a row is never longer than the catalogue, however many lines an order has.
+        """
         common = Dimension(self.items.where(F.col("baskets") >= min_baskets), ["item"])
         counted = common.attach_to(self._memberships, ["basket"]).dropna(subset=["baskets"])
         return counted.groupBy("basket").agg(F.collect_list(F.struct("item", "baskets")).alias("members"))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine import storage
@@ -84,19 +84,26 @@ class Warehouse:
         return rows if days is None else rows.where(F.col("dt").isin(list(days)))
 
     def replace_days(self, name: str, rows: DataFrame, days: Sequence[str]) -> None:
-        """Make ``rows`` the whole content of ``days``, also of those they have no row for. Other days stay."""
+        """Make ``rows`` the whole content of ``days``, also of those they have no row for. Other days stay.
+
+        Spark swaps a day's files only after the whole write has succeeded, but passes over days without
+        rows. Those are recognised by still having their old files.
+        """
         table = self.create(name)
         stored = {row.partition.removeprefix("dt=") for row in self.spark.sql(f"SHOW PARTITIONS {table}").collect()}
+        reloaded = sorted(stored.intersection(days))
+        earlier = self._file_marks(name, reloaded)
         rows = rows.where(F.col("dt").isin(list(days))).select(*self.spark.table(table).columns)
-        rows = for_day_folders(rows, "dt", len(days)).sortWithinPartitions("dt", *FILE_ORDER.get(name, ()))
-        reloaded = stored.intersection(days)
-        written = Observation()
-        if reloaded:
-            rows = rows.observe(written, F.collect_set("dt").alias("days"))
-        rows.write.insertInto(table, overwrite=True)
-        if reloaded:
-            for day in reloaded.difference(written.get["days"]):
-                self._empty_day(table, date.fromisoformat(day))
+        ordered = for_day_folders(rows, "dt", len(days)).sortWithinPartitions("dt", *FILE_ORDER.get(name, ()))
+        ordered.write.insertInto(table, overwrite=True)
+        for unchanged in earlier & self._file_marks(name, reloaded):
+            self._empty_day(table, date.fromisoformat(unchanged.dt))
+
+    def _file_marks(self, name: str, days: Sequence[str]) -> set[Row]:
+        """Each of ``days`` that has rows, with a number that changes when it is written: file names are unique."""
+        if not days:
+            return set()
+        return set(self.read(name, days).groupBy("dt").agg(F.max(F.xxhash64("_metadata.file_name"))).collect())
 
     def _empty_day(self, table: str, day: date) -> None:
         nulls = ", ".join("NULL" for name in self.spark.table(table).columns if name != "dt")

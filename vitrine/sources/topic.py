@@ -48,7 +48,8 @@ def offset_ranges(messages: DataFrame) -> dict[int, tuple[int, int]]:
 class FolderTopic:
     """A topic kept as Parquet files, for installations without a broker.
 
-    It takes one producer. Offsets rise within a partition, with gaps.
+    It takes one producer. Offsets rise within a partition, with gaps. Streams list the folder in every
+    batch, so its old subfolders should be expired, as a broker would expire old messages.
     """
 
     spark: SparkSession

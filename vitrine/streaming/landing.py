@@ -13,8 +13,8 @@ from vitrine.sources.topic import FolderTopic, Topic
 from vitrine.storage import new_work_folder
 from vitrine.streaming.runner import StreamRun, await_all, start_all
 
-# The hot path needs its lines at once, while raw files should be few: every micro-batch starts new ones.
-PUBLISH_INTERVAL = SECOND
+# The hot path needs its lines soon, while raw files should be few: every micro-batch starts new ones.
+PUBLISH_INTERVAL = 5 * SECOND
 ROLL_INTERVAL = MINUTE
 
 

@@ -116,7 +116,8 @@ def realtime_job(spark: SparkSession, data_dir: str, lateness: int = ALLOWED_LAT
     """
     topic, tables, checkpoint = dataset_topic(spark, data_dir), new_work_folder(spark), new_work_folder(spark)
     with session_settings(spark, STOP_AFTER_READING):
-        await_all(*start_realtime(topic, tables, checkpoint, lateness, interval=None))
+        first_run = start_realtime(topic, tables, checkpoint, lateness, interval=None)
+    await_all(*first_run)
     await_all(*start_realtime(topic, tables, checkpoint, lateness, interval=None))
     return live_mart_digest(spark, tables)
 

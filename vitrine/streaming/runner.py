@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping
 from contextlib import ExitStack
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -14,12 +15,16 @@ from vitrine.sinks.files import MicroBatch
 from vitrine.sinks.keyed_table import KeyedTable
 from vitrine.storage import is_on_local_disk, new_work_folder, write_note
 
-# State is kept off the heap and only its changes are checkpointed, unless the session says otherwise.
+COUNT_STATE_ROWS = "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows"
+
+# State is kept off the heap, only its changes are checkpointed, and its rows are not counted, which
+# would cost a lookup per write. The session's own settings go first.
 DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    COUNT_STATE_ROWS: "false",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
@@ -33,6 +38,8 @@ LOCAL_DISK_SETTINGS = {
 # With this, a query of one stateful step judges lateness by the current watermark and not the previous one.
 STRICT_LATENESS = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
+ROWS_PER_FILE = 100_000
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -70,8 +77,8 @@ class StreamRun:
             changes = (finish(batch) if finish else batch).persist()
             try:
                 # Unlike isEmpty, count runs every task, and so lets each of them save its state.
-                if changes.count():
-                    table.upsert(changes)
+                if count := changes.count():
+                    table.upsert(changes.coalesce(ceil(count / ROWS_PER_FILE)))
             finally:
                 changes.unpersist()
 
