@@ -7,7 +7,8 @@ import pytest
 from tests.support import event, line, rows_of, sample_data
 from vitrine import cli
 from vitrine.jobs.installation import Installation
-from vitrine.jobs.order_state import current_orders, order_table
+from vitrine.jobs.order_state import current_orders
+from vitrine.plans.deliveries import lead_times_by_city
 from vitrine.sources.logs import GrowingLogs
 from vitrine.sources.raw_files import RawFiles
 
@@ -78,13 +79,13 @@ def test_alerts_are_looked_up_by_user(run):
     assert run("alerts", "U2") == ""
 
 
-def test_upkeep_commands(spark, shop, run):
+def test_upkeep_commands(shop, run):
     days = ["--day", *shop.raw.days()]
     assert "unreadable" in run("quarantine", *days)
     assert "files_after" in run("compact-raw", *days)
     run("follow-up", *days)
-    orders = current_orders(order_table(spark, f"{shop.tables}/orders"))
-    assert rows_of(orders, "order_id", "status") == [("O1", "enviado")]
+    assert rows_of(current_orders(shop.orders), "order_id", "status") == [("O1", "enviado")]
+    assert rows_of(lead_times_by_city(shop.history.read()), "city", "orders", "delivered") == [("Recife", 1, 0)]
     assert "|moda|1|1|" in run("visitors", *days).replace(" ", "")
 
 

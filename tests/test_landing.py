@@ -52,6 +52,12 @@ def test_a_crash_between_the_destinations_neither_loses_nor_repeats_lines(spark,
     assert topic.read().select("partition_no", "offset_no").distinct().count() == 4
 
 
+def test_a_log_that_starts_with_a_byte_order_mark_keeps_it(spark, tmp_path, land):
+    logs, lines = CollectedLogs(spark, str(tmp_path / "logs")), ["\ufefffirst", "second"]
+    add_file(logs.path, "log_lines", [received(5, 1, text) for text in lines])
+    assert [text for _, _, text, _ in land(logs)] == sorted(lines) * 2
+
+
 def test_the_topic_gets_new_lines_before_the_raw_files_roll(spark, tmp_path, topic):
     logs, raw = CollectedLogs(spark, str(tmp_path / "logs")), RawFiles(spark, str(tmp_path / "raw"))
     add_file(logs.path, "log_lines", [received(5, 1, "first")])

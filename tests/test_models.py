@@ -74,6 +74,13 @@ def test_delivery_models_score_unseen_traits_after_a_poor_history(spark, tmp_pat
     assert len(predictions) == 2 and all(0 <= value <= model.prior * 1.001 for value in predictions)
 
 
+def test_a_wrong_clock_does_not_ruin_the_delivery_times(spark, tmp_path):
+    rows = [(["city Recife"], 20.0)] * 999 + [(["city Recife"], 7e7)]
+    orders, folder = spark.createDataFrame(rows, ["traits", "actual_hours"]), ModelFolder(spark, str(tmp_path))
+    delivery.LEAD_TIME.train(orders, folder)
+    assert delivery.LEAD_TIME.score(orders, folder).first().predicted_hours == pytest.approx(20, abs=3)
+
+
 def test_the_forecast_beats_the_week_before(spark, large_data, tmp_path):
     result = demand.category_demand_forecast(spark, large_data, str(tmp_path))
     *_, actual, forecast = map(np.array, zip(*rows_of(result)))

@@ -186,14 +186,12 @@ def test_components_are_followed_over_any_number_of_links(spark):
     assert roots == {**{node: "c099" for node, _ in chain}, "x": "x", "y": "x", "alone": "alone"}
 
 
-@pytest.mark.parametrize(("size", "probes", "tile_size", "least_recall"), [(90, 1, 25, 1.0), (3000, 3, 400, 0.9)])
-def test_nearest_neighbours_find_most_of_the_true_ones(spark, size, probes, tile_size, least_recall):
+@pytest.mark.parametrize(("size", "vectors_per_cell", "tile_size"), [(90, 100, 25), (40, 2, 100), (3000, 250, 400)])
+def test_nearest_neighbours_are_the_true_ones(spark, size, vectors_per_cell, tile_size):
     vectors = np.random.default_rng(7).normal(size=(size, 5))
     rows = [(str(number), vector.tolist()) for number, vector in enumerate(vectors)] + [("zero", [0.0] * 5)]
-    found = nearest_neighbours(spark.createDataFrame(rows, ["id", "vector"]), 3, probes, tile_size)
+    found = nearest_neighbours(spark.createDataFrame(rows, ["id", "vector"]), 3, vectors_per_cell, tile_size)
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     nearest = np.argsort(-unit @ unit.T, axis=1)[:, 1:4]
-    true_pairs = {(str(number), str(other)) for number, others in enumerate(nearest) for other in others}
-    pairs = rows_of(found, "id", "neighbour")
-    assert len(set(pairs)) == len(pairs) == 3 * size
-    assert len(true_pairs.intersection(pairs)) >= least_recall * len(true_pairs)
+    expected = [(str(number), place + 1, str(other)) for (number, place), other in np.ndenumerate(nearest)]
+    assert rows_of(found, "id", "ranking", "neighbour") == sorted(expected)

@@ -3,12 +3,14 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import rows_of
+from tests.support import event, events_frame, rows_of
 from vitrine import storage
+from vitrine.operators.cleaning import clean_events
 from vitrine.sinks.files import MicroBatch, append_once, append_whole
 from vitrine.sinks.keyed_table import KeyedTable
 from vitrine.sinks.warehouse import Warehouse
@@ -75,6 +77,23 @@ def test_a_new_catalog_adopts_the_days_on_disk(spark, warehouse):
     assert adopted.table_names() == [TABLE]
 
 
+def test_a_table_that_another_tool_created_keeps_its_other_days(spark, tmp_path):
+    spark.sql(f"CREATE DATABASE inherited LOCATION '{tmp_path}'")
+    older = quarantined(spark, (MONDAY, "old"), (TUESDAY, "old"))
+    older.write.partitionBy("dt").saveAsTable(f"inherited.{TABLE}")
+    warehouse = Warehouse(spark, str(tmp_path), "inherited")
+    warehouse.replace_days(TABLE, quarantined(spark, (MONDAY, "new")), [MONDAY])
+    assert rows_of(warehouse.read(TABLE), "dt", "line") == [(MONDAY, "new"), (TUESDAY, "old")]
+
+
+def test_clean_events_are_stored_by_type(spark, tmp_path):
+    events = events_frame(spark, [event(event_type) for event_type in ["view", "purchase"] * 20])
+    warehouse = Warehouse(spark, str(tmp_path), "by_type")
+    warehouse.replace_days("eventos_limpos", clean_events(events), [MONDAY])
+    (file,) = tmp_path.rglob("*.parquet")
+    assert pq.read_table(file)["event_type"].to_pylist() == ["purchase"] * 20 + ["view"] * 20
+
+
 def test_a_database_name_cannot_carry_sql(spark):
     with pytest.raises(ValueError):
         Warehouse(spark, "anywhere", "a`; b")

@@ -11,9 +11,8 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from vitrine.functions.clock import SECOND
-from vitrine.jobs import daily, order_state, raw_upkeep, serving
+from vitrine.jobs import daily, raw_upkeep, serving
 from vitrine.jobs.installation import Installation
-from vitrine.jobs.restatement import EventDayTable
 from vitrine.operators.sliding import ALLOWED_LATENESS, SlidingWindows
 from vitrine.plans import sketches
 from vitrine.session import build_session
@@ -22,7 +21,7 @@ from vitrine.sources.dataset import arrival_days, read_table
 from vitrine.sources.logs import CollectedLogs, GrowingLogs, LogSource
 from vitrine.sources.raw_files import RawFiles
 from vitrine.streaming import cart_timers, carts, landing, orders, realtime
-from vitrine.streaming.live_marts import CART_ALERTS, TRENDING, LiveMart
+from vitrine.streaming.live_marts import CART_ALERTS, LIVE_MARTS, TRENDING, LiveMart
 from vitrine.streaming.runner import StreamRun, await_all
 
 Arguments = argparse.Namespace
@@ -90,7 +89,7 @@ OPTIONS = {
     "--output": {"help": "new Parquet folder for the result (default: print its first rows)"},
     "stream": {"choices": [*APPENDED_STREAMS, *KEYED_STREAMS]},
     "user_id": {"help": "the user, spelt exactly"},
-    "target": {"help": "folder for the day folders"},
+    "target": {"help": "new folder for the day folders"},
     "query": {"help": "a query by its module, like plans.journeys.session_summary"},
 }
 LOCATIONS = ("--root", "--topic", "--raw", "--warehouse", "--database")
@@ -186,11 +185,7 @@ def reload_changed(spark: SparkSession, args: Arguments) -> None:
 
 def follow_up_days(spark: SparkSession, args: Arguments) -> None:
     """Carry loaded days into the order table, the table by event day and the visitor sketches."""
-    shop, days = _installation(spark, args), _days(args)
-    events = shop.warehouse.read(daily.CLEAN_EVENTS)
-    order_state.merge_days(events, days, order_state.order_table(spark, f"{shop.tables}/orders"))
-    EventDayTable(spark, f"{shop.tables}/events_by_day").load(events, days)
-    sketches.store_visitor_sketches(events, shop.warehouse, days)
+    _installation(spark, args).follow_up(_days(args))
 
 
 def quarantine(spark: SparkSession, args: Arguments) -> None:
@@ -208,11 +203,11 @@ def compact_raw(spark: SparkSession, args: Arguments) -> None:
 
 def compact_tables(spark: SparkSession, args: Arguments) -> None:
     """Compact the keyed tables, and print the folders that may then be expired."""
-    folder = _installation(spark, args).tables
+    shop = _installation(spark, args)
     tables = [
-        *(mart.table(spark, folder) for mart in (TRENDING, CART_ALERTS)),
-        *(open_table(spark, f"{folder}/{name}") for name, (open_table, _) in KEYED_STREAMS.items()),
-        order_state.order_table(spark, f"{folder}/orders"),
+        *(mart.table(spark, shop.tables) for mart in LIVE_MARTS),
+        *(open_table(spark, f"{shop.tables}/{name}") for name, (open_table, _) in KEYED_STREAMS.items()),
+        shop.orders,
     ]
     for table in tables:
         for replaced in table.compact():

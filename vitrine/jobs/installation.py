@@ -1,7 +1,7 @@
 """The whole system under one root folder: run all jobs on each other's output and inspect every layer."""
 
-import uuid
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from vitrine import storage
 from vitrine.jobs import serving
 from vitrine.jobs.daily import CLEAN_EVENTS, MARTS, load_changed_days
+from vitrine.jobs.order_state import merge_days, order_table
+from vitrine.jobs.restatement import EventDayTable
+from vitrine.plans.sketches import store_visitor_sketches
+from vitrine.sinks.keyed_table import KeyedTable
 from vitrine.sinks.warehouse import Warehouse
 from vitrine.sources.dataset import dataset_logs
 from vitrine.sources.logs import LogSource
@@ -55,6 +59,16 @@ class Installation:
         """The session that all layers are read and written with."""
         return self.raw.spark
 
+    @property
+    def history(self) -> EventDayTable:
+        """Every clean event once. Analyses can read it as it is, without removing copies first."""
+        return EventDayTable(self.spark, f"{self.tables}/events_by_day")
+
+    @property
+    def orders(self) -> KeyedTable:
+        """The current state of every order."""
+        return order_table(self.spark, f"{self.tables}/orders")
+
     def checkpoint(self, job: str) -> str:
         """Where a streaming job saves its progress."""
         return f"{self.checkpoints}/{job}"
@@ -78,6 +92,13 @@ class Installation:
         finally:
             await_all(*hot_path)
 
+    def follow_up(self, days: Sequence[str]) -> None:
+        """Carry days that the warehouse has into the orders, the history and the visitor sketches."""
+        events = self.warehouse.read(CLEAN_EVENTS)
+        merge_days(events, days, self.orders)
+        self.history.load(events, days)
+        store_visitor_sketches(events, self.warehouse, days)
+
     def layer_counts(self, logs: LogSource) -> DataFrame:
         """The number of rows in each layer. The first three count lines, and differ only if ingest is behind."""
         layers = {
@@ -109,7 +130,7 @@ class Installation:
 def end_to_end_layer_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the dataset's ``log_lines`` through a new installation, and count the rows of every layer."""
     logs = dataset_logs(spark, data_dir)
-    installation = Installation.under(spark, storage.new_work_folder(spark), database=f"ecommerce_{uuid.uuid4().hex}")
-    installation.catch_up(logs)
-    installation.show()
-    return installation.layer_counts(logs)
+    shop = replace(Installation.under(spark, storage.new_work_folder(spark)), warehouse=Warehouse.scratch(spark))
+    shop.catch_up(logs)
+    shop.show()
+    return shop.layer_counts(logs)

@@ -17,7 +17,7 @@ from vitrine.operators.json_lines import event_as_json, parse_events
 from vitrine.operators.ranking import first_per_group
 from vitrine.plans.ingest_health import count_raw_files
 from vitrine.schema import REQUIRED_FIELDS
-from vitrine.sinks.files import for_day_folders, replace_day_folders
+from vitrine.sinks.files import as_text, for_day_folders, replace_day_folders
 from vitrine.sinks.warehouse import Warehouse
 from vitrine.sources.dataset import arrival_days, history_days, read_table
 from vitrine.sources.raw_files import RawFiles, raw_events
@@ -75,10 +75,13 @@ def compact_lines(lines: DataFrame, target: RawFiles, file_bytes: int = TARGET_F
 
 
 def export_events(history: DataFrame, target: RawFiles, days: Sequence[str]) -> None:
-    """Write the events that first arrived on ``days`` as log lines in day folders, for the jobs to read again."""
+    """Write the events that first arrived on ``days`` as log lines in day folders, for the jobs to read again.
+
+    ``target`` must not exist yet, so an export can never take the place of landed files.
+    """
     events = first_arrivals(history).where(F.col("dt").isin(list(days)))
     lines = events.withColumn("event_time_iso", utc_iso("event_time")).select(event_as_json().alias("line"), "dt")
-    replace_day_folders(for_day_folders(lines, "dt", len(days)), target.path)
+    as_text(for_day_folders(lines, "dt", len(days)), "dt").write.partitionBy("dt").text(target.path)
 
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +113,7 @@ def raw_file_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def events_to_json_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each event of the history once, and return the lines as read back from the files."""
-    target = RawFiles(spark, new_work_folder(spark))
+    target = RawFiles(spark, f"{new_work_folder(spark)}/export")
     export_events(read_table(spark, data_dir, "shop_events"), target, history_days(spark, data_dir))
     lines = target.lines(target.days()).select("dt", "line", F.col("line").alias("json"))
     exported = parse_events(lines, "json", ["event_id", "event_time_iso"])

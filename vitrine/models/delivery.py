@@ -1,14 +1,16 @@
 """Predicts, at purchase time, whether an order will be delayed and how long it will take.
 
-Both are generalised linear models over the order's city and categories. Orders that agree in those are
+Both are linear models over the order's city and categories. Orders that agree in those are
 counted together first, so fitting costs the same for a thousand orders as for a billion.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from math import sqrt
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,43 +27,53 @@ HELD_OUT_DAYS = 5
 # The most features that MLlib's solver takes. Rarer traits have no effect, like unseen ones.
 MAX_TRAITS = 4096
 
+# A city or category seen in this many orders gets about half of its observed effect.
+DELAY_SHRINKAGE = 20
+TIME_SHRINKAGE = 2
+
 
 @dataclass(frozen=True)
 class DeliveryModel:
     """Estimates the column ``outcome`` of :func:`delivered_orders` as ``prediction``.
 
-    A city or category seen in ``shrinkage`` orders gets about half of its observed effect. A shop without
-    any delivered order gets the answer ``prior``.
+    A larger outcome than ``ceiling`` comes from a wrong clock and is learned as that ceiling. A shop
+    without any delivered order gets the answer ``prior``.
     """
 
     outcome: str
     prediction: str
-    family: str
-    shrinkage: int
+    estimator_for: Callable[[DataFrame], Estimator]
+    ceiling: float
     prior: float
 
     def train(self, orders: DataFrame, folder: ModelFolder) -> None:
         """Fit the model and save it."""
-        alike = orders.groupBy("traits").agg(
-            F.avg(F.col(self.outcome).cast("double")).alias("label"), F.count("*").alias("orders")
-        )
+        label = F.least(F.col(self.outcome).cast("double"), F.lit(self.ceiling))
+        alike = orders.groupBy("traits").agg(F.avg(label).alias("label"), F.count("*").alias("orders"))
         cases = materialize(with_prior(alike, traits=["prior"], label=self.prior, orders=1))
-        regression = GeneralizedLinearRegression(
-            family=self.family,
-            weightCol="orders",
-            predictionCol=self.prediction,
-            regParam=self.shrinkage / cases.agg(F.sum("orders")).first()[0],
-        )
         indicators = CountVectorizer(inputCol="traits", outputCol="features", binary=True, vocabSize=MAX_TRAITS)
-        folder.save(Pipeline(stages=[indicators, regression]).fit(cases))
+        folder.save(Pipeline(stages=[indicators, self.estimator_for(cases)]).fit(cases))
 
     def score(self, orders: DataFrame, folder: ModelFolder) -> DataFrame:
         """Add the saved model's prediction to any orders that have ``traits``."""
-        return folder.apply(orders).drop("features")
+        return folder.apply(orders).select(*orders.columns, F.greatest("prediction", F.lit(0.0)).alias(self.prediction))
+
+
+def _logistic_regression(cases: DataFrame) -> Estimator:
+    (orders,) = cases.agg(F.sum("orders")).first()
+    return GeneralizedLinearRegression(family="binomial", weightCol="orders", regParam=DELAY_SHRINKAGE / orders)
+
+
+def _ridge_regression(cases: DataFrame) -> Estimator:
+    moments = [F.sum(F.col("orders") * F.pow("label", power)) / F.sum("orders") for power in (1, 2)]
+    orders, mean, mean_square = cases.agg(F.sum("orders"), *moments).first()
+    # MLlib divides the penalty by the standard deviation of the label.
+    penalty = TIME_SHRINKAGE * sqrt(abs(mean_square - mean**2)) / orders
+    return LinearRegression(weightCol="orders", regParam=penalty, standardization=False)
 
 
-DELAY = DeliveryModel("delayed", "probability", family="binomial", shrinkage=20, prior=0.5)
-LEAD_TIME = DeliveryModel("actual_hours", "predicted_hours", family="poisson", shrinkage=2, prior=48.0)
+DELAY = DeliveryModel("delayed", "probability", _logistic_regression, ceiling=1.0, prior=0.5)
+LEAD_TIME = DeliveryModel("actual_hours", "predicted_hours", _ridge_regression, ceiling=90 * 24.0, prior=48.0)
 
 
 def delivered_orders(events: DataFrame) -> DataFrame:

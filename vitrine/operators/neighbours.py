@@ -1,7 +1,8 @@
-"""Approximate nearest neighbours by cosine similarity, without comparing all vectors with each other.
+"""Exact nearest neighbours by cosine similarity, without forming pairs of rows.
 
-k-means splits the vectors into cells, and each vector searches only the cells with the nearest centres.
-A crowded cell is searched in tiles of bounded size, all of them, so no task grows with the data.
+k-means splits the vectors into cells. Each vector first searches its own cell, which tells it how far
+away its neighbours can be at most, and then only the cells whose border is nearer than that. A crowded
+cell is searched in tiles of bounded size, all of them, so no task grows with the data.
 """
 
 from math import ceil
@@ -17,25 +18,84 @@ from vitrine.operators.ranking import top_per_group
 from vitrine.session import ship_with_tasks
 from vitrine.storage import materialize
 
-VECTORS_PER_CELL = 256
+VECTORS_PER_CELL = 1024
 MAX_CELLS = 4096
 TILE_SIZE = 2048
 
+# Keeps rounding from hiding a cell whose border is just within reach.
+SLACK = 1e-6
+
 ship_with_tasks(__name__)
 
 
-def nearest_neighbours(vectors: DataFrame, count: int, probes: int = 6, tile_size: int = TILE_SIZE) -> DataFrame:
-    """For each ``id`` with a non-zero ``vector``, ``count`` rows of ``ranking``, ``neighbour`` and ``similarity``.
+def nearest_neighbours(
+    vectors: DataFrame, count: int, vectors_per_cell: int = VECTORS_PER_CELL, tile_size: int = TILE_SIZE
+) -> DataFrame:
+    """For each ``id`` with a non-zero ``vector``, ``count`` rows of ``ranking``, ``neighbour`` and ``similarity``."""
+
+    def best(found: DataFrame) -> DataFrame:
+        return top_per_group(found, ["id"], [F.desc("similarity"), "neighbour"], count)
+
+    unit = materialize(_unit_length(vectors))
+    centres = _cell_centres(unit, vectors_per_cell)
+    members = materialize(unit.withColumn("cell", F.lit(0) if centres is None else _nearest_cell(centres)))
+    nearby = materialize(best(_search(members, members, count, tile_size)))
+    if centres is None:
+        return nearby
+
+    worst_kept = nearby.where(F.col("ranking") == count).select("id", "similarity")
+    reach = F.sqrt(F.abs(2 - 2 * F.coalesce("similarity", F.lit(-1.0))))
+    other_cells = F.explode(_other_cells_within(centres, reach)).alias("cell")
+    seekers = materialize(members.join(worst_kept, "id", "left").select("id", "vector", other_cells))
+    return best(nearby.drop("ranking").union(_search(seekers, members, count, tile_size)))
+
 
-    More ``probes``, the cells searched per vector, miss fewer of the true neighbours.
-    """
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, part: total + part * part))
+def _unit_length(vectors: DataFrame) -> DataFrame:
+    precise = F.col("vector").cast("array<double>")
+    length = F.sqrt(F.aggregate(precise, F.lit(0.0), lambda total, part: total + part * part))
     directed = vectors.withColumn("length", length).where(F.col("length") > 0)
-    scaled = F.transform("vector", lambda part: part / F.col("length"))
-    unit = materialize(directed.select("id", scaled.alias("vector")))
-    placed = materialize(unit.withColumn("cells", _nearest_cells(_cell_centres(unit), probes)))
-    members = placed.select("id", "vector", F.col("cells")[0].alias("cell"))
-    seekers = placed.select("id", "vector", F.explode("cells").alias("cell"))
+    return directed.select("id", F.transform(precise, lambda part: part / F.col("length")).alias("vector"))
+
+
+def _cell_centres(unit: DataFrame, vectors_per_cell: int) -> np.ndarray | None:
+    """One row per cell; None if the vectors fit into a single cell."""
+    cells = min(ceil(unit.count() / vectors_per_cell), MAX_CELLS)
+    if cells < 2:
+        return None
+    points = unit.select(array_to_vector("vector").alias("features"))
+    return np.array(KMeans(k=cells, maxIter=5, initMode="random", seed=0).fit(points).clusterCenters())
+
+
+def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.abs((points**2).sum(axis=1, keepdims=True) + (centres**2).sum(axis=1) - 2 * points @ centres.T)
+
+
+def _nearest_cell(centres: np.ndarray) -> Column:
+    @F.pandas_udf("int")
+    def nearest(vectors: pd.Series) -> pd.Series:
+        return pd.Series(_squared_distances(np.stack(vectors), centres).argmin(axis=1))
+
+    return nearest("vector")
+
+
+def _other_cells_within(centres: np.ndarray, reach: Column) -> Column:
+    """The cells that may have a member within ``reach``. Members lie beyond the plane midway between two centres."""
+
+    @F.pandas_udf("array<int>")
+    def reachable(vectors: pd.Series, own_cells: pd.Series, reaches: pd.Series) -> pd.Series:
+        own = own_cells.to_numpy()
+        squares = _squared_distances(np.stack(vectors), centres)
+        excess = squares - np.take_along_axis(squares, own[:, None], axis=1)
+        spacing = np.sqrt(_squared_distances(centres[own], centres))
+        near = excess <= 2 * spacing * reaches.to_numpy()[:, None] + SLACK
+        near[np.arange(len(own)), own] = False
+        return pd.Series([np.flatnonzero(cells) for cells in near])
+
+    return reachable("vector", "cell", reach)
+
+
+def _search(seekers: DataFrame, members: DataFrame, count: int, tile_size: int) -> DataFrame:
+    """Each seeker's best neighbours in every tile of the members of its ``cell``."""
 
     def tiles_needed(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("cell").agg(F.ceil(F.count("*") / tile_size).alias(name))
@@ -47,33 +107,12 @@ def nearest_neighbours(vectors: DataFrame, count: int, probes: int = 6, tile_siz
         tiles = {own: F.pmod(F.xxhash64("id"), own), other: F.explode(F.sequence(F.lit(0), F.col(other) - 1))}
         return rows.join(grid, "cell").withColumns({**tiles, "seeks": F.lit(own == "seeker_tile")})
 
-    found = (
+    return (
         tiled(seekers, "seeker_tile", "member_tile")
         .unionByName(tiled(members, "member_tile", "seeker_tile"))
         .groupBy("cell", "seeker_tile", "member_tile")
         .applyInPandas(lambda tile: _search_tile(tile, count), "id string, neighbour string, similarity double")
     )
-    return top_per_group(found, ["id"], [F.desc("similarity"), "neighbour"], count)
-
-
-def _cell_centres(unit: DataFrame) -> np.ndarray | None:
-    cells = min(ceil(unit.count() / VECTORS_PER_CELL), MAX_CELLS)
-    if cells < 2:
-        return None
-    points = unit.select(array_to_vector("vector").alias("features"))
-    return np.array(KMeans(k=cells, maxIter=5, initMode="random", seed=0).fit(points).clusterCenters())
-
-
-def _nearest_cells(centres: np.ndarray | None, probes: int) -> Column:
-    if centres is None:
-        return F.array(F.lit(0))
-
-    @F.pandas_udf("array<int>")
-    def nearest(vectors: pd.Series) -> pd.Series:
-        distances = (centres**2).sum(axis=1) - 2 * np.stack(vectors) @ centres.T
-        return pd.Series(list(np.argsort(distances, axis=1)[:, :probes]))
-
-    return nearest("vector")
 
 
 def _search_tile(tile: pd.DataFrame, count: int) -> pd.DataFrame:

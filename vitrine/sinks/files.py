@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vitrine import storage
 
@@ -62,7 +63,15 @@ def for_day_folders(rows: DataFrame, column: str, day_count: int) -> DataFrame:
     return rows.hint("rebalance", column) if day_count > MAX_FILES_PER_TASK else rows
 
 
+def as_text(lines: DataFrame, *folders: str) -> DataFrame:
+    """``line`` and the columns that name its ``folders``, in the order for writing.
+
+    Lines that start with a byte order mark go last, because readers drop a mark that opens a file.
+    """
+    return lines.select("line", *folders).sortWithinPartitions(*folders, F.col("line").startswith("\ufeff"))
+
+
 def replace_day_folders(lines: DataFrame, folder: str) -> None:
     """Write ``line`` as UTF-8 text in one folder per ``dt``. A day's older files go only once all are written."""
-    writer = lines.select("line", "dt").write.partitionBy("dt")
+    writer = as_text(lines, "dt").write.partitionBy("dt")
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(folder)

@@ -65,7 +65,7 @@ class Warehouse:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_sql_string(self.location)}")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table} ({TABLE_COLUMNS[name]}, dt string) USING parquet "
-            f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (dt) LOCATION {_sql_string(folder)}"
+            f"PARTITIONED BY (dt) LOCATION {_sql_string(folder)}"
         )
         if has_days:
             self.spark.catalog.recoverPartitions(table)
@@ -95,7 +95,9 @@ class Warehouse:
         earlier = self._file_marks(name, reloaded)
         rows = rows.where(F.col("dt").isin(list(days))).select(*self.spark.table(table).columns)
         ordered = for_day_folders(rows, "dt", len(days)).sortWithinPartitions("dt", *FILE_ORDER.get(name, ()))
-        ordered.write.insertInto(table, overwrite=True)
+        # The mode is part of the statement. Left to the table or the session, it might erase all other days.
+        insert = f"INSERT OVERWRITE {table} WITH (partitionOverwriteMode = 'dynamic') SELECT * FROM {{rows}}"
+        self.spark.sql(insert, rows=ordered)
         for unchanged in earlier & self._file_marks(name, reloaded):
             self._empty_day(table, date.fromisoformat(unchanged.dt))
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vitrine.functions.clock import MINUTE, SECOND, utc_date
-from vitrine.sinks.files import MicroBatch, append_once
+from vitrine.sinks.files import MicroBatch, append_once, as_text
 from vitrine.sources.dataset import dataset_logs
 from vitrine.sources.logs import LogSource
 from vitrine.sources.raw_files import RawFiles
@@ -40,7 +40,7 @@ def start_landing(
         return StreamRun(f"{checkpoint}/raw", roll_interval).for_each(dated, file_lines)
 
     def file_lines(lines: DataFrame, batch: MicroBatch) -> None:
-        append_once(lines, raw.path, batch, "text", partition_by=["dt"])
+        append_once(as_text(lines, "dt"), raw.path, batch, "text", partition_by=["dt"])
 
     topic.create()
     return start_all([start_publishing, start_filing])
