@@ -1,5 +1,6 @@
 """The sinks under repeats, failures and empty input."""
 
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -94,6 +95,13 @@ def test_clean_events_are_stored_by_type(spark, tmp_path):
     assert pq.read_table(file)["event_type"].to_pylist() == ["purchase"] * 20 + ["view"] * 20
 
 
+def test_a_relative_location_starts_at_the_working_folder(spark, tmp_path):
+    working_folder = storage.full_path(spark, ".").removeprefix("file:")
+    warehouse = Warehouse(spark, os.path.relpath(tmp_path, working_folder), "relative")
+    warehouse.replace_days(TABLE, quarantined(spark, (MONDAY, "new")), [MONDAY])
+    assert (tmp_path / TABLE / f"dt={MONDAY}").is_dir()
+
+
 def test_a_database_name_cannot_carry_sql(spark):
     with pytest.raises(ValueError):
         Warehouse(spark, "anywhere", "a`; b")

@@ -60,14 +60,16 @@ class Warehouse:
         table = f"`{self.database}`.`{name}`"
         if self.spark.catalog.tableExists(table):
             return table
-        folder = f"{self.location}/{name}"
-        has_days = bool(storage.list_matches(self.spark, folder, "dt=*"))
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_sql_string(self.location)}")
+        # The catalog would look for a relative location inside its own folder.
+        location = storage.full_path(self.spark, self.location)
+        folder = f"{location}/{name}"
+        storage.make_folder(self.spark, folder)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_sql_string(location)}")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table} ({TABLE_COLUMNS[name]}, dt string) USING parquet "
             f"PARTITIONED BY (dt) LOCATION {_sql_string(folder)}"
         )
-        if has_days:
+        if storage.list_matches(self.spark, folder, "dt=*"):
             self.spark.catalog.recoverPartitions(table)
         return table
 

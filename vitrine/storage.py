@@ -31,6 +31,12 @@ def stream_pattern(path: str) -> str:
     return f"{parent}{slash}{{{name}}}"
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` as an absolute URL."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
     file_system, located = _locate(spark, path)
