@@ -195,3 +195,9 @@ def test_nearest_neighbours_are_the_true_ones(spark, size, vectors_per_cell, til
     nearest = np.argsort(-unit @ unit.T, axis=1)[:, 1:4]
     expected = [(str(number), place + 1, str(other)) for (number, place), other in np.ndenumerate(nearest)]
     assert rows_of(found, "id", "ranking", "neighbour") == sorted(expected)
+
+
+def test_equal_vectors_are_each_others_neighbours(spark):
+    rows = [(f"{side}{number}", [sign, 1.0]) for side, sign in [("a", -1.0), ("b", 1.0)] for number in range(9)]
+    found = rows_of(nearest_neighbours(spark.createDataFrame(rows, ["id", "vector"]), 3, 2), "id", "neighbour")
+    assert len(set(found)) == 18 * 3 and all(own != other and own[0] == other[0] for own, other in found)

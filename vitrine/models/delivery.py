@@ -31,6 +31,9 @@ MAX_TRAITS = 4096
 DELAY_SHRINKAGE = 20
 TIME_SHRINKAGE = 2
 
+# The prior answer counts as this fraction of an order, so the first real one outweighs it.
+PRIOR_WEIGHT = 0.001
+
 
 @dataclass(frozen=True)
 class DeliveryModel:
@@ -50,7 +53,7 @@ class DeliveryModel:
         """Fit the model and save it."""
         label = F.least(F.col(self.outcome).cast("double"), F.lit(self.ceiling))
         alike = orders.groupBy("traits").agg(F.avg(label).alias("label"), F.count("*").alias("orders"))
-        cases = materialize(with_prior(alike, traits=["prior"], label=self.prior, orders=1))
+        cases = materialize(with_prior(alike, traits=["prior"], label=self.prior, orders=PRIOR_WEIGHT))
         indicators = CountVectorizer(inputCol="traits", outputCol="features", binary=True, vocabSize=MAX_TRAITS)
         folder.save(Pipeline(stages=[indicators, self.estimator_for(cases)]).fit(cases))
 

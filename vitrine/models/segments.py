@@ -3,7 +3,7 @@
 from functools import partial
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,9 @@ from vitrine.storage import materialize
 
 ACTIONS = ("views", "adds", "removals", "purchases")
 
+# Among so few points, MLlib's usual start may find fewer centres than it was asked for, and then fails.
+FEW_POINTS = 100
+
 
 def user_activity(events: DataFrame) -> DataFrame:
     """Each user's number of events of the four shopping types."""
@@ -31,15 +34,21 @@ def train_segments(users: DataFrame, folder: ModelFolder, segments: int = 5, att
     """Save the scaling of the users' log counts, and the centres of the best of several k-means runs.
 
     Most users share their counts with many others, so k-means iterates over the distinct points, weighted.
+    There must be two at least.
     """
     scaling = StandardScaler(inputCol="log_counts", outputCol="features", withMean=True).fit(_with_log_counts(users))
     points = materialize(scaling.transform(_with_log_counts(users.groupBy(*ACTIONS).count())))
-    settings = {"k": segments, "weightCol": "count", "predictionCol": "segment", "maxIter": 100, "tol": 1e-3}
-    runs = [partial(KMeans(seed=seed, **settings).fit, points) for seed in range(attempts)]
-    fits = run_side_by_side(users.sparkSession, runs)
-    best = min(fits, key=lambda fit: fit.summary.trainingCost)
+    point_count, user_count = points.agg(F.count("*"), F.sum("count")).first()
+
+    def fit(seed: int) -> KMeansModel:
+        kmeans = KMeans(weightCol="count", predictionCol="segment", maxIter=100, tol=1e-3, seed=seed)
+        start = "k-means||" if point_count > FEW_POINTS else "random"
+        return kmeans.setK(min(segments, point_count)).setInitMode(start).fit(points)
+
+    models = run_side_by_side(users.sparkSession, [partial(fit, seed) for seed in range(attempts)])
+    best = min(models, key=lambda model: model.summary.trainingCost)
     folder.save(PipelineModel([scaling, best]))
-    folder.report({"mean_squared_distance": best.summary.trainingCost / users.count()})
+    folder.report({"mean_squared_distance": best.summary.trainingCost / user_count})
 
 
 def assign_segments(users: DataFrame, folder: ModelFolder) -> DataFrame:
@@ -48,10 +57,10 @@ def assign_segments(users: DataFrame, folder: ModelFolder) -> DataFrame:
 
 
 def shopper_segments(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """The users of the history in five segments."""
+    """The users of the history in five segments, or in one if they all behave alike."""
     folder = ModelFolder.at(spark, model_dir)
     users = materialize(user_activity(read_history(spark, data_dir)))
-    if users.isEmpty():
+    if users.select(*ACTIONS).distinct().count() < 2:
         return users.withColumn("segment", F.lit(0))
     train_segments(users, folder)
     return assign_segments(users, folder)

@@ -1,16 +1,14 @@
 """Exact nearest neighbours by cosine similarity, without forming pairs of rows.
 
-k-means splits the vectors into cells. Each vector first searches its own cell, which tells it how far
-away its neighbours can be at most, and then only the cells whose border is nearer than that. A crowded
-cell is searched in tiles of bounded size, all of them, so no task grows with the data.
+The vectors are split into cells around some of them. Each first searches its own cell, which tells it
+how far away its neighbours can be at most, and then only the cells whose border is nearer than that.
+A crowded cell is searched in tiles of bounded size, all of them, so no task grows with the data.
 """
 
 from math import ceil
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,12 +56,11 @@ def _unit_length(vectors: DataFrame) -> DataFrame:
 
 
 def _cell_centres(unit: DataFrame, vectors_per_cell: int) -> np.ndarray | None:
-    """One row per cell; None if the vectors fit into a single cell."""
+    """One row per cell, picked from the vectors by a hash; None if they fit into a single cell."""
     cells = min(ceil(unit.count() / vectors_per_cell), MAX_CELLS)
     if cells < 2:
         return None
-    points = unit.select(array_to_vector("vector").alias("features"))
-    return np.array(KMeans(k=cells, maxIter=5, initMode="random", seed=0).fit(points).clusterCenters())
+    return np.array([centre.vector for centre in unit.orderBy(F.xxhash64("id")).head(cells)])
 
 
 def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
