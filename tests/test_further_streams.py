@@ -120,6 +120,14 @@ def test_additions_meet_their_purchases_in_either_order_and_are_then_forgotten(s
     assert state_rows == 0
 
 
+def test_the_join_reads_each_message_once(spark, tmp_path, path):
+    topic = FolderTopic(spark, str(tmp_path / "topic"))
+    add_file(topic.path, "topic_messages", messages([add(0, "U1"), buy(1, "U1"), tick(2)]))
+    query = StreamRun.once(spark).append(carts.converted_additions(topic.stream()), path)
+    await_all(query)
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 3
+
+
 def test_the_tracker_takes_updates_however_late_they_come(spark, feed, path):
     table, newest = orders.tracker_table(spark, path), update(9 * DAY_S, "O1", "entregue")
     feed(
@@ -166,5 +174,6 @@ def test_enriched_additions_are_appended_once_across_restarts(spark, feed, path)
 
 
 def test_typed_events_are_appended_once_across_restarts(spark, feed, path):
+    # The broken payloads are made up for the test.
     feed(lambda stream, run: run.append(realtime.typed_events(stream), path), [tick(1), None, "{"], ["{}"])
     assert rows_of(spark.read.parquet(path), "ts") == [(None,), (at(1),)]

@@ -1 +1 @@
-"""Models that learn from earlier days of the history and are judged on the latest ones."""
+"""Models that learn from earlier days of the history and are evaluated on the latest ones."""

@@ -71,7 +71,7 @@ def score_abandonment(cases: DataFrame, folder: ModelFolder) -> DataFrame:
 
 
 def cart_abandonment_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Learn from all but the last three days of the history, then score and judge those three."""
+    """Learn from all but the last three days of the history, then score and evaluate those three."""
     folder, held_out = ModelFolder.at(spark, model_dir), is_held_out(spark, data_dir, HELD_OUT_DAYS)
     cases = materialize(cart_cases(read_history(spark, data_dir, SHOPPING_TYPES)))
     train_abandonment(cases.where(~held_out), folder)

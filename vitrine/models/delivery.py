@@ -105,7 +105,7 @@ def _backtest(model: DeliveryModel, data_dir: str, folder: ModelFolder) -> tuple
 
 
 def delivery_delay_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Learn delays from orders bought before the last five days of the history, then score and judge the rest."""
+    """Learn delays from orders bought before the last five days of the history, then evaluate on the rest."""
     folder = ModelFolder.at(spark, model_dir)
     _, scored = _backtest(DELAY, data_dir, folder)
     folder.report(ranking_quality(scored, "delayed"))
@@ -113,7 +113,7 @@ def delivery_delay_model(spark: SparkSession, data_dir: str, model_dir: str | No
 
 
 def delivery_time_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Learn lead times likewise, and judge the predictions against always answering the mean."""
+    """Learn lead times likewise, and evaluate the predictions against always answering the mean."""
     folder = ModelFolder.at(spark, model_dir)
     earlier, scored = _backtest(LEAD_TIME, data_dir, folder)
     mean_hours = earlier.agg(F.avg("actual_hours")).first()[0]

@@ -56,7 +56,7 @@ def forecast_units(sales: DataFrame, products: DataFrame, start: int, length: in
 
 
 def category_demand_forecast(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Forecast the last three days of the history, and judge that against repeating the week before."""
+    """Forecast the last three days of the history, and evaluate that against repeating the week before."""
     days = history_days(spark, data_dir)
     if not days:
         return spark.createDataFrame([], FORECAST_SCHEMA)

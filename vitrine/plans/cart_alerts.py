@@ -12,10 +12,12 @@ from vitrine.schema import ADD_TO_CART, PURCHASE
 from vitrine.sources.dataset import read_history, read_topic_events
 from vitrine.storage import materialize
 
+# The windows of the live alerts, and the value of additions from which a cart raises one.
 CART_WINDOWS = SlidingWindows(3 * MINUTE, 30 * SECOND)
-CART_FIELDS = ("user_id", "city", "price", "quantity")
 ALERT_VALUE = 200
 
+CART_FIELDS = ("user_id", "city", "price", "quantity")
+
 
 def cart_measures() -> Measures:
     """What is summed up per user and period. Removals are not subtracted."""

@@ -120,8 +120,8 @@ def flow_violations(events: DataFrame) -> DataFrame:
         .when(reached == len(DELIVERY_STAGES), "delay_after_delivery")
     )
     violation = F.when(stage > 0, misplaced_stage).when(is_delay, misplaced_delay).otherwise("unknown_status")
-    judged = updates.select("event_id", "order_id", "delivery_status", "stage_reached", violation.alias("violation"))
-    return judged.where(has("violation"))
+    checked = updates.select("event_id", "order_id", "delivery_status", "stage_reached", violation.alias("violation"))
+    return checked.where(has("violation"))
 
 
 def classify_updates(daily_events: DataFrame) -> DataFrame:

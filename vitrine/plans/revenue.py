@@ -7,7 +7,7 @@ from vitrine.functions.clock import utc_date
 from vitrine.functions.events import is_sale
 from vitrine.functions.money import line_value, to_cents, total_or_zero
 from vitrine.operators.cleaning import first_arrivals, standardise_text
-from vitrine.schema import PURCHASE, REQUIRED_FIELDS
+from vitrine.schema import MESSAGE_PLACE, PURCHASE, REQUIRED_FIELDS
 from vitrine.sources.dataset import read_history, read_table
 from vitrine.sources.topic import decode_messages
 
@@ -21,7 +21,7 @@ def combine_revenue(raw_history: DataFrame, messages: DataFrame) -> DataFrame:
 
     Both sides go through one deduplication, in which a copy from the history comes first.
     """
-    place = ("appended_at", "partition_no", "offset_no")
+    place = ("appended_at", *MESSAGE_PLACE)
     live = decode_messages(messages, *REQUIRED_FIELDS, "category", "price", "quantity", *place)
     both = raw_history.withColumn("live", F.lit(False)).unionByName(
         live.withColumn("live", F.lit(True)), allowMissingColumns=True

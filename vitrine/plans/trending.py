@@ -10,11 +10,13 @@ from vitrine.operators.sliding import Measures, SlidingWindows, window_totals, w
 from vitrine.schema import ADD_TO_CART, VIEW
 from vitrine.sources.dataset import read_history
 
+# The windows of the live ranking and of the one over the history, and the length of a ranking.
 TREND_WINDOWS = SlidingWindows(2 * MINUTE, 30 * SECOND)
 HOURLY_WINDOWS = SlidingWindows(HOUR, 5 * MINUTE)
-TREND_KEYS = ("product_id", "category")
 TOP_PRODUCTS = 5
 
+TREND_KEYS = ("product_id", "category")
+
 
 def trend_measures() -> Measures:
     """What is counted per window and product."""

@@ -45,6 +45,9 @@ NO_STATUS = "sem_atualizacao"
 LOG_LINE_SCHEMA = "log_file string, byte_offset bigint, received_at timestamp, line string"
 MESSAGE_SCHEMA = "partition_no bigint, offset_no bigint, appended_at timestamp, payload string"
 
+# These identify a message.
+MESSAGE_PLACE = ("partition_no", "offset_no")
+
 
 def event_schema(fields: Iterable[str] = EVENT_FIELDS) -> str:
     """The DDL schema of the given event fields."""

@@ -9,7 +9,7 @@ from vitrine.functions.events import has, is_type
 from vitrine.operators.lookup import Dimension
 from vitrine.operators.sliding import ALLOWED_LATENESS, aggregates
 from vitrine.plans.cart_alerts import CART_FIELDS, alerting_carts, cart_measures
-from vitrine.schema import ADD_TO_CART, PURCHASE
+from vitrine.schema import ADD_TO_CART, MESSAGE_PLACE, PURCHASE
 from vitrine.sinks.files import MicroBatch, append_once
 from vitrine.sinks.keyed_table import KeyedTable
 from vitrine.sources.dataset import dataset_topic, read_table
@@ -65,10 +65,13 @@ def converted_additions(messages: DataFrame, within: int = HOUR, lateness: int =
     part of the join key, so the events of a hot user and product are compared only with nearby ones.
     """
     keys = ["user_id", "product_id"]
+    # Both sides read this one shuffle, so the topic is parsed once. Other events cross it only for their time.
+    blanked = {name: F.when(is_type(ADD_TO_CART, PURCHASE), F.col(name)) for name in ("event_id", *keys)}
+    parsed = timed_events(messages, *MESSAGE_PLACE, *blanked).withColumns(blanked).repartition(*MESSAGE_PLACE)
 
     def side(event_type: str, name: str) -> DataFrame:
-        # Each side needs a watermark of its own: behind a shuffle that both shared, one would never drop state.
-        events = watermarked_events(messages, lateness, "event_id", *keys)
+        # A watermark ahead of the shared shuffle would reach one side only, and the other would never drop state.
+        events = parsed.withWatermark("ts", duration_text(lateness))
         return without_copies(events.where(after_watermark(is_type(event_type) & has("event_id", *keys)))).select(
             *keys, F.col("event_id").alias(f"{name}_event_id"), F.col("ts").alias(f"{name}_ts")
         )
@@ -94,11 +97,11 @@ def start_enrichment(
         ["product_id"],
     )
     homes = Dimension(shoppers.select("user_id", F.col("city").alias("home_city")), ["user_id"])
-    place = ["partition_no", "offset_no"]
 
     def enrich(additions: DataFrame, batch: MicroBatch) -> None:
-        rows = homes.attach_to(catalogue.attach_to(additions, place), place).select(
-            *place,
+        priced = catalogue.attach_to(additions, spread_by=MESSAGE_PLACE)
+        rows = homes.attach_to(priced, spread_by=MESSAGE_PLACE).select(
+            *MESSAGE_PLACE,
             "user_id",
             "product_id",
             "catalog_category",
@@ -109,7 +112,7 @@ def start_enrichment(
         )
         append_once(rows, path, batch, "parquet")
 
-    events = timed_events(messages, *place, "user_id", "product_id", "price", "quantity")
+    events = timed_events(messages, *MESSAGE_PLACE, "user_id", "product_id", "price", "quantity")
     return run.for_each(events.where(is_type(ADD_TO_CART)), enrich)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vitrine.functions.clock import SECOND
 from vitrine.operators.sliding import ALLOWED_LATENESS, SlidingWindows
-from vitrine.schema import EVENT_FIELDS
+from vitrine.schema import EVENT_FIELDS, MESSAGE_PLACE
 from vitrine.session import session_settings
 from vitrine.sinks.keyed_table import KeyedTable
 from vitrine.sources.dataset import dataset_topic
@@ -85,7 +85,7 @@ def live_mart_digest(spark: SparkSession, tables: str) -> DataFrame:
 def typed_events(messages: DataFrame) -> DataFrame:
     """The readable messages as typed rows, with their place in the topic and the event's instant ``ts``."""
     fields = [name for name in EVENT_FIELDS if name != "event_time_iso"]
-    return decode_messages(messages, "partition_no", "offset_no", *fields)
+    return decode_messages(messages, *MESSAGE_PLACE, *fields)
 
 
 def _streamed(spark: SparkSession, data_dir: str, mart: LiveMart, lateness: int) -> DataFrame:

@@ -35,7 +35,7 @@ LOCAL_DISK_SETTINGS = {
     ),
 }
 
-# With this, a query of one stateful step judges lateness by the current watermark and not the previous one.
+# With this, a query of one stateful step decides lateness by the current watermark and not the previous one.
 STRICT_LATENESS = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
 ROWS_PER_FILE = 100_000
