@@ -1,6 +1,8 @@
 """The command line, driven through one installation from a text log to every report."""
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
@@ -108,7 +110,27 @@ def test_commands_on_a_dataset(spark, shop, run, tmp_path):
     assert RawFiles(spark, str(tmp_path / "raw")).days() == [day for (day,) in rows_of(account, "dt")]
 
 
-@pytest.mark.parametrize("arguments", [["daily", "--day", "05/05/2025"], ["realtime", "--trend-windows", "30/60"]])
+def test_a_models_report_is_kept_where_asked(spark, tmp_path, capsys):
+    options = ["--data", sample_data("sf0.001"), "--model-dir", str(tmp_path)]
+    cli.main(["query", "models.demand.category_demand_forecast", *options], spark)
+    assert "forecast_units" in capsys.readouterr().out
+    assert "baseline_rmse" in json.loads((tmp_path / "quality.json").read_text())
+
+
+def test_every_documented_query_can_be_named():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    names = re.findall(r"^\| `(.+)`", listing, re.MULTILINE)
+    assert names and all(cli.query(name).__doc__ for name in names)
+
+
+@pytest.mark.parametrize(
+    "arguments",
+    [
+        ["daily", "--day", "05/05/2025", "--root", "anywhere"],
+        ["realtime", "--trend-windows", "30/60", "--root", "anywhere"],
+        ["query", "plans.journeys.no_such_query", "--data", "anywhere"],
+    ],
+)
 def test_bad_arguments_are_refused_before_any_job_starts(arguments):
     with pytest.raises(SystemExit):
-        cli.build_parser().parse_args([*arguments, "--root", "anywhere"])
+        cli.build_parser().parse_args(arguments)

@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.functions.clock import SECOND
 from vitrine.jobs import daily, raw_upkeep, serving
@@ -65,6 +65,15 @@ def offsets(text: str) -> dict[int, int]:
     return {int(partition): int(offset) for partition, offset in dict(json.loads(text)).items()}
 
 
+def query(text: str) -> Callable[..., DataFrame]:
+    """A query named by its module and function."""
+    module, _, name = f"vitrine.{text}".rpartition(".")
+    try:
+        return getattr(importlib.import_module(module), name)
+    except (ModuleNotFoundError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 OPTIONS = {
     "--root": {"required": True, "help": "folder of the installation, on storage that all executors share"},
     "--topic": {"help": "kafka://HOST:PORT/NAME or a folder (default: ROOT/topic)"},
@@ -87,10 +96,11 @@ OPTIONS = {
     "--file-mb": {"type": int, "default": raw_upkeep.TARGET_FILE_BYTES // 2**20, "help": "size of the merged files"},
     "--data": {"required": True, "help": "dataset folder with tables named NAME.parquet"},
     "--output": {"help": "new Parquet folder for the result (default: print its first rows)"},
+    "--model-dir": {"help": "for models only: new folder in which to keep the model and its quality report"},
     "stream": {"choices": [*APPENDED_STREAMS, *KEYED_STREAMS]},
     "user_id": {"help": "the user, spelt exactly"},
     "target": {"help": "new folder for the day folders"},
-    "query": {"help": "a query by its module, like plans.journeys.session_summary"},
+    "query": {"type": query, "help": "a query by its module, like plans.journeys.session_summary"},
 }
 LOCATIONS = ("--root", "--topic", "--raw", "--warehouse", "--database")
 PACE = ("--once", "--interval")
@@ -249,8 +259,8 @@ def catch_up(spark: SparkSession, args: Arguments) -> None:
 
 def run_query(spark: SparkSession, args: Arguments) -> None:
     """Run an analysis or a model on a dataset folder."""
-    module, _, name = f"vitrine.{args.query}".rpartition(".")
-    result = getattr(importlib.import_module(module), name)(spark, args.data)
+    options = {"model_dir": args.model_dir} if args.model_dir else {}
+    result = args.query(spark, args.data, **options)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -275,7 +285,7 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, Arguments], None], Sequence[st
     "compact-tables": (compact_tables, LOCATIONS),
     "visitors": (show_visitors, [*LOCATIONS, "--day"]),
     "export": (export_history, ["target", "--data"]),
-    "query": (run_query, ["query", "--data", "--output"]),
+    "query": (run_query, ["query", "--data", "--output", "--model-dir"]),
 }
 
 
