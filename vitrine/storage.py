@@ -6,6 +6,8 @@ Paths go through Hadoop's file system API, so they may be local, HDFS or object
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -71,18 +73,23 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Store a short text in a new file, which appears complete or not at all."""
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, which appears complete or not at all."""
     draft = f"{path}.{uuid.uuid4().hex}.tmp"
     file_system, located = _locate(spark, draft)
     stream = file_system.create(located, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     move(spark, draft, path)
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Store a short text in a new file."""
+    write_file(spark, path, text.encode())
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """The text that :func:`write_note` stored."""
     file_system, located = _locate(spark, path)
@@ -96,7 +103,7 @@ def read_note(spark: SparkSession, path: str) -> str:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder for as long as it lasts.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -104,7 +111,10 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not is_local(spark):
         raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="vitrine-"))
+    temporary = tempfile.mkdtemp(prefix="vitrine-")
+    file_system, located = _locate(spark, temporary)
+    file_system.deleteOnExit(located)
+    context.setCheckpointDir(temporary)
     return context.getCheckpointDir()
 
 
@@ -117,6 +127,18 @@ def new_work_folder(spark: SparkSession) -> str:
     return path
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, parent: str | None = None) -> Iterator[str]:
+    """A new, empty folder under ``parent`` or in shared storage that lasts until the end of the block."""
+    path = f"{(parent or shared_folder(spark)).rstrip('/')}/vitrine-{uuid.uuid4().hex}"
+    file_system, located = _locate(spark, path)
+    file_system.mkdirs(located)
+    try:
+        yield path
+    finally:
+        file_system.delete(located, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage in shared storage, where lost executors do no harm."""
     context = rows.sparkSession.sparkContext
