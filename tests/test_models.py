@@ -10,8 +10,10 @@ import pytest
 
 from tests.support import assert_same_rows, rows_of, run_sql, sample_data, write_dataset
 from vitrine.definitions import sql_definition
+from vitrine.functions.clock import DAY
 from vitrine.models import abandonment, delivery, demand, recommendations, segments, substitutes
 from vitrine.models.workbench import ModelFolder, is_held_out
+from vitrine.operators.neighbours import CellIndex
 from vitrine.plans.navigation import count_page_moves
 from vitrine.sources.dataset import read_history
 
@@ -81,6 +83,20 @@ def test_a_wrong_clock_does_not_ruin_the_delivery_times(spark, tmp_path):
     assert delivery.LEAD_TIME.score(orders, folder).first().predicted_hours == pytest.approx(20, abs=3)
 
 
+def test_a_rare_city_among_thousands_has_an_effect(spark, tmp_path):
+    usual = spark.range(60_000).selectExpr("array('city ' || id % 6000) as traits", "20d as actual_hours")
+    remote = spark.range(9).selectExpr("array('city remote') as traits", "200d as actual_hours")
+    folder = ModelFolder(spark, str(tmp_path))
+    delivery.LEAD_TIME.train(usual.union(remote), folder)
+    assert delivery.LEAD_TIME.score(remote, folder).first().predicted_hours > 100
+
+
+def test_sales_of_any_age_count_in_the_forecast(spark):
+    sales = spark.range(240).selectExpr("'moda' as category", "id * 3600000 as hour", "3L as units")
+    forecast = demand.forecast_units(sales, sales.select("category"), start=400 * DAY)
+    assert [units for (units,) in rows_of(forecast, "forecast_units")] == pytest.approx([3] * 72)
+
+
 def test_the_forecast_beats_the_week_before(spark, large_data, tmp_path):
     result = demand.category_demand_forecast(spark, large_data, str(tmp_path))
     *_, actual, forecast = map(np.array, zip(*rows_of(result)))
@@ -164,6 +180,17 @@ def test_substitutes_foresee_the_next_view_on_held_out_days(spark, large_data):
     assert hit_rate >= 20 * by_chance
 
 
+def test_the_index_skips_most_pairs_of_products_and_still_finds_the_nearest(spark, large_data):
+    vectors = substitutes.learn_product_vectors(read_history(spark, large_data, ["view"])).toDF("id", "vector")
+    ids, points = map(np.array, zip(*vectors.collect()))
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    fifth_best = dict(zip(ids, np.partition(unit @ unit.T, -6, axis=1)[:, -6]))
+    index = CellIndex(vectors, count=5)
+    found = rows_of(index.neighbours(), "id", "similarity")
+    assert sum(similarity > fifth_best[product] - 1e-9 for product, similarity in found) >= 0.9 * 5 * len(ids)
+    assert points.shape[1] == 48 and index.comparisons() < 0.4 * len(ids) ** 2
+
+
 def assert_blind_to(spark, folder, model, future_event):
     """Adding a ``future_event`` for every case must change the outcomes, but none of the predictions."""
     data_dir = sample_data("sf0.01")

@@ -16,7 +16,7 @@ from vitrine.operators.cooccurrence import Baskets, jaccard, shared_baskets
 from vitrine.operators.graph import nearest_neighbour_components, propagate
 from vitrine.operators.itemsets import frequent_itemsets
 from vitrine.operators.lookup import BROADCAST_BYTES, Dimension
-from vitrine.operators.neighbours import nearest_neighbours
+from vitrine.operators.neighbours import CellIndex
 from vitrine.operators.ranking import exact_quantiles
 from vitrine.operators.running import after, before, with_position, with_running
 from vitrine.operators.skew import find_large_groups
@@ -186,11 +186,11 @@ def test_components_are_followed_over_any_number_of_links(spark):
     assert roots == {**{node: "c099" for node, _ in chain}, "x": "x", "y": "x", "alone": "alone"}
 
 
-@pytest.mark.parametrize(("size", "vectors_per_cell", "tile_size"), [(90, 100, 25), (40, 2, 100), (3000, 250, 400)])
-def test_nearest_neighbours_are_the_true_ones(spark, size, vectors_per_cell, tile_size):
+@pytest.mark.parametrize(("size", "tile_size"), [(90, 25), (40, 2), (3000, 2000)])
+def test_nearest_neighbours_are_the_true_ones(spark, size, tile_size):
     vectors = np.random.default_rng(7).normal(size=(size, 5))
     rows = [(str(number), vector.tolist()) for number, vector in enumerate(vectors)] + [("zero", [0.0] * 5)]
-    found = nearest_neighbours(spark.createDataFrame(rows, ["id", "vector"]), 3, vectors_per_cell, tile_size)
+    found = CellIndex(spark.createDataFrame(rows, ["id", "vector"]), 3, recall=1, tile_size=tile_size).neighbours()
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     nearest = np.argsort(-unit @ unit.T, axis=1)[:, 1:4]
     expected = [(str(number), place + 1, str(other)) for (number, place), other in np.ndenumerate(nearest)]
@@ -199,5 +199,5 @@ def test_nearest_neighbours_are_the_true_ones(spark, size, vectors_per_cell, til
 
 def test_equal_vectors_are_each_others_neighbours(spark):
     rows = [(f"{side}{number}", [sign, 1.0]) for side, sign in [("a", -1.0), ("b", 1.0)] for number in range(9)]
-    found = rows_of(nearest_neighbours(spark.createDataFrame(rows, ["id", "vector"]), 3, 2), "id", "neighbour")
+    found = rows_of(CellIndex(spark.createDataFrame(rows, ["id", "vector"]), 3).neighbours(), "id", "neighbour")
     assert len(set(found)) == 18 * 3 and all(own != other and own[0] == other[0] for own, other in found)

@@ -6,12 +6,14 @@ counted together first, so fitting costs the same for a thousand orders as for a
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from math import sqrt
+from math import log1p, sqrt
 
 from pyspark.ml import Estimator, Pipeline
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.clock import HOUR
@@ -24,8 +26,8 @@ from vitrine.storage import materialize
 
 HELD_OUT_DAYS = 5
 
-# The most features that MLlib's solver takes. Rarer traits have no effect, like unseen ones.
-MAX_TRAITS = 4096
+# Traits are hashed into this many features, so any number of them has an effect.
+FEATURES = 2**16
 
 # A city or category seen in this many orders gets about half of its observed effect.
 DELAY_SHRINKAGE = 20
@@ -34,37 +36,56 @@ TIME_SHRINKAGE = 2
 # The prior answer counts as this fraction of an order, so the first real one outweighs it.
 PRIOR_WEIGHT = 0.001
 
+SOLVER = {"weightCol": "orders", "standardization": False, "tol": 1e-5}
+
 
 @dataclass(frozen=True)
 class DeliveryModel:
     """Estimates the column ``outcome`` of :func:`delivered_orders` as ``prediction``.
 
-    A larger outcome than ``ceiling`` comes from a wrong clock and is learned as that ceiling. A shop
-    without any delivered order gets the answer ``prior``.
+    ``cases_of`` counts orders together into weighted, labelled cases, among them those of the ``prior``: the
+    answer of a shop without any delivered order. ``answer`` turns the estimator's output into the prediction.
     """
 
     outcome: str
     prediction: str
-    estimator_for: Callable[[DataFrame], Estimator]
-    ceiling: float
     prior: float
+    cases_of: Callable[[DataFrame, float], DataFrame]
+    estimator_for: Callable[[DataFrame], Estimator]
+    answer: Callable[[], Column]
 
     def train(self, orders: DataFrame, folder: ModelFolder) -> None:
         """Fit the model and save it."""
-        label = F.least(F.col(self.outcome).cast("double"), F.lit(self.ceiling))
-        alike = orders.groupBy("traits").agg(F.avg(label).alias("label"), F.count("*").alias("orders"))
-        cases = materialize(with_prior(alike, traits=["prior"], label=self.prior, orders=PRIOR_WEIGHT))
-        indicators = CountVectorizer(inputCol="traits", outputCol="features", binary=True, vocabSize=MAX_TRAITS)
+        cases = materialize(self.cases_of(orders, self.prior))
+        indicators = HashingTF(inputCol="traits", outputCol="features", binary=True, numFeatures=FEATURES)
         folder.save(Pipeline(stages=[indicators, self.estimator_for(cases)]).fit(cases))
 
     def score(self, orders: DataFrame, folder: ModelFolder) -> DataFrame:
         """Add the saved model's prediction to any orders that have ``traits``."""
-        return folder.apply(orders).select(*orders.columns, F.greatest("prediction", F.lit(0.0)).alias(self.prediction))
+        return folder.apply(orders).select(*orders.columns, self.answer().alias(self.prediction))
+
+
+def _delay_cases(orders: DataFrame, prior: float) -> DataFrame:
+    alike = orders.groupBy("traits", F.col("delayed").cast("double").alias("label")).agg(F.count("*").alias("orders"))
+    on_time = with_prior(alike, traits=["prior"], label=0.0, orders=PRIOR_WEIGHT * (1 - prior))
+    return with_prior(on_time, traits=["prior"], label=1.0, orders=PRIOR_WEIGHT * prior)
 
 
 def _logistic_regression(cases: DataFrame) -> Estimator:
-    (orders,) = cases.agg(F.sum("orders")).first()
-    return GeneralizedLinearRegression(family="binomial", weightCol="orders", regParam=DELAY_SHRINKAGE / orders)
+    orders, delayed = cases.agg(F.sum("orders"), F.sum(F.col("orders") * F.col("label"))).first()
+    # An order pulls on a coefficient in proportion to the variance of its outcome.
+    variance = delayed / orders * (1 - delayed / orders)
+    return LogisticRegression(regParam=DELAY_SHRINKAGE * variance / orders, probabilityCol="chances", **SOLVER)
+
+
+def _chance_of_delay() -> Column:
+    return vector_to_array(F.col("chances"))[1]
+
+
+def _time_cases(orders: DataFrame, prior: float) -> DataFrame:
+    """Times are learned on a log scale, where even a clock that is wrong by centuries shifts little."""
+    alike = orders.groupBy("traits").agg(F.avg(F.log1p("actual_hours")).alias("label"), F.count("*").alias("orders"))
+    return with_prior(alike, traits=["prior"], label=log1p(prior), orders=PRIOR_WEIGHT)
 
 
 def _ridge_regression(cases: DataFrame) -> Estimator:
@@ -72,11 +93,15 @@ def _ridge_regression(cases: DataFrame) -> Estimator:
     orders, mean, mean_square = cases.agg(F.sum("orders"), *moments).first()
     # MLlib divides the penalty by the standard deviation of the label.
     penalty = TIME_SHRINKAGE * sqrt(abs(mean_square - mean**2)) / orders
-    return LinearRegression(weightCol="orders", regParam=penalty, standardization=False)
+    return LinearRegression(regParam=penalty, solver="l-bfgs", **SOLVER)
+
+
+def _hours() -> Column:
+    return F.greatest(F.expm1("prediction"), F.lit(0.0))
 
 
-DELAY = DeliveryModel("delayed", "probability", _logistic_regression, ceiling=1.0, prior=0.5)
-LEAD_TIME = DeliveryModel("actual_hours", "predicted_hours", _ridge_regression, ceiling=90 * 24.0, prior=48.0)
+DELAY = DeliveryModel("delayed", "probability", 0.5, _delay_cases, _logistic_regression, _chance_of_delay)
+LEAD_TIME = DeliveryModel("actual_hours", "predicted_hours", 48.0, _time_cases, _ridge_regression, _hours)
 
 
 def delivered_orders(events: DataFrame) -> DataFrame:

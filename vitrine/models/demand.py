@@ -17,7 +17,8 @@ from vitrine.sources.dataset import history_days, read_history, read_table
 from vitrine.storage import materialize
 
 HORIZON = 3 * DAY
-LOOKBACK = 28 * DAY
+# A sale counts half as much as one that is this much younger.
+HALF_LIFE = 28 * DAY
 WEEK = 7 * DAY
 FORECAST_SCHEMA = "category string, hour_start timestamp, actual_units bigint, forecast_units double"
 
@@ -36,11 +37,13 @@ def hourly_units(events: DataFrame, products: DataFrame) -> DataFrame:
 
 def forecast_units(sales: DataFrame, products: DataFrame, start: int, length: int = HORIZON) -> DataFrame:
     """``forecast_units`` for every category and ``hour`` from ``start`` on, from the :func:`hourly_units` before."""
-    past = sales.where(F.col("hour").between(start - LOOKBACK, start - HOUR) & (F.col("units") > 0))
-    days = past.groupBy(utc_date("hour")).agg(F.sum("units").cast("double").alias("units"))
-    # Days weigh by their own volume, so a day that holds only a few stragglers does not lower the level.
-    total, usual_day = days.agg(F.sum("units"), F.sum(F.pow("units", 2)) / F.sum("units")).first()
-    share = F.sum("units") / F.lit(total)
+    past = sales.where((F.col("hour") < start) & (F.col("units") > 0))
+    age = F.lit(past.agg(F.max("hour")).first()[0]) - floor_to("hour", DAY)
+    past = past.withColumn("weight", F.col("units") * F.pow(0.5, age / HALF_LIFE))
+    days = past.groupBy(utc_date("hour")).agg(F.sum("units").alias("units"), F.sum("weight").alias("weight"))
+    # Days weigh by their own volume too, so a day that holds only a few stragglers does not lower the level.
+    total, usual_day = days.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("units")) / F.sum("weight")).first()
+    share = F.sum("weight") / F.lit(total)
     levels = past.groupBy("category").agg((share * usual_day).alias("daily_units"))
     rhythm = past.groupBy(utc_hour("hour").alias("hour_of_day")).agg(share.alias("share_of_day"))
     hours = F.explode(F.sequence(F.lit(start), F.lit(start + length - HOUR), F.lit(HOUR)))

@@ -17,9 +17,6 @@ from vitrine.storage import materialize
 
 ACTIONS = ("views", "adds", "removals", "purchases")
 
-# Among so few points, MLlib's usual start may find fewer centres than it was asked for, and then fails.
-FEW_POINTS = 100
-
 
 def user_activity(events: DataFrame) -> DataFrame:
     """Each user's number of events of the four shopping types."""
@@ -30,7 +27,7 @@ def _with_log_counts(users: DataFrame) -> DataFrame:
     return users.withColumn("log_counts", array_to_vector(F.array(*map(F.log1p, ACTIONS))))
 
 
-def train_segments(users: DataFrame, folder: ModelFolder, segments: int = 5, attempts: int = 3) -> None:
+def train_segments(users: DataFrame, folder: ModelFolder, segments: int = 5, attempts: int = 4) -> None:
     """Save the scaling of the users' log counts, and the centres of the best of several k-means runs.
 
     Most users share their counts with many others, so k-means iterates over the distinct points, weighted.
@@ -42,8 +39,8 @@ def train_segments(users: DataFrame, folder: ModelFolder, segments: int = 5, att
 
     def fit(seed: int) -> KMeansModel:
         kmeans = KMeans(weightCol="count", predictionCol="segment", maxIter=100, tol=1e-3, seed=seed)
-        start = "k-means||" if point_count > FEW_POINTS else "random"
-        return kmeans.setK(min(segments, point_count)).setInitMode(start).fit(points)
+        # Among few points, MLlib's usual start may find fewer centres than it was asked for, and then fails.
+        return kmeans.setK(min(segments, point_count)).setInitMode("random").fit(points)
 
     models = run_side_by_side(users.sparkSession, [partial(fit, seed) for seed in range(attempts)])
     best = min(models, key=lambda model: model.summary.trainingCost)

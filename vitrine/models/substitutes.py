@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.models.workbench import ModelFolder
-from vitrine.operators.neighbours import nearest_neighbours
+from vitrine.operators.neighbours import CellIndex
 from vitrine.operators.running import with_position
 from vitrine.plans.navigation import count_page_moves
 from vitrine.schema import VIEW
@@ -14,9 +14,6 @@ from vitrine.storage import materialize
 
 ALS_SETTINGS = {"implicitPrefs": True, "alpha": 400, "regParam": 0.1, "seed": 0}
 
-# Every ALS task keeps a buffer for each pair of blocks.
-MAX_ALS_BLOCKS = 128
-
 
 def _contexts(events: DataFrame) -> DataFrame:
     """How many ``moves``, in either direction, tie a ``product`` to a ``context``.
@@ -35,11 +32,12 @@ def _contexts(events: DataFrame) -> DataFrame:
     )
 
 
-def learn_product_vectors(events: DataFrame, dimensions: int = 48, iterations: int = 6) -> DataFrame:
+def learn_product_vectors(events: DataFrame, dimensions: int = 48, iterations: int = 6, blocks: int = 16) -> DataFrame:
     """A ``vector`` for each product that was viewed right before or after another one.
 
     The counts of such moves are factorised with implicit-feedback ALS. Unlike Word2Vec, it keeps the
-    vectors on the executors and never needs a whole session in one row.
+    vectors on the executors and never needs a whole session in one row. Its work follows the catalogue and
+    is split into ``blocks``, each with its own random start, so their number must not depend on the cluster.
     """
     contexts = materialize(_contexts(events))
     if contexts.isEmpty():
@@ -54,16 +52,15 @@ def learn_product_vectors(events: DataFrame, dimensions: int = 48, iterations: i
         .select("number", "context_number", rating.alias("rating"))
     )
     als = ALS(userCol="context_number", itemCol="number", rank=dimensions, maxIter=iterations, **ALS_SETTINGS)
-    blocks = min(events.sparkSession.sparkContext.defaultParallelism, MAX_ALS_BLOCKS)
     factors = als.setNumBlocks(blocks).fit(ratings).itemFactors
     return factors.join(numbers, F.col("id") == F.col("number")).select(
         F.col("product").alias("product_id"), F.col("features").alias("vector")
     )
 
 
-def find_substitutes(vectors: DataFrame, count: int = 5) -> DataFrame:
-    """Each product's ``count`` nearest products by the cosine ``similarity`` of their vectors."""
-    neighbours = nearest_neighbours(vectors.withColumnRenamed("product_id", "id"), count)
+def find_substitutes(vectors: DataFrame, count: int = 5, recall: float = 0.95) -> DataFrame:
+    """Each product's ``count`` nearest products by the cosine ``similarity`` of their vectors, with that ``recall``."""
+    neighbours = CellIndex(vectors.withColumnRenamed("product_id", "id"), count, recall).neighbours()
     return neighbours.select(
         F.col("id").alias("product_id"), "ranking", F.col("neighbour").alias("similar_id"), "similarity"
     )

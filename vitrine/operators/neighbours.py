@@ -1,11 +1,11 @@
-"""Exact nearest neighbours by cosine similarity, without forming pairs of rows.
+"""Nearest neighbours by cosine similarity, through an inverted index whose recall is measured.
 
-The vectors are split into cells around some of them. Each first searches its own cell, which tells it
-how far away its neighbours can be at most, and then only the cells whose border is nearer than that.
+The vectors are split into cells by k-means, and each searches only the cells whose centres are nearest to it.
+How many it takes for the wanted recall is found by searching all cells for a few trial vectors first.
 A crowded cell is searched in tiles of bounded size, all of them, so no task grows with the data.
 """
 
-from math import ceil
+from math import ceil, sqrt
 
 import numpy as np
 import pandas as pd
@@ -16,36 +16,56 @@ from vitrine.operators.ranking import top_per_group
 from vitrine.session import ship_with_tasks
 from vitrine.storage import materialize
 
-VECTORS_PER_CELL = 1024
 MAX_CELLS = 4096
 TILE_SIZE = 2048
-
-# Keeps rounding from hiding a cell whose border is just within reach.
-SLACK = 1e-6
+# The centres are fitted on this many vectors per cell, and the recall is measured on this many others.
+SAMPLES_PER_CELL = 16
+TRIALS = 256
+KMEANS_STEPS = 8
 
 ship_with_tasks(__name__)
 
 
-def nearest_neighbours(
-    vectors: DataFrame, count: int, vectors_per_cell: int = VECTORS_PER_CELL, tile_size: int = TILE_SIZE
-) -> DataFrame:
-    """For each ``id`` with a non-zero ``vector``, ``count`` rows of ``ranking``, ``neighbour`` and ``similarity``."""
+class CellIndex:
+    """All non-zero ``vector``s with their ``id``, prepared for finding ``count`` neighbours with a given ``recall``.
+
+    With a recall of 1 all cells are searched, and the result is exact.
+    """
+
+    def __init__(self, vectors: DataFrame, count: int, recall: float = 0.95, tile_size: int = TILE_SIZE):
+        self._count, self._tile_size = count, tile_size
+        unit = materialize(_unit_length(vectors))
+        centres = _cell_centres(unit)
+        self._members = materialize(unit.withColumn("cell", _nearest_cells(centres, 1)[0]))
+        probes = len(centres) if recall >= 1 else self._probes_for(recall, centres)
+        self._seekers = unit.withColumn("cell", F.explode(_nearest_cells(centres, probes)))
 
-    def best(found: DataFrame) -> DataFrame:
-        return top_per_group(found, ["id"], [F.desc("similarity"), "neighbour"], count)
+    def neighbours(self) -> DataFrame:
+        """For each ``id``, rows of ``ranking``, ``neighbour`` and ``similarity``."""
+        found = materialize(self._best(self._seekers, self._members))
+        # A vector whose cells hold too few others searches them all.
+        lonely = materialize(self._members.join(found.where(F.col("ranking") == self._count), "id", "left_anti"))
+        return found if lonely.isEmpty() else found.join(lonely, "id", "left_anti").union(self._exact(lonely))
 
-    unit = materialize(_unit_length(vectors))
-    centres = _cell_centres(unit, vectors_per_cell)
-    members = materialize(unit.withColumn("cell", F.lit(0) if centres is None else _nearest_cell(centres)))
-    nearby = materialize(best(_search(members, members, count, tile_size)))
-    if centres is None:
-        return nearby
+    def comparisons(self) -> int:
+        """How many pairs of vectors meet in the cells."""
+        sizes = self._members.groupBy("cell").count()
+        return self._seekers.join(sizes, "cell").agg(F.sum("count")).first()[0] or 0
 
-    worst_kept = nearby.where(F.col("ranking") == count).select("id", "similarity")
-    reach = F.sqrt(F.abs(2 - 2 * F.coalesce("similarity", F.lit(-1.0))))
-    other_cells = F.explode(_other_cells_within(centres, reach)).alias("cell")
-    seekers = materialize(members.join(worst_kept, "id", "left").select("id", "vector", other_cells))
-    return best(nearby.drop("ranking").union(_search(seekers, members, count, tile_size)))
+    def _probes_for(self, recall: float, centres: np.ndarray) -> int:
+        """The number of nearest cells that hold the given share of the trial vectors' true neighbours."""
+        trials = materialize(self._members.orderBy(F.xxhash64("id").desc()).limit(TRIALS))
+        cells = self._members.select(F.col("id").alias("neighbour"), "cell")
+        orders = trials.select("id", _nearest_cells(centres, len(centres)).alias("order"))
+        truth = self._exact(trials).join(cells, "neighbour").join(orders, "id")
+        return ceil(truth.agg(F.percentile(F.array_position("order", F.col("cell")), recall)).first()[0] or 1)
+
+    def _exact(self, seekers: DataFrame) -> DataFrame:
+        return self._best(seekers.withColumn("cell", F.lit(0)), self._members.withColumn("cell", F.lit(0)))
+
+    def _best(self, seekers: DataFrame, members: DataFrame) -> DataFrame:
+        found = _search(seekers, members, self._count, self._tile_size)
+        return top_per_group(found, ["id"], [F.desc("similarity"), "neighbour"], self._count)
 
 
 def _unit_length(vectors: DataFrame) -> DataFrame:
@@ -55,42 +75,28 @@ def _unit_length(vectors: DataFrame) -> DataFrame:
     return directed.select("id", F.transform(precise, lambda part: part / F.col("length")).alias("vector"))
 
 
-def _cell_centres(unit: DataFrame, vectors_per_cell: int) -> np.ndarray | None:
-    """One row per cell, picked from the vectors by a hash; None if they fit into a single cell."""
-    cells = min(ceil(unit.count() / vectors_per_cell), MAX_CELLS)
-    if cells < 2:
-        return None
-    return np.array([centre.vector for centre in unit.orderBy(F.xxhash64("id")).head(cells)])
-
+def _cell_centres(unit: DataFrame) -> np.ndarray:
+    """One unit vector per cell, by spherical k-means on a bounded sample that a hash picks."""
+    cells = min(ceil(2 * sqrt(unit.count())), MAX_CELLS)
+    sample = np.array([row.vector for row in unit.orderBy(F.xxhash64("id")).head(cells * SAMPLES_PER_CELL)])
+    centres = sample[:cells]
+    for _ in range(KMEANS_STEPS if cells else 0):
+        sums = centres * 1e-9
+        for part in np.array_split(sample, SAMPLES_PER_CELL):
+            np.add.at(sums, (part @ centres.T).argmax(axis=1), part)
+        centres = sums / np.linalg.norm(sums, axis=1, keepdims=True)
+    return centres
 
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.abs((points**2).sum(axis=1, keepdims=True) + (centres**2).sum(axis=1) - 2 * points @ centres.T)
 
-
-def _nearest_cell(centres: np.ndarray) -> Column:
-    @F.pandas_udf("int")
+def _nearest_cells(centres: np.ndarray, count: int) -> Column:
+    @F.pandas_udf("array<int>")
     def nearest(vectors: pd.Series) -> pd.Series:
-        return pd.Series(_squared_distances(np.stack(vectors), centres).argmin(axis=1))
+        parts = np.array_split(np.stack(vectors), ceil(len(vectors) / TILE_SIZE))
+        return pd.Series([cells for part in parts for cells in np.argsort(-part @ centres.T)[:, :count].copy()])
 
     return nearest("vector")
 
 
-def _other_cells_within(centres: np.ndarray, reach: Column) -> Column:
-    """The cells that may have a member within ``reach``. Members lie beyond the plane midway between two centres."""
-
-    @F.pandas_udf("array<int>")
-    def reachable(vectors: pd.Series, own_cells: pd.Series, reaches: pd.Series) -> pd.Series:
-        own = own_cells.to_numpy()
-        squares = _squared_distances(np.stack(vectors), centres)
-        excess = squares - np.take_along_axis(squares, own[:, None], axis=1)
-        spacing = np.sqrt(_squared_distances(centres[own], centres))
-        near = excess <= 2 * spacing * reaches.to_numpy()[:, None] + SLACK
-        near[np.arange(len(own)), own] = False
-        return pd.Series([np.flatnonzero(cells) for cells in near])
-
-    return reachable("vector", "cell", reach)
-
-
 def _search(seekers: DataFrame, members: DataFrame, count: int, tile_size: int) -> DataFrame:
     """Each seeker's best neighbours in every tile of the members of its ``cell``."""
 
