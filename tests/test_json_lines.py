@@ -20,7 +20,7 @@ def parsed(spark, lines):
 def test_anything_but_one_complete_object_is_unreadable(spark):
     whole = '{"event_id": "a"}'
     lines = [None, "", "null", "7", '""', "[]", "plain text", whole[:-1], f"[{whole}]", "{'event_id': 'a'}"]
-    lines += [whole + rest for rest in (" x", "}", "]", whole, f",{whole}", ",null")]
+    lines += [whole + rest for rest in (" x", "}", "]", whole, f",{whole}", ",null", ",{}]", ",null] junk")]
     lines += ['{"event_id": "a",}', '{"event_id": "a", "price": NaN}', '{"price": "bad", "event_id": "a']
     assert parsed(spark, lines) == dict.fromkeys(lines, (False, None, None, None, None))
 

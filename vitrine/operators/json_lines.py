@@ -1,5 +1,6 @@
 """Between typed events and the log's format of one JSON object per line."""
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,8 @@ from vitrine.operators.reuse import computed_once
 from vitrine.schema import EVENT_FIELDS, event_schema
 
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A field name that no line can know.
+END_MARK = f"end_{uuid.uuid4().hex[:12]}"
 
 
 def parse_events(rows: DataFrame, text: str, fields: Iterable[str] = EVENT_FIELDS) -> DataFrame:
@@ -18,11 +21,11 @@ def parse_events(rows: DataFrame, text: str, fields: Iterable[str] = EVENT_FIELD
     field that holds something else is null, and the rest of its line survives.
     """
     fields = list(fields)
-    # Spark's parser stops at the end of the first value. As the first of two array elements, a line
+    # Spark's parser stops at the end of the first value. In an array with a marked second element, a line
     # with anything after its object is an error too, and an empty object differs from a broken one.
-    pair = F.concat(F.lit("["), text, F.lit(",null]"))
-    parsed = F.from_json(pair, f"array<struct<{event_schema(fields)}>>", STANDARD_JSON)
-    event = F.when(F.size(text) == 2, F.get(text, 0))
+    pair = F.concat(F.lit("["), text, F.lit(f',{{"{END_MARK}":true}}]'))
+    parsed = F.from_json(pair, f"array<struct<{event_schema(fields)}, {END_MARK} boolean>>", STANDARD_JSON)
+    event = F.when((F.size(text) == 2) & F.get(text, 1)[END_MARK], F.get(text, 0))
     columns = {"readable": event.isNotNull(), **{name: event[name] for name in fields}}
     return computed_once(rows.withColumn(text, parsed)).withColumns(columns).drop(text)
 
