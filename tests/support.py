@@ -44,6 +44,8 @@ _serial = itertools.count(1)
 
 def sample_data(name: str) -> str:
     """The folder of a sample dataset, such as ``sf0.01``."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
