@@ -91,11 +91,11 @@ def test_upkeep_commands(shop, run):
     assert "|moda|1|1|" in run("visitors", *days).replace(" ", "")
 
 
-@pytest.mark.parametrize("name", [*cli.APPENDED_STREAMS, *cli.KEYED_STREAMS])
+@pytest.mark.parametrize("name", [*cli.APPENDED_STREAMS, cli.CONVERSIONS, *cli.KEYED_STREAMS])
 def test_each_stream_fills_its_table(spark, shop, run, name):
     run("stream", name, "--once")
     path = f"{shop.tables}/{name}"
-    table = spark.read.parquet(path) if name in cli.APPENDED_STREAMS else cli.KEYED_STREAMS[name][0](spark, path).read()
+    table = cli.KEYED_STREAMS[name][0](spark, path).read() if name in cli.KEYED_STREAMS else spark.read.parquet(path)
     assert table.count() == (len(EVENTS) if name == "typed_events" else 1)
 
 

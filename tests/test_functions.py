@@ -28,19 +28,27 @@ def test_times_are_utc_from_before_the_epoch_to_the_year_9999(spark):
 
 def test_amounts_add_up_exactly_where_doubles_do_not(spark):
     lines = spark.range(2000, numPartitions=1).select(F.lit(0.1).alias("price"), F.lit(1).alias("quantity"))
-    assert rows_of(lines.agg(F.sum(money.line_value()) >= 200, F.sum("price") >= 200)) == [(True, False)]
+    exactly = money.reaches(money.total(money.line_value()), 200)
+    assert rows_of(lines.agg(exactly, F.sum("price") >= 200)) == [(True, False)]
+
+
+def test_amounts_of_any_size_add_up(spark):
+    lines = [("cancel", 1e300, 1), ("cancel", 0.1, 3), ("cancel", -1e300, 1), ("none", None, 1), ("zero", 1e20, 0)]
+    frame = spark.createDataFrame(lines + [("many", 2.0**50, 2**30)] * 2**14, "name string, price double, quantity int")
+    totals = frame.groupBy("name").agg(money.as_double(money.total(money.line_value())))
+    assert rows_of(totals) == [("cancel", 0.3), ("many", 2.0**94), ("none", None), ("zero", 0.0)]
 
 
 def test_ratios_are_rounded_half_up_and_null_without_a_divisor(spark):
     frame = spark.createDataFrame([(100.01, 2), (-100.01, 2), (5.35, 2), (1.0, 0)], "total double, items bigint")
-    ratio = money.rounded_ratio(money.amount("total"), F.col("items"), 2)
+    ratio = money.per_item(money.amount("total"), F.col("items"))
     assert rows_of(frame.select(ratio)) == [(None,), (-50.01,), (2.68,), (50.01,)]
 
 
 def test_amounts_are_written_without_exponent_or_needless_zero(spark):
     frame = spark.createDataFrame([(250.0,), (312.45,), (312.4,), (12345678.905,), (1e300,)], "value double")
     texts = rows_of(frame.select(money.amount_text(money.amount("value"))))
-    assert texts == [(None,), ("12345678.91",), ("250.0",), ("312.4",), ("312.45",)]
+    assert texts == [(f"{10**300}.0",), ("12345678.91",), ("250.0",), ("312.4",), ("312.45",)]
 
 
 def test_only_plain_spaces_are_stripped_and_start_words(spark):

@@ -30,9 +30,10 @@ def feed(spark, tmp_path):
             for partition in range(2):
                 add_file(topic.path, "topic_messages", messages(portion[partition::2], partition))
             with session_settings(spark, {COUNT_STATE_ROWS: "true"}):
-                query = start(topic.stream(), run)
-            await_all(query)
-        return sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
+                started = start(topic.stream(), run)
+            queries = started if isinstance(started, list) else [started]
+            await_all(*queries)
+        return sum(operator.numRowsTotal for query in queries for operator in query.lastProgress.stateOperators)
 
     return run_portions
 
@@ -111,21 +112,36 @@ def test_revenue_ignores_repeats_and_takes_stragglers_while_their_minute_is_open
 def test_additions_meet_their_purchases_in_either_order_and_are_then_forgotten(spark, feed, path):
     added = add(100, "U1")
     state_rows = feed(
-        lambda stream, run: run.append(carts.converted_additions(stream), path),
+        lambda stream, run: carts.start_conversions(stream, path, run),
         [added, buy(99.999, "U1"), buy(100, "U1"), buy(105, "U2")],
         [added, add(101, "U2"), buy(3700, "U1"), buy(3700.001, "U1")],
         [tick(8000)],
     )
     assert rows_of(spark.read.parquet(path), "user_id", "wait_ms") == [("U1", 0), ("U1", 3_600_000), ("U2", 4000)]
-    assert state_rows == 0
+    assert state_rows == 2, "only the last tick is left, in the two steps that remove copies"
+
+
+def test_an_id_counts_once_whatever_its_copies_say(spark, feed, path):
+    both_ways = [add(0, "U1", event_id="twice"), buy(1, "U1", event_id="twice"), add(0, "U1"), buy(1, "U1")]
+    feed(lambda stream, run: carts.start_conversions(stream, path, run), both_ways)
+    pairs = rows_of(spark.read.parquet(path), "add_event_id", "purchase_event_id")
+    assert sorted(pair.count("twice") for pair in pairs) == [0, 1]
+
+
+def test_events_at_and_before_1970_are_not_late_in_a_backlog(spark, tmp_path):
+    events = [add(0, "U1", event_time=0), add(0, "U2", event_time=-1), buy(0, "U2", event_time=0), tick(0)]
+    data_dir = write_dataset(tmp_path, topic_messages=messages(events))
+    assert rows_of(cart_timers.cart_alerts_by_timer(spark, data_dir), "user_id") == [("U1",)]
+    assert rows_of(carts.stream_cart_to_purchase(spark, data_dir), "user_id", "wait_ms") == [("U2", 1)]
 
 
 def test_the_join_reads_each_message_once(spark, tmp_path, path):
     topic = FolderTopic(spark, str(tmp_path / "topic"))
     add_file(topic.path, "topic_messages", messages([add(0, "U1"), buy(1, "U1"), tick(2)]))
-    query = StreamRun.once(spark).append(carts.converted_additions(topic.stream()), path)
-    await_all(query)
-    assert sum(progress.numInputRows for progress in query.recentProgress) == 3
+    queries = carts.start_conversions(topic.stream(), path, StreamRun.once(spark))
+    await_all(*queries)
+    sources = [source for query in queries for progress in query.recentProgress for source in progress.sources]
+    assert sum(source.numInputRows for source in sources if str(tmp_path) in source.description) == 3
 
 
 def test_the_tracker_takes_updates_however_late_they_come(spark, feed, path):
@@ -142,9 +158,16 @@ def test_the_tracker_takes_updates_however_late_they_come(spark, feed, path):
     ]
 
 
+def test_the_tracker_counts_one_of_two_differing_copies_across_restarts(spark, feed, path):
+    table, first = orders.tracker_table(spark, path), update(1, "O1", "atrasado")
+    later = [{**first, "delivery_status": "entregue"}, {**first, "order_id": "O2"}]
+    feed(lambda stream, run: orders.start_order_tracker(stream, table, run), [first], later)
+    assert rows_of(orders.tracked_orders(table)) == [("O1", "atrasado", at(1), True, None)]
+
+
 def test_deadlines_survive_restarts_and_a_delivery_ends_them_for_good(spark, feed, path):
     table = orders.stall_table(spark, path)
-    feed(
+    state_rows = feed(
         lambda stream, run: orders.start_stall_alerts(stream, table, run),
         [buy(0, "U1", order_id="twice"), update(0, "just in time", "enviado"), update(0, "done", "entregue")],
         [
@@ -158,6 +181,7 @@ def test_deadlines_survive_restarts_and_a_delivery_ends_them_for_good(spark, fee
         ("twice", at(0), at(DAY_S)),
         ("twice", at(2 * DAY_S), at(3 * DAY_S)),
     ]
+    assert state_rows == 0
 
 
 def test_enriched_additions_are_appended_once_across_restarts(spark, feed, path):

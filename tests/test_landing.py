@@ -1,5 +1,7 @@
 """Following logs and landing their lines. The log lines are made up for the tests."""
 
+import shutil
+from collections import Counter
 from datetime import UTC, datetime
 
 import pytest
@@ -7,6 +9,8 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import add_file, rows_of, wait_until
 from vitrine.functions.clock import DAY
+from vitrine.jobs.raw_upkeep import compact_lines
+from vitrine.plans.ingest_health import inspect_partitions
 from vitrine.sources.logs import CollectedLogs, GrowingLogs
 from vitrine.sources.raw_files import RawFiles
 from vitrine.sources.topic import FolderTopic
@@ -52,10 +56,28 @@ def test_a_crash_between_the_destinations_neither_loses_nor_repeats_lines(spark,
     assert topic.read().select("partition_no", "offset_no").distinct().count() == 4
 
 
-def test_a_log_that_starts_with_a_byte_order_mark_keeps_it(spark, tmp_path, land):
-    logs, lines = CollectedLogs(spark, str(tmp_path / "logs")), ["\ufefffirst", "second"]
+@pytest.mark.parametrize("lines", [["\ufefffirst", "second"], ["\ufeffalone"]])
+def test_a_log_that_starts_with_a_byte_order_mark_keeps_it(spark, tmp_path, land, lines):
+    logs = CollectedLogs(spark, str(tmp_path / "logs"))
     add_file(logs.path, "log_lines", [received(5, 1, text) for text in lines])
     assert [text for _, _, text, _ in land(logs)] == sorted(lines) * 2
+    raw, compacted = RawFiles(spark, str(tmp_path / "raw")), RawFiles(spark, str(tmp_path / "compacted"))
+    compact_lines(raw.lines(raw.days()), compacted)
+    assert [text for (text,) in rows_of(compacted.lines(raw.days()), "line")] == sorted(lines)
+
+
+def test_unfinished_files_are_listed_and_compacted_days_are_read_until_they_grow(spark, tmp_path):
+    raw, days = RawFiles(spark, str(tmp_path / "raw"), str(tmp_path / "compacted")), ["2025-05-05"]
+    folder = tmp_path / "raw" / "dt=2025-05-05"
+    folder.mkdir(parents=True)
+    for name in ("a.json", "b.json", "_open.tmp", ".hidden"):
+        (folder / name).write_text("{}\n")
+    states = [("finished", 2, 6), ("hidden", 1, 3), ("unfinished", 1, 3)]
+    assert rows_of(raw.inventory(days), "state", "files", "bytes") == states
+    compact_lines(raw.lines(days), RawFiles(spark, raw.compacted_path))
+    assert (len(raw.lines_in_bulk(days).inputFiles()), raw.lines_in_bulk(days).count()) == (1, 2)
+    (folder / "_open.tmp").rename(folder / "c.json")
+    assert raw.lines_in_bulk(days).count() == 3
 
 
 def test_the_topic_gets_new_lines_before_the_raw_files_roll(spark, tmp_path, topic):
@@ -72,7 +94,21 @@ def test_the_topic_gets_new_lines_before_the_raw_files_roll(spark, tmp_path, top
     assert rows_of(raw.lines(raw.days()), "line") == [("first",)]
 
 
-def test_growing_logs_are_followed_across_restarts(spark, tmp_path, land):
+def test_a_running_job_keeps_only_its_latest_staging_folder(spark, tmp_path, topic):
+    logs, raw = CollectedLogs(spark, str(tmp_path / "logs")), RawFiles(spark, str(tmp_path / "raw"))
+    add_file(logs.path, "log_lines", [])
+    queries = landing.start_landing(logs, topic, raw, str(tmp_path / "checkpoint"), roll_interval=100)
+    try:
+        for number in range(1, 4):
+            add_file(logs.path, "log_lines", [received(5, 1, "line")])
+            wait_until(lambda expected=number: raw.lines(raw.days()).count() == expected)
+    finally:
+        for query in queries:
+            query.stop()
+    assert len(list(tmp_path.glob("raw/_staging/*/*"))) == 1
+
+
+def test_growing_logs_are_followed_across_restarts(spark, tmp_path, topic, land):
     folder = tmp_path / "logs"
     (folder / "front1").mkdir(parents=True)
     logs = GrowingLogs(spark, str(folder))
@@ -90,9 +126,26 @@ def test_growing_logs_are_followed_across_restarts(spark, tmp_path, land):
     assert append_and_land("shop.log", half_a_letter) == ["one"]
     assert append_and_land("front1/shop.log", b"one\n") == ["one", "one"]
     assert append_and_land("shop.log", "ão\n".encode()[1:]) == ["São", "one", "one"]
-    (folder / "shop.log").write_bytes(b"x\n")
-    with pytest.raises(StreamingQueryException, match="shrank"):
-        land(logs)
+    (folder / "shop.log").write_bytes(b"")
+    assert append_and_land("shop.log", b"x\n") == ["São", "one", "one", "x"]
+    assert {gaps for (gaps,) in rows_of(inspect_partitions(topic.read()), "missing_offsets")} == {0}
+
+
+def test_no_line_is_lost_or_repeated_when_logs_rotate(spark, tmp_path, land):
+    folder = tmp_path / "logs"
+    folder.mkdir()
+    successors = {"longer": "new1\nnew2\nnew3\nnew4\n", "shorter": "n\n", "alike": "alike\nmore\n", "copied": "anew\n"}
+    for name in successors:
+        (folder / f"{name}.log").write_text(f"{name}\n")
+    land(GrowingLogs(spark, str(folder)))
+    for name, content in successors.items():
+        with open(folder / f"{name}.log", "a") as log:
+            log.write(f"{name} ends\n")
+        (shutil.copy if name == "copied" else shutil.move)(folder / f"{name}.log", folder / f"{name}.log.1")
+        (folder / f"{name}.log").write_text(content)
+    written = Counter(text for log in folder.iterdir() for text in log.read_text().splitlines())
+    landed = land(GrowingLogs(spark, str(folder)))
+    assert [(text, copies) for _, _, text, copies in landed] == sorted(written.items()) * 2
 
 
 def test_a_log_can_be_cut_into_ranges_anywhere(spark, tmp_path):

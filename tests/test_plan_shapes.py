@@ -10,7 +10,8 @@ from vitrine.operators.running import before, with_running
 from vitrine.plans import audience, cart_alerts, deliveries, journeys, marts, quality, revenue, surges, trending
 from vitrine.schema import PURCHASE
 from vitrine.session import session_settings
-from vitrine.sources.dataset import read_daily_events, read_history
+from vitrine.sinks.seen_ids import SeenIds
+from vitrine.sources.dataset import arrival_days, read_daily_events, read_history, read_table
 
 ANALYSES = [
     audience.retention_cohorts,
@@ -57,6 +58,21 @@ def test_overlapping_windows_multiply_rows_only_after_the_last_shuffle(spark, da
     assert steps(cart_alerts.cart_alerts_history(spark, data_dir), "Exchange", "Generate")[-1] == "Generate"
 
 
+def test_the_rollup_multiplies_only_sums_and_only_once(spark, data_dir):
+    order = steps(revenue.revenue_rollup(spark, data_dir), "HashAggregate", "Expand")
+    assert order.count("Expand") == 1 and order.index("Expand") == 2
+
+
+def test_the_ids_of_earlier_days_reach_the_join_without_a_shuffle(spark, data_dir, tmp_path):
+    events, seen = read_table(spark, data_dir, "shop_events"), SeenIds(spark, str(tmp_path))
+    *earlier, latest = arrival_days(events)
+    seen.note(events, earlier)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(seen.copies(events, [latest], among=F.col("dt") < latest))
+    way_of_the_earlier_ids = plan[: plan.index("seen_ids_")]
+    assert "Join" in way_of_the_earlier_ids and "Exchange" not in way_of_the_earlier_ids
+
+
 def test_a_running_sum_spreads_a_key_with_a_third_of_the_rows_over_all_tasks(spark):
     number = F.col("id")
     rows = spark.range(240_000).withColumn("key", F.when(number % 3 == 0, -1).otherwise(number % 5000))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import event, events_frame, rows_of
+from tests.support import event, events_frame, plan_of, rows_of
 from vitrine import storage
 from vitrine.operators.cleaning import clean_events
 from vitrine.sinks.files import MicroBatch, append_once, append_whole
@@ -124,11 +124,30 @@ def test_upserts_replace_or_merge_by_key(table):
     assert rows_of(table.read()) == [("a", None, 9), ("b", 1, 1), ("c", 2, 2)]
 
 
-def test_an_unfinished_upsert_is_invisible(table):
+def test_an_unfinished_upsert_is_invisible(table, monkeypatch):
     upsert(table, ("a", 1, 1))
-    upsert(table, ("a", 2, 2))
-    max(Path(table.path).glob("*/_SUCCESS")).unlink()
-    assert rows_of(table.read()) == [("a", 1, 1)]
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(storage, "move", lambda *paths: 1 / 0)
+        upsert(table, ("a", 2, 2))
+    assert rows_of(table.read()) == [("a", 1, 1)] and len(table.unused_folders()) == 1
+
+
+def test_many_upserts_leave_few_folders_and_never_list_the_table(spark, table, monkeypatch):
+    monkeypatch.delattr(storage, "list_matches")
+    for number in range(21):
+        keys = spark.range(number, number + 3, numPartitions=1).select(F.format_string("%02d", "id").alias("key"))
+        table.upsert(keys.withColumns({"value": F.lit(number), "peak": F.lit(-number)}))
+        if number == 2:
+            early = table.as_of_now()
+    expected = [(f"{key:02d}", min(key, 20), -max(key - 2, 0)) for key in range(23)]
+    assert rows_of(table.read()) == expected and early.read().count() == 5
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
+    for count in (2, 5, 99):
+        assert rows_of(table.first_rows(count)) == expected[:count]
+        assert rows_of(table.first_rows(count, descending=True)) == expected[-count:]
+    plan = plan_of(table.first_rows(3, descending=True), "formatted")
+    assert "Exchange" not in plan and "GreaterThanOrEqual(key,20)" in plan
+    assert rows_of(table.matching(spark.range(1).select(F.lit("17").alias("key")))) == [expected[17]]
 
 
 def test_compaction_keeps_the_rows_and_stores_each_key_once(table):

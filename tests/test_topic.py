@@ -3,6 +3,8 @@
 import json
 
 from tests.support import START, add_file, at, event, messages, rows_of
+from vitrine.cli import build_parser
+from vitrine.jobs.installation import Installation
 from vitrine.sources.topic import FolderTopic, KafkaTopic, kafka_messages, open_topic, timed_events
 from vitrine.streaming.runner import drain_to_table
 
@@ -45,3 +47,11 @@ def test_kafka_records_become_messages(spark):
     schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
     records = spark.createDataFrame([(None, "São".encode(), 2, 9, START)], schema)
     assert rows_of(kafka_messages(records)) == [(2, 9, at(0), "São")]
+
+
+def test_kafka_options_reach_the_connector_from_the_command_line(spark):
+    options = ["--topic-option", "minPartitions=64", "--topic-option", "kafka.linger.ms=50"]
+    arguments = build_parser().parse_args(["realtime", "--root", "shop", "--topic", "kafka://a:9092", *options])
+    topic = Installation.under(spark, "shop", arguments.topic, topic_options=dict(arguments.topic_option)).topic
+    assert topic.read_options()["minPartitions"] == "64"
+    assert topic.write_options().items() >= {"topic": "eventos", "kafka.linger.ms": "50"}.items()

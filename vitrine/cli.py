@@ -32,8 +32,8 @@ SHOWN_ROWS = 50
 APPENDED_STREAMS = {
     "typed_events": realtime.typed_events,
     "revenue_per_minute": orders.revenue_per_minute,
-    "converted_additions": carts.converted_additions,
 }
+CONVERSIONS = "converted_additions"
 
 # Stream name -> the functions that open its keyed table and start its query.
 KEYED_STREAMS = {
@@ -65,6 +65,12 @@ def offsets(text: str) -> dict[int, int]:
     return {int(partition): int(offset) for partition, offset in dict(json.loads(text)).items()}
 
 
+def setting(text: str) -> tuple[str, str]:
+    """``NAME=VALUE``."""
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def query(text: str) -> Callable[..., DataFrame]:
     """A query named by its module and function."""
     module, _, name = f"vitrine.{text}".rpartition(".")
@@ -77,6 +83,13 @@ def query(text: str) -> Callable[..., DataFrame]:
 OPTIONS = {
     "--root": {"required": True, "help": "folder of the installation, on storage that all executors share"},
     "--topic": {"help": "kafka://HOST:PORT/NAME or a folder (default: ROOT/topic)"},
+    "--topic-option": {
+        "type": setting,
+        "action": "append",
+        "default": [],
+        "metavar": "NAME=VALUE",
+        "help": "option of the Kafka connector, like minPartitions=64 or kafka.acks=1; may be repeated",
+    },
     "--raw": {"help": "folder of the raw day folders (default: ROOT/raw)"},
     "--warehouse": {"help": "folder of the warehouse tables (default: ROOT/warehouse)"},
     "--database": {"default": Warehouse.database, "help": "name of the warehouse in the catalog"},
@@ -97,18 +110,19 @@ OPTIONS = {
     "--data": {"required": True, "help": "dataset folder with tables named NAME.parquet"},
     "--output": {"help": "new Parquet folder for the result (default: print its first rows)"},
     "--model-dir": {"help": "for models only: new folder in which to keep the model and its quality report"},
-    "stream": {"choices": [*APPENDED_STREAMS, *KEYED_STREAMS]},
+    "stream": {"choices": [*APPENDED_STREAMS, CONVERSIONS, *KEYED_STREAMS]},
     "user_id": {"help": "the user, spelt exactly"},
     "target": {"help": "new folder for the day folders"},
     "query": {"type": query, "help": "a query by its module, like plans.journeys.session_summary"},
 }
-LOCATIONS = ("--root", "--topic", "--raw", "--warehouse", "--database")
+LOCATIONS = ("--root", "--topic", "--topic-option", "--raw", "--warehouse", "--database")
 PACE = ("--once", "--interval")
 WINDOWING = ("--lateness", "--trend-windows", "--cart-windows")
 
 
 def _installation(spark: SparkSession, args: Arguments) -> Installation:
-    return Installation.under(spark, args.root, args.topic, args.raw, args.warehouse, args.database)
+    places = (args.root, args.topic, args.raw, args.warehouse, args.database)
+    return Installation.under(spark, *places, topic_options=dict(args.topic_option))
 
 
 def _logs(spark: SparkSession, args: Arguments) -> LogSource:
@@ -167,6 +181,8 @@ def run_stream(spark: SparkSession, args: Arguments) -> None:
     run = StreamRun(shop.checkpoint(args.stream), _interval(args))
     if args.stream in APPENDED_STREAMS:
         await_all(run.append(APPENDED_STREAMS[args.stream](messages), path))
+    elif args.stream == CONVERSIONS:
+        await_all(*carts.start_conversions(messages, path, run))
     else:
         open_table, start = KEYED_STREAMS[args.stream]
         await_all(start(messages, open_table(spark, path), run))
@@ -206,9 +222,9 @@ def quarantine(spark: SparkSession, args: Arguments) -> None:
 
 
 def compact_raw(spark: SparkSession, args: Arguments) -> None:
-    """Merge the raw files of days into a few large ones under ROOT/compacted."""
-    lines, target = _installation(spark, args).raw.lines(_days(args)), RawFiles(spark, f"{args.root}/compacted")
-    raw_upkeep.compact_lines(lines, target, args.file_mb * 2**20).show()
+    """Merge the raw files of days into a few large ones under ROOT/compacted, which later loads then read."""
+    raw = _installation(spark, args).raw
+    raw_upkeep.compact_lines(raw.lines(_days(args)), RawFiles(spark, raw.compacted_path), args.file_mb * 2**20).show()
 
 
 def compact_tables(spark: SparkSession, args: Arguments) -> None:
@@ -220,8 +236,9 @@ def compact_tables(spark: SparkSession, args: Arguments) -> None:
         shop.orders,
     ]
     for table in tables:
-        for replaced in table.compact():
-            print(replaced)
+        table.compact()
+        for folder in table.unused_folders():
+            print(folder)
 
 
 def show_alerts(spark: SparkSession, args: Arguments) -> None:

@@ -2,47 +2,103 @@
 
 Events carry amounts as doubles, but they are added up as decimals. A total then does not depend
 on the order in which tasks finish, and a cart of exactly 200 never falls short of 200.
+
+No decimal holds every double, so an amount is a struct of two parts that are added up separately:
+``exact``, and ``huge`` for the values that are too large for a double to have cents anyway.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 # The widest decimal that can be multiplied by a 32-bit quantity without losing digits.
 AMOUNT_TYPE = "decimal(27, 10)"
-TOTAL_TYPE = "decimal(38, 10)"
+# Ten trillion values below this add up without overflowing a decimal.
+HUGE = 1e15
+
+
+def _parts(exact: Column, huge: Column) -> Column:
+    return F.struct(exact.alias("exact"), huge.alias("huge"))
+
+
+def _column(value: Column | str) -> Column:
+    return F.col(value) if isinstance(value, str) else value
 
 
-def amount(name: str) -> Column:
-    """A money column as a decimal. A value of 10^17 or more is no amount and reads as null."""
-    return F.col(name).try_cast(AMOUNT_TYPE)
+def _split(value: Column | str) -> tuple[Column, Column]:
+    return _column(value)["exact"], _column(value)["huge"]
+
+
+def _by_size(decimal: Column, double: Column) -> Column:
+    fits = F.abs(double) < HUGE
+    return _parts(F.when(fits, decimal).when(~fits, 0), F.when(fits, 0.0).otherwise(double))
+
+
+def amount(double: Column | str) -> Column:
+    """A money column as an amount. Both parts of a missing amount are null."""
+    return _by_size(_column(double).try_cast(AMOUNT_TYPE), _column(double))
 
 
 def line_value() -> Column:
-    """Price times quantity of an event; null if either is missing."""
-    return amount("price") * F.col("quantity")
+    """Price times quantity of an event; missing if either is."""
+    price, quantity = F.col("price"), F.col("quantity")
+    return _by_size(F.coalesce(price.try_cast(AMOUNT_TYPE), F.lit(0)) * quantity, price * quantity)
+
+
+def total(value: Column | str, over: WindowSpec | None = None) -> Column:
+    """Aggregate, or with ``over`` a window function: the sum of amounts, missing if all are."""
+    return _parts(*(F.sum(part) if over is None else F.sum(part).over(over) for part in _split(value)))
+
+
+def as_double(value: Column | str) -> Column:
+    """An amount as the nearest double; null if it is missing."""
+    exact, huge = _split(value)
+    return exact.cast("double") + huge
 
 
 def total_or_zero(value: Column | str) -> Column:
     """Aggregate: the unrounded sum of amounts as a double, 0 if there are none."""
-    return F.coalesce(F.sum(value).cast("double"), F.lit(0.0))
+    return F.coalesce(as_double(total(value)), F.lit(0.0))
 
 
 def to_cents(value: Column | str) -> Column:
-    """A decimal amount rounded half up to two places."""
-    return F.round(value, 2)
+    """An amount rounded half up to two places."""
+    exact, huge = _split(value)
+    return _parts(F.round(exact, 2), huge)
+
+
+def reaches(value: Column | str, limit: int) -> Column:
+    """Whether an amount is at least ``limit``."""
+    exact, huge = _split(value)
+    return F.when(huge == 0, exact >= limit).otherwise(as_double(value) >= limit)
+
+
+def is_under_percent(part: Column | str, whole: Column | str, percent: int) -> Column:
+    """Whether one amount is less than a percentage of another."""
+    (part_exact, part_huge), (whole_exact, whole_huge) = _split(part), _split(whole)
+    return as_double(_parts(part_exact * 100 - whole_exact * percent, part_huge * 100 - whole_huge * percent)) < 0
 
 
 def amounts_differ(left: Column, right: Column) -> Column:
-    """Whether two decimal amounts are more than half a cent apart; null if one is missing."""
-    return F.abs(left - right) > F.lit(0.005).cast("decimal(3, 3)")
+    """Whether two amounts are more than half a cent apart; null if one is missing."""
+    difference = _parts(*(one - other for one, other in zip(_split(left), _split(right))))
+    return F.abs(as_double(difference)) > 0.005
 
 
 def rounded_ratio(dividend: Column, divisor: Column, places: int) -> Column:
-    """Cents or a count over a count, rounded half up in decimal; null if the divisor is 0."""
-    quotient = F.try_divide(dividend.try_cast("decimal(24, 2)"), divisor.cast("decimal(19, 0)"))
+    """Decimal cents or a count over a count, rounded half up in decimal; null if the divisor is 0."""
+    quotient = F.try_divide(dividend.cast("decimal(24, 2)"), divisor.cast("decimal(19, 0)"))
     return F.round(quotient, places).cast("double")
 
 
+def per_item(cents: Column | str, items: Column) -> Column:
+    """An amount in cents over a count, as a double rounded half up to cents; null if the count is 0."""
+    exact, huge = _split(cents)
+    roughly = F.round(F.try_divide(as_double(cents), items), 2)
+    return F.when((huge == 0) & (F.abs(exact) < HUGE), rounded_ratio(exact, items, 2)).otherwise(roughly)
+
+
 def amount_text(value: Column | str) -> Column:
     """An amount rounded to cents and written like ``250.0`` or ``312.45``, never with an exponent."""
-    return F.regexp_replace(to_cents(value).cast("string"), "0$", "")
+    exact, huge = _split(to_cents(value))
+    in_cents = F.regexp_replace(exact.cast("string"), "0$", "")
+    return F.when(huge == 0, in_cents).when(huge != 0, F.format_string("%.1f", as_double(value)))

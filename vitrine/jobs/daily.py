@@ -67,7 +67,7 @@ def _load_raw_days(raw: RawFiles, warehouse: Warehouse, days: Sequence[str]) ->
     """Load days and note what they were loaded from. Returns the lines that were read."""
     # Listed first and noted last: a file that is finished in between makes its day count as changed.
     sizes = _day_sizes(raw, days)
-    lines = raw.lines(days)
+    lines = raw.lines_in_bulk(days)
     load_tables(raw_events(lines), warehouse, days)
     _load_log(warehouse).upsert(sizes)
     return lines

@@ -1,6 +1,6 @@
 """The whole system under one root folder: run all jobs on each other's output and inspect every layer."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -44,11 +44,12 @@ class Installation:
         raw: str | None = None,
         warehouse: str | None = None,
         database: str = Warehouse.database,
+        topic_options: Mapping[str, str] | None = None,
     ) -> "Installation":
         """The standard layout under ``root``, except for the layers whose address is given."""
         return cls(
-            topic=open_topic(spark, topic or f"{root}/topic"),
-            raw=RawFiles(spark, raw or f"{root}/raw"),
+            topic=open_topic(spark, topic or f"{root}/topic", topic_options),
+            raw=RawFiles(spark, raw or f"{root}/raw", f"{root}/compacted"),
             warehouse=Warehouse(spark, warehouse or f"{root}/warehouse", database),
             tables=f"{root}/tables",
             checkpoints=f"{root}/checkpoints",
@@ -116,7 +117,7 @@ class Installation:
         print("warehouse tables:", ", ".join(self.warehouse.table_names()))
         samples = {
             "topic messages": self.topic.read().limit(2),
-            "raw files": self.raw.files(self.raw.days()).orderBy(F.desc("dt"), "file_name"),
+            "raw files": self.raw.inventory(self.raw.days()).orderBy(F.desc("dt"), "state"),
             "latest trends": serving.newest_trends(TRENDING.table(self.spark, self.tables)),
             "first alerts": serving.first_alerts(CART_ALERTS.table(self.spark, self.tables)),
             "revenue": serving.revenue_ranking(self.warehouse).orderBy("position"),

@@ -8,13 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.functions.events import ever_delayed, has, is_type, is_valid, latest_update, of_type, status_of
+from vitrine.functions.events import ever_delayed, has, is_type, latest_update, of_type, status_of
 from vitrine.jobs.restatement import backfill_then_latest
 from vitrine.operators.cleaning import first_arrivals
 from vitrine.schema import ORDER_TYPES, PURCHASE
 from vitrine.sinks.keyed_table import KeyedTable
+from vitrine.sinks.seen_ids import SeenIds
 from vitrine.sources.dataset import arrival_days, read_table
-from vitrine.storage import new_work_folder
+from vitrine.storage import materialize, new_work_folder
 
 ORDER_SCHEMA = (
     "order_id string, lines_by_day map<string, bigint>, placed_time bigint, order_value double, "
@@ -31,11 +32,12 @@ def order_table(spark: SparkSession, path: str) -> KeyedTable:
 def merge_days(events: DataFrame, days: Sequence[str], table: KeyedTable) -> None:
     """Merge the purchases and updates that first arrived on ``days`` into the stored orders.
 
-    ``events`` is the raw history; of other days only the ids are read, to recognise copies. Lines are
-    counted per day and all else is a minimum or maximum, so days can be merged again and in any order.
+    ``events`` is the raw history. Copies are recognised by the ids of earlier days, which are kept beside the table.
+    Lines are counted per day and all else is a minimum or maximum, so days can be merged again and in any order.
     """
-    changes = _order_changes(_first_seen_on(events, days)).alias("new")
-    stored = table.read().alias("old")
+    seen = SeenIds(table.spark, f"{table.path.rstrip('/')}_ids")
+    changes = materialize(_order_changes(first_seen_on(events, days, seen))).alias("new")
+    stored = table.matching(changes).alias("old")
     lines = F.map_zip_with("new.lines_by_day", "old.lines_by_day", lambda _, new, old: F.coalesce(new, old))
     table.upsert(
         changes.join(stored, "order_id", "left").select(
@@ -47,13 +49,14 @@ def merge_days(events: DataFrame, days: Sequence[str], table: KeyedTable) -> Non
     )
 
 
-def _first_seen_on(events: DataFrame, days: Sequence[str]) -> DataFrame:
-    merged = F.col("dt").isin(list(days))
-    earlier = events.where(is_valid() & ~merged & (F.col("dt") < max(days, default="")))
-    known = events.where(merged).unionByName(
-        earlier.select("event_id", "event_type", "event_time", "dt"), allowMissingColumns=True
-    )
-    return first_arrivals(known, ORDER_TYPES).where(merged & has("order_id"))
+def first_seen_on(events: DataFrame, days: Sequence[str], seen: SeenIds) -> DataFrame:
+    """The purchases and updates whose first copy arrived on one of ``days``. Brings ``seen`` up to these days."""
+    last, noted = max(days, default=""), seen.days()
+    skipped = arrival_days(events.where((F.col("dt") < last) & ~F.col("dt").isin([*noted, *days])))
+    seen.note(events, [*skipped, *days])
+    copies = seen.copies(events, days, among=(F.col("dt") < last) & ~F.col("dt").isin(list(days)))
+    arrived = first_arrivals(events.where(F.col("dt").isin(list(days))), ORDER_TYPES).where(has("order_id"))
+    return arrived.join(copies, "event_id", "left").where(~has("seen") | (F.col("seen") > F.col("dt")))
 
 
 def _order_changes(events: DataFrame) -> DataFrame:
@@ -88,7 +91,7 @@ def current_orders(table: KeyedTable) -> DataFrame:
 def order_state_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state of every order after all days of the history have been merged."""
     events = read_table(spark, data_dir, "shop_events")
-    table = order_table(spark, new_work_folder(spark))
+    table = order_table(spark, f"{new_work_folder(spark)}/orders")
     for days in backfill_then_latest(arrival_days(events)):
         merge_days(events, days, table)
     return current_orders(table)

@@ -13,6 +13,7 @@ from vitrine.functions.money import line_value, total_or_zero
 from vitrine.operators.cleaning import first_arrivals
 from vitrine.schema import EVENT_FIELDS, PURCHASE, event_schema
 from vitrine.sinks.files import for_day_folders
+from vitrine.sinks.seen_ids import SeenIds
 from vitrine.sources.dataset import arrival_days, read_table
 
 
@@ -32,12 +33,17 @@ class EventDayTable:
         """Insert the events that arrived on ``days`` and are not stored yet. Load days in their order.
 
         Files are only ever added, so late events join old partitions without rewriting them, and a
-        load that was stopped halfway inserts the rest when it is run again.
+        load that was stopped halfway inserts the rest when it is run again. The ids of finished loads are
+        kept beside the table, so of the stored events only those of the same days or of a stopped load are shuffled.
         """
-        arrived = first_arrivals(events.where(F.col("dt").isin(list(days)))).select(*EVENT_FIELDS, "dt")
-        unseen = arrived.join(self.read().select("event_id"), "event_id", "left_anti")
+        seen, loading = SeenIds(self.spark, f"{self.path.rstrip('/')}_ids"), F.col("dt").isin(list(days))
+        unsettled = self.read().where(loading | ~F.col("dt").isin(seen.days())).select("event_id")
+        stored = seen.copies(events, days, among=~loading).select("event_id").union(unsettled)
+        arrived = first_arrivals(events.where(loading)).select(*EVENT_FIELDS, "dt")
+        unseen = arrived.join(stored, "event_id", "left_anti")
         dated = for_day_folders(unseen.withColumn("event_day", utc_date("event_time")), "event_day", len(days))
         dated.write.mode("append").partitionBy("event_day").parquet(self.path)
+        seen.note(events, days)
 
 
 def backfill_then_latest(days: Sequence[str]) -> list[Sequence[str]]:
@@ -48,7 +54,7 @@ def backfill_then_latest(days: Sequence[str]) -> list[Sequence[str]]:
 def event_day_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restate the history by event day, and sum up events and revenue per event day and arrival day."""
     events = read_table(spark, data_dir, "shop_events")
-    table = EventDayTable(spark, storage.new_work_folder(spark))
+    table = EventDayTable(spark, f"{storage.new_work_folder(spark)}/events")
     for days in backfill_then_latest(arrival_days(events)):
         table.load(events, days)
     return (

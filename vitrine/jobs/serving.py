@@ -14,18 +14,20 @@ from vitrine.sources.dataset import history_days, read_table
 from vitrine.storage import new_work_folder
 from vitrine.streaming.live_marts import CART_ALERTS, KEY_SEPARATOR, TRENDING, LiveMart, stored_fields
 
+ALERT_FIGURES = ("user_id", "valor_carrinho")
+
 
 def newest_trends(trends: KeyedTable, count: int = 5) -> DataFrame:
     """The rows with the greatest keys, which belong to the latest window, numbered in ``position``."""
-    backwards = F.desc("rowkey")
-    newest = stored_fields(trends).orderBy(backwards).limit(count)
-    return newest.select(F.row_number().over(Window.orderBy(backwards)).alias("position"), "*")
+    position = F.row_number().over(Window.orderBy(F.desc("rowkey")))
+    return trends.first_rows(count, descending=True).select(position.alias("position"), "rowkey", "info.*")
 
 
 def first_alerts(alerts: KeyedTable, count: int = 3) -> DataFrame:
     """The alerts with the smallest keys, each with the size of the whole table in ``total_alerts``."""
-    rows = stored_fields(alerts)
-    return rows.orderBy("rowkey").limit(count).withColumn("total_alerts", rows.agg(F.count("*")).scalar())
+    alerts = alerts.as_of_now()
+    size = alerts.read().agg(F.count("*")).scalar()
+    return alerts.first_rows(count).select("rowkey", "info.*", size.alias("total_alerts"))
 
 
 def user_alerts(alerts: KeyedTable, user_id: str) -> DataFrame:
@@ -33,6 +35,30 @@ def user_alerts(alerts: KeyedTable, user_id: str) -> DataFrame:
     return stored_fields(alerts).where(F.col("rowkey").startswith(user_id + KEY_SEPARATOR))
 
 
+def most_alerted_user(alerts: KeyedTable) -> str:
+    """The user with the most alerts, of several the smallest; the empty text if there are no alerts."""
+    most_alerted = stored_fields(alerts).groupBy("user_id").count().orderBy(F.desc("count"), "user_id").first()
+    return most_alerted.user_id if most_alerted else ""
+
+
+def dashboard(spark: SparkSession, tables: str) -> DataFrame:
+    """The latest trends, the first alerts and the alerts of the most alerted user, each with its table's size.
+
+    The reads are bound to the tables as they are now, so the streams may go on writing meanwhile.
+    """
+    trends, alerts = TRENDING.table(spark, tables).as_of_now(), CART_ALERTS.table(spark, tables).as_of_now()
+
+    def answer(lookup: str, rows: DataFrame, table: KeyedTable, subject: str, measure: str) -> DataFrame:
+        return rows.select(F.lit(lookup), "rowkey", subject, measure, table.read().agg(F.count("*")).scalar())
+
+    return (
+        answer("latest_trends", newest_trends(trends), trends, "product_id", "views")
+        .union(answer("first_alerts", first_alerts(alerts), alerts, *ALERT_FIGURES))
+        .union(answer("user_alerts", user_alerts(alerts, most_alerted_user(alerts)), alerts, *ALERT_FIGURES))
+        .toDF("lookup", "rowkey", "subject", "measure", "table_rows")
+    )
+
+
 def revenue_ranking(warehouse: Warehouse) -> DataFrame:
     """Revenue and orders of every stored day and category, numbered from the highest revenue down."""
     rows = warehouse.read("faturamento_categoria").select("dt", "categoria", "faturamento", "pedidos")
@@ -73,10 +99,7 @@ def alert_count_and_first_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def alerts_of_user(spark: SparkSession, data_dir: str, user_id: str | None = None) -> DataFrame:
     """One user's stored alerts; by default those of the user who has the most."""
     alerts = _backfilled(spark, data_dir, CART_ALERTS)
-    if user_id is None:
-        most_alerted = stored_fields(alerts).groupBy("user_id").count().orderBy(F.desc("count"), "user_id").first()
-        user_id = most_alerted.user_id if most_alerted else ""
-    return user_alerts(alerts, user_id)
+    return user_alerts(alerts, most_alerted_user(alerts) if user_id is None else user_id)
 
 
 def revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,3 +30,8 @@ class Dimension:
         salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)))
         answers = salted.select(*self._keys, "_salt").distinct().join(self._table, self._keys)
         return salted.join(answers, [*self._keys, "_salt"], "left").drop("_salt")
+
+    def listed_among(self, history: DataFrame) -> DataFrame:
+        """The rows of a table without hot keys whose key the dimension lists. A small one spares them the shuffle."""
+        keys = self._table.select(*self._keys)
+        return history.join(F.broadcast(keys) if self._small else keys, self._keys, "left_semi")

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from vitrine.session import shuffle_partitions
+
 BLOCKS_PER_PARTITION = 16
 MAX_BLOCKS = 2**14
 SAMPLES_PER_BLOCK = 20
@@ -31,7 +33,7 @@ def find_large_groups(rows: DataFrame, group: str, order: Sequence[Column | str]
     Blocks are numbered along ``order`` and are of about equal size, however the rows bunch up in time
     or value. ``rows`` are read twice, so they should be materialized.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     blocks = min(partitions * BLOCKS_PER_PARTITION, MAX_BLOCKS)
     sample_size = blocks * SAMPLES_PER_BLOCK
     place = F.struct(group, *order)

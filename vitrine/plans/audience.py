@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.clock import utc_date
 from vitrine.functions.events import has, is_sale, is_type
-from vitrine.functions.money import line_value, to_cents
+from vitrine.functions.money import as_double, line_value, to_cents, total
 from vitrine.operators.ranking import exact_quantiles
 from vitrine.schema import PURCHASE, SHOPPING_TYPES
 from vitrine.sources.dataset import read_history
@@ -85,7 +85,7 @@ def score_buyers(events: DataFrame) -> DataFrame:
         .agg(
             F.max("event_time").alias("recency"),
             F.count_distinct("order_id").alias("frequency"),
-            to_cents(F.sum(line_value())).cast("double").alias("spend"),
+            as_double(to_cents(total(line_value()))).alias("spend"),
         )
     )
     measures = ["recency", "frequency", "spend"]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.clock import DAY, MINUTE, SECOND, utc_date
 from vitrine.functions.events import has, is_type, of_type
-from vitrine.functions.money import line_value, to_cents, total_or_zero
+from vitrine.functions.money import as_double, line_value, reaches, to_cents, total, total_or_zero
 from vitrine.operators.sliding import ALLOWED_LATENESS, Measures, SlidingWindows, window_totals, with_timestamp_bounds
 from vitrine.plans.trending import HOURLY_WINDOWS
 from vitrine.schema import ADD_TO_CART, PURCHASE
@@ -24,14 +24,14 @@ def cart_measures() -> Measures:
     return {
         "cidade": (F.max, F.col("city")),
         "itens_adicionados": (F.sum, of_type(ADD_TO_CART, F.lit(1))),
-        "valor_carrinho": (F.sum, of_type(ADD_TO_CART, line_value())),
+        "valor_carrinho": (total, of_type(ADD_TO_CART, line_value())),
         "bought": (F.max, F.col("event_type").eqNullSafe(PURCHASE)),
     }
 
 
 def alerting_carts(totals: DataFrame) -> DataFrame:
     """The totals that raise an alert: a known user, no purchase at all, and additions worth 200 or more."""
-    alerts = totals.where(has("user_id") & ~F.col("bought") & (F.col("valor_carrinho") >= ALERT_VALUE))
+    alerts = totals.where(has("user_id") & ~F.col("bought") & reaches("valor_carrinho", ALERT_VALUE))
     return alerts.drop("bought").withColumn("valor_carrinho", to_cents("valor_carrinho"))
 
 
@@ -58,7 +58,7 @@ def collapse_episodes(alerts: DataFrame, slide: int = CART_WINDOWS.slide) -> Dat
             F.timestamp_millis(F.min("window_end")).alias("first_window_end"),
             F.timestamp_millis(F.max("window_end")).alias("last_window_end"),
             F.count("*").alias("alerts"),
-            F.max("valor_carrinho").cast("double").alias("peak_value"),
+            F.max(as_double("valor_carrinho")).alias("peak_value"),
         )
         .drop("episode")
     )
@@ -101,8 +101,9 @@ def measure_recovery(alerts: DataFrame, events: DataFrame) -> DataFrame:
 def cart_alerts_history(spark: SparkSession, data_dir: str, windows: SlidingWindows = HOURLY_WINDOWS) -> DataFrame:
     """The cart alerts of every window of the cleaned history."""
     alerts = cart_alerts(read_history(spark, data_dir), windows)
+    value = as_double("valor_carrinho").alias("valor_carrinho")
     return with_timestamp_bounds(alerts).select(
-        "user_id", "window_start", "window_end", "cidade", "itens_adicionados", F.col("valor_carrinho").cast("double")
+        "user_id", "window_start", "window_end", "cidade", "itens_adicionados", value
     )
 
 

@@ -19,7 +19,7 @@ from vitrine.functions.events import (
     stamped,
     status_of,
 )
-from vitrine.functions.money import amount, total_or_zero
+from vitrine.functions.money import amount, total, total_or_zero
 from vitrine.operators.ranking import exact_quantiles
 from vitrine.operators.running import after, along_events, before
 from vitrine.schema import DELAYED, DELIVERED, DELIVERY_STAGES, DELIVERY_UPDATE, ORDER_TYPES, PURCHASE, SHIPPED
@@ -181,7 +181,7 @@ def backlog_by_day(events: DataFrame, days: Sequence[str]) -> DataFrame:
     spans = (
         states.where(has("first_day") & ~F.col("delivered"))
         .groupBy("since", "until", status_of("update").alias("status"))
-        .agg(F.count("*").alias("orders"), F.sum(amount("value")).alias("value"), F.min("first_day").alias("first_day"))
+        .agg(F.count("*").alias("orders"), total(amount("value")).alias("value"), F.min("first_day").alias("first_day"))
     )
     calendar = F.lit(list(days)).cast("array<string>")
     covered = F.filter(calendar, lambda day: (day >= F.col("since")) & (F.isnull("until") | (day < F.col("until"))))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.clock import SECOND, slot_number
 from vitrine.functions.events import has
+from vitrine.functions.money import as_double
 from vitrine.operators.running import before, with_running
 from vitrine.operators.sliding import ALLOWED_LATENESS, SlidingWindows, with_timestamp_bounds
 from vitrine.plans.cart_alerts import CART_FIELDS, cart_alerts
@@ -35,7 +36,7 @@ def compare_live_alerts(events: DataFrame, lateness: int = ALLOWED_LATENESS) ->
 
     def values(name: str, watermark: Column | None) -> DataFrame:
         alerts = cart_alerts(events, lateness=lateness, watermark=watermark)
-        return alerts.select("user_id", "window_end", F.col("valor_carrinho").cast("double").alias(name))
+        return alerts.select("user_id", "window_end", as_double("valor_carrinho").alias(name))
 
     live, complete = values("live_value", F.col("clock") - lateness), values("complete_value", None)
     finding = (

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.events import ever_delayed, has, is_sale, is_type, latest_update, of_type, status_of
-from vitrine.functions.money import amount, line_value, rounded_ratio, to_cents
+from vitrine.functions.money import amount, as_double, line_value, per_item, rounded_ratio, to_cents, total
 from vitrine.schema import ADD_TO_CART, DELIVERY_UPDATE, PURCHASE, VIEW
 
 
@@ -14,17 +14,17 @@ def revenue_by_category(events: DataFrame) -> DataFrame:
         events.where(is_sale())
         .groupBy("dt", "category")
         .agg(
-            to_cents(F.sum(line_value())).alias("revenue"),
+            to_cents(total(line_value())).alias("revenue"),
             F.sum("quantity").alias("items"),
             F.count_distinct("order_id").alias("orders"),
         )
     )
     return totals.select(
         F.col("category").alias("categoria"),
-        F.col("revenue").cast("double").alias("faturamento"),
+        as_double("revenue").alias("faturamento"),
         F.col("items").alias("itens_vendidos"),
         F.when(has("category"), F.col("orders")).alias("pedidos"),
-        rounded_ratio(F.col("revenue"), F.col("items"), 2).alias("ticket_medio_item"),
+        per_item("revenue", F.col("items")).alias("ticket_medio_item"),
         "dt",
     )
 
@@ -95,7 +95,7 @@ def deliveries_by_status(events: DataFrame) -> DataFrame:
         .groupBy("dt", "cidade", status_of("update").alias("status_atual"))
         .agg(
             F.count("*").alias("pedidos"),
-            to_cents(F.sum(amount("value"))).cast("double").alias("valor_total"),
+            as_double(to_cents(total(amount("value")))).alias("valor_total"),
             F.count_if("delayed").alias("pedidos_com_atraso"),
         )
     )

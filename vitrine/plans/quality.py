@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine.functions.events import first_missing_field, has, is_type, is_valid
-from vitrine.functions.money import amount, amounts_differ, line_value
+from vitrine.functions.money import amount, amounts_differ, as_double, line_value, total
 from vitrine.functions.text import folded, is_finished_file
 from vitrine.operators.cleaning import first_arrivals, standardise_text
 from vitrine.operators.json_lines import parse_events
@@ -98,19 +98,19 @@ def audit_master_data(events: DataFrame, products: DataFrame, shoppers: DataFram
 
 def check_order_totals(events: DataFrame) -> DataFrame:
     """The orders whose lines cannot be shown to add up to the stated total, each with the first problem found."""
-    lines_total, stated_total = F.sum(line_value()), F.max("order_total")
+    lines_total, stated_total = total(line_value()), F.max("order_total")
     finding = (
         F.when(F.bool_or(~has("price", "quantity")), "incomplete_line")
         .when(stated_total.isNull(), "no_total")
         .when(F.min("order_total") != stated_total, "conflicting_totals")
-        .when(amounts_differ(lines_total, F.max(amount("order_total"))), "mismatch")
+        .when(amounts_differ(lines_total, amount(stated_total)), "mismatch")
     )
     return (
         events.where(is_type(PURCHASE) & has("order_id"))
         .groupBy("order_id")
         .agg(
             F.count("*").alias("order_lines"),
-            lines_total.cast("double").alias("lines_total"),
+            as_double(lines_total).alias("lines_total"),
             stated_total.alias("stated_total"),
             finding.alias("finding"),
         )

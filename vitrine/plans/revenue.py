@@ -1,11 +1,13 @@
 """Revenue beyond the daily mart: up to the minute, with all subtotals, and by product."""
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.clock import utc_date
-from vitrine.functions.events import is_sale
-from vitrine.functions.money import line_value, to_cents, total_or_zero
+from vitrine.functions.events import has, is_sale
+from vitrine.functions.money import amount, as_double, is_under_percent, line_value, to_cents, total, total_or_zero
 from vitrine.operators.cleaning import first_arrivals, standardise_text
 from vitrine.schema import MESSAGE_PLACE, PURCHASE, REQUIRED_FIELDS
 from vitrine.sources.dataset import read_history, read_table
@@ -15,6 +17,8 @@ from vitrine.sources.topic import decode_messages
 CLASS_A_PERCENT = 80
 CLASS_B_PERCENT = 95
 
+CUBE_IDS = ("order_id", "user_id")
+
 
 def combine_revenue(raw_history: DataFrame, messages: DataFrame) -> DataFrame:
     """Revenue per event day and category from the history, plus the topic's events that it lacks.
@@ -44,16 +48,28 @@ def revenue_cube(events: DataFrame) -> DataFrame:
 
     ``summed_over`` adds 4 for ``dt``, 2 for ``city`` and 1 for ``category``, which tells a subtotal
     from a group whose city or category is missing.
+
+    The sales are first summed per order and per buyer in each day, city and category. Only these sums are
+    copied to the eight subsets, where plain counts then replace distinct ones.
     """
-    sales = events.where(is_sale()).withColumn("value", line_value())
-    cube = sales.cube("dt", "city", "category").agg(
-        F.grouping_id().cast("int").alias("summed_over"),
+    sales, cell = events.where(is_sale()), ["dt", "city", "category"]
+    member = F.explode(F.create_map(*(part for name in CUBE_IDS for part in (F.lit(name), F.col(name)))))
+    # Every sale stands once for its order and once for its buyer. The first also carries its figures.
+    first = F.col("kind") == CUBE_IDS[0]
+    members = sales.select(*cell, "price", "quantity", member.alias("kind", "id")).groupBy(*cell, "kind", "id")
+    finest = members.agg(
+        total(F.when(first, line_value())).alias("value"), F.sum(F.when(first, F.col("quantity"))).alias("units")
+    )
+    subsets = [["kind", "id", *subset] for size in range(len(cell) + 1) for subset in combinations(cell, size)]
+    per_member = finest.groupingSets(subsets, "kind", "id", *cell).agg(
+        F.grouping_id().cast("int").alias("summed_over"), total("value").alias("value"), F.sum("units").alias("units")
+    )
+    return per_member.groupBy("summed_over", *cell).agg(
         total_or_zero("value").alias("revenue"),
-        F.sum("quantity").alias("units"),
-        F.count_distinct("order_id").alias("orders"),
-        F.count_distinct("user_id").alias("buyers"),
+        F.sum("units").alias("units"),
+        F.count_if(first & has("id")).alias("orders"),
+        F.count_if(~first & has("id")).alias("buyers"),
     )
-    return cube.select("summed_over", "dt", "city", "category", "revenue", "units", "orders", "buyers")
 
 
 def classify_products(events: DataFrame, products: DataFrame) -> DataFrame:
@@ -64,25 +80,24 @@ def classify_products(events: DataFrame, products: DataFrame) -> DataFrame:
     sold = (
         events.where(is_sale() & (F.col("price") > 0) & (F.col("quantity") > 0))
         .groupBy("product_id")
-        .agg(to_cents(F.sum(line_value())).alias("revenue"))
+        .agg(to_cents(total(line_value())).alias("revenue"))
     )
-    revenue = F.coalesce("revenue", F.lit(0))
+    revenue = F.coalesce("revenue", to_cents(amount(F.lit(0.0))))
     category = Window.partitionBy("category")
-    ranked = category.orderBy(revenue.desc(), "product_id")
-    running, total = F.sum(revenue).over(ranked), F.sum(revenue).over(category)
-    percent_before = (running - revenue) * 100
+    ranked = category.orderBy(as_double(revenue).desc(), "product_id")
+    better, whole = total(revenue, ranked.rowsBetween(Window.unboundedPreceding, -1)), total(revenue, category)
     revenue_class = (
-        F.when(revenue == 0, "unsold")
-        .when(percent_before < total * CLASS_A_PERCENT, "A")
-        .when(percent_before < total * CLASS_B_PERCENT, "B")
-        .otherwise("C")
+        F.when(as_double(revenue) == 0, "unsold")
+        .when(~is_under_percent(better, whole, CLASS_B_PERCENT), "C")
+        .when(~is_under_percent(better, whole, CLASS_A_PERCENT), "B")
+        .otherwise("A")
     )
     return products.join(sold, "product_id", "left").select(
         "product_id",
         "category",
-        revenue.cast("double").alias("revenue"),
+        as_double(revenue).alias("revenue"),
         F.row_number().over(ranked).alias("position"),
-        F.try_divide(running.cast("double"), total.cast("double")).alias("running_share"),
+        F.try_divide(as_double(total(revenue, ranked)), as_double(whole)).alias("running_share"),
         revenue_class.alias("revenue_class"),
     )
 

@@ -2,9 +2,10 @@
 
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from contextlib import ExitStack
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine import storage
@@ -12,14 +13,36 @@ from vitrine import storage
 SUCCESS_MARKER = "_SUCCESS"
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 MAX_FILES_PER_TASK = 16
+# Readers drop this mark where it opens a text file, so a file whose first line starts with one is given two.
+BYTE_ORDER_MARK = "\ufeff"
 
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """Names a micro-batch. A batch that is run again after a failure has the same name."""
+    """Names a micro-batch. A batch that is run again after a failure has the same name.
+
+    What is put on ``once_done`` runs when the batch ends, and what is on ``once_committed`` when the next begins.
+    """
 
     query_id: str
     number: int
+    once_done: ExitStack = field(default_factory=ExitStack, compare=False)
+    once_committed: ExitStack = field(default_factory=ExitStack, compare=False)
+
+    def previous(self) -> "MicroBatch":
+        """The name of the batch before."""
+        return MicroBatch(self.query_id, self.number - 1)
+
+    def cached(self, rows: DataFrame) -> DataFrame:
+        """``rows``, computed now and kept until the batch ends. Every task runs, and so gets to save its state."""
+        self.once_done.callback(rows.persist().unpersist)
+        rows.count()
+        return rows
+
+
+def place_in_task() -> Column:
+    """How many rows a task has had before this one, which are counted in the lower 33 bits of Spark's row ids."""
+    return F.monotonically_increasing_id() % 2**33
 
 
 def append_once(
@@ -32,6 +55,8 @@ def append_once(
     """
     spark = rows.sparkSession
     staging = f"{folder}/_staging/{batch.query_id}/{batch.number}"
+    if not storage.exists(spark, staging):
+        batch.once_committed.callback(storage.remove_own, spark, staging)
     complete = storage.list_matches(spark, staging, f"*/{SUCCESS_MARKER}")
     if complete:
         attempt = f"{staging}/{complete[0].split('/')[0]}"
@@ -39,19 +64,30 @@ def append_once(
         attempt = f"{staging}/{uuid.uuid4().hex}"
         rows.write.format(file_format).options(**MARK_SUCCESS).partitionBy(*partition_by).save(attempt)
     for name in storage.list_matches(spark, attempt, "*=*/" * len(partition_by) + "part-*"):
-        storage.move(spark, f"{attempt}/{name}", f"{folder}/{name}")
+        written, target, mark = f"{attempt}/{name}", f"{folder}/{name}", BYTE_ORDER_MARK.encode()
+        if file_format != "text" or not storage.starts_with(spark, written, mark):
+            storage.move(spark, written, target)
+        elif not storage.exists(spark, target):
+            storage.write_file(spark, target, mark, followed_by=written)
+
+
+def batch_folder(folder: str, batch: MicroBatch) -> str:
+    """Where :func:`append_whole` puts a micro-batch."""
+    return f"{folder}/{batch.query_id}-{batch.number}"
 
 
-def append_whole(rows: DataFrame, folder: str, batch: MicroBatch) -> None:
-    """Add a micro-batch to ``folder`` exactly once, as a subfolder of Parquet files that appear together.
+def append_whole(rows: DataFrame, folder: str, batch: MicroBatch) -> bool:
+    """Add a micro-batch to ``folder`` as a subfolder of Parquet files that appear together; False if it was there.
 
     The storage must be able to rename a folder in one step, as HDFS and local disks can.
     """
-    spark, target = rows.sparkSession, f"{folder}/{batch.query_id}-{batch.number}"
-    if not storage.exists(spark, target):
-        attempt = f"{folder}/_staging/{uuid.uuid4().hex}"
-        rows.write.parquet(attempt)
-        storage.move(spark, attempt, target)
+    spark, target = rows.sparkSession, batch_folder(folder, batch)
+    if storage.exists(spark, target):
+        return False
+    attempt = f"{folder}/_staging/{uuid.uuid4().hex}"
+    rows.write.parquet(attempt)
+    storage.move(spark, attempt, target)
+    return True
 
 
 def for_day_folders(rows: DataFrame, column: str, day_count: int) -> DataFrame:
@@ -68,10 +104,17 @@ def as_text(lines: DataFrame, *folders: str) -> DataFrame:
 
     Lines that start with a byte order mark go last, because readers drop a mark that opens a file.
     """
-    return lines.select("line", *folders).sortWithinPartitions(*folders, F.col("line").startswith("\ufeff"))
+    return lines.select("line", *folders).sortWithinPartitions(*folders, F.col("line").startswith(BYTE_ORDER_MARK))
 
 
 def replace_day_folders(lines: DataFrame, folder: str) -> None:
-    """Write ``line`` as UTF-8 text in one folder per ``dt``. A day's older files go only once all are written."""
-    writer = as_text(lines, "dt").write.partitionBy("dt")
+    """Write ``line`` as UTF-8 text in one folder per ``dt``. A day's older files go only once all are written.
+
+    Each partition of ``lines`` must hold a single day, and becomes one file.
+    """
+    line = F.col("line")
+    opens_with_mark = (F.col("place") == 0) & line.startswith(BYTE_ORDER_MARK)
+    protected = F.when(opens_with_mark, F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line)
+    in_order = lines.withColumn("place", place_in_task()).sortWithinPartitions("dt", "place")
+    writer = in_order.select(protected.alias("line"), "dt").write.partitionBy("dt")
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(folder)

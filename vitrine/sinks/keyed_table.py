@@ -1,25 +1,32 @@
 """Parquet tables with upserts by key."""
 
-import time
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+import json
+import uuid
+from bisect import bisect_left
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine import storage
+from vitrine.operators.lookup import Dimension
 from vitrine.operators.running import Aggregate
-from vitrine.sinks.files import MARK_SUCCESS, SUCCESS_MARKER
+
+# So many folders of the same age are merged into one.
+MERGE_WIDTH = 4
+VERSIONS = {"first_version": F.min, "version": F.max}
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table in which readers see one row per ``key``.
 
-    An upsert adds a folder with only its own rows, so its cost does not grow with the table, and it
-    counts only once it is complete. Readers take the latest write of each key, which makes it harmless
-    to repeat an upsert. ``merge`` names columns whose writes are combined by an aggregate instead; it
-    must not mind repeats either, like ``min`` and ``max``.
+    An upsert writes a folder with only its own rows, and then a numbered note that lists the folders to read.
+    Folders are merged as they pile up, so that a million upserts leave thirty of them at most, and the table's
+    own folder is never listed. Readers take the latest write of each key, which makes it harmless to repeat
+    an upsert. ``merge`` names columns whose writes are combined by an aggregate instead; it must not mind
+    repeats either, like ``min`` and ``max``.
     """
 
     spark: SparkSession
@@ -27,61 +34,111 @@ class KeyedTable:
     schema: str
     key: Sequence[str]
     merge: Mapping[str, Aggregate] = field(default_factory=dict)
+    read_version: int | None = None
 
     def create(self) -> None:
         """Create the table if absent."""
         storage.make_folder(self.spark, self.path)
 
     def version(self) -> int:
-        """The number of the latest write, which rises with every upsert; 0 before the first."""
-        return max((int(folder.split("-")[0]) for folder in self._folders()), default=0)
+        """The number of the latest note, which rises with every upsert; 0 before the first."""
+
+        def is_unwritten(version: int) -> bool:
+            return not storage.exists(self.spark, self._note(version))
+
+        beyond = 1
+        while not is_unwritten(beyond):
+            beyond *= 16
+        return bisect_left(range(1, beyond), True, key=is_unwritten)
+
+    def as_of_now(self) -> "KeyedTable":
+        """This table for reading only, with the same rows in every read whatever is written meanwhile."""
+        return replace(self, read_version=self.version()) if self.read_version is None else self
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert ``rows``, which hold each key at most once, replacing stored rows with the same key."""
-        version = max(time.time_ns() // 1000, self.version() + 1)
-        self._write(rows.withColumn("version", F.lit(version)), f"{version:019d}-changes")
+        ages = self._add(rows.withColumns(dict.fromkeys(VERSIONS, F.lit(self.version() + 1))), age=0)
+        age = 0
+        while len(peers := [folder for folder in ages if ages[folder] == age]) >= MERGE_WIDTH:
+            age += 1
+            ages = self._merge(peers, age)
 
     def writes(self) -> DataFrame:
-        """All rows written since the last compaction, replaced ones included, each with its ``version``."""
-        return self._scan(self._folders())
+        """The rows of all current folders, also those that a later one replaces, each with its ``version``."""
+        return self._scan(self._folders()).drop("first_version")
 
-    def read(self) -> DataFrame:
-        """The current rows. Filters on the key reach the files, which are sorted by it."""
-        return self._current(self._folders()).drop("version")
+    def read(self, with_versions: bool = False) -> DataFrame:
+        """The current rows, if asked with the ``first_version`` and the last ``version`` that wrote each.
 
-    def compact(self) -> list[str]:
-        """Rewrite the current rows as one snapshot, so that reads open few files and need no shuffle.
+        Filters on the key reach the files, which are sorted by it.
+        """
+        folders = self._folders()
+        rows = self._scan(folders) if len(folders) < 2 else self._latest(self._scan(folders))
+        return rows if with_versions else rows.drop(*VERSIONS)
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The current rows that have the key of one of ``rows``. They are picked before any are shuffled."""
+        wanted = Dimension(rows.select(*self.key).distinct(), self.key)
+        stored = self._scan([] if wanted.is_empty else self._folders())
+        return self._latest(wanted.listed_among(stored)).drop(*VERSIONS)
+
+    def first_rows(self, count: int, descending: bool = False) -> DataFrame:
+        """The current rows with the ``count`` smallest or greatest keys, without a shuffle.
 
-        Returns the folders that the snapshot replaces; they may be expired once running reads have
-        ended. One writer may keep upserting meanwhile, but not two.
+        The keys of a young folder bound those that are wanted, so the scan skips most of the old, large ones.
         """
+        folders, leading = self._folders(), F.col(self.key[0])
+        order = [F.desc(name) if descending else F.asc(name) for name in self.key]
+        rows = self._scan(folders)
+        for folder in sorted(reversed(folders), key=folders.get)[:-1]:
+            keys = self._scan([folder]).orderBy(*order).select(leading).head(count)
+            if len(keys) == count > 0:
+                rows = rows.where(leading >= keys[-1][0] if descending else leading <= keys[-1][0])
+                break
+        if len(folders) > 1:
+            rows = self._latest(rows.orderBy(*order).limit(count * len(folders)))
+        return rows.orderBy(*order).limit(count).drop(*VERSIONS)
+
+    def compact(self) -> list[str]:
+        """Merge all current folders into one, so that reads need no shuffle. Returns those that it replaces."""
         folders = self._folders()
         if len(folders) < 2:
             return []
-        version = folders[-1].split("-")[0]
-        self._write(self._current(folders).repartitionByRange(*self.key), f"{version}-snapshot-{time.time_ns()}")
+        self._merge(list(folders), max(folders.values()))
         return [f"{self.path}/{folder}" for folder in folders]
 
-    def _folders(self) -> list[str]:
-        """The complete folders from the latest snapshot on, oldest first."""
-        markers = storage.list_matches(self.spark, self.path, f"*/{SUCCESS_MARKER}")
-        folders = [marker.split("/")[0] for marker in markers]
-        snapshots = [index for index, folder in enumerate(folders) if "-snapshot-" in folder]
-        return folders[max(snapshots, default=0) :]
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        paths = [storage.escape_glob(f"{self.path}/{folder}") for folder in folders]
-        return self.spark.read.schema(f"{self.schema}, version bigint").parquet(*paths)
+    def unused_folders(self) -> list[str]:
+        """The folders that no new reader opens. They may be expired once running reads and writes have ended."""
+        stored = storage.list_matches(self.spark, self.path, "rows/*")
+        return [f"{self.path}/{folder}" for folder in sorted(set(stored).difference(self._folders()))]
 
-    def _current(self, folders: Sequence[str]) -> DataFrame:
-        rows = self._scan(folders)
-        if len(folders) < 2:
-            return rows
-        return rows.groupBy(*self.key).agg(*(self._merged(name) for name in rows.columns if name not in self.key))
+    def _note(self, version: int) -> str:
+        return f"{self.path}/versions/{version}.json"
 
-    def _merged(self, name: str) -> Column:
-        return (self.merge[name](name) if name in self.merge else F.max_by(name, "version")).alias(name)
+    def _folders(self, version: int | None = None) -> dict[str, int]:
+        """The folders of a version, by default the one to read, with their ages: how often they were merged."""
+        version = self.as_of_now().read_version if version is None else version
+        return json.loads(storage.read_note(self.spark, self._note(version))) if version else {}
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        conforming = rows.to(self._scan([]).schema).sortWithinPartitions(*self.key)
-        conforming.write.options(**MARK_SUCCESS).parquet(f"{self.path}/{folder}")
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        paths = [storage.escape_glob(f"{self.path}/{folder}") for folder in folders]
+        return self.spark.read.schema(f"{self.schema}, first_version bigint, version bigint").parquet(*paths)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        def merged(name: str) -> Column:
+            aggregate = {**self.merge, **VERSIONS}.get(name)
+            return (aggregate(name) if aggregate else F.max_by(name, "version")).alias(name)
+
+        return rows.groupBy(*self.key).agg(*(merged(name) for name in rows.columns if name not in self.key))
+
+    def _merge(self, folders: Sequence[str], age: int) -> dict[str, int]:
+        return self._add(self._latest(self._scan(folders).repartitionByRange(*self.key)), age, replacing=folders)
+
+    def _add(self, rows: DataFrame, age: int, replacing: Sequence[str] = ()) -> dict[str, int]:
+        """Write a folder, and only then look up the latest note and follow it with one that has the folder."""
+        folder = f"rows/{uuid.uuid4().hex}"
+        rows.to(self._scan([]).schema).sortWithinPartitions(*self.key).write.parquet(f"{self.path}/{folder}")
+        version = self.version()
+        ages = {name: older for name, older in self._folders(version).items() if name not in replacing} | {folder: age}
+        storage.write_note(self.spark, self._note(version + 1), json.dumps(ages))
+        return ages

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine import storage
@@ -34,7 +34,8 @@ TABLE_COLUMNS = {
 FILE_ORDER = {"eventos_limpos": ("event_type",)}
 
 
-def _sql_string(text: str) -> str:
+def sql_string(text: str) -> str:
+    """A text as a literal of Spark SQL."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
@@ -64,10 +65,10 @@ class Warehouse:
         location = storage.full_path(self.spark, self.location)
         folder = f"{location}/{name}"
         storage.make_folder(self.spark, folder)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_sql_string(location)}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {sql_string(location)}")
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table} ({TABLE_COLUMNS[name]}, dt string) USING parquet "
-            f"PARTITIONED BY (dt) LOCATION {_sql_string(folder)}"
+            f"PARTITIONED BY (dt) LOCATION {sql_string(folder)}"
         )
         if storage.list_matches(self.spark, folder, "dt=*"):
             self.spark.catalog.recoverPartitions(table)
@@ -93,21 +94,19 @@ class Warehouse:
         """
         table = self.create(name)
         stored = {row.partition.removeprefix("dt=") for row in self.spark.sql(f"SHOW PARTITIONS {table}").collect()}
-        reloaded = sorted(stored.intersection(days))
-        earlier = self._file_marks(name, reloaded)
+        earlier = {day: self._files(name, day) for day in stored.intersection(days)}
         rows = rows.where(F.col("dt").isin(list(days))).select(*self.spark.table(table).columns)
         ordered = for_day_folders(rows, "dt", len(days)).sortWithinPartitions("dt", *FILE_ORDER.get(name, ()))
         # The mode is part of the statement. Left to the table or the session, it might erase all other days.
         insert = f"INSERT OVERWRITE {table} WITH (partitionOverwriteMode = 'dynamic') SELECT * FROM {{rows}}"
         self.spark.sql(insert, rows=ordered)
-        for unchanged in earlier & self._file_marks(name, reloaded):
-            self._empty_day(table, date.fromisoformat(unchanged.dt))
-
-    def _file_marks(self, name: str, days: Sequence[str]) -> set[Row]:
-        """Each of ``days`` that has rows, with a number that changes when it is written: file names are unique."""
-        if not days:
-            return set()
-        return set(self.read(name, days).groupBy("dt").agg(F.max(F.xxhash64("_metadata.file_name"))).collect())
+        for day, files in earlier.items():
+            if files and files == self._files(name, day):
+                self._empty_day(table, date.fromisoformat(day))
+
+    def _files(self, name: str, day: str) -> set[str]:
+        """The files of a day, from a listing. Every write gives its files new names."""
+        return set(self.read(name, [day]).inputFiles())
 
     def _empty_day(self, table: str, day: date) -> None:
         nulls = ", ".join("NULL" for name in self.spark.table(table).columns if name != "dt")

@@ -1,18 +1,24 @@
-"""A Spark data source that follows text logs while they grow.
+"""A Spark data source that follows text logs while they grow and are rotated.
 
 Spark's own file source reads a file once and never sees what is appended later. Here the position
 of the stream is the size of every log, so the checkpoint remembers how far each one has been read.
 A line belongs to the byte range that holds its line break. A half-written line is therefore left for
 a later batch, and a long stretch of one log can be cut anywhere and read by many tasks.
 
-Logs may only grow. Rotate by starting a file under a new name, and remove old files once read.
+A log is known by its inode, where the storage has any, and by a checksum of the first and last bytes read,
+not by its name. So a log that was renamed or copied aside, to a name like ``shop.log.1`` or ``shop.log-0522``, is
+finished under that name, and its successor is read from the start. Compress or remove a log only once it is read.
 """
 
+import os
+import posixpath
 import time
+import zlib
 from collections.abc import Iterator, Mapping
+from contextlib import suppress
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
-from os.path import abspath
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,15 +30,26 @@ from vitrine.session import ship_with_tasks
 
 RANGE_BYTES = 32 * 2**20
 LOOKBACK_BYTES = 64 * 2**10
+CHECKED_BYTES = 2**10
+COMPRESSED = (".bz2", ".gz", ".xz", ".zip", ".zst")
 
 ship_with_tasks(__name__)
 
 
+class Log(NamedTuple):
+    """A log as it was seen at one time."""
+
+    name: str
+    inode: int | None
+    size: int
+    checksum: int
+
+
 @dataclass
 class ByteRange(InputPartition):
     """The work of one task: the lines of a log that end from ``start`` up to, but not at, ``end``."""
 
-    log_file: str
+    log: Log
     start: int
     end: int
     seen_at_micros: int
@@ -49,75 +66,132 @@ def _line_start(log: pa.NativeFile, position: int) -> int:
     return 0
 
 
+def _checksum(file: pa.NativeFile, size: int) -> int:
+    checked = min(size, CHECKED_BYTES)
+    return zlib.crc32(file.read_at(checked, 0) + file.read_at(checked, size - checked))
+
+
+def _begins_with(file: pa.NativeFile, log: Log) -> bool:
+    return file.size() >= log.size and _checksum(file, log.size) == log.checksum
+
+
 class _LogFolder:
     """Listing and reading, shared by the batch and the stream reader."""
 
     def __init__(self, options: Mapping[str, str]):
         path = options["path"]
-        self._files, self._folder = fs.FileSystem.from_uri(path if ":/" in path else abspath(path))
-        self._pattern = options.get("pattern", "*")
+        self._files, self._folder = fs.FileSystem.from_uri(path if ":/" in path else os.path.abspath(path))
+        self._patterns = [options.get("pattern", "*") + suffix for suffix in ("", "[-._]*")]
         self._range_bytes = int(options.get("rangeBytes", RANGE_BYTES))
+        self._now_micros = options.get("nowMicros")
 
     def position(self) -> dict:
-        """The present size of every log. The time is part of it, so a repeated batch keeps its arrival day."""
-        entries = self._files.get_file_info(fs.FileSelector(self._folder, recursive=True))
-        sizes = {
-            entry.path.removeprefix(self._folder).lstrip("/"): entry.size
-            for entry in entries
-            if entry.is_file and fnmatchcase(entry.base_name, self._pattern)
-        }
-        return {"sizes": dict(sorted(sizes.items())), "seen_at_micros": time.time_ns() // 1000}
-
-    def ranges(self, read_so_far: Mapping[str, int], end: dict) -> list[ByteRange]:
-        ranges = []
-        for log_file, size in end["sizes"].items():
-            first = read_so_far.get(log_file, 0)
-            if size < first:
-                raise OSError(f"log {log_file} shrank from {first} to {size} bytes")
-            for start in range(first, size, self._range_bytes):
-                ranges.append(ByteRange(log_file, start, min(start + self._range_bytes, size), end["seen_at_micros"]))
-        return ranges
+        """Every log as it is now. The time is part of the position, so a repeated batch keeps its arrival day."""
+        for attempts_left in (2, 1, 0):
+            try:
+                logs = [self._look_at(name) for name in self._names()]
+                return {"logs": logs, "seen_at_micros": int(self._now_micros or time.time_ns() // 1000)}
+            except FileNotFoundError:  # A log was rotated between listing and opening.
+                if not attempts_left:
+                    raise
+
+    def ranges(self, start: dict, end: dict) -> list[ByteRange]:
+        earlier, later = ([Log(*log) for log in position["logs"]] for position in (start, end))
+        read_so_far = self._bytes_read(earlier, later)
+        return [
+            ByteRange(log, first, min(first + self._range_bytes, log.size), end["seen_at_micros"])
+            for log in later
+            for first in range(read_so_far.get(log, 0), log.size, self._range_bytes)
+        ]
 
     def read(self, partition: ByteRange | None) -> Iterator[pa.RecordBatch]:
         if partition is None:
             return
-        with self._files.open_input_file(f"{self._folder}/{partition.log_file}") as log:
+        with self._open(partition.log) as log:
             start = _line_start(log, partition.start)
             *lines, _unfinished = log.read_at(partition.end - start, start).split(b"\n")
         lengths = np.array([len(line) + 1 for line in lines], dtype=np.int64)
         yield pa.record_batch(
             {
-                "log_file": pa.repeat(partition.log_file, len(lines)),
+                "log_file": pa.repeat(partition.log.name, len(lines)),
                 "byte_offset": start + lengths.cumsum() - lengths,
                 "received_at": pa.repeat(pa.scalar(partition.seen_at_micros, pa.timestamp("us", "UTC")), len(lines)),
                 "line": pa.array([line.decode(errors="replace") for line in lines], pa.string()),
             }
         )
 
+    def _bytes_read(self, earlier: list[Log], later: list[Log]) -> dict[Log, int]:
+        """How much of each later log was read as an earlier one, which is continued by one log at most."""
+        read = {log: log.size for log in set(earlier).intersection(later)}
+        for old in sorted(set(earlier).difference(later), key=lambda log: (-log.size, log.name)):
+            grown = [log for log in later if log not in read and log.size >= old.size]
+            same_file = [log for log in grown if log.inode == old.inode and (log.inode or log.name == old.name)]
+            beside = [log for log in grown if log.name != old.name and _same_folder(log.name, old.name)]
+            for log in (*same_file, *beside) if old.size else ():
+                with self._open(log) as file:
+                    if _begins_with(file, old):
+                        read[log] = old.size
+                        break
+        return read
+
+    def _names(self) -> list[str]:
+        entries = self._files.get_file_info(fs.FileSelector(self._folder, recursive=True))
+        plain = (entry for entry in entries if entry.is_file and not entry.path.endswith(COMPRESSED))
+        logs = (entry for entry in plain if any(fnmatchcase(entry.base_name, pattern) for pattern in self._patterns))
+        return sorted(entry.path.removeprefix(self._folder).lstrip("/") for entry in logs)
+
+    def _look_at(self, name: str) -> Log:
+        with self._files.open_input_file(f"{self._folder}/{name}") as file:
+            size = file.size()
+            return Log(name, self._inode(name), size, _checksum(file, size))
+
+    def _inode(self, name: str) -> int | None:
+        return os.stat(f"{self._folder}/{name}").st_ino if isinstance(self._files, fs.LocalFileSystem) else None
+
+    def _open(self, log: Log) -> pa.NativeFile:
+        """The file that has the content of ``log``, which may have been rotated since it was seen."""
+
+        def places() -> Iterator[tuple[str, bool]]:
+            yield log.name, False
+            beside = [name for name in self._names() if _same_folder(name, log.name)]
+            yield from ((name, copy_will_do) for copy_will_do in (False, True) for name in beside)
+
+        for name, copy_will_do in places():
+            with suppress(FileNotFoundError):
+                file = self._files.open_input_file(f"{self._folder}/{name}")
+                if (copy_will_do or self._inode(name) == log.inode) and _begins_with(file, log):
+                    return file
+                file.close()
+        raise OSError(f"log {log.name} was removed or cut short before it was read")
+
+
+def _same_folder(one: str, other: str) -> bool:
+    return posixpath.dirname(one) == posixpath.dirname(other)
+
 
 class _BatchReader(_LogFolder, DataSourceReader):
     def partitions(self) -> list[ByteRange]:
-        return self.ranges({}, self.position())
+        return self.ranges({"logs": []}, self.position())
 
 
 class _StreamReader(_LogFolder, DataSourceStreamReader):
     _latest: dict | None = None
 
     def initialOffset(self) -> dict:
-        return {"sizes": {}}
+        return {"logs": []}
 
     def latestOffset(self) -> dict:
         now = self.position()
-        if self._latest is None or now["sizes"] != self._latest["sizes"]:
+        if self._latest is None or now["logs"] != self._latest["logs"]:
             self._latest = now
         return self._latest
 
     def partitions(self, start: dict, end: dict) -> list[ByteRange]:
-        return self.ranges(start["sizes"], end)
+        return self.ranges(start, end)
 
 
 class FollowedLogs(DataSource):
-    """Options: the folder as ``path``, a file name ``pattern``, and ``rangeBytes`` per task."""
+    """Options: the folder as ``path``, a file name ``pattern``, ``rangeBytes`` per task, and a fixed ``nowMicros``."""
 
     @classmethod
     def name(cls) -> str:

@@ -1,6 +1,7 @@
 """The shop's logs as rows of ``log_file``, ``byte_offset``, ``received_at`` and ``line``."""
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -28,12 +29,16 @@ class CollectedLogs:
 
 @dataclass(frozen=True)
 class GrowingLogs:
-    """Text logs under a shared ``folder`` that the shop keeps appending to, with names like ``pattern``."""
+    """Text logs under a shared ``folder`` that the shop keeps appending to, with names like ``pattern``.
+
+    Rotated logs are followed too. Lines count as received when they are read, or at ``now`` if that is given.
+    """
 
     spark: SparkSession
     folder: str
     pattern: str = "*.log"
     range_bytes: int = RANGE_BYTES
+    now: datetime | None = None
 
     def read(self) -> DataFrame:
         """All complete lines written so far."""
@@ -45,7 +50,8 @@ class GrowingLogs:
 
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         self.spark.dataSource.register(FollowedLogs)
-        return reader.load(self.folder, FollowedLogs.name(), pattern=self.pattern, rangeBytes=self.range_bytes)
+        clock = {"nowMicros": round(self.now.timestamp() * 10**6)} if self.now else {}
+        return reader.load(self.folder, FollowedLogs.name(), pattern=self.pattern, rangeBytes=self.range_bytes, **clock)
 
 
 LogSource = CollectedLogs | GrowingLogs

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitrine import storage
-from vitrine.functions.text import is_blank, is_finished_file
+from vitrine.functions.text import file_state, is_blank, is_finished_file
 from vitrine.operators.json_lines import parse_events
 from vitrine.operators.running import with_position
 from vitrine.schema import EVENT_FIELDS
@@ -17,10 +17,14 @@ BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, co
 
 @dataclass(frozen=True)
 class RawFiles:
-    """The day folders under ``path``. Files whose name starts with ``_`` or ``.`` are not read."""
+    """The day folders under ``path``. Files whose name starts with ``_`` or ``.`` are not read.
+
+    ``compacted_path`` may name a folder that has some of the days again, in fewer files.
+    """
 
     spark: SparkSession
     path: str
+    compacted_path: str | None = None
 
     def days(self) -> list[str]:
         """The days that have a folder."""
@@ -31,6 +35,24 @@ class RawFiles:
         listed = self._read(days, "binaryFile", BINARY_FILE_SCHEMA)
         return listed.select("dt", "_metadata.file_name", F.col("length").alias("bytes"))
 
+    def inventory(self, days: Sequence[str]) -> DataFrame:
+        """Per day and ``state`` of file, the ``files`` and their ``bytes``, also of those that Spark's readers hide."""
+        sizes = ((day, storage.file_sizes(self.spark, f"{self.path}/dt={day}", "[_.]*")) for day in days)
+        skipped = [(day, *file) for day, files in sizes for file in files.items()]
+        listed = self.files(days).union(self.spark.createDataFrame(skipped, "dt string, file_name string, bytes long"))
+        totals = [F.count("*").alias("files"), F.sum("bytes").alias("bytes")]
+        return listed.groupBy("dt", file_state().alias("state")).agg(*totals)
+
+    def lines_in_bulk(self, days: Sequence[str]) -> DataFrame:
+        """``dt`` and ``line`` of the given days, from the compacted files of those that have not grown since."""
+        compacted = RawFiles(self.spark, self.compacted_path or self.path)
+        current = sorted(set(days).intersection(compacted.days())) if self.compacted_path else []
+        if current:
+            sizes = (files.files(current).groupBy("dt").sum("bytes") for files in (self, compacted))
+            current = [day.dt for day in DataFrame.intersect(*sizes).collect()]
+        lines = self.lines([day for day in days if day not in current])
+        return (lines.union(compacted.lines(current)) if current else lines).drop("file_name")
+
     def lines(self, days: Sequence[str]) -> DataFrame:
         """``dt``, ``file_name`` and ``line`` of the given days, without listing any other folder.
 

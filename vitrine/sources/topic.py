@@ -5,7 +5,7 @@ Both kinds give rows of ``partition_no``, ``offset_no``, ``appended_at`` and ``p
 
 import json
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from vitrine.functions.clock import DAY
 from vitrine.functions.literals import looked_up
 from vitrine.operators.json_lines import parse_events
 from vitrine.schema import EVENT_FIELDS, MESSAGE_SCHEMA
-from vitrine.sinks.files import MicroBatch, append_whole
+from vitrine.sinks.files import MicroBatch, append_whole, batch_folder, place_in_task
 
 # Partition -> offset. As a start or an end, the offset is included; unnamed partitions have no bound.
 Offsets = Mapping[int, int]
@@ -25,8 +25,8 @@ Start = Offsets | Literal["latest"] | None
 # Spark's timestamps reach about 292,000 years from 1970; the rest is room for window and timer ends.
 FARTHEST_TIME = 250_000 * 365 * DAY
 
-# monotonically_increasing_id counts the rows of a task in its lower 33 bits.
-OFFSETS_PER_BATCH = 2**33
+# In each batch of a folder topic: the offsets at which all partitions stood before it.
+STARTS_NOTE = "_starts.json"
 
 
 def _within(messages: DataFrame, start: Offsets | None, end: Offsets | None) -> DataFrame:
@@ -44,11 +44,19 @@ def offset_ranges(messages: DataFrame) -> dict[int, tuple[int, int]]:
     return {partition: (lowest, highest) for partition, lowest, highest in ranges.collect()}
 
 
+def _offsets_after(messages: DataFrame) -> dict[int, int]:
+    return {partition: highest + 1 for partition, (_, highest) in offset_ranges(messages).items()}
+
+
+def _noted_offsets(spark: SparkSession, note: str) -> dict[int, int]:
+    return {int(partition): offset for partition, offset in json.loads(storage.read_note(spark, note)).items()}
+
+
 @dataclass(frozen=True)
 class FolderTopic:
     """A topic kept as Parquet files, for installations without a broker.
 
-    It takes one producer. Offsets rise within a partition, with gaps. Streams list the folder in every
+    It takes one producer. Offsets count up from 0 in each partition. Streams list the folder in every
     batch, so its old subfolders should be expired, as a broker would expire old messages.
     """
 
@@ -73,32 +81,44 @@ class FolderTopic:
         """The start that skips today's content. It is noted in ``checkpoint``, so a restart skips no more."""
         note = f"{checkpoint}/start_offsets.json"
         if not storage.exists(self.spark, note):
-            start = {partition: highest + 1 for partition, (_, highest) in offset_ranges(self.read()).items()}
-            storage.write_note(self.spark, note, json.dumps(start))
-        return {int(partition): offset for partition, offset in json.loads(storage.read_note(self.spark, note)).items()}
+            storage.write_note(self.spark, note, json.dumps(_offsets_after(self.read())))
+        return _noted_offsets(self.spark, note)
 
     def publish(self, lines: DataFrame, batch: MicroBatch) -> None:
         """Append the ``line`` column of a micro-batch, exactly once. Each task writes one partition.
 
         The partitions appear together, or a stream that saw only some would drop the others as late.
         """
-        position = F.monotonically_increasing_id() % OFFSETS_PER_BATCH
-        messages = lines.select(
-            F.spark_partition_id().cast("bigint").alias("partition_no"),
-            (position + batch.number * OFFSETS_PER_BATCH).alias("offset_no"),
+        starts = self._next_offsets(batch)
+        messages = lines.withColumn("partition_no", F.spark_partition_id().cast("bigint")).select(
+            "partition_no",
+            (place_in_task() + F.coalesce(looked_up("partition_no", {0: 0} | starts), F.lit(0))).alias("offset_no"),
             F.current_timestamp().alias("appended_at"),
             F.col("line").alias("payload"),
         )
-        append_whole(messages, self.path, batch)
+        if append_whole(messages, self.path, batch):
+            storage.write_note(self.spark, f"{batch_folder(self.path, batch)}/{STARTS_NOTE}", json.dumps(starts))
+
+    def _next_offsets(self, batch: MicroBatch) -> dict[int, int]:
+        """Where each partition goes on. Only if the batch before has left no note is the whole topic read."""
+        previous = batch_folder(self.path, batch.previous())
+        if not storage.exists(self.spark, f"{previous}/{STARTS_NOTE}"):
+            return _offsets_after(self.read())
+        earlier_starts = _noted_offsets(self.spark, f"{previous}/{STARTS_NOTE}")
+        return earlier_starts | _offsets_after(FolderTopic(self.spark, previous).read())
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. The application needs Spark's ``spark-sql-kafka-0-10`` package."""
+    """A Kafka topic. The application needs Spark's ``spark-sql-kafka-0-10`` package.
+
+    ``options`` go to the connector as they are, like ``minPartitions``, ``kafka.group.id`` or ``kafka.acks``.
+    """
 
     spark: SparkSession
     bootstrap_servers: str
     name: str = "eventos"
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def create(self) -> None:
         """Nothing to do: a Kafka topic is created by its administrator or on first use."""
@@ -118,24 +138,31 @@ class KafkaTopic:
 
     def publish(self, lines: DataFrame, batch: MicroBatch) -> None:
         """Send the ``line`` column of a micro-batch. Kafka delivery is at least once: a retry may repeat lines."""
-        options = {"kafka.bootstrap.servers": self.bootstrap_servers, "topic": self.name, "kafka.linger.ms": "10"}
-        lines.select(F.col("line").alias("value")).write.format("kafka").options(**options).mode("append").save()
+        records = lines.select(F.col("line").alias("value"))
+        records.write.format("kafka").options(**self.write_options()).mode("append").save()
 
     def read_options(self, start: Start = None) -> dict[str, str]:
         """The connector's options for reading from ``start``."""
         offsets = json.dumps({self.name: dict(start)}) if start and start != "latest" else start or "earliest"
-        return {"kafka.bootstrap.servers": self.bootstrap_servers, "subscribe": self.name, "startingOffsets": offsets}
+        return self._options({"subscribe": self.name, "startingOffsets": offsets})
+
+    def write_options(self) -> dict[str, str]:
+        """The connector's options for sending."""
+        return self._options({"topic": self.name, "kafka.linger.ms": "10"})
+
+    def _options(self, defaults: Mapping[str, str]) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.bootstrap_servers, **defaults, **self.options}
 
 
 Topic = FolderTopic | KafkaTopic
 
 
-def open_topic(spark: SparkSession, address: str) -> Topic:
-    """The topic at ``kafka://host:port[,host:port]/name`` or, for any other address, in that folder."""
+def open_topic(spark: SparkSession, address: str, options: Mapping[str, str] | None = None) -> Topic:
+    """The topic at ``kafka://host:port[,host:port]/name`` with ``options``, or for any other address in that folder."""
     if not address.startswith("kafka://"):
         return FolderTopic(spark, address)
     servers, _, name = address.removeprefix("kafka://").partition("/")
-    return KafkaTopic(spark, servers, name or KafkaTopic.name)
+    return KafkaTopic(spark, servers, name or KafkaTopic.name, dict(options or {}))
 
 
 def kafka_messages(records: DataFrame) -> DataFrame:

@@ -3,11 +3,12 @@
 Paths go through Hadoop's file system API, so they may be local, HDFS or object store URLs.
 """
 
+import posixpath
 import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +23,11 @@ def _locate(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def _open(spark: SparkSession, path: str) -> closing:
+    file_system, located = _locate(spark, path)
+    return closing(file_system.open(located))
+
+
 def escape_glob(path: str) -> str:
     """A glob pattern that matches exactly ``path``."""
     return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)
@@ -65,6 +71,19 @@ def list_matches(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
 
+def file_sizes(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
+    """The bytes of each file directly in ``folder`` whose name matches a glob pattern, hidden ones included."""
+    file_system, located = _locate(spark, f"{escape_glob(folder)}/{pattern}")
+    matches = file_system.globStatus(located) or []
+    return {match.getPath().getName(): match.getLen() for match in matches if match.isFile()}
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller has itself made in this run. Nothing else may be passed here."""
+    file_system, located = _locate(spark, folder)
+    file_system.delete(located, True)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder, creating the target's folder if needed."""
     file_system, located_target = _locate(spark, target)
@@ -73,18 +92,26 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def write_file(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create a small file, which appears complete or not at all."""
-    draft = f"{path}.{uuid.uuid4().hex}.tmp"
+def write_file(spark: SparkSession, path: str, content: bytes, followed_by: str | None = None) -> None:
+    """Create a file of a few bytes, ``followed_by`` those of another file. It appears complete or not at all."""
+    draft = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}.tmp")
     file_system, located = _locate(spark, draft)
-    stream = file_system.create(located, False)
-    try:
+    with closing(file_system.create(located, False)) as stream:
         stream.write(content)
-    finally:
-        stream.close()
+        if followed_by:
+            with _open(spark, followed_by) as rest:
+                rest.transferTo(stream)
+    if exists(spark, path):
+        raise FileExistsError(path)
     move(spark, draft, path)
 
 
+def starts_with(spark: SparkSession, path: str, prefix: bytes) -> bool:
+    """Whether a file begins with the given bytes."""
+    with _open(spark, path) as stream:
+        return bytes(stream.readNBytes(len(prefix))) == prefix
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Store a short text in a new file."""
     write_file(spark, path, text.encode())
@@ -92,12 +119,8 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
 
 def read_note(spark: SparkSession, path: str) -> str:
     """The text that :func:`write_note` stored."""
-    file_system, located = _locate(spark, path)
-    stream = file_system.open(located)
-    try:
+    with _open(spark, path) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -128,15 +151,13 @@ def new_work_folder(spark: SparkSession) -> str:
 
 
 @contextmanager
-def scratch_folder(spark: SparkSession, parent: str | None = None) -> Iterator[str]:
-    """A new, empty folder under ``parent`` or in shared storage that lasts until the end of the block."""
-    path = f"{(parent or shared_folder(spark)).rstrip('/')}/vitrine-{uuid.uuid4().hex}"
-    file_system, located = _locate(spark, path)
-    file_system.mkdirs(located)
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new, empty folder in shared storage that lasts until the end of the block."""
+    path = new_work_folder(spark)
     try:
         yield path
     finally:
-        file_system.delete(located, True)
+        remove_own(spark, path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -1,124 +1,110 @@
 """Cart alerts from a timer per user, which a cart addition starts and a purchase cancels.
 
-A user's timers follow one another, so one task has to walk through them. Two parallel steps keep that
-walk short even for the shared guest account. Events are summed up into at most one moment per user and
-millisecond, and the moments whose timer is sure to be cancelled are left out.
+The stream's state only keeps time. It releases a user's *moments*, one per millisecond with events, when event
+time has passed them, and an *alarm* for each moment with additions one timer's length later. Each micro-batch
+then works out its carts side by side, and leaves those whose alarm has not rung to the next.
+
+Time is cut into slots of a timer's length. In each, only one timer of a user can start that outlasts the slot,
+and it depends on nothing but the one of the slot before. So even for the shared guest account just one binary
+search per slot is done in order. Sorting the moments and summing the carts is spread by user and slot.
 """
 
-from collections.abc import Iterable, Iterator
-from decimal import Decimal
-from itertools import islice
-from typing import NamedTuple
+from bisect import bisect_left
+from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from vitrine.functions.clock import MINUTE, slot_number
+from vitrine import storage
+from vitrine.functions.clock import MINUTE, duration_text, slot_number
 from vitrine.functions.events import has, is_type, of_type
-from vitrine.functions.money import TOTAL_TYPE, line_value, to_cents
+from vitrine.functions.money import as_double, line_value, reaches, to_cents, total
 from vitrine.operators.sliding import ALLOWED_LATENESS
 from vitrine.plans.cart_alerts import ALERT_VALUE
 from vitrine.schema import ADD_TO_CART, PURCHASE
 from vitrine.session import ship_with_tasks
+from vitrine.sinks.files import MicroBatch, append_whole, batch_folder
 from vitrine.sinks.keyed_table import KeyedTable
 from vitrine.sources.dataset import dataset_topic
-from vitrine.storage import new_work_folder
-from vitrine.streaming.event_time import after_watermark, watermarked_events
+from vitrine.sources.topic import timed_events
+from vitrine.streaming.event_time import after_watermark, with_early_watermark
 from vitrine.streaming.runner import StreamRun, await_all
 
 TIMER_LENGTH = 3 * MINUTE
-CART_SCHEMA = f"due bigint, adds bigint, value {TOTAL_TYPE}"
 TIMER_ALERT_SCHEMA = "user_id string, due_at timestamp, itens_adicionados bigint, valor_carrinho double"
 
-# How many Arrow batches a task holds at a time while it looks for cancelled moments.
-BATCHES_AT_ONCE = 50
-
 ship_with_tasks(__name__)
 
 
-class Cart(NamedTuple):
-    """The additions since a user's timer started."""
-
-    due: int
-    adds: int
-    value: Decimal
-
-
-def uncancelled_carts(cart: Cart | None, moments: Iterable[Row]) -> Iterator[Cart]:
-    """Follow one user's moments from a running ``cart``. The last cart's timer may still be running."""
-    for moment in sorted(moments, key=lambda moment: moment.event_time):
-        if cart and cart.due <= moment.event_time:
-            yield cart
-            cart = None
-        if moment.bought:
-            cart = None
-        elif cart:
-            cart = Cart(cart.due, cart.adds + moment.adds, cart.value + moment.value)
-        else:
-            cart = Cart(moment.due, moment.adds, moment.value)
-    if cart:
-        yield cart
-
-
-class CartTimer(StatefulProcessor):
-    """Keeps each user's running timer with its cart, and emits the cart when the timer fires."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self._handle = handle
-        self._cart = handle.getValueState("cart", CART_SCHEMA)
-
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        running = self._take_cart()
-        if running:
-            self._handle.deleteTimer(running.due)
-        for cart in uncancelled_carts(running, rows):
-            if cart.due <= timerValues.getCurrentWatermarkInMs():
-                yield Row(user_id=key[0], **cart._asdict())
-            else:
-                self._cart.update(tuple(cart))
-                self._handle.registerTimer(cart.due)
-
-    def handleExpiredTimer(self, key: tuple, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        yield Row(user_id=key[0], **self._take_cart()._asdict())
-
-    def _take_cart(self) -> Cart | None:
-        stored = self._cart.get()
-        if stored is None:
-            return None
-        self._cart.clear()
-        return Cart(*stored)
-
-
-def _moments(events: DataFrame) -> DataFrame:
-    """One row per user and millisecond. It is held until event time has passed, so none comes out of order."""
+def _moments_and_alarms(events: DataFrame, length: int) -> DataFrame:
+    """A stream of rows with ``user_id``, ``event_time``, ``alarm``, ``adds``, ``value`` and ``bought``."""
+    alarm, added = F.col("alarm"), is_type(ADD_TO_CART)
+    held_for = F.when(alarm, duration_text(length)).otherwise("1 microsecond")
     return (
         events.where(after_watermark(is_type(ADD_TO_CART, PURCHASE) & has("user_id")))
-        .groupBy("user_id", "ts")
+        .withColumn("alarm", F.explode(F.when(added, F.lit([False, True])).otherwise(F.lit([False]))))
+        .groupBy("user_id", "event_time", "alarm", F.session_window("ts", held_for))
         .agg(
-            F.count_if(is_type(ADD_TO_CART)).alias("adds"),
-            F.coalesce(F.sum(of_type(ADD_TO_CART, line_value())), F.lit(0)).alias("value"),
+            F.count_if(added & ~alarm).alias("adds"),
+            total(F.when(~alarm, of_type(ADD_TO_CART, line_value()))).alias("value"),
             F.bool_or(is_type(PURCHASE)).alias("bought"),
         )
-        .select("user_id", F.unix_millis("ts").alias("event_time"), "adds", "value", "bought")
+        .drop("session_window")
     )
 
 
-def _without_cancelled(moments: DataFrame, length: int) -> DataFrame:
-    """Leave out what lies between two purchases of a user in one slot of ``length``. No timer can fire for it."""
-    slotted = moments.withColumn("slot", slot_number("event_time", length))
-    return slotted.repartition("user_id", "slot").mapInArrow(_outside_purchases, slotted.schema).drop("slot")
+def uncancelled_carts(moments: DataFrame, length: int) -> DataFrame:
+    """The carts that no purchase among ``moments`` cancels, each as one moment at the start of its timer.
 
+    ``alarm`` tells whether the timer has fired. If not, the cart can stand for its additions among later moments.
+    """
+    time, slot, start = F.col("event_time"), F.col("slot"), F.col("start")
+    slotted = moments.withColumn("slot", slot_number(time, length))
+    offset = F.pmod(time, F.lit(length))
+    slots = (
+        slotted.where(~F.col("alarm"))
+        .groupBy("user_id", slot)
+        .agg(F.collect_list(offset).alias("offsets"), F.max(F.when(F.col("bought"), offset)).alias("last_purchase"))
+    )
+    # After a purchase the next addition starts a timer, whatever came before.
+    anew = has("last_purchase")
+    first_afterwards = F.array_min(F.filter("offsets", lambda one: one > F.col("last_purchase")))
+    candidates = F.when(anew, F.array_compact(F.array(first_afterwards))).otherwise(F.sort_array("offsets"))
+    timelines = slots.select("user_id", slot, anew.alias("anew"), candidates.alias("offsets")).repartition("user_id")
+    starts = timelines.sortWithinPartitions("user_id", slot).mapInArrow(
+        partial(_timer_starts, length), "user_id string, start bigint"
+    )
 
-def _outside_purchases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    while held := list(islice(batches, BATCHES_AT_ONCE)):
-        table = pa.Table.from_batches(held)
-        moments = table.select(["user_id", "slot", "event_time", "bought"]).to_pandas()
-        time = moments["event_time"]
-        purchases = time.where(moments["bought"]).groupby([moments["user_id"], moments["slot"]], sort=False)
-        cancelled = (purchases.transform("min") < time) & (time < purchases.transform("max"))
-        yield from table.filter(pa.array(~cancelled)).to_batches()
+    own_slot = slot_number(start, length)
+    timers = starts.withColumn("slot", F.explode(F.array(own_slot, own_slot + 1)))
+    covered = slotted.join(timers, ["user_id", "slot"]).where((start <= time) & (time < start + length))
+    carts = covered.groupBy("user_id", start).agg(
+        F.bool_or("alarm").alias("alarm"),
+        F.sum("adds").alias("adds"),
+        total("value").alias("value"),
+        F.bool_or("bought").alias("bought"),
+    )
+    return carts.where(~F.col("bought")).withColumnRenamed("start", "event_time")
+
+
+def _timer_starts(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For slots in order, the start of the timer that outlasts each: the first addition once the last one is due."""
+    running_for, due = None, 0
+    for batch in batches:
+        offsets, bounds = batch["offsets"].values.to_numpy(), batch["offsets"].offsets.to_pylist()
+        slots = zip(*(batch[name].to_pylist() for name in ("user_id", "slot", "anew")), bounds, bounds[1:])
+        users, starts = [], []
+        for user, slot, anew, first, stop in slots:
+            if user == running_for and not anew:
+                first = bisect_left(offsets, due - slot * length, first, stop)
+            if first < stop:
+                users.append(user)
+                starts.append(slot * length + int(offsets[first]))
+                running_for, due = user, starts[-1] + length
+        yield pa.record_batch({"user_id": pa.array(users, pa.string()), "start": pa.array(starts, pa.int64())})
 
 
 def timer_alert_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -129,25 +115,35 @@ def timer_alert_table(spark: SparkSession, path: str) -> KeyedTable:
 def start_timer_alerts(
     messages: DataFrame, table: KeyedTable, run: StreamRun, length: int = TIMER_LENGTH, lateness: int = ALLOWED_LATENESS
 ) -> StreamingQuery:
-    """Start raising an alert when a valuable cart is still unbought ``length`` after its first addition."""
-    events = watermarked_events(messages, lateness, "user_id", "price", "quantity")
-    fired = (
-        _without_cancelled(_moments(events), length)
-        .withColumn("due", F.col("event_time") + length)
-        .groupBy("user_id")
-        .transformWithState(CartTimer(), f"user_id string, {CART_SCHEMA}", outputMode="append", timeMode="eventTime")
-    )
-    alerts = fired.where(F.col("value") >= ALERT_VALUE).select(
-        "user_id",
-        F.timestamp_millis("due").alias("due_at"),
-        F.col("adds").alias("itens_adicionados"),
-        to_cents("value").cast("double").alias("valor_carrinho"),
-    )
-    return run.upsert(alerts, table)
+    """Start raising an alert when a valuable cart is still unbought ``length`` after its first addition.
+
+    The running carts are saved with each micro-batch's progress.
+    """
+    folder, saved_by_this_run = f"{run.checkpoint}/running_carts", []
+
+    def fired_alerts(moments: DataFrame, batch: MicroBatch) -> DataFrame:
+        spark, moments = moments.sparkSession, batch.cached(moments)
+        if batch.number:
+            left_running = storage.escape_glob(batch_folder(folder, batch.previous()))
+            moments = moments.union(spark.read.schema(moments.schema).parquet(left_running))
+        carts = batch.cached(uncancelled_carts(moments, length))
+        while saved_by_this_run:
+            batch.once_committed.callback(storage.remove_own, spark, saved_by_this_run.pop())
+        if append_whole(carts.where(~F.col("alarm")), folder, batch):
+            saved_by_this_run.append(batch_folder(folder, batch))
+        return carts.where(F.col("alarm") & reaches("value", ALERT_VALUE)).select(
+            "user_id",
+            F.timestamp_millis(F.col("event_time") + length).alias("due_at"),
+            F.col("adds").alias("itens_adicionados"),
+            as_double(to_cents("value")).alias("valor_carrinho"),
+        )
+
+    events = with_early_watermark(timed_events(messages, "user_id", "price", "quantity"), lateness)
+    return run.upsert(_moments_and_alarms(events, length), table, fired_alerts)
 
 
 def cart_alerts_by_timer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the dataset's topic into a table of timer alerts and read that back."""
-    table = timer_alert_table(spark, new_work_folder(spark))
+    table = timer_alert_table(spark, storage.new_work_folder(spark))
     await_all(start_timer_alerts(dataset_topic(spark, data_dir).stream(), table, StreamRun.once(spark)))
     return table.read()

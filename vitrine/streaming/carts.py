@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vitrine.functions.clock import HOUR, MINUTE, duration_text, slot_number
+from vitrine.functions.clock import HOUR, MINUTE, SECOND, duration_text, slot_number
 from vitrine.functions.events import has, is_type
+from vitrine.functions.money import as_double
 from vitrine.operators.lookup import Dimension
 from vitrine.operators.sliding import ALLOWED_LATENESS, aggregates
 from vitrine.plans.cart_alerts import CART_FIELDS, alerting_carts, cart_measures
@@ -15,15 +16,17 @@ from vitrine.sinks.keyed_table import KeyedTable
 from vitrine.sources.dataset import dataset_topic, read_table
 from vitrine.sources.topic import timed_events
 from vitrine.storage import new_work_folder
-from vitrine.streaming.event_time import after_watermark, watermarked_events, without_copies
-from vitrine.streaming.runner import StreamRun, await_all, drain_to_table
+from vitrine.streaming.event_time import after_watermark, watermarked_events, with_early_watermark, without_copies
+from vitrine.streaming.runner import StreamRun, await_all, start_all
 
 VISIT_GAP = 3 * MINUTE
+CONVERSION_KEYS = ("user_id", "product_id")
 
 SESSION_ALERT_SCHEMA = (
     "user_id string, session_start timestamp, session_end timestamp, cidade string, "
     "itens_adicionados bigint, valor_carrinho double"
 )
+CONVERSION_SCHEMA = "add_event_id string, purchase_event_id string, user_id string, product_id string, wait_ms bigint"
 ENRICHED_SCHEMA = (
     "partition_no bigint, offset_no bigint, user_id string, product_id string, catalog_category string, "
     "list_price double, home_city string, cart_value double, discount double"
@@ -44,7 +47,7 @@ def start_session_alerts(
     """
     events = watermarked_events(messages, lateness, *CART_FIELDS).where(after_watermark(has("user_id")))
     visits = events.groupBy("user_id", F.session_window("ts", duration_text(gap))).agg(*aggregates(cart_measures()))
-    return run.upsert(visits, table, _visit_alerts)
+    return run.upsert(visits, table, lambda ended, _: _visit_alerts(ended))
 
 
 def _visit_alerts(visits: DataFrame) -> DataFrame:
@@ -54,38 +57,64 @@ def _visit_alerts(visits: DataFrame) -> DataFrame:
         F.col("session_window.end").alias("session_end"),
         "cidade",
         "itens_adicionados",
-        F.col("valor_carrinho").cast("double"),
+        as_double("valor_carrinho").alias("valor_carrinho"),
     )
 
 
-def converted_additions(messages: DataFrame, within: int = HOUR, lateness: int = ALLOWED_LATENESS) -> DataFrame:
-    """A stream of the pairs of a cart addition and a purchase of that product by that user at most ``within`` later.
+def start_conversions(
+    messages: DataFrame, path: str, run: StreamRun, within: int = HOUR, lateness: int = ALLOWED_LATENESS, salts: int = 8
+) -> list[StreamingQuery]:
+    """Start appending the pairs of a cart addition and a purchase of that product by that user up to ``within`` later.
 
-    The time bound lets Spark drop events that can no longer be matched. The period of the addition is
-    part of the join key, so the events of a hot user and product are compared only with nearby ones.
+    A first query passes on one copy of each event, through a folder in the checkpoint, and a second pairs them.
+    In a single query, each side of the join would make its own choice among copies that differ.
     """
-    keys = ["user_id", "product_id"]
-    # Both sides read this one shuffle, so the topic is parsed once. Other events cross it only for their time.
-    blanked = {name: F.when(is_type(ADD_TO_CART, PURCHASE), F.col(name)) for name in ("event_id", *keys)}
-    parsed = timed_events(messages, *MESSAGE_PLACE, *blanked).withColumns(blanked).repartition(*MESSAGE_PLACE)
+    events, folder = _unique_cart_events(messages, lateness), f"{run.checkpoint}/unique_events"
 
-    def side(event_type: str, name: str) -> DataFrame:
-        # A watermark ahead of the shared shuffle would reach one side only, and the other would never drop state.
-        events = parsed.withWatermark("ts", duration_text(lateness))
-        return without_copies(events.where(after_watermark(is_type(event_type) & has("event_id", *keys)))).select(
-            *keys, F.col("event_id").alias(f"{name}_event_id"), F.col("ts").alias(f"{name}_ts")
-        )
+    def start_choosing() -> StreamingQuery:
+        query = run.step("choose").append(events, folder)
+        if run.interval is None:
+            await_all(query)
+        return query
+
+    def start_pairing() -> StreamingQuery:
+        unique = messages.sparkSession.readStream.schema(events.schema).parquet(folder)
+        return run.step("pair").append(_converted_additions(unique, within, lateness, salts), path)
+
+    return start_all([start_choosing, start_pairing])
+
+
+def _unique_cart_events(messages: DataFrame, lateness: int) -> DataFrame:
+    """Each addition and purchase once. Of the other events, one per second is kept, blank, to move time on."""
+    fields = ("event_id", *CONVERSION_KEYS)
+    wanted = is_type(ADD_TO_CART, PURCHASE) & has(*fields)
+    # Null keys would be filtered out for the join before they reach its watermark.
+    blanked = {name: F.when(wanted, F.col(name)).otherwise("") for name in ("event_type", *fields)}
+    events = with_early_watermark(timed_events(messages, *fields).withColumns(blanked), lateness)
+    second = F.when(is_type(""), slot_number("event_time", SECOND))
+    return without_copies(events.withColumn("second", second), ["event_id", "second"]).drop("second", "ts")
 
-    added_at, bought_at = F.unix_millis("add_ts"), F.unix_millis("purchase_ts")
-    own_period = slot_number(bought_at, within)
-    additions = side(ADD_TO_CART, "add").withColumn("period", slot_number(added_at, within))
-    purchases = side(PURCHASE, "purchase").withColumn("period", F.explode(F.array(own_period - 1, own_period)))
-    same_key = [F.col(f"add.{name}") == F.col(f"purchase.{name}") for name in (*keys, "period")]
+
+def _converted_additions(events: DataFrame, within: int, lateness: int, salts: int) -> DataFrame:
+    """The time bound lets Spark drop events that can no longer be matched.
+
+    The additions of a hot user and product are spread by their period and a salt, and a purchase is copied
+    to all salts of the two periods in which its additions can lie.
+    """
+
+    def side(event_type: str, name: str) -> DataFrame:
+        of_that_type = with_early_watermark(events, lateness).where(after_watermark(is_type(event_type)))
+        return of_that_type.withColumnsRenamed({"event_id": f"{name}_event_id", "ts": f"{name}_ts"})
+
+    period = slot_number("event_time", within)
+    own_salt, all_salts = F.pmod(F.hash("add_event_id"), F.lit(salts)), F.explode(F.lit(list(range(salts))))
+    additions = side(ADD_TO_CART, "add").withColumns({"period": period, "salt": own_salt})
+    purchases = side(PURCHASE, "purchase").withColumn("period", F.explode(F.array(period - 1, period)))
+    same_key = [F.col(f"add.{name}") == F.col(f"purchase.{name}") for name in (*CONVERSION_KEYS, "period", "salt")]
     in_time = F.col("purchase_ts").between(F.col("add_ts"), F.col("add_ts") + F.expr(f"INTERVAL {within} MILLISECONDS"))
-    pairs = additions.alias("add").join(purchases.alias("purchase"), [*same_key, in_time])
-    return pairs.select(
-        "add_event_id", "purchase_event_id", "add.user_id", "add.product_id", (bought_at - added_at).alias("wait_ms")
-    )
+    pairs = additions.alias("add").join(purchases.withColumn("salt", all_salts).alias("purchase"), [*same_key, in_time])
+    wait = F.col("purchase.event_time") - F.col("add.event_time")
+    return pairs.select("add_event_id", "purchase_event_id", "add.user_id", "add.product_id", wait.alias("wait_ms"))
 
 
 def start_enrichment(
@@ -125,7 +154,9 @@ def cart_alerts_by_session(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_cart_to_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the dataset's topic into a table of additions that converted within an hour and read that back."""
-    return drain_to_table(converted_additions(dataset_topic(spark, data_dir).stream()))
+    path = new_work_folder(spark)
+    await_all(*start_conversions(dataset_topic(spark, data_dir).stream(), path, StreamRun.once(spark)))
+    return spark.read.schema(CONVERSION_SCHEMA).parquet(path)
 
 
 def stream_enriched_cart_adds(spark: SparkSession, data_dir: str) -> DataFrame:

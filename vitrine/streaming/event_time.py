@@ -1,11 +1,15 @@
 """Event time on streams: the watermark, filters that leave it alone, and deduplication under it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.clock import duration_text
+from vitrine.functions.clock import DAY, duration_text
 from vitrine.sources.topic import timed_events
 
+HEAD_START = 40_000 * 365 * DAY
+
 
 def watermarked_events(messages: DataFrame, lateness: int, *columns: str) -> DataFrame:
     """The timed events of a message stream. Event time follows the newest event of any partition or type.
@@ -15,6 +19,15 @@ def watermarked_events(messages: DataFrame, lateness: int, *columns: str) -> Dat
     return timed_events(messages, *columns).withWatermark("ts", duration_text(lateness))
 
 
+def with_early_watermark(events: DataFrame, lateness: int) -> DataFrame:
+    """Timed events with a watermark under which none is late at first, not even one from 1970 or before.
+
+    Spark's watermark starts at 1970, so ``ts`` is moved far ahead. Take real times from ``event_time``.
+    """
+    moved = events.withColumn("ts", F.timestamp_millis(F.col("event_time") + HEAD_START))
+    return moved.withWatermark("ts", duration_text(lateness))
+
+
 def after_watermark(condition: Column) -> Column:
     """A filter whose rejected events still advance event time.
 
@@ -23,12 +36,12 @@ def after_watermark(condition: Column) -> Column:
     return F.col("ts").isNull() | condition
 
 
-def without_copies(events: DataFrame) -> DataFrame:
-    """Each ``event_id`` of a watermarked stream once. An id is forgotten when event time has passed it.
+def without_copies(events: DataFrame, key: Sequence[str] = ("event_id",)) -> DataFrame:
+    """Each ``key`` of a watermarked stream once. An id is forgotten when event time has passed it.
 
     Spark's streaming deduplication sends all copies of an id to one task. A first step, salted by the
     task that read the message, thins them out, so a producer stuck on one event cannot stall the job.
     """
     salted = events.withColumn("_salt", F.spark_partition_id())
-    thinned = salted.dropDuplicatesWithinWatermark(["event_id", "_salt"]).drop("_salt")
-    return thinned.dropDuplicatesWithinWatermark(["event_id"])
+    thinned = salted.dropDuplicatesWithinWatermark([*key, "_salt"]).drop("_salt")
+    return thinned.dropDuplicatesWithinWatermark(list(key))

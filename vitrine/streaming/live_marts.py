@@ -56,7 +56,7 @@ class LiveMart:
         """
         events = watermarked_events(messages, lateness, *self.fields)
         totals = stream_window_totals(events, self.windows, self.keys, self.measures())
-        return run.upsert(totals, table, self._rows, STRICT_LATENESS)
+        return run.upsert(totals, table, lambda closed, _: self._rows(closed), STRICT_LATENESS)
 
     def backfill(self, messages: DataFrame, table: KeyedTable, lateness: int = ALLOWED_LATENESS) -> None:
         """Store the rows that the stream gives for a backlog of messages, in one batch job without state."""

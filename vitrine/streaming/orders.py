@@ -5,29 +5,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vitrine.functions.clock import DAY, MINUTE, duration_text
-from vitrine.functions.events import (
-    ever_delayed,
-    first_delivery_time,
-    has,
-    is_sale,
-    is_type,
-    latest_update,
-    reports_status,
-    status_of,
-)
+from vitrine.functions.events import ever_delayed, first_delivery_time, has, is_sale, is_type, latest_update, status_of
 from vitrine.functions.money import line_value, total_or_zero
 from vitrine.functions.text import folded
+from vitrine.operators.ranking import first_per_group
 from vitrine.operators.sliding import ALLOWED_LATENESS
-from vitrine.schema import DELIVERED, DELIVERY_UPDATE, ORDER_TYPES
+from vitrine.schema import DELIVERY_UPDATE, ORDER_TYPES, event_schema
+from vitrine.sinks.files import MicroBatch
 from vitrine.sinks.keyed_table import KeyedTable
 from vitrine.sources.dataset import dataset_topic
 from vitrine.sources.topic import timed_events
 from vitrine.storage import new_work_folder
-from vitrine.streaming.event_time import after_watermark, watermarked_events, without_copies
-from vitrine.streaming.runner import StreamRun, await_all, drain_to_table
-
-FOREVER = 10_000 * 365 * DAY
+from vitrine.streaming.event_time import after_watermark, watermarked_events, with_early_watermark, without_copies
+from vitrine.streaming.runner import StreamRun, await_all, drain_to_table, upsert_changes
 
+UPDATE_FIELDS = ("event_id", "event_type", "event_time", "order_id", "delivery_status")
+UPDATE_SCHEMA = event_schema(UPDATE_FIELDS)
+DELIVERY_SCHEMA = "order_id string, delivered_time bigint"
 TRACKER_SCHEMA = (
     "order_id string, update struct<event_time bigint, event_id string, delivery_status string>, "
     "ever_delayed boolean, delivered_time bigint"
@@ -68,12 +62,18 @@ def start_order_tracker(messages: DataFrame, table: KeyedTable, run: StreamRun)
     """Start upserting the orders that each micro-batch has news of.
 
     The table does the merging, so the query needs neither state nor a watermark, and an update counts
-    however late it comes.
+    however late it comes. The first copy of each update is kept in a table of its own, which is written first.
+    It stands in for any later copy, so copies that differ cannot both count.
     """
+    first_copies = KeyedTable(table.spark, f"{table.path}/updates", UPDATE_SCHEMA, ["event_id"])
 
-    def changed_orders(updates: DataFrame) -> DataFrame:
+    def changed_orders(updates: DataFrame, batch: MicroBatch) -> DataFrame:
+        arrived = batch.cached(first_per_group(updates, ["event_id"], UPDATE_FIELDS))
+        known = batch.cached(first_copies.matching(arrived))
+        new = arrived.join(known, "event_id", "left_anti")
+        upsert_changes(new, first_copies, batch)
         return (
-            updates.dropDuplicates(["event_id"])
+            new.unionByName(known)
             .groupBy("order_id")
             .agg(
                 latest_update().alias("update"),
@@ -82,7 +82,7 @@ def start_order_tracker(messages: DataFrame, table: KeyedTable, run: StreamRun)
             )
         )
 
-    events = timed_events(messages, "event_id", "order_id", "delivery_status")
+    events = timed_events(messages, "event_id", "order_id", "delivery_status").select(*UPDATE_FIELDS)
     return run.upsert(events.where(is_type(DELIVERY_UPDATE) & has("event_id", "order_id")), table, changed_orders)
 
 
@@ -103,30 +103,35 @@ def stall_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def start_stall_alerts(
-    messages: DataFrame,
-    table: KeyedTable,
-    run: StreamRun,
-    silence: int = DAY,
-    remember_delivered: int = FOREVER,
-    lateness: int = ALLOWED_LATENESS,
+    messages: DataFrame, table: KeyedTable, run: StreamRun, silence: int = DAY, lateness: int = ALLOWED_LATENESS
 ) -> StreamingQuery:
     """Start raising an alert whenever an undelivered order has had no news for ``silence``.
 
-    An order's news form session windows, and a window that closes is a stall. A delivery keeps its
-    window open for ``remember_delivered``, so it swallows all later news as one row of state. Shorten
-    that to bound the state, if no news can follow a delivery after that long.
+    An order's news form session windows, and a window that closes is a stall unless the order was delivered
+    by then. The state holds only open windows. Deliveries are kept in a table, in case more news follows.
     """
-    events = watermarked_events(messages, lateness, "order_id", "delivery_status")
-    delivery = reports_status(DELIVERED)
-    gap = F.when(delivery, duration_text(max(remember_delivered, silence))).otherwise(duration_text(silence))
-    stalls = (
-        events.where(after_watermark(is_type(*ORDER_TYPES) & has("order_id")))
-        .groupBy("order_id", F.session_window("ts", gap))
-        .agg(F.timestamp_millis(F.max("event_time")).alias("quiet_since"), F.bool_or(delivery).alias("delivered"))
-        .where(~F.col("delivered"))
-        .select("order_id", "quiet_since", F.col("session_window.end").alias("due_at"))
+    deliveries = KeyedTable(
+        table.spark, f"{table.path}/deliveries", DELIVERY_SCHEMA, ["order_id"], {"delivered_time": F.min}
+    )
+
+    def stalls(closed: DataFrame, batch: MicroBatch) -> DataFrame:
+        closed = batch.cached(closed)
+        upsert_changes(closed.where(has("delivered_time")).select("order_id", "delivered_time"), deliveries, batch)
+        quiet, last_news = closed.where(~has("delivered_time")).drop("delivered_time"), F.col("last_news")
+        compared = quiet.join(deliveries.matching(quiet), "order_id", "left")
+        return compared.where(~has("delivered_time") | (F.col("delivered_time") > last_news)).select(
+            "order_id",
+            F.timestamp_millis(last_news).alias("quiet_since"),
+            F.timestamp_millis(last_news + silence).alias("due_at"),
+        )
+
+    spells = (
+        with_early_watermark(timed_events(messages, "order_id", "delivery_status"), lateness)
+        .where(after_watermark(is_type(*ORDER_TYPES) & has("order_id")))
+        .groupBy("order_id", F.session_window("ts", duration_text(silence)))
+        .agg(F.max("event_time").alias("last_news"), first_delivery_time().alias("delivered_time"))
     )
-    return run.upsert(stalls, table)
+    return run.upsert(spells.drop("session_window"), table, stalls)
 
 
 def stream_revenue_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,12 +64,11 @@ def replay(
 def replay_outcomes(table: KeyedTable, version_before: int) -> DataFrame:
     """A live mart's rows, marked as ``kept``, ``replaced`` or ``inserted`` since an earlier version."""
     outcome = (
-        F.when(F.max("version") <= version_before, "kept")
-        .when(F.min("version") <= version_before, "replaced")
+        F.when(F.col("version") <= version_before, "kept")
+        .when(F.col("first_version") <= version_before, "replaced")
         .otherwise("inserted")
     )
-    rows = table.writes().groupBy("rowkey").agg(F.max_by("info", "version").alias("info"), outcome.alias("outcome"))
-    return rows.select("rowkey", "info.*", "outcome")
+    return table.read(with_versions=True).select("rowkey", "info.*", outcome.alias("outcome"))
 
 
 def live_mart_digest(spark: SparkSession, tables: str) -> DataFrame:

@@ -65,7 +65,7 @@ class StreamRun:
         self,
         rows: DataFrame,
         table: KeyedTable,
-        finish: Callable[[DataFrame], DataFrame] | None = None,
+        finish: Callable[[DataFrame, MicroBatch], DataFrame],
         settings: Mapping[str, str] | None = None,
     ) -> StreamingQuery:
         """Start upserting each micro-batch that has rows into a keyed table, which is created if absent.
@@ -73,26 +73,19 @@ class StreamRun:
         ``finish`` is applied to the batch first, for steps that a streaming plan cannot hold.
         """
 
-        def store(batch: DataFrame, _number: int) -> None:
-            changes = (finish(batch) if finish else batch).persist()
-            try:
-                # Unlike isEmpty, count runs every task, and so lets each of them save its state.
-                if count := changes.count():
-                    table.upsert(changes.coalesce(ceil(count / ROWS_PER_FILE)))
-            finally:
-                changes.unpersist()
+        def store(batch_rows: DataFrame, batch: MicroBatch) -> None:
+            upsert_changes(finish(batch_rows, batch), table, batch)
 
         table.create()
-        return self._start(rows.sparkSession, self._prompted(rows).writeStream.foreachBatch(store), settings)
+        return self._start(rows.sparkSession, _batch_writer(self._prompted(rows), store), settings)
 
     def for_each(self, rows: DataFrame, store: Callable[[DataFrame, MicroBatch], None]) -> StreamingQuery:
         """Start passing each micro-batch of a stream without state to ``store``, which must be safe to repeat."""
+        return self._start(rows.sparkSession, _batch_writer(rows, store))
 
-        def named(batch: DataFrame, number: int) -> None:
-            query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            store(batch, MicroBatch(query_id, number))
-
-        return self._start(rows.sparkSession, rows.writeStream.foreachBatch(named))
+    def step(self, name: str) -> "StreamRun":
+        """The run of one of several queries that make up a job."""
+        return StreamRun(f"{self.checkpoint}/{name}", self.interval)
 
     def _prompted(self, rows: DataFrame) -> DataFrame:
         """The same stream, made to run a micro-batch at every start.
@@ -123,6 +116,26 @@ class StreamRun:
         return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
 
 
+def _batch_writer(rows: DataFrame, store: Callable[[DataFrame, MicroBatch], None]) -> DataStreamWriter:
+    once_committed = ExitStack()
+
+    def run_batch(batch_rows: DataFrame, number: int) -> None:
+        once_committed.close()
+        query_id = batch_rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        with ExitStack() as once_done:
+            store(batch_rows, MicroBatch(query_id, number, once_done, once_committed))
+
+    return rows.writeStream.foreachBatch(run_batch)
+
+
+def upsert_changes(changes: DataFrame, table: KeyedTable, batch: MicroBatch) -> None:
+    """Upsert rows of a micro-batch, if there are any, in few files."""
+    batch.once_done.callback(changes.persist().unpersist)
+    # Unlike isEmpty, count runs every task, and so lets each of them save its state.
+    if count := changes.count():
+        table.upsert(changes.coalesce(ceil(count / ROWS_PER_FILE)))
+
+
 def start_all(starters: Iterable[Callable[[], StreamingQuery]]) -> list[StreamingQuery]:
     """Start the queries of a job. If one cannot be started, none is left running."""
     queries = []
