@@ -63,8 +63,9 @@ def judge_quality(statistics: DataFrame, tail: float = 1e-6, min_group: int = 25
     words, method = F.col("n_words"), RobustFit(FLOORS)
     base_failed = (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words)
     language = F.xxhash64(F.isnull("lang"), "lang")
-    groups = [language.alias("language"), F.xxhash64(language, F.isnull("source"), "source").alias("origin")]
-    rows = store(set_aside(statistics, words, base_failed.alias("base_failed"), *groups, *_coordinates()))
+    keys = [language.alias("language"), F.xxhash64(language, F.isnull("source"), "source").alias("origin")]
+    serial = F.monotonically_increasing_id().alias("serial")
+    rows = store(set_aside(statistics, serial, words, base_failed.alias("base_failed"), *keys, *_coordinates()))
 
     with scratch_tables(statistics.sparkSession) as keep:
         points = keep(rows.where(~F.col("base_failed")).select("language", "origin", *FLOORS).distinct())
@@ -74,7 +75,7 @@ def judge_quality(statistics: DataFrame, tail: float = 1e-6, min_group: int = 25
         models = method.fit(keep(needed.attach_to(members, list(FLOORS)).where("needed")), keep)
         models = store(groups.join(models, "group").select("origin", "center", "precision"))
 
-    measured = Dimension(models, ["origin"]).attach_to(rows, [F.spark_partition_id(), *FLOORS])
+    measured = Dimension(models, ["origin"]).attach_to(rows, ["serial"])
     distance = F.sqrt(method.squared_distance() * words / (words + NOISY_WORDS))
     outlier = F.col("distance") ** 2 > chi_square_quantile(1 - tail, len(FLOORS))
     kept = ~F.col("base_failed") & ~F.coalesce(outlier, F.lit(False))

@@ -55,6 +55,6 @@ def ship_task_code(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{new_work_folder(spark)}/{TASK_CODE}"
+    path = f"{new_work_folder(spark)}/{uuid.uuid4().hex}-{TASK_CODE}"
     write_file(spark, path, content.getvalue())
     context.addPyFile(full_path(spark, path))
