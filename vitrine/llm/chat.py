@@ -60,12 +60,11 @@ def format_parts(turns: DataFrame, trained_role: str = "assistant", part_turns:
     ).dropna(how="all", subset=["role_before", "role_after"])
 
     before, after = F.col("role_before"), F.col("role_after")
-    pieces = let(_merged(F.sort_array("turns")), lambda messages: _pieces(messages, before, after, trained_role))
-    return collected.join(neighbours, "key", "left").select(
-        "key.*",
-        F.isnull(before).alias("first"),
-        F.isnull(after).alias("last"),
-        F.inline(F.array(let(pieces, _concatenated))),
+    return (
+        collected.join(neighbours, "key", "left")
+        .withColumn("messages", _merged(F.sort_array("turns")))
+        .withColumn("pieces", _pieces(F.col("messages"), before, after, trained_role))
+        .select("key.*", F.isnull(before).alias("first"), F.isnull(after).alias("last"), *_concatenated("pieces"))
     )
 
 
@@ -89,8 +88,8 @@ def read_turns(formatted: Column | str) -> Column:
     def split(text: Column | str, *markers: str) -> Column:
         return F.split(text, "|".join(rf"\Q{marker}\E" for marker in markers))
 
-    messages = F.array_remove(split(formatted, START), "")
-    return F.flatten(F.transform(messages, lambda message: let(split(message, MESSAGE, NEXT, END), turns_of)))
+    messages = F.transform(F.array_remove(split(formatted, START), ""), lambda one: split(one, MESSAGE, NEXT, END))
+    return F.flatten(F.transform(messages, turns_of))
 
 
 def text_under_loss(formatted: Column, loss_spans: Column) -> Column:
@@ -138,7 +137,7 @@ def _pieces(messages: Column, role_before: Column, role_after: Column, trained_r
     return F.flatten(F.transform(messages, of_message))
 
 
-def _concatenated(pieces: Column) -> Column:
+def _concatenated(pieces: str) -> list[Column]:
     def state(offset: Column, spans: Column) -> Column:
         return F.struct(offset.alias("offset"), spans.alias("spans"))
 
@@ -150,4 +149,4 @@ def _concatenated(pieces: Column) -> Column:
 
     text = F.concat_ws("", F.transform(pieces, lambda piece: F.concat(piece["lead"], piece["text"], piece["tail"])))
     spans = F.aggregate(pieces, state(F.lit(0), F.array().cast(SPANS)), advance)["spans"]
-    return F.struct(text.alias("formatted"), spans.alias("loss_spans"))
+    return [text.alias("formatted"), spans.alias("loss_spans")]
