@@ -76,7 +76,7 @@ def judge_quality(statistics: DataFrame, tail: float = 1e-6, min_group: int = 25
         models = store(groups.join(models, "group").select("origin", "center", "precision"))
 
     measured = Dimension(models, ["origin"]).attach_to(rows, ["serial"])
-    distance = F.sqrt(method.squared_distance() * words / (words + NOISY_WORDS))
+    distance = F.sqrt(method.squared_distance * words / (words + NOISY_WORDS))
     outlier = F.col("distance") ** 2 > chi_square_quantile(1 - tail, len(FLOORS))
     kept = ~F.col("base_failed") & ~F.coalesce(outlier, F.lit(False))
     return with_results(measured.withColumn("distance", distance), "base_failed", kept=kept, distance=F.col("distance"))

@@ -10,7 +10,7 @@ nearest half is read off a bounded number of bins, and no group is ever sorted o
 
 import math
 from collections.abc import Mapping
-from itertools import combinations_with_replacement, product
+from itertools import product, starmap
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,14 +30,27 @@ class RobustFit:
 
     A floor is a standard deviation that is added to the estimated one. It keeps the covariance regular when
     half of a group agrees exactly, and says how small a difference in that coordinate is of no interest.
+    ``squared_distance`` is the squared Mahalanobis distance of a point from the model in the same row.
     """
 
     def __init__(self, floors: Mapping[str, float]):
         self._names, self._floors, self._size = list(floors), list(floors.values()), len(floors)
-        self._pairs = list(combinations_with_replacement(range(self._size), 2))
-        values = [F.col(name) for name in self._names]
-        self._moments = {"weight": F.lit(1.0)} | {f"sum_{i}": value for i, value in enumerate(values)}
-        self._moments |= {f"sum_{i}_{j}": values[i] * values[j] for i, j in self._pairs}
+        cells = list(product(range(self._size), repeat=2))
+        values, pairs = [f"`{name}`" for name in floors], [(i, j) for i, j in cells if i <= j]
+        moments = {"weight": "1d"} | {f"sum_{i}": value for i, value in enumerate(values)}
+        moments |= {f"sum_{i}_{j}": f"{values[i]} * {values[j]}" for i, j in pairs}
+        self._sums = [F.expr(f"sum({moment}) AS {name}") for name, moment in moments.items()]
+        self._shared_sums = [F.expr(f"sum({name} * share) AS {name}") for name in moments]
+
+        def covariance(i: int, j: int) -> str:
+            measured = f"sum_{min(i, j)}_{max(i, j)} / weight - center[{i}] * center[{j}]"
+            return f"scale * ({measured}) + {(i == j) * self._floors[i] ** 2}d"
+
+        self._center = F.expr(f"array({', '.join(f'sum_{i} / weight' for i in range(self._size))})")
+        self._inverse = invert(F.expr(f"array({', '.join(starmap(covariance, cells))})"), self._size)
+        offsets = [f"({value} - center[{i}])" for i, value in enumerate(values)]
+        terms = (f"{1 + (i != j)} * precision[{i * self._size + j}] * {offsets[i]} * {offsets[j]}" for i, j in pairs)
+        self.squared_distance = F.expr(" + ".join(terms))
 
     def fit(self, points: DataFrame, keep: Store) -> DataFrame:
         """The ``center``, flattened ``precision`` matrix and ``log_determinant`` of each group of stored points."""
@@ -50,18 +63,12 @@ class RobustFit:
 
         best = keep(first_per_group(models, ["group"], ["log_determinant", "attempt"]))
         measured = Dimension(best, ["group"]).attach_to(points, self._names)
-        inliers = measured.where(self.squared_distance() <= chi_square_quantile(INLIER_SHARE, self._size))
-        return self._estimate(inliers.groupBy("group").agg(*self._sums()), ["group"], INLIER_SHARE)
-
-    def squared_distance(self) -> Column:
-        """The squared Mahalanobis distance of a point from the model in the same row."""
-        offsets = [F.col(name) - F.col("center")[i] for i, name in enumerate(self._names)]
-        precision = F.col("precision")
-        return sum((1 + (i != j)) * precision[i * self._size + j] * offsets[i] * offsets[j] for i, j in self._pairs)
+        inliers = measured.where(self.squared_distance <= chi_square_quantile(INLIER_SHARE, self._size))
+        return self._estimate(inliers.groupBy("group").agg(*self._sums), ["group"], INLIER_SHARE)
 
     def _starts(self, points: DataFrame) -> DataFrame:
         medians = F.array(*(F.percentile_approx(name, 0.5) for name in self._names)).alias("medians")
-        classical = self._estimate(points.groupBy("group").agg(medians, *self._sums()), ["group", "medians"], 1.0)
+        classical = self._estimate(points.groupBy("group").agg(medians, *self._sums), ["group", "medians"], 1.0)
         ball = F.lit([(i == j) / self._floors[i] ** 2 for i, j in product(range(self._size), repeat=2)])
         attempt = F.col("attempt")
         center, precision = F.array("center", "medians")[attempt], F.array("precision", ball)[attempt]
@@ -70,30 +77,19 @@ class RobustFit:
     def _concentrate(self, measured: DataFrame) -> DataFrame:
         """The models of the half of each group that is nearest to its present model."""
         fit = ["group", "attempt", "earlier"]
-        distance_bin = F.floor(F.log2(self.squared_distance() + 2**-10) * BINS_PER_DOUBLING).alias("bin")
-        bins = measured.withColumnRenamed("log_determinant", "earlier").groupBy(*fit, distance_bin).agg(*self._sums())
+        distance_bin = F.floor(F.log2(self.squared_distance + 2**-10) * BINS_PER_DOUBLING).alias("bin")
+        bins = measured.withColumnRenamed("log_determinant", "earlier").groupBy(*fit, distance_bin).agg(*self._sums)
         weight, whole = F.col("weight"), Window.partitionBy(*fit)
         half = F.floor((F.sum(weight).over(whole) + self._size + 1) / 2)
         nearer = F.sum(weight).over(whole.orderBy("bin")) - weight
         nearest = bins.withColumn("share", F.least((half - nearer) / weight, F.lit(1.0))).where(F.col("share") > 0)
-        sums = nearest.groupBy(*fit).agg(*(F.sum(F.col(name) * F.col("share")).alias(name) for name in self._moments))
-        return self._estimate(sums, fit, 0.5)
-
-    def _sums(self) -> list[Column]:
-        return [F.sum(moment).alias(name) for name, moment in self._moments.items()]
+        return self._estimate(nearest.groupBy(*fit).agg(*self._shared_sums), fit, 0.5)
 
     def _estimate(self, sums: DataFrame, keys: list[str], share: float) -> DataFrame:
         """Models from the moments of the central ``share`` of the points, scaled to be right for normal data."""
         scale = share / chi_square_cdf(chi_square_quantile(share, self._size), self._size + 2) if share < 1 else 1.0
-        weight, center = F.col("weight"), F.col("center")
-
-        def covariance(i: int, j: int) -> Column:
-            measured = F.col(f"sum_{min(i, j)}_{max(i, j)}") / weight - center[i] * center[j]
-            return scale * measured + (i == j) * self._floors[i] ** 2
-
-        centred = sums.withColumn("center", F.array(*(F.col(f"sum_{i}") / weight for i in range(self._size))))
-        matrix = F.array(*(covariance(i, j) for i, j in product(range(self._size), repeat=2)))
-        return centred.select(*keys, center, F.inline(F.array(invert(matrix, self._size))))
+        centred = sums.withColumns({"center": self._center, "scale": F.lit(scale)})
+        return centred.select(*keys, "center", F.inline(F.array(self._inverse)))
 
 
 def _per_attempt(rows: DataFrame) -> DataFrame:
