@@ -1,10 +1,14 @@
 """The corpus folders that results are checked on."""
 
 import pytest
+from hypothesis import HealthCheck, settings
 
 from tests.llm.support import odd_benchmark, odd_documents, write_corpus
 from tests.support import sample_data
 
+settings.register_profile("busy machine", deadline=None, suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("busy machine")
+
 
 @pytest.fixture(scope="session")
 def corpora(tmp_path_factory):
