@@ -19,7 +19,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 def _locate(spark: SparkSession, path: str):
     """The file system that owns ``path``, and the path in that system's terms."""
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
