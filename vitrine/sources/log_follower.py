@@ -66,13 +66,13 @@ def _line_start(log: pa.NativeFile, position: int) -> int:
     return 0
 
 
-def _checksum(file: pa.NativeFile, size: int) -> int:
+def _crc_of_ends(file: pa.NativeFile, size: int) -> int:
     checked = min(size, CHECKED_BYTES)
     return zlib.crc32(file.read_at(checked, 0) + file.read_at(checked, size - checked))
 
 
 def _begins_with(file: pa.NativeFile, log: Log) -> bool:
-    return file.size() >= log.size and _checksum(file, log.size) == log.checksum
+    return file.size() >= log.size and _crc_of_ends(file, log.size) == log.checksum
 
 
 class _LogFolder:
@@ -143,7 +143,7 @@ class _LogFolder:
     def _look_at(self, name: str) -> Log:
         with self._files.open_input_file(f"{self._folder}/{name}") as file:
             size = file.size()
-            return Log(name, self._inode(name), size, _checksum(file, size))
+            return Log(name, self._inode(name), size, _crc_of_ends(file, size))
 
     def _inode(self, name: str) -> int | None:
         return os.stat(f"{self._folder}/{name}").st_ino if isinstance(self._files, fs.LocalFileSystem) else None
