@@ -44,7 +44,7 @@ def forgetful_encoder():
     return Encoder(Path(word_vocabulary().path).read_text("utf-8"), memo_bytes=500)
 
 
-@settings(deadline=None, max_examples=300)
+@settings(max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=20).map("".join), min_size=1, max_size=5))
 def test_encoding_by_words_gives_the_ids_of_the_whole_text(tokenizer, forgetful_encoder, texts):
     ids, bounds = forgetful_encoder.encode(next(text_batches(pa.array(texts), 10**6)))
@@ -53,6 +53,12 @@ def test_encoding_by_words_gives_the_ids_of_the_whole_text(tokenizer, forgetful_
     assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_every_pair_of_latin_characters_is_encoded_as_the_tokenizer_does(tokenizer, forgetful_encoder):
+    text = " ".join(f"a{chr(one)}{chr(other)}" for one in range(300) for other in range(300))
+    ids, _ = forgetful_encoder.encode(next(text_batches(pa.array([text]), 1)))
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_the_report_has_every_piece_in_few_sequences(spark, corpus, tokenizer):
     expected = []
     for doc_id, text in stored_rows(corpus, "documents", "doc_id", "text"):
@@ -66,7 +72,7 @@ def test_the_report_has_every_piece_in_few_sequences(spark, corpus, tokenizer):
     assert sequences <= math.ceil(at_least) + 1
 
 
-@settings(deadline=None, max_examples=150)
+@settings(max_examples=150)
 @given(st.integers(1, 40), st.data())
 def test_a_plan_places_each_piece_once(capacity, data):
     histogram = data.draw(st.dictionaries(st.integers(1, capacity), st.integers(1, 10**12)))

@@ -1,8 +1,8 @@
 """Turning documents into pieces of token ids that fit in a training sequence."""
 
-import os
+import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
@@ -10,6 +10,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -18,10 +19,24 @@ from vitrine.llm.workspace import ship_task_code
 
 BATCH_BYTES = 2**22
 MEMO_BYTES = 2**26
-WORDS_AT_ONCE = 2**10
+ID_LISTS = pa.list_(pa.uint32())
 WORD_MARKS = ("end_of_word_suffix", "continuing_subword_prefix")
 SPACING_PROBE = "It's  12 o'clock,\n\n\tsaid Zoë. "
 
+# On printable Latin-1, these steps of a tokenizer come down to lower-casing, one pattern and a table of bytes.
+PLAIN_WORD = regex.compile(r"[!-~\xA1-\xFF]+")
+PLAIN_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+PLAIN_PRE_TOKENIZERS = [
+    {"type": "Split", "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+]
+# Byte-level vocabularies write the bytes that are blank or unprintable in Latin-1 as the characters from U+0100 on.
+BYTE_LETTERS = {byte: 256 + rank for rank, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -82,16 +97,17 @@ class Encoder:
         self._tokenizer, self._memo_bytes = Tokenizer.from_str(definition), memo_bytes
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._words, self._ids = pa.array([], pa.binary()), self._encode_each([])
+        self._words, self._ids = pa.array([], pa.binary()), pa.array([], ID_LISTS)
         marks = (getattr(self._tokenizer.model, name, None) for name in WORD_MARKS)
         whole, split = self._encode_each([SPACING_PROBE]), self._encode_each(SPACING_PROBE.split())
         self.by_word = any(marks) and whole.flatten() == split.flatten()
+        self._encode_word = _word_encoder(self._tokenizer, json.loads(definition))
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds between those of one text and the next."""
         if not self.by_word:
             contents = (texts.data[start:end] for start, end in zip(texts.bounds, texts.bounds[1:]))
-            ids = self._encode_each([content.decode(errors="replace") for content in contents], at_once=16)
+            ids = self._encode_each([content.decode(errors="replace") for content in contents])
             return ids.values.to_numpy(), ids.offsets.to_numpy().astype(np.int64)
         words = Words(texts)
         coded = words.spelled().dictionary_encode()
@@ -108,20 +124,48 @@ class Encoder:
         new = np.flatnonzero(slots < 0)
         slots[new] = len(self._words) + np.arange(len(new))
         new_words = words.take(new)
-        new_ids = self._encode_each([word.decode(errors="replace") for word in new_words.to_pylist()])
+        spelled = (word.decode(errors="replace") for word in new_words.to_pylist())
+        new_ids = pa.array(map(self._encode_word, spelled), ID_LISTS, size=len(new))
         self._words, self._ids = pa.concat_arrays([self._words, new_words]), pa.concat_arrays([self._ids, new_ids])
         return self._ids.take(slots)
 
-    def _encode_each(self, texts: list[str], at_once: int = WORDS_AT_ONCE) -> pa.ListArray:
-        def encoded(first: int) -> pa.ListArray:
-            encodings = self._tokenizer.encode_batch_fast(texts[first : first + at_once], add_special_tokens=False)
-            return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
+    def _encode_each(self, texts: list[str]) -> pa.ListArray:
+        ids = (self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts)
+        return pa.array(ids, ID_LISTS, size=len(texts))
+
+
+def _word_encoder(tokenizer: Tokenizer, definition: dict) -> Callable[[str], list[int]]:
+    """A function from one word to its ids.
+
+    The library spends most of its time on tracking offsets through the steps before its model. If these are
+    the plain ones, a plain word is handed to the model directly.
+    """
+
+    def in_full(word: str) -> list[int]:
+        return tokenizer.encode(word, add_special_tokens=False).ids
+
+    normalizers = (definition["normalizer"] or {}).get("normalizers")
+    steps = (definition["pre_tokenizer"] or {}).get("pretokenizers", [])
+    settings = [{name: step[name] for name in step.keys() - {"pattern", "trim_offsets"}} for step in steps]
+    if normalizers != PLAIN_NORMALIZERS or settings != PLAIN_PRE_TOKENIZERS or "Regex" not in steps[0]["pattern"]:
+        return in_full
+    parts_of, tokens_of = regex.compile(steps[0]["pattern"]["Regex"]).findall, tokenizer.model.tokenize
+    added_starts = {token["content"][0].lower() for token in definition["added_tokens"]}
+
+    def directly(word: str) -> list[int]:
+        lowered = word.lower()
+        if not (PLAIN_WORD.fullmatch(word) and added_starts.isdisjoint(lowered)):
+            return in_full(word)
+        return [token.id for part in parts_of(lowered) for token in tokens_of(_byte_letters(part))]
+
+    return directly
+
 
-        return pa.concat_arrays([encoded(first) for first in range(0, max(len(texts), 1), at_once)])
+def _byte_letters(part: str) -> str:
+    return part if part.isascii() else part.encode().decode("latin-1").translate(BYTE_LETTERS)
 
 
 @lru_cache(maxsize=1)
 def _encoder_of(job: uuid.UUID, definition: str) -> Encoder:
     """The tasks of one job that run in the same process share an encoder, and with it its memo."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(definition)
