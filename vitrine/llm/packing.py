@@ -8,7 +8,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.llm.corpus import set_aside, with_results
@@ -19,6 +19,7 @@ from vitrine.operators.lookup import Dimension
 
 # The pieces of one length are numbered in this many lanes side by side. Changing it changes the arrangement.
 LANES = 4096
+LANES_PER_BUNDLE = 64
 PLACE_FIELDS = ("length", "first_rank", "last_rank", "first_sequence", "first_offset", "per_sequence")
 
 
@@ -42,10 +43,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     by_length = pieces.sparkSession.createDataFrame(table).groupBy("length")
     plan = Dimension(by_length.agg(F.collect_list(F.struct(*PLACE_FIELDS[1:])).alias("places")), ["length"])
 
-    in_lanes_so_far = F.sum("count").over(Window.partitionBy("length").orderBy("lane"))
-    lanes = rows.groupBy("length", "lane").count().withColumn("ahead", in_lanes_so_far - F.col("count"))
     in_lane = F.row_number().over(Window.partitionBy("length", "lane").orderBy("row.doc_id", "row.piece"))
-    ranked = rows.withColumn("in_lane", in_lane).join(lanes, ["length", "lane"])
+    ranked = rows.withColumn("in_lane", in_lane).join(_pieces_ahead(rows), ["length", "lane"])
 
     rank, place = F.col("ahead") + F.col("in_lane") - 1, F.col("place")
     own_place = F.filter("places", lambda one: rank.between(one["first_rank"], one["last_rank"]))[0]
@@ -68,6 +67,19 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _pieces_ahead(rows: DataFrame) -> DataFrame:
+    """For each lane, the pieces of its length in earlier lanes: those of earlier bundles of lanes, and of its own."""
+
+    def before(name: str, *within: str) -> Column:
+        return F.sum("count").over(Window.partitionBy(*within).orderBy(name)) - F.col("count")
+
+    lanes = rows.groupBy("length", F.floor(F.col("lane") / LANES_PER_BUNDLE).alias("bundle"), "lane").count()
+    bundles = lanes.groupBy("length", "bundle").agg(F.sum("count").alias("count"))
+    earlier = bundles.select("length", "bundle", before("bundle", "length").alias("earlier"))
+    ahead = F.col("earlier") + before("lane", "length", "bundle")
+    return lanes.join(earlier, ["length", "bundle"]).select("length", "lane", ahead.alias("ahead"))
+
+
 def _places(plan: Counter[Layout]) -> Iterator[tuple[int, ...]]:
     """For each length in each layout, the ranks of the pieces that go there, as values of ``PLACE_FIELDS``."""
     placed, first_sequence = Counter(), 0
