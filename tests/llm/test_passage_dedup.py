@@ -9,7 +9,8 @@ from tests.llm.support import assert_carries_clashing_columns, assert_matches_sq
 from tests.support import rows_of
 from vitrine.llm.passage_dedup import partition_by_prefix, remove_repeated_passages
 from vitrine.llm.queries import repeated_passages
-from vitrine.llm.workspace import store
+from vitrine.llm.segments import Windows
+from vitrine.llm.workspace import ship_task_code, store
 
 
 def kept_by_brute_force(texts, length):
@@ -36,10 +37,11 @@ def test_tiny_groups_and_a_window_that_is_more_frequent_than_a_group_holds(spark
 
 def test_no_group_is_large_when_a_third_of_the_suffixes_are_equal(spark):
     number = F.col("id")
-    edges = {"edge_0": number % 3, "edge_1": F.when(number % 3 > 0, number).otherwise(0)}
-    suffixes = spark.range(9000).withColumns(dict.fromkeys(["segment", "start", "first_id", "last_id"], number) | edges)
-    groups = partition_by_prefix(suffixes, list(edges), 300, store).groupBy("group")
-    sizes = [size for _, size in groups.count().collect()]
+    content = F.concat_ws(" ", number % 3, F.lit("of"), F.when(number % 3 > 0, number).otherwise(0)).cast("binary")
+    columns = dict.fromkeys(["segment", "first_id", "last_id"], number) | {"content": content}
+    ship_task_code(spark)
+    suffixes = partition_by_prefix(spark.range(9000).withColumns(columns), Windows(3, 1, True), 300, store)
+    sizes = [size for _, size in suffixes.groupBy("group").count().collect()]
     assert sum(sizes) == 9000 and max(sizes) < 450
 
 

@@ -12,10 +12,11 @@ hashes of them, so two passages can be confused only if edges that leave the sam
 import math
 from collections.abc import Iterator, Sequence
 from functools import partial
-from itertools import pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,13 +24,17 @@ from vitrine.llm.arrays import Words, expand_ranges, gram_hashes, run_heads, tex
 from vitrine.llm.corpus import with_results
 from vitrine.llm.segments import BATCH_BYTES, SEGMENT_KEY, SharedSegments, Windows, cut_out, searchable_texts
 from vitrine.llm.workspace import Store, scratch_tables
-from vitrine.operators.lookup import Dimension
 from vitrine.session import shuffle_partitions
 
 Edges = dict[str, tuple[int, int]]
 
+SUFFIX_SCHEMA = "segment long, first_id long, last_id long, start int, end int"
 EDGE_GROWTH = 3
+PREFIX_BASE = 1_000_003
 SMALLEST_USEFUL_GROUP = 2**12
+SAMPLES_PER_GROUP = 2**9
+# Each level has at most two frequent prefixes per group, so this bounds the table of them that is broadcast.
+MAX_GROUPS = 2**21
 
 
 def remove_repeated_passages(documents: DataFrame, min_words: int = 50, group_size: int = 2**18) -> DataFrame:
@@ -47,20 +52,16 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = 50, group_si
     texts = searchable_texts(documents.where(F.col("doc_id").isNotNull()), min_bytes=2 * min_words - 1)
     with scratch_tables(documents.sparkSession) as keep:
         shared = SharedSegments(texts, windows, keep)
-        repeats = shared.locate(_repeats_by_segment(shared.distinct(), min_words, group_size, keep))
+        repeats = shared.locate(_repeats_by_segment(shared.distinct(), windows, group_size, keep))
         cleaned = cut_out(documents, repeats.where(F.col("first_id") < F.col("text_id")))
     return with_results(cleaned, "removed_spans", kept_text=F.col("kept_bytes").cast("string"))
 
 
-def _repeats_by_segment(segments: DataFrame, min_words: int, group_size: int, keep: Store) -> DataFrame:
+def _repeats_by_segment(segments: DataFrame, windows: Windows, group_size: int, keep: Store) -> DataFrame:
     """The ``spans`` of each segment that several documents have, each with the ``first_id`` among these."""
-    edges = _edges(min_words)
+    edges = _edges(windows.length)
     numbered = keep(segments.withColumn("segment", F.monotonically_increasing_id()))
-    schema = "segment long, first_id long, last_id long, start int, end int, " + ", ".join(f"{e} long" for e in edges)
-    contents = numbered.select("segment", "first_id", "last_id", "content")
-    suffixes = keep(contents.mapInArrow(partial(_spell_suffixes, edges, min_words), schema))
-
-    groups = partition_by_prefix(suffixes, list(edges), group_size, keep).groupBy("group")
+    groups = partition_by_prefix(numbered, windows, group_size, keep).groupBy("group")
     leaves = groups.applyInArrow(
         lambda group: leaves_of_deep_nodes(group, list(edges)), "segment long, start int, end int, first_id long"
     )
@@ -79,46 +80,66 @@ def _edges(min_words: int) -> Edges:
     return {f"edge_{level}": words for level, words in enumerate(pairwise(depths))}
 
 
-def _spell_suffixes(edges: Edges, min_words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def partition_by_prefix(segments: DataFrame, windows: Windows, group_size: int, keep: Store) -> DataFrame:
+    """Every suffix of stored segments, in the ``group`` of its shortest prefix that is under half a group's worth.
+
+    Which prefixes are more frequent is estimated from a sample, like the cuts of a distributed sort. That
+    decides only how evenly the work is spread, as equal windows go the same way whatever the estimate.
+
+    If even a whole window is too frequent, it is itself a deep node. Its suffixes then inherit its range
+    of documents, after which they need not meet and are dealt out evenly.
+    """
+    edges, contents = _edges(windows.length), segments.select("segment", "first_id", "last_id", "content")
+    at_most = segments.count() * windows.choices
+    even_share = at_most // (8 * shuffle_partitions(segments.sparkSession))
+    group_size = max(min(group_size, max(even_share, SMALLEST_USEFUL_GROUP)), at_most // MAX_GROUPS)
+    rate = min(SAMPLES_PER_GROUP / group_size, 1.0)
+    sample = contents.sample(rate, seed=0).mapInArrow(partial(_list_prefixes, edges), "prefix long, whole boolean")
+    counts = keep(sample.groupBy("prefix", "whole").count())
+    groups = math.ceil((counts.where("whole").agg(F.sum("count")).first()[0] or 1) / rate / group_size)
+    frequent = counts.where(F.col("count") > rate * group_size / 2).toArrow()
+
+    too_short = segments.sparkSession.sparkContext.broadcast(np.sort(frequent["prefix"].to_numpy()))
+    schema = ", ".join([SUFFIX_SCHEMA, *(f"{edge} long" for edge in edges), "prefix long"])
+    suffixes, route = contents.mapInArrow(partial(_route_suffixes, edges, too_short), schema), F.col("prefix")
+    if frequent["whole"].to_numpy().any():
+        crowds = segments.sparkSession.createDataFrame(frequent.filter(frequent["whole"]).select(["prefix"]))
+        extremes = [F.min("first_id").alias("lowest"), F.max("last_id").alias("highest")]
+        nodes = keep(suffixes.join(F.broadcast(crowds), "prefix", "left_semi").groupBy("prefix").agg(*extremes))
+        inherited = {"first_id": F.coalesce("lowest", "first_id"), "last_id": F.coalesce("highest", "last_id")}
+        suffixes = suffixes.join(F.broadcast(nodes), "prefix", "left").withColumns(inherited)
+        route = F.when(F.isnull("lowest"), route).otherwise(F.xxhash64("segment", "start"))
+    return suffixes.withColumn("group", F.pmod(F.xxhash64(route), F.lit(groups))).drop("prefix", "lowest", "highest")
+
+
+def _spell_suffixes(edges: Edges, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, list[np.ndarray]]]:
+    """The columns of the suffixes of some segments, and the hashes of their prefixes of one edge, two, and so on."""
+    depth = max(bottom for _, bottom in edges.values())
     for batch in batches:
         for texts in text_batches(batch["content"], BATCH_BYTES):
             words = Words(texts)
             hashes = words.hashes()
-            owners, firsts = expand_ranges(words.bounds[:-1], words.bounds[1:] - min_words + 1)
+            owners, firsts = expand_ranges(words.bounds[:-1], words.bounds[1:] - depth + 1)
             columns = {name: batch[name].take(owners + texts.first_row) for name in ("segment", "first_id", "last_id")}
             columns["start"] = (words.starts[firsts] - texts.bounds[owners]).astype(np.int32)
-            columns["end"] = (words.ends[firsts + min_words - 1] - texts.bounds[owners]).astype(np.int32)
+            columns["end"] = (words.ends[firsts + depth - 1] - texts.bounds[owners]).astype(np.int32)
             for name, (top, bottom) in edges.items():
                 columns[name] = gram_hashes(hashes, bottom - top)[firsts + top].view(np.int64)
-            yield pa.RecordBatch.from_pydict(columns)
+            yield columns, list(accumulate(map(columns.get, edges), lambda above, label: above * PREFIX_BASE + label))
 
 
-def partition_by_prefix(suffixes: DataFrame, edges: Sequence[str], group_size: int, keep: Store) -> DataFrame:
-    """Give each suffix the ``group`` of its shortest prefix that at most half a group's worth of suffixes share.
+def _list_prefixes(edges: Edges, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, prefixes in _spell_suffixes(edges, batches):
+        for level in prefixes:
+            yield pa.RecordBatch.from_pydict({"prefix": level, "whole": np.full(len(level), level is prefixes[-1])})
 
-    If even all edges make too frequent a prefix, that prefix is itself a deep node. Its suffixes then
-    inherit its range of documents, after which they need not meet and are dealt out evenly.
-    """
-    total = suffixes.count()
-    even_share = total // (4 * shuffle_partitions(suffixes.sparkSession))
-    group_size = min(group_size, max(even_share, SMALLEST_USEFUL_GROUP))
-    prefix, frequent = F.col("prefix"), F.col("suffixes").isNotNull()
-    rows = suffixes.withColumns({"prefix": F.lit(0), "suffixes": F.lit(total)})
-    for edge in edges:
-        rows = rows.withColumn("prefix", F.when(frequent, F.xxhash64(prefix, edge)).otherwise(prefix))
-        totals = [F.count("*").alias("suffixes"), F.min("first_id").alias("lowest"), F.max("last_id").alias("highest")]
-        counts = rows.where(frequent).groupBy("prefix").agg(*totals)
-        too_frequent = Dimension(keep(counts.where(F.col("suffixes") > group_size / 2)), ["prefix"])
-        rows = too_frequent.attach_to(rows.select(*suffixes.columns, "prefix"), ["segment", "start"])
-        if too_frequent.is_empty:
-            break
-    route = F.when(frequent, F.xxhash64("segment", "start")).otherwise(prefix)
-    settled = {
-        "group": F.pmod(route, F.lit(max(math.ceil(total / group_size), 1))),
-        "first_id": F.coalesce("lowest", "first_id"),
-        "last_id": F.coalesce("highest", "last_id"),
-    }
-    return rows.withColumns(settled).select(*suffixes.columns, "group")
+
+def _route_suffixes(edges: Edges, too_short: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for columns, (prefix, *longer_ones) in _spell_suffixes(edges, batches):
+        for longer in longer_ones:
+            listed = np.searchsorted(too_short.value, prefix, "right") > np.searchsorted(too_short.value, prefix)
+            prefix = np.where(listed, longer, prefix)
+        yield pa.RecordBatch.from_pydict(columns | {"prefix": prefix})
 
 
 def leaves_of_deep_nodes(suffixes: pa.Table, edges: Sequence[str]) -> pa.Table:
