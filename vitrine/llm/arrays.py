@@ -130,26 +130,22 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
         keys <<= symbol_bits
         keys |= padded[ahead : ahead + count]
 
-    order, rank = np.empty(count, np.int64), np.zeros(count + 1, np.int32)
-    places = suffixes = np.arange(count)
+    # With its position in the low bits of each key, a plain sort does the work of a much slower argsort.
+    place_bits = count.bit_length()
+    if symbol_bits + place_bits < 64:
+        order = np.sort(keys << place_bits | np.arange(count)) & (2**place_bits - 1)
+    else:
+        order = np.argsort(keys)
+    rank = np.zeros(count + 1, np.int32)
+    places, suffixes, keys = np.arange(count), order, keys.take(order)
     while len(places):
-        keys, moved = _sorted_with_order(keys)
-        order[places] = suffixes = suffixes[moved]
         heads = run_heads(keys)
         rank[suffixes] = ranks = np.maximum.accumulate(heads * (places + 1))
         tied = np.flatnonzero(~(heads & np.append(heads[1:], True)))
-        places, suffixes = places[tied], suffixes[tied]
-        keys = ranks[tied] * (count + 1) + rank[np.minimum(suffixes + depth, count)]
-        depth *= 2
+        places, suffixes = places.take(tied), suffixes.take(tied)
+        keys = ranks.take(tied) << place_bits | rank.take(suffixes + depth, mode="clip")
+        # These keys are in order but for short stretches, which the stable sort makes use of.
+        moved = np.argsort(keys, kind="stable")
+        order[places] = suffixes = suffixes.take(moved)
+        keys, depth = keys.take(moved), 2 * depth
     return order
-
-
-def _sorted_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted keys and their former places. Where both fit in one integer, a plain sort is thrice as fast."""
-    place_bits = len(keys).bit_length()
-    if int(keys.max()).bit_length() + place_bits > 63:
-        moved = np.argsort(keys)
-        return keys[moved], moved
-    packed = keys << place_bits | np.arange(len(keys))
-    packed.sort()
-    return packed >> place_bits, packed & (2**place_bits - 1)

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.arrays import bounds_of, expand_ranges, owners_of, run_heads, suffix_array
+from vitrine.llm.arrays import bounds_of, expand_ranges, run_heads, suffix_array
 from vitrine.llm.corpus import TEXT_KEY, with_results
 from vitrine.llm.expressions import span
 from vitrine.llm.segments import SEGMENT_KEY, SharedSegments, Windows, cut_out, searchable_texts
@@ -89,9 +89,8 @@ def _search_block(segments: pa.RecordBatch, length: int) -> pa.RecordBatch:
 
     owners, starts = expand_ranges(bounds[:-1], bounds[1:] - length + 1)
     intervals = interval_at[starts]
-    occurrences = np.bincount(intervals, segments["weight"].to_numpy()[owners])
-    starts = starts[occurrences[intervals] > 1]
-    owners = owners_of(starts, bounds)
+    repeated = (np.bincount(intervals, segments["weight"].to_numpy()[owners]) > 1)[intervals]
+    owners, starts = owners[repeated], starts[repeated]
     heads, offsets = np.flatnonzero(run_heads(owners)), (starts - bounds[owners]).astype(np.int32)
     columns = {name: segments[name].take(owners[heads]) for name in (*SEGMENT_KEY, "copies")}
     return pa.RecordBatch.from_pydict(
@@ -113,26 +112,48 @@ def common_prefixes(transform: np.ndarray, limit: int) -> np.ndarray:
     of length n gives the intervals of length n + 1. Where one of these ends at a border not seen before, the
     suffixes on either side share exactly n symbols, and only such intervals need to be extended further.
     """
-    size = len(transform)
-    by_symbol = np.argsort(transform, kind="stable").astype(np.int32)
-    extended, earlier, later = (np.empty(size, np.int32) for _ in range(3))
-    extended[by_symbol] = np.arange(size)
-    new_symbol = run_heads(transform[by_symbol])
-    earlier[by_symbol] = np.where(new_symbol, -1, np.roll(by_symbol, 1))
-    later[by_symbol] = np.where(np.roll(new_symbol, -1), size, np.roll(by_symbol, -1))
-
-    shared = np.full(size + 1, limit, np.int32)
+    size, search = len(transform), BackwardSearch(transform)
+    shared = np.full(size + 1, limit, np.min_scalar_type(limit))
     shared[[0, size]] = 0
-    starts, ends = np.array([0]), np.array([size])
+    starts, ends = np.array([0], np.int32), np.array([size], np.int32)
     for length in range(limit):
-        # A symbol's first and last row in an interval map to the ends of the extended interval.
-        # The intervals of one length are disjoint, so sorting pairs their starts with their ends.
-        interval, rows = expand_ranges(starts, ends)
-        starts = np.sort(extended[rows[earlier[rows] < starts[interval]]])
-        ends = np.sort(extended[rows[later[rows] >= ends[interval]]]) + 1
-        unseen = shared[ends] == limit
-        starts, ends = starts[unseen], ends[unseen]
+        starts, ends = search.extend(starts, ends)
+        unseen = shared.take(ends) == limit
+        starts, ends = starts.compress(unseen), ends.compress(unseen)
         if not len(ends):
             break
-        shared[ends] = length
+        shared.put(ends, length)
     return shared[:-1]
+
+
+class BackwardSearch:
+    """Extends intervals of the sorted suffixes by one symbol to the left."""
+
+    def __init__(self, transform: np.ndarray):
+        size, by_symbol = len(transform), np.argsort(transform, kind="stable")
+        symbols = transform.take(by_symbol)
+        new_symbol, rows = run_heads(symbols), by_symbol.astype(np.int32)
+        self._occurrences = symbols.astype(np.int64) * size + by_symbol
+        self._symbol_bases = symbols[new_symbol].astype(np.int64)[:, None] * size
+        # For each row: the row of its suffix with its symbol put in front, and the nearest rows with the same symbol.
+        self._extended = np.empty(size, np.int32)
+        self._extended[by_symbol] = np.arange(size, dtype=np.int32)
+        self._earlier = np.where(new_symbol, -1, np.roll(rows, 1)).take(self._extended)
+        self._later = np.where(np.roll(new_symbol, -1), size, np.roll(rows, -1)).take(self._extended)
+
+    def extend(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All non-empty intervals that come of putting a symbol before the strings of disjoint intervals."""
+        lengths = ends - starts
+        reached = lengths.cumsum(dtype=np.int32)
+        if reached[-1] > 4 * len(starts) * len(self._symbol_bases):
+            # Few and wide intervals: count each symbol up to their borders.
+            starts, ends = (self._occurrences.searchsorted(self._symbol_bases + border) for border in (starts, ends))
+            return starts[starts < ends].astype(np.int32), ends[starts < ends].astype(np.int32)
+        # Narrow ones: look at every row. A symbol's first and last row map to the borders, and sorting pairs these.
+        rows = np.arange(reached[-1]) + (ends - reached).repeat(lengths)
+        extended = self._extended.take(rows)
+        firsts = extended.compress(self._earlier.take(rows) < starts.repeat(lengths))
+        lasts = extended.compress(self._later.take(rows) >= ends.repeat(lengths))
+        firsts.sort()
+        lasts.sort()
+        return firsts, lasts + 1
