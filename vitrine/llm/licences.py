@@ -16,6 +16,7 @@ from vitrine.llm.licence_templates import PROPRIETARY, TEMPLATES
 from vitrine.llm.workspace import Store, scratch_tables, store
 from vitrine.operators.lookup import Dimension
 from vitrine.operators.ranking import first_per_group
+from vitrine.session import shuffle_partitions
 
 UNRECOGNISED = "NOASSERTION"
 
@@ -88,7 +89,9 @@ def nearest_templates(notices: DataFrame, templates: Sequence[tuple[str, str]],
     terms = weighted(used, F.col("users"), "template").groupBy("term", "users")
     index = Dimension(keep(terms.agg(F.collect_list(posting).alias("postings"))), ["term"])
 
-    looked_up = index.attach_to(_term_counts(notices.repartition("digest")), ["digest"])
+    # Notices are small until they are cut into terms, so Spark would by itself give them too few tasks.
+    spread = notices.repartition(shuffle_partitions(notices.sparkSession), "digest")
+    looked_up = index.attach_to(_term_counts(spread), ["digest"])
     vectors = weighted(looked_up, F.coalesce("users", F.lit(1)), "digest")
     shared_terms = vectors.select("digest", "weight", F.inline("postings")).groupBy("digest", "template", "licence")
     cosines = shared_terms.agg(F.round(F.sum(F.col("weight") * F.col("template_weight")), 6).alias("similarity"))
