@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 32 * 2**20
@@ -19,7 +19,7 @@ class Dimension:
         self.is_empty = size is None
         self._small = self.is_empty or size <= broadcast_bytes
 
-    def attach_to(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+    def attach_to(self, rows: DataFrame, spread_by: Sequence[Column | str]) -> DataFrame:
         """Add the dimension's columns to ``rows``; they are null where the key is null or not listed.
 
         A small dimension is broadcast. Otherwise the rows of each key are spread over salts by a hash
