@@ -125,6 +125,19 @@ def test_stream_and_backfill_agree_for_other_windows_and_lateness(spark, tmp_pat
     assert rows_of(stored_fields(streamed)) == rows_of(stored_fields(backfilled)) != []
 
 
+@pytest.mark.parametrize("cart_windows, reads", [(CART_ALERTS.windows, 1), (SlidingWindows(MINUTE, MINUTE), 2)])
+def test_marts_whose_windows_end_together_read_each_message_once(spark, tmp_path, topic, cart_windows, reads):
+    publish(topic, view(0, "P1"), view(29.999, "P1"), addition(30, "U1"), view(150, "P2"), view(400, "P3"))
+    marts = [TRENDING, replace(CART_ALERTS, windows=cart_windows)]
+    queries = start_realtime(topic, str(tmp_path / "tables"), str(tmp_path / "checkpoint"), interval=None, marts=marts)
+    await_all(*queries)
+    assert sum(batch.numInputRows for query in queries for batch in query.recentProgress) == 5 * reads
+    for mart in marts:
+        streamed, backfilled = (mart.table(spark, str(tmp_path / name)) for name in ("tables", "backfilled"))
+        mart.backfill(topic.read(), backfilled)
+        assert rows_of(stored_fields(streamed)) == rows_of(stored_fields(backfilled)) != []
+
+
 def test_a_repeated_replay_is_served_once_and_by_exact_user(spark, tmp_path, topic):
     publish(topic, addition(0, "U1"), addition(0, "U12"), addition(0, "u1"), addition(0, "U_"), event("view", 40))
     table = CART_ALERTS.table(spark, str(tmp_path))

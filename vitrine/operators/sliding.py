@@ -31,6 +31,11 @@ class SlidingWindows:
         if not 0 < self.slide <= self.length:
             raise ValueError("the slide must be positive and no longer than the window")
 
+    @property
+    def ends(self) -> tuple[int, int]:
+        """The step and the phase of the windows' ends. Windows that agree in these close at the same instants."""
+        return self.slide, self.length % self.slide
+
     def first_end_after(self, millis: Column) -> Column:
         """The end of the earliest window that is still open at an instant."""
         return floor_to(millis - self.length, self.slide) + self.slide + self.length
@@ -46,19 +51,20 @@ def aggregates(measures: Measures) -> list[Column]:
 
 
 def stream_window_totals(
-    events: DataFrame, windows: SlidingWindows, keys: Sequence[str], measures: Measures
+    events: DataFrame, windows: SlidingWindows, keys: Sequence[str], measures: Measures, length: Column
 ) -> DataFrame:
-    """Totals per window and key of a stream that has a watermark on ``ts``. Bounds are epoch milliseconds."""
+    """Totals per ``window_end``, in epoch milliseconds, and key of a stream that has a watermark on ``ts``.
+
+    Each row counts in the last ``length`` of the ``windows`` only, so shorter ones can share their ends and state.
+    """
     window = F.window("ts", duration_text(windows.length), duration_text(windows.slide))
+    end = F.unix_millis("window.end")
     return (
-        events.groupBy(*keys, window)
+        events.select(*events.drop("ts").columns, window)
+        .where(F.col("event_time") >= end - length)
+        .groupBy(*keys, "window")
         .agg(*aggregates(measures))
-        .select(
-            F.unix_millis("window.start").alias("window_start"),
-            F.unix_millis("window.end").alias("window_end"),
-            *keys,
-            *measures,
-        )
+        .select(end.alias("window_end"), *keys, *measures)
     )
 
 
@@ -70,7 +76,7 @@ def window_totals(
     lateness: int | None = None,
     watermark: Column | None = None,
 ) -> DataFrame:
-    """The same totals for stored events.
+    """Totals per window and key of stored events. Bounds are epoch milliseconds.
 
     Events that share all their windows are summed up into panes first, so overlapping windows multiply
     those partial totals and not the events. Two options reproduce what a stream would do. With ``lateness``,

@@ -5,7 +5,7 @@ start with the window's end, so the latest ranking is at the end of the table. A
 the user, so one user's alerts lie together.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,7 @@ from vitrine.functions.money import amount_text
 from vitrine.operators.sliding import ALLOWED_LATENESS, Measures, SlidingWindows, stream_window_totals, window_totals
 from vitrine.plans.cart_alerts import CART_FIELDS, CART_WINDOWS, alerting_carts, cart_measures
 from vitrine.plans.trending import TREND_KEYS, TREND_WINDOWS, rank_products, trend_measures
+from vitrine.sinks.files import MicroBatch
 from vitrine.sinks.keyed_table import KeyedTable
 from vitrine.sources.topic import timed_events
 from vitrine.streaming.event_time import watermarked_events
@@ -49,26 +50,55 @@ class LiveMart:
     def start(
         self, messages: DataFrame, table: KeyedTable, run: StreamRun, lateness: int = ALLOWED_LATENESS
     ) -> StreamingQuery:
-        """Start storing each window once, when the newest event is ``lateness`` past its end.
-
-        All totals of a window leave the state in the same micro-batch, so they can be ranked there.
-        Filtering there too lets events without a product or user advance event time.
-        """
-        events = watermarked_events(messages, lateness, *self.fields)
-        totals = stream_window_totals(events, self.windows, self.keys, self.measures())
-        return run.upsert(totals, table, lambda closed, _: self._rows(closed), STRICT_LATENESS)
+        """Start this mart on its own; see :func:`start_marts`."""
+        return start_marts(messages, {self: table}, run, lateness)
 
     def backfill(self, messages: DataFrame, table: KeyedTable, lateness: int = ALLOWED_LATENESS) -> None:
         """Store the rows that the stream gives for a backlog of messages, in one batch job without state."""
         events = timed_events(messages, *self.fields)
         table.upsert(self._rows(window_totals(events, self.windows, self.keys, self.measures(), lateness)))
 
+    def marked(self, column: str) -> str:
+        """The name of a key or measure among those of other marts."""
+        return f"{self.name}_{column}"
+
+    def rows_among(self, closed: DataFrame, _: MicroBatch) -> DataFrame:
+        """The rows to store, from the totals of closed windows of all marts that share a query."""
+        own = (F.col(self.marked(name)).alias(name) for name in (*self.keys, *self.measures()))
+        start = (F.col("window_end") - self.windows.length).alias("window_start")
+        return self._rows(closed.where(F.col("mart") == self.name).select(start, "window_end", *own))
+
     def _rows(self, totals: DataFrame) -> DataFrame:
         rows = self.pick(totals).withColumns({bound: utc_text(bound) for bound in ("window_start", "window_end")})
         info = F.struct(*(F.col(name).cast("string").alias(name) for name in self.info))
         return rows.select("rowkey", info.alias("info"))
 
 
+def start_marts(
+    messages: DataFrame, tables: Mapping[LiveMart, KeyedTable], run: StreamRun, lateness: int = ALLOWED_LATENESS
+) -> StreamingQuery:
+    """Start storing each window of some marts once, when the newest event is ``lateness`` past its end.
+
+    The marts' windows must end together. They share one query, so each message is read and parsed once.
+    All totals of a window leave the state in the same micro-batch, so they can be ranked there.
+    Filtering there too lets events without a product or user advance event time.
+    """
+    if len({mart.windows.ends for mart in tables}) != 1:
+        raise ValueError("only marts whose windows end together can share a query")
+    fields = dict.fromkeys(name for mart in tables for name in mart.fields)
+    names = F.lit([mart.name for mart in tables])
+    events = watermarked_events(messages, lateness, *fields).withColumn("mart", F.explode(names))
+    keys, measures, lengths = {}, {}, []
+    for mart in tables:
+        own = F.col("mart") == mart.name
+        keys |= {mart.marked(name): F.when(own, F.col(name)) for name in mart.keys}
+        measures |= {mart.marked(name): (merge, F.when(own, value)) for name, (merge, value) in mart.measures().items()}
+        lengths.append(F.when(own, mart.windows.length))
+    longest = max((mart.windows for mart in tables), key=lambda windows: windows.length)
+    totals = stream_window_totals(events.withColumns(keys), longest, ["mart", *keys], measures, F.coalesce(*lengths))
+    return run.upsert_all(totals, [(table, mart.rows_among) for mart, table in tables.items()], STRICT_LATENESS)
+
+
 def _pick_trends(totals: DataFrame) -> DataFrame:
     return rank_products(totals).withColumn("rowkey", F.concat_ws(KEY_SEPARATOR, utc_digits("window_end"), "ranking"))
 

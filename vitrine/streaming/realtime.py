@@ -1,5 +1,6 @@
 """The streaming job that keeps the live marts up to date, and replays of the topic into them."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
@@ -16,7 +17,7 @@ from vitrine.sinks.keyed_table import KeyedTable
 from vitrine.sources.dataset import dataset_topic
 from vitrine.sources.topic import Offsets, Start, Topic, decode_messages, offset_ranges
 from vitrine.storage import new_work_folder
-from vitrine.streaming.live_marts import CART_ALERTS, LIVE_MARTS, TRENDING, LiveMart, stored_fields
+from vitrine.streaming.live_marts import CART_ALERTS, LIVE_MARTS, TRENDING, LiveMart, start_marts, stored_fields
 from vitrine.streaming.runner import StreamRun, await_all, drain_to_table, start_all
 
 # Progress is saved with every micro-batch. The usual pace matches the slide of the windows.
@@ -38,15 +39,20 @@ def start_realtime(
 ) -> list[StreamingQuery]:
     """Start filling the keyed tables in the folder ``tables``; with ``interval=None``, only from the backlog.
 
-    Each table has its own query and saved state, so a stop between their writes loses nothing.
-    ``start`` counts only the first time; afterwards the job resumes from ``checkpoint``.
+    Marts whose windows end together, as the usual two do, share one read of the topic and one saved state.
+    A stop between their writes repeats the micro-batch, which changes no stored row. ``start`` counts only
+    the first time that this choice of marts is run; afterwards the job resumes from ``checkpoint``.
     """
 
-    def start_mart(mart: LiveMart) -> StreamingQuery:
-        run = StreamRun(f"{checkpoint}/{mart.name}", interval)
-        return mart.start(topic.stream(start), mart.table(topic.spark, tables), run, lateness)
+    def start_together(group: Sequence[LiveMart]) -> StreamingQuery:
+        run = StreamRun(f"{checkpoint}/{'-'.join(mart.name for mart in group)}", interval)
+        targets = {mart: mart.table(topic.spark, tables) for mart in group}
+        return start_marts(topic.stream(start), targets, run, lateness)
 
-    return start_all(partial(start_mart, mart) for mart in marts)
+    groups = defaultdict(list)
+    for mart in sorted(marts, key=lambda mart: mart.name):
+        groups[mart.windows.ends].append(mart)
+    return start_all(partial(start_together, group) for group in groups.values())
 
 
 def start_live(topic: Topic, tables: str, checkpoint: str, lateness: int = ALLOWED_LATENESS) -> list[StreamingQuery]:

@@ -1,7 +1,7 @@
 """Starting streaming queries with the settings that all jobs here share."""
 
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 from math import ceil
@@ -40,6 +40,8 @@ STRICT_LATENESS = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"
 
 ROWS_PER_FILE = 100_000
 
+Finish = Callable[[DataFrame, MicroBatch], DataFrame]
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -61,22 +63,25 @@ class StreamRun:
         """Start appending to a Parquet table, exactly once."""
         return self._start(rows.sparkSession, self._prompted(rows).writeStream.format("parquet").option("path", path))
 
-    def upsert(
-        self,
-        rows: DataFrame,
-        table: KeyedTable,
-        finish: Callable[[DataFrame, MicroBatch], DataFrame],
-        settings: Mapping[str, str] | None = None,
-    ) -> StreamingQuery:
+    def upsert(self, rows: DataFrame, table: KeyedTable, finish: Finish) -> StreamingQuery:
         """Start upserting each micro-batch that has rows into a keyed table, which is created if absent.
 
         ``finish`` is applied to the batch first, for steps that a streaming plan cannot hold.
         """
+        return self.upsert_all(rows, [(table, finish)])
+
+    def upsert_all(
+        self, rows: DataFrame, targets: Sequence[tuple[KeyedTable, Finish]], settings: Mapping[str, str] | None = None
+    ) -> StreamingQuery:
+        """Like :meth:`upsert`, into several tables. A batch is computed once, and repeated until all have it."""
 
         def store(batch_rows: DataFrame, batch: MicroBatch) -> None:
-            upsert_changes(finish(batch_rows, batch), table, batch)
+            shared = batch.cached(batch_rows) if len(targets) > 1 else batch_rows
+            for table, finish in targets:
+                upsert_changes(finish(shared, batch), table, batch)
 
-        table.create()
+        for table, _ in targets:
+            table.create()
         return self._start(rows.sparkSession, _batch_writer(self._prompted(rows), store), settings)
 
     def for_each(self, rows: DataFrame, store: Callable[[DataFrame, MicroBatch], None]) -> StreamingQuery:
