@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.support import prose, sha256, stored_rows, table, with_clashing_columns
 from tests.support import assert_same_rows, plan_of, rows_of, sample_data
-from vitrine.llm.chat import format_conversations, format_parts
+from vitrine.llm.chat import MESSAGE, NEXT, format_conversations, format_parts
 from vitrine.llm.queries import chat_digests
 
 FRAGMENTS = [*"<|>\\[/\n\U0001f600", "s>", "INST]", "<|end|>", "<|next|>", "<|start|>", "</s>", "$1"]
@@ -65,3 +65,13 @@ def test_a_long_conversation_is_formatted_in_bounded_parts(spark):
     sizes = [len(row.loss_spans) for row in format_parts(turns).collect()]
     assert sum(sizes) == 20_000 and max(sizes) == 64
     assert rows_of(chat_digests(turns), "n_turns", "loss_chars") == [(20_000, 80_000)]
+
+
+def test_parts_stay_bounded_when_turn_numbers_are_null_or_equal(spark):
+    choose, crowds = random.Random(1).choice, [(1, None), (1, 5), (None, 5)] * 1500
+    rows = [(*place, choose(["user", "assistant"]), choose(["same", prose(3, n)])) for n, place in enumerate(crowds)]
+    turns = table(spark, "conversations", rows + odd_turns())
+    assert max(text.count(MESSAGE) + text.count(NEXT) for (text,) in rows_of(format_parts(turns), "formatted")) == 64
+    digests = chat_digests(turns)
+    assert not re.search("Python|Pandas|Arrow", plan_of(digests))
+    assert_same_rows(rows_of(digests, *digests.columns[:5]), list(digests_by_hand(rows + odd_turns())))

@@ -13,11 +13,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.llm.expressions import bytes_in, let, or_empty, span
+from vitrine.llm.workspace import scratch_tables, store
+from vitrine.operators.lookup import Dimension
 
 START, MESSAGE, NEXT, END = "<|start|>", "<|message|>", "<|next|>", "<|end|>"
 # The place after the first character of a control string, which may be followed by backslashes.
 ESCAPE_POINT = r"(<(?=\\*+(?:\||/?s>))|\[(?=\\*+/?INST\]))"
 SPANS = "array<struct<start: int, end: int>>"
+PART_KEY = ("conv_id", "part", "section")
+# A part is cut into sections if it has more than this many rows per turn number.
+CROWDING = 4
 
 
 def format_conversations(turns: DataFrame, trained_role: str = "assistant", part_turns: int = 64) -> DataFrame:
@@ -45,16 +50,18 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant", part
 def format_parts(turns: DataFrame, trained_role: str = "assistant", part_turns: int = 64) -> DataFrame:
     """Like :func:`format_conversations`, but with one row for each ``part`` of ``part_turns`` turn numbers.
 
-    Concatenated in the order of ``part``, null last, they give the conversation. ``first`` and ``last`` mark its ends.
+    A part that null or repeated numbers crowd has one row for each ``section`` of at most ``part_turns`` turns.
+    Concatenated in the order of ``part``, null last, and ``section``, the rows give the conversation. ``first``
+    and ``last`` mark its ends.
     """
-    part = F.floor(F.col("turn") / part_turns).alias("part")
-    turn = F.struct(F.isnull("turn").alias("unnumbered"), "turn", or_empty("role").alias("role"))
-    keyed = turns.select("conv_id", part, turn.withField("text", or_empty("text")).alias("turn"))
-    collected = keyed.groupBy(F.struct("conv_id", "part").alias("key")).agg(F.collect_list("turn").alias("turns"))
+    turns, key = _with_parts(turns, part_turns), F.struct(*PART_KEY).alias("key")
+    place = [F.isnull("turn").alias("unnumbered"), "turn", "role"]
+    collected = turns.groupBy(key).agg(F.collect_list(F.struct(*place, "text")).alias("turns"))
 
-    ends = turns.groupBy("conv_id", part).agg(F.min(turn)["role"].alias("opens"), F.max(turn)["role"].alias("closes"))
+    opens, closes = F.min(F.struct(*place))["role"], F.max(F.struct(*place))["role"]
+    ends = turns.groupBy(*PART_KEY).agg(opens.alias("opens"), closes.alias("closes"))
     neighbours = ends.select(
-        F.struct("conv_id", "part").alias("key"),
+        key,
         F.lag("closes").over(_along_parts()).alias("role_before"),
         F.lead("opens").over(_along_parts()).alias("role_after"),
     ).dropna(how="all", subset=["role_before", "role_after"])
@@ -101,8 +108,26 @@ def text_under_loss(formatted: Column, loss_spans: Column) -> Column:
     return F.concat_ws("", let(formatted.cast("binary"), texts))
 
 
+def _with_parts(turns: DataFrame, part_turns: int) -> DataFrame:
+    """The turns with their ``part`` and ``section``. Only those of crowded parts go through a distributed sort."""
+    key = F.struct("conv_id", F.floor(F.col("turn") / part_turns).alias("part")).alias("key")
+    rows = turns.select(key, "turn", or_empty("role").alias("role"), or_empty("text").alias("text"))
+    columns, undivided = ["key.*", "turn", "role", "text"], F.lit(0).cast("long").alias("section")
+    crowded = Dimension(rows.groupBy("key").count().where(F.col("count") > CROWDING * part_turns), ["key"])
+    if crowded.is_empty:
+        return rows.select(*columns, undivided)
+
+    # The serial lets copies of one turn go to different tasks. It is stored, so a repeated task finds it unchanged.
+    serial = F.monotonically_increasing_id()
+    with scratch_tables(turns.sparkSession) as keep:
+        marked = keep(crowded.attach_to(keep(rows.withColumn("serial", serial)), ["serial"]))
+        in_order = marked.where(F.isnotnull("count")).sort("key", "turn", "role", "text", "serial")
+        divided = in_order.select(*columns, F.call_function("div", serial, F.lit(part_turns)).alias("section"))
+        return store(keep(divided).union(marked.where(F.isnull("count")).select(*columns, undivided)))
+
+
 def _along_parts():
-    return Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("part"))
+    return Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("part"), "section")
 
 
 def _merged(turns: Column) -> Column:
