@@ -14,6 +14,7 @@ from tests.llm.support import assert_carries_clashing_columns, sha256, stored_ro
 from tests.support import assert_same_rows, rows_of
 from vitrine.llm import sharding
 from vitrine.llm.queries import balanced_shards
+from vitrine.session import session_settings
 
 
 def smallest_capacity(sizes, shards):
@@ -68,3 +69,11 @@ def test_shards_are_written_in_slot_order_with_all_columns(spark, tmp_path):
     sharding.write_shards(sharded, str(tmp_path / "shards"))
     slots = [pq.read_table(file)["slot"].to_pylist() for file in (tmp_path / "shards").glob("shard=*/*.parquet")]
     assert slots == [list(range(10))] * 3
+
+
+def test_one_shard_is_written_by_many_tasks(spark, tmp_path):
+    sharded = spark.range(4000).select(F.lit(0).alias("shard"), (F.col("id") * 7 % 4000).alias("slot"))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        sharding.write_shards(sharded, str(tmp_path / "shards"))
+    slots = [pq.read_table(file)["slot"].to_pylist() for file in sorted(tmp_path.glob("shards/shard=0/*.parquet"))]
+    assert sum(slots, []) == list(range(4000)) and max(map(len, slots)) < 1000

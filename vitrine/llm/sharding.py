@@ -63,8 +63,11 @@ def assign_shards(rows: DataFrame, shards: int, size: Column | None = None, grou
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write the result of :func:`assign_shards` into a new folder, as one Parquet file per shard in slot order."""
-    sharded.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    """Write the result of :func:`assign_shards` into a new folder, with one subfolder of Parquet files per shard.
+
+    A large shard is written by many tasks. Its files, taken in the order of their numbers, are in slot order.
+    """
+    sharded.sort("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
 class Borders:
