@@ -1,5 +1,7 @@
 """URL rules by hand, and reputations against the shares that made-up labels were drawn from."""
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -7,8 +9,11 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import assert_carries_clashing_columns, stored_rows, table, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
+from vitrine.llm import url_reputation
 from vitrine.llm.queries import URL_RULES, url_verdicts
 from vitrine.llm.url_reputation import beta_lower_bound, judge_urls, page_outcomes
+from vitrine.operators.lookup import Dimension
+from vitrine.session import session_settings
 
 
 def outcomes_of(spark, counts):
@@ -86,3 +91,13 @@ def test_the_report_judges_every_page(spark, corpus):
     rows = rows_of(url_verdicts(spark, corpus), "page_id", "verdict")
     assert [row[:1] for row in rows] == sorted(stored_rows(corpus, "pages", "page_id"))
     assert {verdict for _, verdict in rows} <= {"allow", "block"}
+
+
+def test_the_pages_of_one_url_are_spread_when_the_hosts_are_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(url_reputation, "Dimension", partial(Dimension, broadcast_bytes=0))
+    pages = table(spark, "pages", [(page_id, "https://example.com/") for page_id in range(4000)])
+    shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, shuffled):
+        judged = judge_urls(pages, outcomes_of(spark, [("example.com", 5, 1)]))
+        per_task = rows_of(judged.groupBy(F.spark_partition_id(), "verdict").count(), "count")
+    assert sum(count for (count,) in per_task) == 4000 and max(per_task) < (1000,)

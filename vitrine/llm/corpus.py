@@ -27,6 +27,11 @@ def set_aside(rows: DataFrame, *working: Column | str) -> DataFrame:
     return rows.select(F.struct("*").alias("row"), *working)
 
 
+def whole_row() -> Column:
+    """What :func:`set_aside` kept, in a form that can be hashed. It tells apart rows with the same text or URL."""
+    return F.col("row").cast("string")
+
+
 def with_results(rows: DataFrame, *names: str, **results: Column) -> DataFrame:
     """The columns that :func:`set_aside` kept, followed by results that replace any of the same name."""
     results = {name: F.col(name) for name in names} | results

@@ -13,7 +13,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.corpus import set_aside, with_results
+from vitrine.llm.corpus import set_aside, whole_row, with_results
 from vitrine.llm.expressions import ascii_lower, or_empty
 from vitrine.llm.workspace import Store, scratch_tables, store
 from vitrine.operators.lookup import Dimension
@@ -73,7 +73,7 @@ def judge_urls(
     with scratch_tables(pages.sparkSession) as keep:
         reputations = store(host_reputations(labelled, long_suffixes, keep))
     parsed = set_aside(pages, *_url_parts("url")).withColumn("site", _site(host))
-    rated = Dimension(reputations, ["site"]).attach_to(parsed, ["row.url"])
+    rated = Dimension(reputations, ["site"]).attach_to(parsed, [whole_row()])
 
     by_length = sorted(rules, key=lambda rule: -len(rule.name))
     fitting = [F.when(rule.fits(host, path), F.lit([rule.name, rule.verdict])) for rule in by_length]
@@ -192,6 +192,7 @@ def page_outcomes(pages: DataFrame, documents: DataFrame, labels: DataFrame) ->
     texts = documents.select("doc_id", digest(F.col("text"))).join(faults, "doc_id")
     verdicts = store(texts.groupBy("digest").agg((F.avg(F.col("bad").cast("int")) > 0.5).alias("bad")))
     article = F.regexp_extract("html", r"(?s)<article[^>]*>(?:<h1>.*?</h1>)?(.*)</article>", 1)
-    shown = store(pages.select("url", digest(article, markup=r"<[^<>]*>|&#?\w+;|")))
+    page = F.xxhash64(F.struct("*").dropFields("html").cast("string")).alias("page")
+    shown = store(pages.select("url", page, digest(article, markup=r"<[^<>]*>|&#?\w+;|")))
     with_words = verdicts.where(F.col("digest") != digest(F.lit("")))
-    return Dimension(with_words, ["digest"]).attach_to(shown, ["url"]).select("url", "bad").dropna(subset=["bad"])
+    return Dimension(with_words, ["digest"]).attach_to(shown, ["page"]).select("url", "bad").dropna(subset=["bad"])
