@@ -8,6 +8,7 @@ import pytest
 
 from tests.llm.support import assert_carries_clashing_columns, prose, sha256, stored_rows, table, with_clashing_columns
 from tests.support import assert_same_rows, plan_of, rows_of
+from vitrine.llm.corpus import read_corpus_table
 from vitrine.llm.decontamination import drop_contaminated, find_benchmark_matches
 from vitrine.llm.queries import benchmark_contamination
 
@@ -62,6 +63,15 @@ def test_all_maximal_matches_are_found_in_shards_and_blocks_of_any_size(spark, l
     assert [row.longest_match for row in found] == [max((match[1] for match in row), default=0) for row in expected]
 
 
+def test_several_passes_give_odd_rows_the_same_matches_without_storing_the_documents(spark, corpora):
+    documents, benchmark = (read_corpus_table(spark, corpora["odd"], name) for name in ("documents", "benchmark"))
+    documents = with_clashing_columns(documents, "digest", "further")
+    in_passes = find_benchmark_matches(documents, benchmark, block_bytes=1000)
+    assert set(documents.inputFiles()) < set(in_passes.inputFiles())
+    at_once = find_benchmark_matches(documents, benchmark)
+    assert sorted(map(repr, in_passes.collect())) == sorted(map(repr, at_once.collect()))
+
+
 def test_dropping_searches_once_shuffles_nothing_and_changes_no_row(spark):
     leak, clean = prose(3000, 1), prose(50, 2)
     documents = table(spark, "documents", [(1, f"before {leak} after"), (2, clean), (2, clean), (3, None)])

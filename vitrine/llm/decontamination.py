@@ -2,12 +2,13 @@
 
 Each task cuts its documents into shards and builds a suffix array over the words of each. Every suffix of
 every benchmark item is looked up in it by binary search, which yields the verbatim matches at their full
-length and where they stand. The documents are never shuffled; the benchmark comes to them in bounded blocks.
+length and where they stand. The benchmark comes to the documents, in blocks of bounded size.
 """
 
 import math
 import string
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.arrays import Texts, Words, bounds_of, expand_ranges, owners_of, suffix_array, text_batches
-from vitrine.llm.corpus import set_aside, with_results
+from vitrine.llm.corpus import set_aside, whole_row, with_results
 from vitrine.llm.expressions import or_empty
 from vitrine.llm.workspace import scratch_tables, ship_task_code, store
+from vitrine.operators.lookup import Dimension
 
 # Words consist of digits, letters of ASCII and all characters beyond ASCII.
 SEPARATORS = bytes(byte for byte in range(128) if chr(byte) not in string.digits + string.ascii_lowercase)
@@ -35,30 +37,29 @@ def find_benchmark_matches(
     with ``start``, ``length`` and ``item_start`` in words and the ``item_id``; the ``longest_match``; ``n_hit``,
     the words inside any; the sorted ``item_ids``; and ``contaminated``.
 
-    A benchmark of more than ``block_bytes`` is searched in several passes. Neither this nor ``shard_bytes``
-    has an effect on the result; a longer text makes a shard of its own. Null and empty texts have no words
-    and match nothing. Each document row is judged alone, whatever its id. Repeated items count once, and one
-    without an id contaminates but is not in ``item_ids``. No documents give no rows, and no items no matches.
+    A benchmark of more than ``block_bytes`` is searched in several passes, which store only their matches. Neither
+    this nor ``shard_bytes`` has an effect on the result; a longer text makes a shard of its own.
+
+    Null and empty texts have no words and match nothing. Each document row is judged alone, whatever its id.
+    Repeated items count once, and one without an id contaminates but is not in ``item_ids``. No documents give
+    no rows, and no items no matches.
     """
+    if min_words < 1:
+        raise ValueError("a passage needs at least one word")
     spark = documents.sparkSession
     ship_task_code(spark)
     items = benchmark.select("item_id", or_empty("text").cast("binary").alias("content"))
     size = items.agg(F.sum(F.length("content") + ITEM_OVERHEAD_BYTES)).first()[0]
     blocks = math.ceil((size or 1) / block_bytes)
 
-    def searched(rows: DataFrame, block: int) -> DataFrame:
+    def searched(block: int) -> DataFrame:
         chosen = items.where(F.pmod(F.xxhash64("item_id", "content"), F.lit(blocks)) == block).distinct()
-        found = rows.withColumn("found", _search(chosen, min_words, shard_bytes)(F.col("row.text")))
-        return found.select("row", "found.n_words", F.concat("matches", "found.matches").alias("matches"))
+        found = _search(chosen, min_words, shard_bytes)(F.col("row.text"))
+        return set_aside(documents).withColumn("found", found).select("row", "found.*")
 
-    rows = searched(set_aside(documents, F.array().alias("matches")), 0)
+    rows, matches = searched(0), F.col("matches")
     if blocks > 1:
-        with scratch_tables(spark) as keep:
-            for block in range(1, blocks):
-                rows = searched(keep(rows), block)
-            rows = store(rows)
-
-    matches = F.col("matches")
+        rows = _with_matches_of(rows, map(searched, range(1, blocks)))
     return with_results(
         rows.withColumn("matches", F.sort_array(matches)),
         "n_words",
@@ -76,6 +77,17 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, min_words: int
     return with_results(judged.where(~F.col("contaminated")))
 
 
+def _with_matches_of(rows: DataFrame, other_passes: Iterator[DataFrame]) -> DataFrame:
+    """Add to the ``matches`` of one pass those of the others, which are stored once per text that has any."""
+    digest = F.unhex(F.sha2("row.text", 256)).alias("digest")
+    with scratch_tables(rows.sparkSession) as keep:
+        hits = [keep(other.where(F.size("matches") > 0).select(digest, "matches").distinct()) for other in other_passes]
+        gathered = F.flatten(F.collect_list("matches")).alias("further")
+        further = store(reduce(DataFrame.union, hits).groupBy("digest").agg(gathered))
+    joined = Dimension(further, ["digest"]).attach_to(rows.select("*", digest), [whole_row()])
+    return joined.withColumn("matches", F.concat("matches", F.coalesce("further", F.array())))
+
+
 def _words_covered(matches: Column) -> Column:
     def add(seen: Column, match: Column) -> Column:
         end = F.greatest(seen["end"], match["start"] + match["length"])
@@ -114,11 +126,12 @@ class WordSequence:
 
 
 class Shard(WordSequence):
-    """Training texts with their suffix array, ``order``."""
+    """Training texts with their suffix array, ``order``. The suffixes of word w start at row ``word_rows[w]``."""
 
     def __init__(self, texts: Texts):
         super().__init__(texts)
         self.order = suffix_array(self.symbols + 1)
+        self.word_rows = bounds_of(np.bincount(self.symbols))
 
     def first_row(self, lows: np.ndarray, highs: np.ndarray, depth: int, least: np.ndarray) -> np.ndarray:
         """In each range of suffixes that agree on ``depth`` words, the first whose next word is ``least`` or more."""
@@ -165,9 +178,11 @@ class ItemSuffixes(WordSequence):
         """
         known = pc.index_in(self.vocabulary, value_set=shard.vocabulary).fill_null(-2).to_numpy() + 1
         words = np.concatenate([[-1], known])[self.symbols]
-        suffixes = np.flatnonzero(words > 0)
-        lows, highs = np.zeros_like(suffixes), np.full_like(suffixes, len(shard.order))
-        depth = 0
+        # A search has failed already if the item ends too soon, or goes on with a word that the shard lacks.
+        stops = np.flatnonzero(words < 0)
+        reach = np.repeat(stops, np.diff(stops, prepend=-1)) - np.arange(len(words))
+        suffixes = np.flatnonzero((words > 0) & (reach >= self._needed))
+        lows, highs, depth = shard.word_rows[words[suffixes]], shard.word_rows[words[suffixes] + 1], 1
         while len(suffixes):
             next_words = words[suffixes + depth]
             new_lows = shard.first_row(lows, highs, depth, next_words)
