@@ -1,11 +1,15 @@
 """The pipeline on planted cases, and each stage on odd rows."""
 
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from corpus_pipeline import STAGES, run
 from tests.llm.support import assert_carries_clashing_columns, prose, with_clashing_columns, write_corpus
 from tests.support import rows_of
 from vitrine.llm.corpus import read_corpus_table
+from vitrine.llm.progress import Progress
+from vitrine.llm.stages import run_stages
 from vitrine.llm.workspace import store
 
 
@@ -43,3 +47,25 @@ def test_a_stage_takes_odd_rows_and_clashing_columns(spark, corpora, name, stage
 
 def test_an_empty_corpus_gives_no_pieces(spark, corpora):
     assert run(spark, corpora["empty"]).count() == 0
+
+
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, corpora):
+    data_dir = write_corpus(tmp_path, documents=[(doc_id, "text") for doc_id in range(10)])
+    progress, started = Progress(spark, str(tmp_path / "progress [1]")), []
+
+    def keeping(name, condition):
+        def stage(spark, docs, data_dir):
+            started.append(name)
+            return docs.where(condition)
+
+        return name, stage
+
+    even, small = keeping("even", "doc_id % 2 = 0"), keeping("small", "doc_id < 5")
+    with pytest.raises(SparkRuntimeException):
+        run_stages(spark, data_dir, [even, keeping("small", F.assert_true(F.col("doc_id") < 5).isNull())], progress)
+    assert rows_of(run_stages(spark, data_dir, [even, small], progress), "doc_id") == [(0,), (2,), (4,)]
+    assert started == ["even", "small", "small"]
+    assert rows_of(progress.summary(), "step", "stage", "rows") == [(1, "even", 5), (2, "small", 3)]
+    for other_run in [(corpora["empty"], [even, small]), (data_dir, [small, even])]:
+        with pytest.raises(ValueError, match="another run"):
+            run_stages(spark, *other_run, progress)

@@ -5,6 +5,7 @@ of any length and empty tables, with the results that their operators describe.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from vitrine.llm.decontamination import drop_contaminated
 from vitrine.llm.expressions import WORD
 from vitrine.llm.packing import pack_documents
 from vitrine.llm.passage_dedup import remove_repeated_passages
+from vitrine.llm.progress import Progress
 from vitrine.llm.quality import drop_low_quality
 from vitrine.llm.queries import SEQUENCE_TOKENS, word_vocabulary
 from vitrine.llm.simhash import drop_near_duplicates
@@ -59,14 +61,21 @@ def packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return packed.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset", "ids")
 
 
-def run_stages(spark: SparkSession, data_dir: str, stages: Sequence[tuple[str, Stage]]) -> DataFrame:
-    """Apply named stages to ``documents``. Each result is written to the shared folder and read back for the next."""
+def run_stages(
+    spark: SparkSession, data_dir: str, stages: Sequence[tuple[str, Stage]], progress: Progress | None = None
+) -> DataFrame:
+    """Apply named stages to ``documents``. Each result is written as Parquet and read back for the next.
+
+    The results last as long as the application. With ``progress`` they are kept there, and finished stages are skipped.
+    """
     docs, context = read_corpus_table(spark, data_dir, "documents"), spark.sparkContext
-    description = context.getLocalProperty("spark.job.description")
+    description, names = context.getLocalProperty("spark.job.description"), []
     try:
         for name, stage in stages:
             context.setJobDescription(name)
-            docs = store(stage(spark, docs, data_dir))
+            names.append(name)
+            compute = partial(stage, spark, docs, data_dir)
+            docs = progress.result(data_dir, names, compute) if progress else store(compute())
     finally:
         context.setJobDescription(description)
     return docs

@@ -27,18 +27,19 @@ def store(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint the table is compressed, and readers pay only for the columns that they use.
     """
-    return _write(rows, new_work_folder(rows.sparkSession))
+    return write_table(rows, f"{new_work_folder(rows.sparkSession)}/rows")
 
 
 @contextmanager
 def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """A function like :func:`store` whose tables last only until the end of the block."""
     with scratch_folder(spark) as folder:
-        yield lambda rows: _write(rows, folder)
+        yield lambda rows: write_table(rows, f"{folder}/{uuid.uuid4().hex}")
 
 
-def _write(rows: DataFrame, folder: str) -> DataFrame:
-    spark, path = rows.sparkSession, f"{folder}/{uuid.uuid4().hex}"
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Compute ``rows`` into a new folder, and read them back from there."""
+    spark = rows.sparkSession
     with session_settings(spark, STORE_SETTINGS):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
