@@ -1,11 +1,13 @@
 """From a corpus folder to packed training sequences: ``spark-submit corpus_pipeline.py CORPUS OUTPUT``."""
 
 import argparse
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vitrine.llm import stages
 from vitrine.llm.packing import assemble_sequences
+from vitrine.llm.progress import Progress
 from vitrine.session import build_session
 
 STAGES = [
@@ -22,9 +24,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stages.run_stages(spark, sf_dir, STAGES)
 
 
-if __name__ == "__main__":
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the stages on a corpus folder and write one row per sequence."""
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder for the sequences")
-    arguments = parser.parse_args()
-    assemble_sequences(run(build_session("corpus pipeline"), arguments.corpus)).write.parquet(arguments.output)
+    parser.add_argument("--progress", help="folder that keeps each stage's result, from which a stopped run resumes")
+    arguments = parser.parse_args(argv)
+    spark = build_session("corpus pipeline")
+    progress = Progress(spark, arguments.progress) if arguments.progress else None
+    assemble_sequences(stages.run_stages(spark, arguments.corpus, STAGES, progress)).write.parquet(arguments.output)
+    if progress:
+        progress.summary().show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()
