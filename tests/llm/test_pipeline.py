@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, main, run
 from tests.llm.support import assert_carries_clashing_columns, prose, with_clashing_columns, write_corpus
 from tests.support import rows_of
 from vitrine.llm.corpus import read_corpus_table
@@ -69,3 +69,12 @@ def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, co
     for other_run in [(corpora["empty"], [even, small]), (data_dir, [small, even])]:
         with pytest.raises(ValueError, match="another run"):
             run_stages(spark, *other_run, progress)
+
+
+def test_the_command_writes_sequences_and_reports_its_progress(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr("corpus_pipeline.build_session", lambda name: spark)
+    monkeypatch.setattr("corpus_pipeline.STAGES", STAGES[-1:])
+    data_dir, output = write_corpus(tmp_path, documents=[(1, "one"), (2, "two")]), str(tmp_path / "sequences")
+    main([data_dir, output, "--progress", str(tmp_path / "progress")])
+    assert [sorted(row.doc_ids) for row in spark.read.parquet(output).collect()] == [[1, 2]]
+    assert "|best_fit_packing|2 " in capsys.readouterr().out
