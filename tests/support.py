@@ -6,6 +6,7 @@ import itertools
 import json
 import math
 import os
+import re
 import time
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -133,6 +134,13 @@ def plan_of(frame: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
+def shuffled_rows(frame: DataFrame) -> list[float]:
+    """Run a query, and give the rows of each of its shuffles, to three digits, in the order in which they ran."""
+    frame.collect()
+    counts = re.findall(r"ShuffleQueryStage .*rowCount=([\d.E+]+)", plan_of(frame, "formatted"))
+    return [float(count) for count in reversed(counts)]
+
+
 def wait_until(condition: Callable[[], bool], seconds: float = 60) -> None:
     """Wait for something that a running stream brings about."""
     deadline = time.monotonic() + seconds

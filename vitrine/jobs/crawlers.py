Shuffle fewer rows to find peak views in crawler_filter

Symptom: crawler_filter wrote and read 379 MB of shuffle for 0.05 GB of events.
Evidence: Every view became three counter rows, so 1.24 million events crossed two shuffles as 2.82 and 2.39 million rows (69 and 70 MB).
Fix: Add views up per millisecond and other events per session, then subtract two running counts within blocks of ten spans. Only views in a block's last span are copied.
Effect: at 1 GB of input CPU 556 -> 474 s, shuffle 3.92 -> 2.93 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 503 -> 369 MB; at 6 GB of input CPU 2512 -> 1910 s, shuffle 23.88 -> 17.80 GB, spill 0.00 -> 0.00 GB, read 4.68 -> 4.68 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 550 -> 460 s, shuffle 3.91 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 503 -> 369 MB.

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vitrine.functions.clock import MINUTE, floor_to, slot_number
-from vitrine.functions.events import has, is_type
+from vitrine.functions.clock import MINUTE, slot_number
+from vitrine.functions.events import has, is_type, of_type
 from vitrine.operators.cleaning import first_arrivals
 from vitrine.operators.lookup import Dimension
 from vitrine.schema import ADD_TO_CART, PURCHASE, VIEW
@@ -13,30 +13,40 @@ from vitrine.storage import materialize, new_work_folder
 
 SPAN = MINUTE
 VIEW_LIMIT = 30
+# Longer blocks copy fewer views to the next one; shorter blocks spread a busy session over more tasks.
+SPANS_PER_BLOCK = 10
 
 
 def judge_sessions(events: DataFrame, span: int = SPAN, view_limit: int = VIEW_LIMIT) -> DataFrame:
     """Each session's ``events``, its ``peak_views`` within any ``span``, and whether it ``is_crawler``.
 
-    A crawler reaches ``view_limit`` and never adds or buys. A view raises a counter that falls again one span
-    later. The counter is set up anew for each span from the epoch, so a long session is counted by many tasks.
+    A crawler reaches ``view_limit`` and never adds or buys. Views are added up per millisecond and then counted in
+    blocks of time, so a long session is shared by many tasks. Those in a block's last span also enter the next block.
+    The times of other events do not matter, so they travel as one row per session.
     """
-    time, viewed = F.col("event_time"), is_type(VIEW).cast("int")
-    steps = [(time, viewed, 1), (floor_to(time, span) + span, viewed, 0), (time + span, -viewed, 0)]
-    changes = F.array(*(F.struct(at.alias("at"), by.alias("change"), F.lit(own).alias("own")) for at, by, own in steps))
-    shopping = is_type(ADD_TO_CART, PURCHASE).alias("shops")
-    totals = [F.sum("own").alias("own"), F.bool_or("shops").alias("shops")]
     instants = (
-        events.where(has("session_id"))
-        .select("session_id", shopping, F.inline(F.slice(changes, 1, 1 + 2 * viewed)))
-        .groupBy("session_id", "at")
-        .agg(F.sum("change").alias("change"), *totals)
+        events.where(has("session_id", "event_type"))
+        .groupBy("session_id", of_type(VIEW, "event_time").alias("at"))
+        .agg(
+            F.count("*").alias("events"),
+            F.count_if(is_type(VIEW)).alias("views"),
+            F.bool_or(is_type(ADD_TO_CART, PURCHASE)).alias("shops"),
+        )
     )
-    counter = F.sum("change").over(Window.partitionBy("session_id", slot_number("at", span)).orderBy("at"))
-    sessions = instants.withColumn("views", counter).groupBy("session_id").agg(F.max("views").alias("peak"), *totals)
-    crawler = (F.col("peak") >= view_limit) & ~F.col("shops")
-    judged = sessions.select("session_id", "own", "peak", crawler)
-    return judged.toDF("session_id", "events", "peak_views", "is_crawler")
+    block_length = SPANS_PER_BLOCK * span
+    own_block, last_block = slot_number("at", block_length), slot_number(F.col("at") + (span - 1), block_length)
+    in_order = Window.partitionBy("session_id", "block").orderBy("at")
+    so_far, expired = (in_order.rangeBetween(Window.unboundedPreceding, end) for end in (Window.currentRow, -span))
+    timed_views = F.when(has("at"), F.col("views"))
+    sessions = (
+        instants.withColumn("block", F.explode_outer(F.sequence(own_block, last_block)))
+        .withColumn("in_span", F.sum("views").over(so_far) - F.coalesce(F.sum(timed_views).over(expired), F.lit(0)))
+        .where(own_block.eqNullSafe(F.col("block")))
+        .groupBy("session_id")
+        .agg(F.sum("events").alias("events"), F.max("in_span").alias("peak_views"), F.bool_or("shops").alias("shops"))
+    )
+    crawler = (F.col("peak_views") >= view_limit) & ~F.col("shops")
+    return sessions.select("session_id", "events", "peak_views", crawler.alias("is_crawler"))
 
 
 def set_crawlers_aside(events: DataFrame, folder: str, span: int = SPAN, view_limit: int = VIEW_LIMIT) -> DataFrame:
