@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import plan_of, sample_data
+from tests.support import event, events_frame, plan_of, sample_data, shuffled_rows
 from vitrine.operators.running import before, with_running
 from vitrine.plans import audience, cart_alerts, deliveries, journeys, marts, quality, revenue, surges, trending
 from vitrine.schema import PURCHASE
@@ -82,6 +82,23 @@ def test_a_running_sum_spreads_a_key_with_a_third_of_the_rows_over_all_tasks(spa
     assert max(task.rows for task in tasks) < 1.5 * 240_000 / len(tasks)
 
 
+def test_scattered_events_are_shuffled_once_and_then_as_one_total_per_session(spark):
+    events = [event("view", number, session_id=f"S{number % 50}", product_id=f"P{number}") for number in range(900)]
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        sessions = journeys.summarise_sessions(events_frame(spark, events).repartition(8, "event_id"))
+        _, *after_scattering = shuffled_rows(sessions)
+    assert after_scattering == [900, 50]
+
+
+def test_a_large_session_is_summed_by_several_tasks_even_within_one_instant(spark):
+    events = [event("view", session_id="busy", product_id=f"P{number % 7}") for number in range(5000)]
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k"}):
+        sessions = journeys.summarise_sessions(events_frame(spark, events).repartition(8, "event_id"))
+        [session] = sessions.collect()
+    assert (session.views, session.distinct_products, session.entry_product_id) == (5000, 7, "P0")
+    assert re.search("AQEShuffleRead .*skewed", plan_of(sessions))
+
+
 @pytest.mark.parametrize("analysis", ANALYSES, ids=lambda analysis: analysis.__name__)
 def test_an_analysis_needs_no_python_no_pairing_of_all_rows_and_no_broadcast(spark, data_dir, analysis):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):

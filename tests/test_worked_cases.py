@@ -141,6 +141,26 @@ def test_the_rollup_counts_an_order_once_in_every_subtotal(result):
     assert cube[7, None, None, None] == (30.0, 3, 1, 0) and cube[6, None, None, None] == (10.0, 1, 1, 0)
 
 
+def test_a_session_is_summed_across_days_whatever_is_missing_tied_or_repeated(result):
+    visit = [
+        act("view", 0, None, None, session_id="long"),
+        act("view", 1, "U2", "P1", session_id="long", event_id="b"),
+        act("add_to_cart", 1, "U2", "P2", session_id="long", event_id="a"),
+        act("purchase", 2, "U2", "P2", 0.1, 3, session_id="long"),
+        act("purchase", DAY_S, "U1", "P1", 0.2, 2, session_id="long"),
+        act("purchase", DAY_S, "U1", "P2", None, session_id="long"),
+        act("purchase", DAY_S, "U1", "", quantity=None, session_id="long"),
+    ]
+    others = [act("add_to_cart", 0, None, None, session_id=""), act("remove_from_cart", 0, session_id="short")]
+    ignored = [act("purchase", 0, session_id=None), act("delivery_update", 0, session_id="parcel")]
+    ignored += [act("purchase", DAY_S, session_id="later copy", event_id="a")]
+    assert result(journeys.session_summary, *visit, *visit, *others, *ignored) == [
+        ("", None, at(0), 0, 0, 1, 0, 0, 0, None, 0.0, "abandoned"),
+        ("long", "U1", at(0), DAY_S * 1000, 2, 1, 0, 4, 3, "P2", 0.7, "bought"),
+        ("short", "U1", at(0), 0, 0, 0, 1, 0, 1, "P1", 0.0, "browsed"),
+    ]
+
+
 def test_crawlers_are_fast_never_shop_and_are_set_aside_unchanged(spark, tmp_path):
     def visit(session, last_view):
         return [event("view", second, session_id=session, city=" x") for second in [*[45] * 29, last_view]]

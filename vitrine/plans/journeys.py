Regroup narrow events before summing them in session_summary

Symptom: session_summary wrote and read 236 MB of shuffle for 0.05 GB of events.
Evidence: Removing copies scatters each session over all tasks, and the distinct product count then sent wide partial totals through two shuffles, as 1.02 and 0.52 million rows (95 and 50 MB).
Fix: Rebalance the needed columns by session and day, which still splits a large session, and count products with a set that the catalogue bounds. The last shuffle has 0.13 million rows.
Effect: at 1 GB of input CPU 348 -> 278 s, shuffle 2.51 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 352 -> 235 MB; at 6 GB of input CPU 1244 -> 873 s, shuffle 15.95 -> 12.06 GB, spill 0.00 -> 0.00 GB, read 2.25 -> 2.25 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 316 -> 232 s, shuffle 2.48 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 352 -> 235 MB.

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrine.functions.clock import DAY, slot_number
 from vitrine.functions.events import action_counts, has, is_type, of_type, stamped
 from vitrine.functions.money import line_value, total_or_zero
 from vitrine.operators.running import after, along_events, before
@@ -11,18 +12,27 @@ from vitrine.sources.dataset import read_history
 
 
 def summarise_sessions(events: DataFrame) -> DataFrame:
-    """One row per session: its user, length, clicks, entry product, revenue and outcome."""
+    """One row per session: its user, length, clicks, entry product, revenue and outcome.
+
+    A session's events arrive scattered over all tasks, where partial totals would be larger than the events. So they
+    are regrouped first. With the day in the key, Spark may split a large session over several tasks and add up their
+    totals. Only the set of products grows with a session, and the catalogue bounds it.
+    """
     bought, added = F.bool_or(is_type(PURCHASE)), F.bool_or(is_type(ADD_TO_CART))
     outcome = F.when(bought, "bought").when(added, "abandoned").otherwise("browsed")
+    sold = [of_type(PURCHASE, name).alias(name) for name in ("price", "quantity")]
     return (
         events.where(is_type(*SHOPPING_TYPES) & has("session_id"))
+        .select("session_id", "user_id", "product_id", "event_type", "event_time", "event_id", *sold)
+        .withColumn("day", slot_number("event_time", DAY))
+        .hint("rebalance", "session_id", "day")
         .groupBy("session_id")
         .agg(
             F.min("user_id").alias("user_id"),
             F.timestamp_millis(F.min("event_time")).alias("started_at"),
             (F.max("event_time") - F.min("event_time")).alias("duration_ms"),
             *action_counts(),
-            F.count_distinct("product_id").alias("distinct_products"),
+            F.size(F.collect_set("product_id")).cast("bigint").alias("distinct_products"),
             F.min(F.when(has("product_id"), stamped("product_id")))["product_id"].alias("entry_product_id"),
             total_or_zero(of_type(PURCHASE, line_value())).alias("revenue"),
             outcome.alias("outcome"),
